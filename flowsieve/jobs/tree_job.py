@@ -93,10 +93,9 @@ def repeat_tree_job(
                 (ledger.folder(seed) / "report.txt").write_text(_REPORT.format(**figures))
                 ledger.finish(seed, figures)
 
-            # Each run gets its own copy of the caller's job properties; threads must not share one.
-            in_thread = inheritable_thread_target(spark)
+            # Each wrapping copies the caller's job properties, which threads must not share.
             with ThreadPoolExecutor(concurrent_runs) as pool:
-                runs = [pool.submit(in_thread(run), seed) for seed in unfinished]
+                runs = [pool.submit(inheritable_thread_target(spark)(run), s) for s in unfinished]
             for finished in runs:
                 finished.result()
     return small_table(spark, map(ledger.figures, seeds), COLUMNS)
@@ -118,7 +117,8 @@ def _take_in(lines: DataFrame, output: StoragePath) -> tuple[DataFrame, dict]:
 
 def _fit_and_measure(points: DataFrame, seed: int, settings: TreeSettings) -> dict:
     split = points.withColumn("in_train", is_train("line_id", seed))
-    tree = fit_tree(split.where("in_train"), "line_id", "connection_type", 2, settings, seed)
+    train = split.where("in_train")
+    tree = fit_tree(train, "line_id", "connection_type", settings=settings, seed=seed)
     [measured] = (
         classify(split, tree, ["in_train", "connection_type"])
         .selectExpr("in_train", "int(prediction <> connection_type) AS wrong")

@@ -13,9 +13,10 @@ from flowsieve.functions.labels import f_measure, label_counts
 from flowsieve.functions.numbers import array_sql, count_at_most
 from flowsieve.workspace import materialize
 
-# With these, the quantiles miss a label's distribution by at most 1/1000 + 1/2000 = 0.0015.
+# Ranks are whole numbers, so a sketch may be off by up to 2 / accuracy. With these values, the
+# quantiles miss a label's distribution by at most 1/1000 + 2/4000 = 0.0015.
 N_QUANTILES = 500
-SKETCH_ACCURACY = 2000
+SKETCH_ACCURACY = 4000
 
 
 def _quantiles(label: int) -> Column:
