@@ -3,3 +3,7 @@
 
 class UntrainableDataError(ValueError):
     """The records cannot support the fit that was asked for, e.g. they hold one label only."""
+
+
+class OutputConflictError(FileExistsError):
+    """The output folder holds something that the job must neither replace nor add to."""

@@ -11,9 +11,9 @@ def anomaly_label(class_column: str = "class_name") -> Column:
     return (F.col(class_column) != NORMAL_CLASS).cast("int")
 
 
-def predict(threshold: Column | float = DEFAULT_THRESHOLD, score: str = "score") -> Column:
-    """1 if the score is at or above the threshold, else 0."""
-    return (F.col(score) >= threshold).cast("int")
+def predict(threshold: Column | float = DEFAULT_THRESHOLD, score: Column | None = None) -> Column:
+    """1 if the score, by default the column `score`, is at or above the threshold, else 0."""
+    return ((F.col("score") if score is None else score) >= threshold).cast("int")
 
 
 def label_counts() -> list[Column]:

@@ -8,19 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite_sql(value: str) -> str:
-    """SQL that is true if `value` is finite. Spark orders NaN above infinity, so it fails too."""
-    return f"abs({value}) < double('inf')"
+def finite_sql(*values: str) -> str:
+    """SQL that is true if all the values are finite; false or null otherwise.
+
+    Zero times a finite number is zero, and times any other it is NaN. One product instead of a
+    test per value keeps the code for a wide row small enough for the JVM to compile.
+    """
+    return f"0D * {' * '.join(values)} = 0"
 
 
 def is_finite(*columns: str) -> Column:
-    """True if none of the columns is null, NaN or infinite; never null."""
-    return F.expr(f"({' AND '.join(map(finite_sql, columns))}) IS TRUE")
+    """A condition that holds if none of the columns is null, NaN or infinite."""
+    return F.expr(finite_sql(*columns))
 
 
 def all_finite(array: str) -> Column:
-    """True if the array is present and none of its elements is null, NaN or infinite."""
-    return F.expr(f"forall({array}, x -> {finite_sql('x')}) IS TRUE")
+    """A condition that holds if the array has elements, and none is null, NaN or infinite."""
+    # NaN sorts above infinity, and a fruitless search in an array that holds a null gives null.
+    return (F.array_max(array) < math.inf) & ~F.array_contains(array, -math.inf)
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -28,17 +33,18 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
-def array_sql(values: Iterable[float], element_type: str) -> str:
-    """SQL for a constant array. It is one node in the plan, however long the array is."""
-    return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array of numbers, lists or dicts. It is one node in the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array are <= `value`, found by bisection."""
-    strides = [2**power for power in reversed(range(math.ceil(math.log2(max_size + 1))))]
+    strides = [2**power for power in reversed(range(max_size.bit_length()))]
 
     def advance(count: Column, stride: Column) -> Column:
         further = count + stride
         return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
 
-    return F.coalesce(F.aggregate(F.expr(array_sql(strides, "int")), F.lit(0), advance), F.lit(0))
+    # Were the result nullable, a join on it would make Spark search once more, to test for null.
+    return F.coalesce(F.aggregate(constant_array(strides, "int"), F.lit(0), advance), F.lit(0))

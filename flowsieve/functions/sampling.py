@@ -15,16 +15,18 @@ TRAIN_SHARE = 0.7
 N_FOLDS = 3
 
 
-def _uniform_sql(key: str, seed: int, purpose: str) -> str:
-    """SQL for a number in [0, 1), made from the top 53 bits of a hash."""
+def check_seed(seed: int) -> int:
+    """The seed itself, or an error if it does not fit a `bigint` column."""
     if not -(2**63) <= seed < 2**63:
         raise ValueError(f"the seed {seed} is not a signed 64-bit integer")
-    return f"shiftrightunsigned(xxhash64('{purpose}:{seed}', {key}), 11) / {2**53}D"
+    return seed
 
 
-def is_train(key: str, seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -> Column:
-    """True with chance `train_share`."""
-    return F.expr(f"{_uniform_sql(key, seed, 'side')} < {train_share}D")
+def is_train(
+    key: str, seed: int | Column = DEFAULT_SEED, train_share: float = TRAIN_SHARE
+) -> Column:
+    """True with chance `train_share`. The seed may differ from row to row."""
+    return _uniform(key, seed, "side") < train_share
 
 
 def side(key: str, seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -> Column:
@@ -34,9 +36,17 @@ def side(key: str, seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -
 
 def fold(key: str, seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS) -> Column:
     """A number from 0 to `n_folds` - 1 with equal chance, independent of the side."""
-    return F.expr(f"int({_uniform_sql(key, seed, 'fold')} * {n_folds})")
+    return (_uniform(key, seed, "fold") * n_folds).cast("int")
 
 
 def train_fold(key: str, seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS) -> Column:
     """The fold of a training record, null for a test record."""
     return F.when(is_train(key, seed), fold(key, seed, n_folds))
+
+
+def _uniform(key: str, seed: int | Column, purpose: str) -> Column:
+    """A number in [0, 1), made from the top 53 bits of a hash."""
+    if not isinstance(seed, Column):
+        seed = F.lit(check_seed(seed))
+    stream = F.concat_ws(":", F.lit(purpose), seed)
+    return F.shiftrightunsigned(F.xxhash64(stream, key), 11) / 2.0**53

@@ -28,7 +28,7 @@ def compare_models(points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Dat
     features = select_features(train)
     with packed(train) as blocks:
         requests = [FitRequest(settings, features=features) for settings in (UNTUNED, TUNED)]
-        untuned, tuned = fit_models(blocks, requests)
+        untuned, tuned = fit_models(blocks, requests).values()
     models = {"logistic": with_best_threshold(train, untuned.model), "tuned": tuned.model}
 
     predictions = {name: (score(m) >= m.threshold).cast("int") for name, m in models.items()}

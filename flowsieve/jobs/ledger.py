@@ -3,9 +3,9 @@
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import SparkSession
-
-from flowsieve.sources.delivery import delivery_fingerprint
+from flowsieve.errors import OutputConflictError
+from flowsieve.functions.sampling import check_seed
+from flowsieve.sources.delivery import fingerprint
 from flowsieve.sources.storage import StoragePath
 
 
@@ -16,9 +16,9 @@ class SeedLedger:
     never mixed in one result.
     """
 
-    def __init__(self, spark: SparkSession, input_path: str, output_folder: str, settings: object):
-        self._folder = StoragePath(spark, output_folder)
-        self._origin = {"input": delivery_fingerprint(spark, input_path), "settings": repr(settings)}
+    def __init__(self, folder: StoragePath, input_path: str, settings: object):
+        self._folder = folder
+        self._origin = {"input": fingerprint(folder.spark, input_path), "settings": repr(settings)}
 
     def folder(self, seed: int) -> StoragePath:
         """Where the run of this seed writes."""
@@ -26,7 +26,7 @@ class SeedLedger:
 
     def unfinished(self, seeds: Iterable[int]) -> list[int]:
         """The seeds that are still to be run."""
-        return [seed for seed in dict.fromkeys(seeds) if self.figures(seed) is None]
+        return [seed for seed in dict.fromkeys(seeds) if self.figures(check_seed(seed)) is None]
 
     def finish(self, seed: int, figures: Mapping[str, object]) -> None:
         """Record a run as finished."""
@@ -38,7 +38,7 @@ class SeedLedger:
             return None
         entry = json.loads(self._entry(seed).read_text())
         if entry["origin"] != self._origin:
-            raise ValueError(f"{self._folder} holds runs on other input or with other settings")
+            raise OutputConflictError(f"{self._folder} holds runs on other input or settings")
         return entry["figures"]
 
     def _entry(self, seed: int) -> StoragePath:

@@ -1,24 +1,24 @@
 """The regression program: parse a delivery, split, select, fit, cut, tune, and write results."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS, side
+from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS, check_seed, side
 from flowsieve.jobs.ledger import SeedLedger
 from flowsieve.jobs.timing import Stopwatch
 from flowsieve.layout import TRAIN
 from flowsieve.operators import curves
 from flowsieve.operators.parsing import rejected_lines, valid_points
 from flowsieve.operators.points import on_side
-from flowsieve.regression.model import SETTINGS_COLUMNS, TUNING_GRID, Settings
+from flowsieve.regression.model import SETTINGS_COLUMNS, TUNING_GRID, LogisticModel, Settings
 from flowsieve.regression.scoring import classify
-from flowsieve.regression.training import Run, train_runs
+from flowsieve.regression.training import Run, best_thresholds_by_seed, train_runs
 from flowsieve.sources import sinks
 from flowsieve.sources.delivery import open_delivery
 from flowsieve.sources.storage import StoragePath
-from flowsieve.workspace import cached, small_table
+from flowsieve.workspace import small_table, staged
 
 # What a run reports. The settings and the cv_ figures belong to the tuned model.
 COLUMNS = (
@@ -53,6 +53,7 @@ _RESULT_ROWS = {
     "CV tuned model test accuracy (AOC) for test data": "cv_test_auc",
     "Model running time": "duration_ms",
 }
+_RESULT_FILE = "results.csv"
 
 
 def run_regression_job(
@@ -62,23 +63,23 @@ def run_regression_job(
     seed: int = DEFAULT_SEED,
     grid: Sequence[Settings] = TUNING_GRID,
 ) -> DataFrame:
-    """Run once and return the figures as one row.
+    """Run the regression program once, and return its figures as one row.
 
-    Writes `quarantine`, the training `roc`, `predictions/side=<side>` and `results.csv`. A rerun
-    replaces all four, but only once it has trained, so bad input leaves earlier output intact.
+    Writes `quarantine`, the training `roc`, `predictions/side=<side>` and, last, `results.csv`,
+    which so marks the output as whole. A rerun replaces all four, but only once it has trained,
+    so bad input leaves earlier output intact.
     """
-    clock = Stopwatch()
-    output = StoragePath(spark, output_folder)
+    check_seed(seed)
+    clock, output = Stopwatch(), StoragePath(spark, output_folder)
     with open_delivery(spark, input_path) as lines:
-        points = valid_points(lines)
+        points = valid_points(lines).withColumn("side", side("line_id", seed))
         [run] = train_runs(points, "line_id", [seed], grid)
+        (output / _RESULT_FILE).set_aside()
         n_rejected = _quarantine(lines, output)
-        split = points.withColumn("side", side("line_id", seed))
-        with cached(classify(split, run.untuned.model, ["side", "label"])) as scored:
-            thresholds = curves.threshold_counts(on_side(scored, TRAIN), ["side"])
-            sinks.write_roc(curves.roc_points(thresholds, []), str(output / "roc"))
-            sinks.write_predictions(scored, str(output / "predictions"), ["side"], replace_all=True)
-    figures = _figures(run, n_rejected, clock.elapsed_ms())
+        model = _write_roc_and_cut(on_side(points, TRAIN), run.untuned.model, output)
+        verdicts = classify(points, model, ["side", "label"])
+        sinks.write_predictions(verdicts, output / "predictions", ["side"], replace_all=True)
+    figures = _figures(run, model.threshold, n_rejected, clock.elapsed_ms())
     _write_results(figures, output)
     return small_table(spark, [figures], COLUMNS)
 
@@ -91,30 +92,57 @@ def repeat_regression_job(
     grid: Sequence[Settings] = TUNING_GRID,
     seeds_per_wave: int = 5,
 ) -> DataFrame:
-    """Run for each seed, write `seed=<seed>/results.csv`, and return one row per seed.
+    """Run the regression program for each seed, and return one row per seed.
 
-    The seeds of a wave share their scans and finish together: larger waves read less, smaller
-    ones lose less in a stop. Called again with the same folder, the job keeps the finished seeds
-    and does only the rest.
+    Each run writes `seed=<seed>/results.csv`. Called again with the same folder, the job keeps
+    the finished seeds and does only the rest. The seeds of a wave share their scans and finish
+    together: larger waves read less, smaller ones lose less in a stop.
     """
-    ledger = SeedLedger(spark, input_path, output_folder, tuple(grid))
+    output = StoragePath(spark, output_folder)
+    ledger = SeedLedger(output, input_path, tuple(grid))
     if unfinished := ledger.unfinished(seeds):
         with open_delivery(spark, input_path) as lines:
-            n_rejected = _quarantine(lines, StoragePath(spark, output_folder))
+            n_rejected = _quarantine(lines, output)
             for start in range(0, len(unfinished), seeds_per_wave):
-                clock, wave = Stopwatch(), unfinished[start : start + seeds_per_wave]
-                for run in train_runs(valid_points(lines), "line_id", wave, grid):
-                    figures = _figures(run, n_rejected, clock.elapsed_ms())
-                    _write_results(figures, ledger.folder(run.seed))
-                    ledger.finish(run.seed, figures)
+                wave = unfinished[start : start + seeds_per_wave]
+                _run_wave(valid_points(lines), wave, grid, n_rejected, ledger)
     return small_table(spark, map(ledger.figures, seeds), COLUMNS)
 
 
+def _run_wave(
+    points: DataFrame,
+    seeds: Sequence[int],
+    grid: Sequence[Settings],
+    n_rejected: int,
+    ledger: SeedLedger,
+) -> None:
+    clock = Stopwatch()
+    runs = train_runs(points, "line_id", seeds, grid)
+    models = {run.seed: run.untuned.model for run in runs}
+    thresholds = best_thresholds_by_seed(points, "line_id", models)
+    for run in runs:
+        figures = _figures(run, thresholds[run.seed], n_rejected, clock.elapsed_ms())
+        _write_results(figures, ledger.folder(run.seed))
+        ledger.finish(run.seed, figures)
+
+
 def _quarantine(lines: DataFrame, output: StoragePath) -> int:
-    return sinks.write_table(rejected_lines(lines), str(output / "quarantine")).count()
+    """Write the invalid lines, and count them."""
+    return sinks.write_table(rejected_lines(lines), output / "quarantine").count()
+
+
+def _write_roc_and_cut(
+    train: DataFrame, model: LogisticModel, output: StoragePath
+) -> LogisticModel:
+    """Rank the training points once, for both the ROC file and the model's best threshold."""
+    counts = curves.threshold_counts(classify(train, model, ["side", "label"]), ["side"])
+    with staged(counts, "thresholds") as thresholds:
+        sinks.write_roc(curves.roc_points(thresholds, []), output / "roc")
+        [best] = curves.summarize(thresholds, []).collect()
+    return replace(model, threshold=best.threshold)
 
 
-def _figures(run: Run, n_rejected: int, duration_ms: int) -> dict:
+def _figures(run: Run, threshold: float, n_rejected: int, duration_ms: int) -> dict:
     model = run.untuned.model
     return {
         "seed": run.seed,
@@ -129,7 +157,7 @@ def _figures(run: Run, n_rejected: int, duration_ms: int) -> dict:
         "nonzero_weights": model.nonzero_weights,
         "coefficients": model.coefficients(),
         "intercept": model.intercept,
-        "threshold": model.threshold,
+        "threshold": threshold,
         "train_auc": run.untuned.train_auc,
         "test_auc": run.untuned.test_auc,
         **asdict(run.tuned.settings),
@@ -141,4 +169,4 @@ def _figures(run: Run, n_rejected: int, duration_ms: int) -> dict:
 
 def _write_results(figures: dict, folder: StoragePath) -> None:
     rows = [(description, figures[name]) for description, name in _RESULT_ROWS.items()]
-    sinks.write_result_file(rows, folder / "results.csv")
+    sinks.write_result_file(rows, folder / _RESULT_FILE)

@@ -10,11 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS, is_train
+from flowsieve.errors import OutputConflictError
+from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS, check_seed, is_train
 from flowsieve.jobs.ledger import SeedLedger
 from flowsieve.jobs.timing import Stopwatch
 from flowsieve.operators.indexing import keep_classes, two_main_classes
-from flowsieve.operators.parsing import rejected_lines
+from flowsieve.operators.parsing import rejected_lines, valid_lines
 from flowsieve.sources.delivery import open_delivery
 from flowsieve.sources.sinks import write_table
 from flowsieve.sources.storage import StoragePath
@@ -52,14 +53,14 @@ def run_tree_job(
     seed: int = DEFAULT_SEED,
     settings: TreeSettings = DEFAULT_TREE,
 ) -> DataFrame:
-    """Run once, write `report.txt` and `quarantine`, and return the figures as one row.
+    """Run the tree program once, and return its figures as one row.
 
-    An output folder that already exists is refused and left as it is.
+    Writes `report.txt` and `quarantine`. An output folder that exists is refused and left as it is.
     """
-    clock = Stopwatch()
-    output = StoragePath(spark, output_folder)
+    check_seed(seed)
+    clock, output = Stopwatch(), StoragePath(spark, output_folder)
     if output.exists():
-        raise FileExistsError(f"the output folder {output} already exists")
+        raise OutputConflictError(f"the output folder {output} already exists")
     with open_delivery(spark, input_path) as lines:
         points, intake = _take_in(lines, output)
         figures = intake | _fit_and_measure(points, seed, settings)
@@ -76,15 +77,16 @@ def repeat_tree_job(
     settings: TreeSettings = DEFAULT_TREE,
     concurrent_runs: int = 4,
 ) -> DataFrame:
-    """Run for each seed, write `seed=<seed>/report.txt`, and return one row per seed.
+    """Run the tree program for each seed, and return one row per seed.
 
-    The delivery is parsed once for all runs. Called again with the same folder, the job keeps
-    the finished runs and does only the rest.
+    The delivery is parsed once, and each run writes `seed=<seed>/report.txt`. Called again with
+    the same folder, the job keeps the finished runs and does only the rest.
     """
-    ledger = SeedLedger(spark, input_path, output_folder, settings)
+    output = StoragePath(spark, output_folder)
+    ledger = SeedLedger(output, input_path, settings)
     if unfinished := ledger.unfinished(seeds):
         with open_delivery(spark, input_path) as lines:
-            points, intake = _take_in(lines, StoragePath(spark, output_folder))
+            points, intake = _take_in(lines, output)
 
             def run(seed: int) -> None:
                 clock = Stopwatch()
@@ -103,16 +105,16 @@ def repeat_tree_job(
 
 def _take_in(lines: DataFrame, output: StoragePath) -> tuple[DataFrame, dict]:
     """The points of the two commonest classes, after the other lines are quarantined."""
-    valid = lines.where(F.col("reason").isNull())
+    valid = valid_lines(lines)
     classes = two_main_classes(valid)
     reason = F.coalesce("reason", F.when(~F.col("class_name").isin(classes), FURTHER_CLASS))
     rejected = rejected_lines(lines.withColumn("reason", reason))
     intake = {
-        "rejected_lines": write_table(rejected, str(output / "quarantine")).count(),
+        "rejected_lines": write_table(rejected, output / "quarantine").count(),
         "class_0": classes[0],
         "class_1": classes[1],
     }
-    return keep_classes(valid, classes).select("line_id", "features", "connection_type"), intake
+    return keep_classes(valid, classes), intake
 
 
 def _fit_and_measure(points: DataFrame, seed: int, settings: TreeSettings) -> dict:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import f_measure, label_counts
-from flowsieve.functions.numbers import array_sql, count_at_most
+from flowsieve.functions.numbers import constant_array, count_at_most
 from flowsieve.workspace import materialize
 
 # Ranks are whole numbers, so a sketch may be off by up to 2 / accuracy. With these values, the
@@ -21,8 +21,9 @@ SKETCH_ACCURACY = 4000
 
 def _quantiles(label: int) -> Column:
     """An aggregate: the ascending mid-quantiles of one label's scores, null without any."""
-    shares = array_sql(((k + 0.5) / N_QUANTILES for k in range(N_QUANTILES)), "double")
-    return F.expr(f"percentile_approx(if(label = {label}, score, NULL), {shares}, {SKETCH_ACCURACY})")
+    shares = constant_array(((k + 0.5) / N_QUANTILES for k in range(N_QUANTILES)), "double")
+    scores = F.when(F.col("label") == label, F.col("score"))
+    return F.percentile_approx(scores, shares, SKETCH_ACCURACY)
 
 
 def _sketch_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,9 +41,8 @@ def _share_sql(scores: str, condition: str) -> str:
 
 def estimate_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the exact `positives` and `negatives`, and `auc` within 0.003, in one scan."""
-    wins = (
-        f"({_share_sql('negative_scores', 's < p')} + {_share_sql('negative_scores', 's <= p')}) / 2"
-    )
+    below, down_to = (_share_sql("negative_scores", test) for test in ("s < p", "s <= p"))
+    wins = f"({below} + {down_to}) / 2"
     auc = f"aggregate(positive_scores, 0D, (total, p) -> total + {wins}) / {N_QUANTILES} AS auc"
     return _sketch_scores(scored, keys).selectExpr(*keys, "positives", "negatives", auc)
 
@@ -54,7 +54,8 @@ def reduced_roc(scored: DataFrame, keys: Sequence[str], n_steps: int = 100) -> D
     """
     # The score of the negatives that the curve is passing at this rate. Rows tied at that score
     # make a straight piece of the curve, from the rates above it to the rates down to it.
-    passing = f"negative_scores[greatest({N_QUANTILES - 1} - int(point_no * {N_QUANTILES} DIV {n_steps}), 0)]"
+    passed = f"int(point_no * {N_QUANTILES} DIV {n_steps})"
+    passing = f"negative_scores[greatest({N_QUANTILES - 1} - {passed}, 0)]"
     along = "(fpr - fpr_above) / (fpr_down_to - fpr_above)"
     return (
         _sketch_scores(scored, keys)
@@ -85,8 +86,8 @@ def estimate_best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFram
     in F1, however rare they are. A second scan gives each candidate's exact `f_measure`.
     """
     n_candidates = 2 * N_QUANTILES + 1
-    shares = array_sql((k / (n_candidates - 1) for k in range(n_candidates)), "double")
-    quantiles = F.expr(f"array_distinct(percentile_approx(score, {shares}, {SKETCH_ACCURACY}))")
+    shares = constant_array((k / (n_candidates - 1) for k in range(n_candidates)), "double")
+    quantiles = F.array_distinct(F.percentile_approx("score", shares, SKETCH_ACCURACY))
     candidates = scored.where("label = 1").groupBy(*keys).agg(quantiles.alias("candidates"))
     reached = count_at_most(F.col("candidates"), F.col("score"), n_candidates)
     group = Window.partitionBy(*keys)

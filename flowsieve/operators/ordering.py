@@ -5,33 +5,38 @@ about equal size instead: each range is summed on its own, and then shifted by t
 ranges before it. The cuts are approximate, but they only divide the work; results are exact.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.numbers import array_sql, count_at_most
+from flowsieve.functions.numbers import constant_array, count_at_most
 from flowsieve.workspace import materialize, small_table
 
-# Several ranges per shuffle partition even out the luck of hashing them to tasks.
-RANGES_PER_PARTITION = 4
+# How many values per range are looked at to place the cuts.
+PROBES_PER_RANGE = 64
 
+# At 128 MB per file split, this many cover 128 TB.
+MAX_BROADCAST_CHUNKS = 1_000_000
 
-def range_number(frame: DataFrame, column: str, n_ranges: int | None = None) -> Column:
-    """An expression that numbers, in ascending order, equally full ranges of `column`.
 
-    Scans that column of `frame` once for its quantiles. Equal values share a range, so count
-    them into one row before shuffling by it.
+def range_number(frame: DataFrame, column: str) -> Column:
+    """An expression that numbers, in ascending order, about equally full ranges of `column`.
+
+    Both the number of ranges and their size grow with the root of the rows: 10^12 rows make
+    62,500 ranges of 16 million. Equal values share a range, so count them into one row before
+    shuffling by it.
     """
-    if n_ranges is None:
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_ranges = RANGES_PER_PARTITION * partitions
-    shares = array_sql((cut / n_ranges for cut in range(1, n_ranges + 1)), "double")
-    [(quantiles,)] = frame.selectExpr(
-        f"percentile_approx({column}, {shares}, {2 * n_ranges})"
-    ).collect()
+    n_rows = frame.count()
+    n_ranges = math.ceil(math.sqrt(n_rows) / 16)
+    if n_ranges <= 1:
+        return F.lit(0)
+    probes = frame.select(column).sample(PROBES_PER_RANGE * n_ranges / n_rows, seed=0)
+    shares = constant_array((cut / n_ranges for cut in range(1, n_ranges)), "double")
+    [(quantiles,)] = probes.select(F.percentile_approx(column, shares, 4 * n_ranges)).collect()
     cuts = sorted(set(quantiles or ()))
-    return count_at_most(F.expr(array_sql(cuts, "double")), F.col(column), len(cuts))
+    return count_at_most(constant_array(cuts, "double"), F.col(column), len(cuts))
 
 
 def running_totals(
@@ -45,39 +50,36 @@ def running_totals(
 
     `ranged` has one row per `keys` and `order`, and a `range_no` from `range_number`.
     """
-    direction = F.desc if descending else F.asc
-    range_keys = [*keys, "range_no"]
-    ranges = Window.partitionBy(*keys).orderBy(direction("range_no"))
-    ranges_so_far = ranges.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows_so_far = (
-        Window.partitionBy(*range_keys)
-        .orderBy(direction(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    direction = "DESC" if descending else "ASC"
+    range_keys, group = [*keys, "range_no"], f"PARTITION BY {', '.join(keys)}"
+    ranges_so_far = f"{group} ORDER BY range_no {direction} ROWS UNBOUNDED PRECEDING"
+    rows_so_far = f"{group}, range_no ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING"
     offsets = (
         ranged.groupBy(*range_keys)
-        .agg(*[F.sum(count).alias(count) for count in counts])
-        .select(
+        .agg(*[F.expr(f"sum({c}) AS {c}") for c in counts])
+        .selectExpr(
             *range_keys,
-            *[(F.sum(c).over(ranges_so_far) - F.col(c)).alias(f"before_{c}") for c in counts],
-            *[F.sum(c).over(all_ranges).alias(f"total_{c}") for c in counts],
+            *[f"sum({c}) OVER ({ranges_so_far}) - {c} AS before_{c}" for c in counts],
+            *[f"sum({c}) OVER ({group}) AS total_{c}" for c in counts],
         )
     )
     return (
-        ranged.withColumns({f"running_{c}": F.sum(c).over(rows_so_far) for c in counts})
+        ranged.selectExpr("*", *[f"sum({c}) OVER ({rows_so_far}) AS within_{c}" for c in counts])
         .join(offsets, range_keys)
-        .withColumns({f"running_{c}": F.expr(f"before_{c} + running_{c}") for c in counts})
-        .drop("range_no", *[f"before_{count}" for count in counts])
+        .selectExpr(
+            *ranged.drop("range_no").columns,
+            *[f"before_{c} + within_{c} AS running_{c}" for c in counts],
+            *[f"total_{c}" for c in counts],
+        )
     )
 
 
 def close_id_gaps(frame: DataFrame, id_column: str, chunk_columns: Sequence[str]) -> DataFrame:
-    """Renumber a stored `monotonically_increasing_id` from 0, without gaps and without a shuffle.
+    """Renumber a stored `monotonically_increasing_id` from 0, without gaps and without a sort.
 
     A chunk is a run of consecutive ids, such as a partition or a file split; chunks are numbered
-    in the order of `chunk_columns`. One row per chunk is collected and broadcast, which is less
-    than Spark already holds to schedule them.
+    in the order of `chunk_columns`. One row per chunk is collected, which is less than Spark
+    already holds to schedule them.
     """
     chunks = frame.groupBy(*chunk_columns).agg(F.min(id_column), F.count("*")).collect()
     shifts, next_id = [], 0
@@ -85,9 +87,12 @@ def close_id_gaps(frame: DataFrame, id_column: str, chunk_columns: Sequence[str]
         shifts.append((*chunk, next_id - first_id))
         next_id += n_rows
     columns = f"{frame.select(*chunk_columns).schema.toDDL()}, id_shift bigint"
+    lookup = small_table(frame.sparkSession, shifts, columns)
+    if len(shifts) <= MAX_BROADCAST_CHUNKS:
+        lookup = F.broadcast(lookup)
     return (
-        frame.join(F.broadcast(small_table(frame.sparkSession, shifts, columns)), [*chunk_columns])
-        .withColumn(id_column, F.col(id_column) + F.col("id_shift"))
+        frame.join(lookup, [*chunk_columns])
+        .withColumn(id_column, F.expr(f"{id_column} + id_shift"))
         .select(*frame.columns)
     )
 

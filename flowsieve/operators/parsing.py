@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from flowsieve.functions.fence import fenced
 from flowsieve.functions.labels import anomaly_label
-from flowsieve.functions.numbers import finite_sql, percent
+from flowsieve.functions.numbers import all_finite, finite_sql, percent
 from flowsieve.layout import N_FIELDS
 from flowsieve.operators.points import feature_columns
 
@@ -25,9 +26,9 @@ EMPTY_CLASS = "empty_class"
 WRONG_WIDTH = "wrong_width"
 ACCEPTED = "accepted"
 
-# Spark's cast also reads 'NaN', '0x1p3', '1f' and numbers between tabs. Masking the characters
-# that no decimal number has makes it refuse those, at the price of one pattern match per line.
-_MASKED_FIELDS = "split(regexp_replace(line, '[^-+.,0-9eE ]+', '?'), ',')"
+# Spark's cast reads exactly the decimal numbers once the text is limited to these characters;
+# else it would also take 'NaN', '0x1p3' and '1f'. Java matches a plain list faster than a range.
+_NUMERIC_TEXT = r"^[0123456789.,eE +-]*\z"
 
 
 def positional_schema(n_fields: int = N_FIELDS) -> StructType:
@@ -38,78 +39,58 @@ def positional_schema(n_fields: int = N_FIELDS) -> StructType:
     return StructType([*numbers, StructField("class_name", StringType())])
 
 
-def _number_sql(position: int) -> str:
-    return f"try_cast(get(fields, {position}) AS double)"
-
-
 def typed_records(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     """Read each non-blank `line` under the positional schema, with unreadable cells as nulls.
 
     A bad or missing field leaves the other cells intact, and surplus fields are ignored.
     """
     *number_names, class_name = positional_schema(n_fields).names
-    class_field = (
-        f"if(size(fields) = {n_fields}, substring_index(line, ',', -1),"
-        f" split_part(line, ',', {n_fields}))"
-    )
+    valid = F.col("reason").isNull()
+    numbers = F.when(valid, F.col("features")).otherwise(_readable_numbers(n_fields))
+    name = F.when(valid, F.col("class_name")).otherwise(F.get(F.split("line", ","), n_fields - 1))
     return (
-        lines.where("trim(line) <> ''")
-        .selectExpr("line", f"{_MASKED_FIELDS} AS fields")
-        .selectExpr(
-            *[f"{_number_sql(position)} AS {name}" for position, name in enumerate(number_names)],
-            f"{class_field} AS {class_name}",
-        )
+        check_lines(lines.where(F.trim("line") != ""), n_fields)
+        .select(numbers.alias("numbers"), name.alias("name"))
         .selectExpr(
-            *[f"if({finite_sql(name)}, {name}, NULL) AS {name}" for name in number_names],
-            f"nullif({class_name}, '') AS {class_name}",
+            *[f"get(numbers, {position}) AS {name}" for position, name in enumerate(number_names)],
+            f"nullif(name, '') AS {class_name}",
         )
     )
 
 
 def check_lines(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
-    """Parse and judge each `line`, keeping all rows and columns.
+    """Parse and judge each `line`, keeping all rows and columns. Works on streams too.
 
-    Adds `n_fields`, `features`, `class_name`, `reason` (null for a valid line) and `bad_feature`
-    (the first unreadable number, if that is the reason). Works on streams too.
+    Adds `features`, `class_name` and `reason`, which is null for a valid line.
     """
-    numbers = ", ".join(_number_sql(position) for position in range(n_fields - 1))
-    first_bad = f"array_position(transform(features, x -> ({finite_sql('x')}) IS TRUE), false)"
+    numeric = F.substring_index("line", ",", n_fields - 1).rlike(_NUMERIC_TEXT)
     reason = (
         F.when(F.trim("line") == "", BLANK)
-        .when(F.col("n_fields") < n_fields, TOO_FEW_FIELDS)
-        .when(F.col("n_fields") > n_fields, TOO_MANY_FIELDS)
-        .when(F.expr(f"exists(features, x -> ({finite_sql('x')}) IS NOT TRUE)"), BAD_NUMBER)
+        .when(F.size("fields") < n_fields, TOO_FEW_FIELDS)
+        .when(F.size("fields") > n_fields, TOO_MANY_FIELDS)
+        .when(~(numeric & all_finite("features")).eqNullSafe(True), BAD_NUMBER)
         .when(F.col("class_name") == "", EMPTY_CLASS)
     )
     return (
-        lines.selectExpr("*", f"{_MASKED_FIELDS} AS fields")
+        lines.withColumn("fields", F.split("line", ","))
         .selectExpr(
-            "* EXCEPT (fields)",
-            "size(fields) AS n_fields",
-            f"array({numbers}) AS features",
-            "substring_index(line, ',', -1) AS class_name",
+            "*",
+            f"try_cast(slice(fields, 1, {n_fields - 1}) AS array<double>) AS features",
+            f"get(fields, {n_fields - 1}) AS class_name",
         )
-        # Filters are not pushed through a generator. Without this one, a filter on the reason
-        # would move below the projections and split the line again for every field.
-        .withColumn("reason", F.explode(F.array(reason)))
-        .withColumn("bad_feature", F.expr(f"if(reason = '{BAD_NUMBER}', int({first_bad}) - 1, NULL)"))
+        .withColumn("reason", fenced(reason))
+        .drop("fields")
     )
 
 
-def outcome() -> Column:
-    """What became of a checked line: accepted, wrong_width, bad_number or empty_class."""
-    reason = F.col("reason")
-    return (
-        F.when(reason.isNull(), ACCEPTED)
-        .when(reason.isin(BLANK, TOO_FEW_FIELDS, TOO_MANY_FIELDS), WRONG_WIDTH)
-        .otherwise(reason)
-    )
+def valid_lines(checked: DataFrame) -> DataFrame:
+    """The valid lines as `line_id`, `features` and `class_name`."""
+    return checked.where(F.col("reason").isNull()).select("line_id", "features", "class_name")
 
 
 def valid_points(checked: DataFrame) -> DataFrame:
     """The valid lines as `line_id`, `features` and `label`."""
-    valid = checked.where(F.col("reason").isNull())
-    return valid.select("line_id", "features", anomaly_label().alias("label"))
+    return valid_lines(checked).select("line_id", "features", anomaly_label().alias("label"))
 
 
 def valid_records(checked: DataFrame) -> DataFrame:
@@ -117,10 +98,31 @@ def valid_records(checked: DataFrame) -> DataFrame:
     return valid_points(checked).selectExpr("line_id", *feature_columns(), "label")
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The other lines, each with its origin, its text and the reason."""
-    rejected = checked.where(F.col("reason").isNotNull())
-    return rejected.select("line_id", "file_name", "line", "n_fields", "reason", "bad_feature")
+def rejected_lines(checked: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
+    """The other lines, each with its origin, its text, its `n_fields` and the `reason`.
+
+    `bad_feature` is the position of the first unreadable number, if that is the reason.
+    """
+    unreadable = F.transform(_readable_numbers(n_fields), F.isnull)
+    first_unreadable = F.array_position(unreadable, True).cast("int") - 1
+    return checked.where(F.col("reason").isNotNull()).select(
+        "line_id",
+        "file_name",
+        "line",
+        F.size(F.split("line", ",")).alias("n_fields"),
+        "reason",
+        F.when(F.col("reason") == BAD_NUMBER, first_unreadable).alias("bad_feature"),
+    )
+
+
+def outcome() -> Column:
+    """What became of a checked line: accepted, wrong_width, bad_number or empty_class."""
+    reason = F.col("reason")
+    return (
+        F.when(reason.isNull(), ACCEPTED)
+        .when(reason.isin(BLANK, TOO_FEW_FIELDS, TOO_MANY_FIELDS), WRONG_WIDTH)
+        .otherwise(reason)
+    )
 
 
 def validation_report(checked: DataFrame) -> DataFrame:
@@ -138,3 +140,12 @@ def validation_report(checked: DataFrame) -> DataFrame:
         )
         .withColumn("rejected_pct", percent(F.expr(" + ".join(rejections)), F.col("n_lines")))
     )
+
+
+def _readable_numbers(n_fields: int) -> Column:
+    """The numbers of any `line`, null where unreadable. Slow, so it is kept for invalid lines."""
+    number = "try_cast(field AS double)"
+    return F.expr(
+        f"transform(slice(split(line, ','), 1, {n_fields - 1}), field ->"
+        f" if(field RLIKE r'{_NUMERIC_TEXT}' AND {finite_sql(number)}, {number}, NULL))"
+    )

@@ -42,7 +42,7 @@ def on_side(rows: DataFrame, side: str) -> DataFrame:
 
 def feature_columns(features: Sequence[int] = ALL_FEATURES, prefix: str = "c") -> list[str]:
     """Select expressions that spread the given features over columns numbered from 0."""
-    return [f"features[{feature}] AS {prefix}{slot}" for slot, feature in enumerate(features)]
+    return [f"get(features, {feature}) AS {prefix}{slot}" for slot, feature in enumerate(features)]
 
 
 def feature_cells(points: DataFrame, *kept: str) -> DataFrame:

@@ -86,15 +86,10 @@ def standardize(records: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) ->
 
     A constant column becomes 0.
     """
-    first = records.select(*columns).first()
-    if first is None:
-        return records
-    # Measured from one of its own values, a constant column has a spread of exactly 0.
-    [spreads] = records.selectExpr(
-        *[f"stddev_samp({column} - double('{first[column]!r}'))" for column in columns]
-    ).collect()
+    spread = "if(min(feature_value) < max(feature_value), stddev_samp(feature_value), 0D)"
+    spreads = feature_cells(with_features(records, columns)).groupBy("feature").agg(F.expr(spread))
     scaled = {
-        column: f"{column} / double('{spread!r}')" if spread else "0D"
-        for column, spread in zip(columns, spreads)
+        columns[feature]: f"{columns[feature]} / double('{spread!r}')" if spread else "0D"
+        for feature, spread in spreads.collect()
     }
     return records.selectExpr(*[f"{scaled.get(name, name)} AS {name}" for name in records.columns])

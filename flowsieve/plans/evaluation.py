@@ -11,7 +11,7 @@ from flowsieve.operators.runs import RUN, RUN_AND_SIDE
 from flowsieve.plans.inputs import logged_scores
 from flowsieve.sources import sinks
 from flowsieve.sources.tables import CONNECTIONS
-from flowsieve.workspace import materialize, new_folder
+from flowsieve.workspace import materialize, output_folder
 
 
 def _threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
 def roc_curve(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The full ROC curve of each run and side, also written as CSV for plotting."""
     points = materialize(curves.roc_points(_threshold_counts(spark, folder), RUN_AND_SIDE), "roc")
-    sinks.write_roc(points, f"{output or new_folder(spark, 'curves')}/roc", RUN_AND_SIDE)
+    sinks.write_roc(points, output_folder(spark, output, "curves") / "roc", RUN_AND_SIDE)
     return points
 
 
@@ -44,8 +44,8 @@ def threshold_predictions(spark: SparkSession, folder: str, output: str | None =
     """Apply each run's best threshold to all its rows, and write the prediction files."""
     predictions = runs.with_tuned_threshold(logged_scores(spark, folder))
     predictions = predictions.withColumn("prediction", predict(F.col("threshold"))).drop("score")
-    output = output or new_folder(spark, "run-predictions")
-    sinks.write_predictions(predictions, f"{output}/predictions", RUN_AND_SIDE)
+    target = output_folder(spark, output, "run-predictions") / "predictions"
+    sinks.write_predictions(predictions, target, RUN_AND_SIDE)
     return predictions
 
 
@@ -57,8 +57,8 @@ def confusion_and_error(spark: SparkSession, folder: str) -> DataFrame:
 def run_result_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each run's counts, class balance, threshold and AUCs, also written as one CSV per run."""
     results = materialize(runs.result_tables(logged_scores(spark, folder)), "results")
-    output = output or new_folder(spark, "run-results")
-    sinks.write_result_tables(results, f"{output}/results", "run_id")
+    target = output_folder(spark, output, "run-results") / "results"
+    sinks.write_result_tables(results, target, "run_id")
     return results
 
 

@@ -1,5 +1,8 @@
 """The views of the tables that several plans start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators.parsing import check_lines
@@ -7,9 +10,10 @@ from flowsieve.operators.points import labelled, message_points, record_points
 from flowsieve.operators.runs import usable_scores
 from flowsieve.regression.model import LogisticModel, load_models
 from flowsieve.sources import tables
-from flowsieve.sources.delivery import write_delivery
+from flowsieve.sources.delivery import fingerprint, write_delivery
+from flowsieve.sources.storage import StoragePath
 from flowsieve.trees.model import Tree, load_trees
-from flowsieve.workspace import new_folder
+from flowsieve.workspace import shared_folder
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +48,22 @@ def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     return check_lines(tables.CONNECTION_LINES.read(spark, folder))
 
 
-def restored_delivery(spark: SparkSession, folder: str) -> str:
-    """The path of the archived lines, unchanged, as the text files that the jobs read."""
-    path = new_folder(spark, "delivery")
-    write_delivery(tables.CONNECTION_LINES.read(spark, folder), path)
-    return path
+def restore_delivery(folder: str, target: StoragePath) -> str:
+    """Write the archived lines, unchanged, into `target` as the text files that the jobs read.
+
+    Returns their path. Files restored earlier from the same archive are kept, so that a resumed
+    job gets the very input that it started on.
+    """
+    spark, archive = target.spark, tables.CONNECTION_LINES
+    delivery = target / f"delivery-{fingerprint(spark, archive.path(folder))}"
+    if not delivery.exists():
+        with delivery.replacing() as draft:
+            write_delivery(archive.read(spark, folder), str(draft))
+    return str(delivery)
+
+
+@contextmanager
+def temporary_delivery(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Like `restore_delivery`, for files that are removed when the block ends."""
+    with shared_folder(spark).scratch("restored") as target:
+        yield restore_delivery(folder, target)

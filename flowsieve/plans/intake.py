@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import parsing
-from flowsieve.plans.inputs import checked_lines, restored_delivery
+from flowsieve.plans.inputs import checked_lines, restore_delivery
 from flowsieve.sources.delivery import read_typed_csv
 from flowsieve.sources.sinks import write_table
-from flowsieve.workspace import new_folder
+from flowsieve.workspace import output_folder, shared_folder
 
 
 def csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lines as headerless CSV files of 41 doubles and a class; bad cells become null."""
-    return read_typed_csv(spark, restored_delivery(spark, folder))
+    return read_typed_csv(spark, restore_delivery(folder, shared_folder(spark).unused("restored")))
 
 
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the invalid lines to a table with their reasons, so that none of them fails a run."""
     rejected = parsing.rejected_lines(checked_lines(spark, folder))
-    return write_table(rejected, f"{output or new_folder(spark, 'intake')}/quarantine")
+    return write_table(rejected, output_folder(spark, output, "intake") / "quarantine")
 
 
 def file_validation_report(spark: SparkSession, folder: str) -> DataFrame:

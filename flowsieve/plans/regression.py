@@ -10,36 +10,44 @@ from flowsieve.jobs.regression_job import repeat_regression_job, run_regression_
 from flowsieve.layout import TRAIN
 from flowsieve.operators.parsing import valid_points
 from flowsieve.operators.points import on_side, record_points
+from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.plans.inputs import (
     checked_lines,
     feed_points,
     history,
-    restored_delivery,
+    restore_delivery,
     stored_models,
+    temporary_delivery,
 )
-from flowsieve.regression import scoring, studies
+from flowsieve.regression import audit, scoring, studies
 from flowsieve.regression.fitting import fit_model
 from flowsieve.regression.model import TUNED, UNTUNED
 from flowsieve.regression.registry import ModelRegistry
 from flowsieve.regression.training import train_tuned, train_untuned
 from flowsieve.sources.sinks import write_predictions, write_table
 from flowsieve.sources.tables import CONNECTIONS
-from flowsieve.workspace import cached, new_folder, small_table
+from flowsieve.workspace import output_folder, small_table, staged
 
 
 def logistic_regression_job(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Run the regression program on the archived lines, tuning included: one row of results."""
-    output = output or new_folder(spark, "regression-job")
-    run = run_regression_job(spark, restored_delivery(spark, folder), output)
+    with temporary_delivery(spark, folder) as delivery:
+        target = output_folder(spark, output, "regression-job")
+        run = run_regression_job(spark, delivery, str(target))
     return run.drop("seed", "nonzero_weights", "duration_ms")
 
 
-def logistic_regression_seed_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the regression program for ten seeds, to see how stable its results are."""
-    output = new_folder(spark, "regression-runs")
-    runs = repeat_regression_job(spark, restored_delivery(spark, folder), output)
+def logistic_regression_seed_runs(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Run the regression program for ten seeds, to see how stable its results are.
+
+    Given the same `output` folder again, it does only the seeds that are not finished.
+    """
+    target = output_folder(spark, output, "regression-runs")
+    runs = repeat_regression_job(spark, restore_delivery(folder, target), str(target))
     counts = ("rejected_lines", "normal_rows", "normal_pct", "anomaly_rows")
     return runs.drop(*counts, "coefficients", "intercept", "duration_ms")
 
@@ -48,24 +56,24 @@ def logistic_prediction_files(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """From raw lines to train and test prediction files of the untuned model at its best cut."""
-    output = output or new_folder(spark, "line-predictions")
-    points = valid_points(checked_lines(spark, folder)).withColumn("side", side("line_id"))
-    with cached(points):
+    target = output_folder(spark, output, "line-predictions")
+    split = valid_points(checked_lines(spark, folder)).withColumn("side", side("line_id"))
+    with staged(split, "line-points") as points:
         model = train_untuned(on_side(points, TRAIN))
         scored = scoring.classify(points, model, ["line_id", "label", "side"])
-        scored = write_table(scored, f"{output}/scores")
-    write_predictions(scored, f"{output}/predictions", ["side"], replace_all=True)
+        scored = write_table(scored, target / "scores")
+    write_predictions(scored, target / "predictions", ["side"], replace_all=True)
     threshold = F.lit(model.threshold).alias("threshold")
     return scored.select("line_id", "label", "side", "score", threshold, "prediction")
 
 
 def fit_save_score_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit the tuned regression on history, save it, and score later traffic with the saved copy."""
-    output = output or new_folder(spark, "feed-scores")
-    registry = ModelRegistry(spark, f"{output}/models")
+    target = output_folder(spark, output, "feed-scores")
+    registry = ModelRegistry(target / "models")
     version = registry.publish(fit_model(history(spark, folder), TUNED).model)
     scored = scoring.classify(feed_points(spark, folder), registry.load(version), ["message_id"])
-    return write_table(scored.dropDuplicates(["message_id"]), f"{output}/scores")
+    return write_table(first_deliveries(scored), target / "scores")
 
 
 def logistic_fit_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,9 +130,9 @@ def weekly_refit_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def stored_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every record that has finite features with each stored model, at its threshold."""
     models, points = stored_models(spark, folder), record_points(CONNECTIONS.read(spark, folder))
-    return scoring.verdicts(scoring.score_all(points, models, ["record_id"]), models)
+    return scoring.classify_all(points, models, ["record_id"])
 
 
 def stored_logistic_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, AUC and best threshold of each stored model, to choose between them."""
-    return scoring.model_quality(history(spark, folder), stored_models(spark, folder))
+    return audit.model_quality(history(spark, folder), stored_models(spark, folder))

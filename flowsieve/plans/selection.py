@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import binning, chi_squared
 from flowsieve.operators.points import feature_columns
+from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.plans.inputs import feed_points, history
 from flowsieve.sources.tables import CONNECTIONS
 
@@ -43,8 +44,7 @@ def chi2_binned_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def selected_features_on_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Choose 30 features on history, and reduce each message of later traffic to them."""
     selected = feature_columns(chi_squared.select_features(history(spark, folder)), prefix="s")
-    reduced = feed_points(spark, folder).selectExpr("message_id", *selected)
-    return reduced.dropDuplicates(["message_id"])
+    return first_deliveries(feed_points(spark, folder).selectExpr("message_id", *selected))
 
 
 def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:

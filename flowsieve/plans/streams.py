@@ -6,21 +6,18 @@ Given the same `output` folder again, each one resumes with the files added sinc
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.plans.inputs import history, stored_models, stored_trees
-from flowsieve.regression.fitting import fit_model
-from flowsieve.regression.model import UNTUNED
-from flowsieve.regression.training import train_tuned
 from flowsieve.sources.tables import CONNECTION_FEED, CONNECTION_LINES, SCORE_LOG
 from flowsieve.streaming.alerts import LogisticAlerts
 from flowsieve.streaming.ingest import LineIngest
 from flowsieve.streaming.learning import OnlineRegression
 from flowsieve.streaming.monitors import FeatureDependence, HourlyBalance, RunningAuc, TreeConfusion
 from flowsieve.streaming.serving import LiveScoring
-from flowsieve.workspace import new_folder
+from flowsieve.workspace import output_folder
 
 
 def stream_line_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Sort arriving lines into a table of labelled points and a quarantine table."""
-    job = LineIngest(spark, output or new_folder(spark, "line-ingest"))
+    job = LineIngest(output_folder(spark, output, "line-ingest"))
     return job.catch_up(CONNECTION_LINES.stream(spark, folder))
 
 
@@ -28,14 +25,13 @@ def stream_logistic_alerts(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Raise one alert per stored regression model and suspicious message."""
-    job = LogisticAlerts(spark, output or new_folder(spark, "alerts"), stored_models(spark, folder))
+    job = LogisticAlerts(output_folder(spark, output, "alerts"), stored_models(spark, folder))
     return job.catch_up(CONNECTION_FEED.stream(spark, folder))
 
 
 def stream_tree_confusion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each stored tree's confusion matrix and error current as labelled traffic arrives."""
-    trees = stored_trees(spark, folder)
-    job = TreeConfusion(spark, output or new_folder(spark, "tree-confusion"), trees)
+    job = TreeConfusion(output_folder(spark, output, "tree-confusion"), stored_trees(spark, folder))
     return job.catch_up(CONNECTION_FEED.stream(spark, folder))
 
 
@@ -43,7 +39,7 @@ def stream_hourly_class_balance(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Watch the share of anomalies in live traffic, hour by hour."""
-    job = HourlyBalance(spark, output or new_folder(spark, "hourly-balance"))
+    job = HourlyBalance(output_folder(spark, output, "hourly-balance"))
     return job.catch_up(CONNECTION_FEED.stream(spark, folder))
 
 
@@ -51,13 +47,13 @@ def stream_chi2_statistics(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Keep each feature's chi-squared statistic current, to see when a selection is out of date."""
-    job = FeatureDependence(spark, output or new_folder(spark, "feature-dependence"))
+    job = FeatureDependence(output_folder(spark, output, "feature-dependence"))
     return job.catch_up(CONNECTION_FEED.stream(spark, folder))
 
 
 def stream_running_auc(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each run's AUC current while its scored rows arrive, over 1,000 score bins."""
-    job = RunningAuc(spark, output or new_folder(spark, "running-auc"))
+    job = RunningAuc(output_folder(spark, output, "running-auc"))
     return job.catch_up(SCORE_LOG.stream(spark, folder))
 
 
@@ -65,19 +61,19 @@ def stream_online_logistic(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Keep a regression model learning from labelled traffic, without refitting on history."""
-    job = OnlineRegression(spark, output or new_folder(spark, "online-regression"))
+    job = OnlineRegression(output_folder(spark, output, "online-regression"))
     return job.catch_up(CONNECTION_FEED.stream(spark, folder))
 
 
 def stream_refit_and_swap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score live traffic while selection, tuning and refit run on history, then switch models.
+    """Score live traffic while the regression is tuned again on history, then switch models.
 
-    The very first start has no model to serve yet, so it fits the quick untuned one.
+    Each score names the version of its model. Traffic that arrives after the refit, in this run
+    or the next, is scored by the new one.
     """
     points = history(spark, folder)
-    job = LiveScoring(spark, output or new_folder(spark, "live-scoring"))
-    if not job.registry.latest_version():
-        job.registry.publish(fit_model(points, UNTUNED).model)
-    return job.serve_while_training(
-        CONNECTION_FEED.stream(spark, folder), [lambda: train_tuned(points, "record_id").model]
-    )
+    job = LiveScoring(output_folder(spark, output, "live-scoring"))
+    job.ensure_model(points)
+    with job.running(CONNECTION_FEED.stream(spark, folder)):
+        job.refit(points, "record_id")
+    return job.result()

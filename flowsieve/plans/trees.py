@@ -9,11 +9,18 @@ from flowsieve.jobs.tree_job import repeat_tree_job, run_tree_job
 from flowsieve.layout import TRAIN
 from flowsieve.operators.indexing import keep_classes, two_main_classes
 from flowsieve.operators.points import on_side
-from flowsieve.plans.inputs import feed_points, history, restored_delivery, stored_trees
+from flowsieve.operators.redelivery import first_deliveries
+from flowsieve.plans.inputs import (
+    feed_points,
+    history,
+    restore_delivery,
+    stored_trees,
+    temporary_delivery,
+)
 from flowsieve.trees import audit, routing
 from flowsieve.trees.fitting import fit_tree
 from flowsieve.trees.multiclass import accuracy_by_class
-from flowsieve.workspace import new_folder
+from flowsieve.workspace import output_folder
 
 
 def _split_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,13 +29,20 @@ def _split_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def decision_tree_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the tree program on the archived lines: one row of counts, accuracy and rules."""
-    output = output or new_folder(spark, "tree-job")
-    return run_tree_job(spark, restored_delivery(spark, folder), output).drop("seed", "duration_ms")
+    with temporary_delivery(spark, folder) as delivery:
+        run = run_tree_job(spark, delivery, str(output_folder(spark, output, "tree-job")))
+    return run.drop("seed", "duration_ms")
 
 
-def decision_tree_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the tree program on ten splits of the archived lines, to see how stable it is."""
-    runs = repeat_tree_job(spark, restored_delivery(spark, folder), new_folder(spark, "tree-runs"))
+def decision_tree_repeated_runs(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Run the tree program on ten splits of the archived lines, to see how stable it is.
+
+    Given the same `output` folder again, it does only the runs that are not finished.
+    """
+    target = output_folder(spark, output, "tree-runs")
+    runs = repeat_tree_job(spark, restore_delivery(folder, target), str(target))
     spread = {
         "mean_test_accuracy": runs.select(F.avg("test_accuracy")).scalar(),
         "sd_test_accuracy": runs.select(F.stddev_samp("test_accuracy")).scalar(),
@@ -69,10 +83,8 @@ def tree_versus_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each message of later traffic with each stored tree."""
-    trees = stored_trees(spark, folder)
-    descended = routing.descend(feed_points(spark, folder), trees, ["message_id"])
-    verdicts = routing.verdicts(descended.dropDuplicates(["message_id"]), trees)
-    return verdicts.select("tree_id", "message_id", "leaf_no", "prediction")
+    messages = first_deliveries(feed_points(spark, folder).select("message_id", "features"))
+    return routing.classify_all(messages, stored_trees(spark, folder), ["message_id"])
 
 
 def stored_tree_rules(spark: SparkSession, folder: str) -> DataFrame:

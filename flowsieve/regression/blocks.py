@@ -1,30 +1,39 @@
-"""Labelled points cached as compressed matrices, for work that scans them many times.
+"""Labelled points as a cached DataFrame of small matrices, for work that scans them many times.
 
 Turning rows into a matrix costs more than a step of a fit does, so it is done once. Spark then
 caches, spills and, after the loss of an executor, recomputes the blocks like any other rows.
 """
 
+import functools
 import math
-import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+import operator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.workspace import cached, partition_count
+from flowsieve.regression.moments import Moments
+from flowsieve.workspace import cached, core_count, leaves_cores_idle, partition_count
 
-# No task, and no collect, takes in the partial results of many more tasks than this.
+# A block of this many points fits a processor's cache.
+BLOCK_POINTS = 2500
+
+# No task, and no collect, takes in more partial results per key than this.
 FAN_IN = 32
 
+# Compressed, the mostly-zero features take a sixth of the memory.
 _CODEC = "lz4"
-_BLOCK_COLUMNS = "width int, features binary, labels binary, parts binary"
-_PARTIAL_COLUMNS = "source int, results binary"
+
+_BLOCK_COLUMNS = "shape array<bigint>, matrix binary"
+_PARTIAL_COLUMNS = "key array<bigint>, numbers array<double>"
+
+Key = tuple[int, ...]
+Partials = Iterable[tuple[Key, np.ndarray]]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,7 @@ ALL_POINTS = Subset()
 
 @dataclass(frozen=True)
 class Block:
-    """Some thousands of points inside a task. `features` has a row per feature."""
+    """Points inside a task. `features` has a row per feature, `parts` an entry per division."""
 
     features: np.ndarray
     labels: np.ndarray
@@ -55,102 +64,129 @@ class Block:
 
 
 class PointBlocks:
-    """The cached blocks of a set of points. Get one from `packed`."""
+    """The cached blocks of a set of points, and their moments. Get one from `packed`."""
 
     def __init__(self, frame: DataFrame, divisions: Iterable[str], n_partitions: int):
         self._frame = frame
         self._divisions = tuple(divisions)
         self._n_partitions = n_partitions
+        self._moments = self._measure_parts()
+
+    def parts(self, division: str) -> list[int]:
+        """The numbers that occur in a division, in ascending order."""
+        return list(self._moments[division])
+
+    def moments(self, subset: Subset) -> Moments | None:
+        """The moments of a subset, or None if it is empty. This takes no scan."""
+        by_part = self._moments[subset.division or self._divisions[0]]
+        parts = by_part if subset.division is None else subset.parts
+        present = [by_part[part] for part in parts if part in by_part]
+        return functools.reduce(operator.add, present) if present else None
+
+    def count(self, subset: Subset) -> int:
+        """The number of points in a subset."""
+        moments = self.moments(subset)
+        return moments.count if moments else 0
 
     def scan(
-        self, task: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], columns: str
+        self, task: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], columns: str
     ) -> DataFrame:
         """The rows that `task` makes from the blocks of each partition."""
         divisions = self._divisions
-        return self._frame.mapInArrow(lambda batches: task(_unpack(batches, divisions)), columns)
+        return self._frame.mapInArrow(lambda rows: iter(task(_unpack(rows, divisions))), columns)
 
-    def reduce(
-        self,
-        measure: Callable[[Block], Iterable[tuple[Hashable, Any]]],
-        combine: Callable[[Any, Any], Any],
-        fan_in: int = FAN_IN,
-    ) -> dict:
-        """Combine, per key, the small values that `measure` gives for each block.
+    def aggregate(
+        self, measure: Callable[[Block], Partials], combine: Combine = np.add, fan_in: int = FAN_IN
+    ) -> dict[Key, np.ndarray]:
+        """Combine, per key, the arrays of fixed size that `measure` gives for each block.
 
-        Tasks combine their own blocks first, and their results meet in a tree of further tasks.
+        Each task combines its own blocks. While there are many such partial results, they are
+        grouped by key and a salt, so that no one task has to take in all of them.
         """
-        partials = self.scan(
-            lambda blocks: _partial((pair for block in blocks for pair in measure(block)), combine),
-            _PARTIAL_COLUMNS,
-        )
-        n_partials = self._n_partitions
-        while n_partials > fan_in:
-            n_partials = math.ceil(n_partials / fan_in)
-            partials = partials.repartitionById(n_partials, F.col("source")).mapInArrow(
-                lambda batches: _partial(_pairs(batches), combine), _PARTIAL_COLUMNS
-            )
-        return _combined(_pairs(partials.toArrow().to_batches()), combine)
+
+        def measure_partition(blocks: Iterator[Block]) -> list[pa.RecordBatch]:
+            partials = (partial for block in blocks for partial in measure(block))
+            return _to_table(_combined(partials, combine)).to_batches()
+
+        def merge(group: pa.Table) -> pa.Table:
+            merged = _to_table(_combined(_from_table(group), combine))
+            return merged.append_column("source", group["salt"][:1])
+
+        partials = self.scan(measure_partition, _PARTIAL_COLUMNS)
+        partials, n_sources = partials.withColumn("source", F.spark_partition_id()), self._n_partitions
+        while n_sources > fan_in:
+            n_sources = math.ceil(n_sources / fan_in)
+            salted = partials.withColumn("salt", F.col("source") % n_sources).groupBy("key", "salt")
+            partials = salted.applyInArrow(merge, f"{_PARTIAL_COLUMNS}, source int")
+        return _combined(_from_table(partials.toArrow()), combine)
+
+    def _measure_parts(self) -> dict[str, dict[int, Moments]]:
+        divisions = self._divisions
+
+        def measure(block: Block) -> Partials:
+            for position, division in enumerate(divisions):
+                for part in np.unique(block.parts[division]).tolist():
+                    points = block.select(Subset(division, (part,)))
+                    yield (position, part), Moments.of(*points).to_numbers()
+
+        def pool(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            return (Moments.from_numbers(first) + Moments.from_numbers(second)).to_numbers()
+
+        moments = {division: {} for division in divisions}
+        for (position, part), numbers in sorted(self.aggregate(measure, pool).items()):
+            moments[divisions[position]][part] = Moments.from_numbers(numbers)
+        return moments
 
 
 @contextmanager
 def packed(
     points: DataFrame, divisions: Mapping[str, Column] | None = None
 ) -> Iterator[PointBlocks]:
-    """Cache labelled points as blocks. Each division gives every point a non-null integer."""
-    divisions = divisions or {}
-    parts = F.array(*divisions.values()).cast("array<int>").alias("parts")
-    rows = points.select("features", F.col("label").cast("boolean"), parts)
-    blocks = rows.mapInArrow(_pack, _BLOCK_COLUMNS)
-    n_partitions = partition_count(rows)
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    if 2 * n_partitions <= cores:
-        blocks, n_partitions = blocks.repartition(cores), cores
+    """Cache labelled points as blocks. Each division gives every point one of a few integers."""
+    divisions = divisions or {"whole": F.lit(0)}
+    numbers = F.array("label", *divisions.values()).cast("array<int>")
+    rows = points.select(numbers.alias("label_and_parts"), "features")
+    blocks, n_partitions = rows.mapInArrow(_pack, _BLOCK_COLUMNS), partition_count(rows)
+    if leaves_cores_idle(points.sparkSession, n_partitions):
+        n_partitions = core_count(points.sparkSession)
+        blocks = blocks.repartition(n_partitions)
     with cached(blocks):
         yield PointBlocks(blocks, divisions, n_partitions)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def by_column(lists: pa.ListArray) -> bytes:
-        matrix = lists.flatten().to_numpy().reshape(len(lists), -1)
-        return pa.compress(matrix.tobytes(order="F"), _CODEC, asbytes=True)
-
-    for batch in filter(len, batches):
-        block = {
-            "width": pa.array([len(batch["features"][0])], pa.int32()),
-            "features": [by_column(batch["features"])],
-            "labels": [batch["label"].to_numpy(zero_copy_only=False).tobytes()],
-            "parts": [by_column(batch["parts"])],
-        }
-        yield pa.record_batch(block)
+    """Each block is a matrix with a row for the labels, for each division and for each feature."""
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_POINTS):
+            columns = batch.slice(start, BLOCK_POINTS).columns
+            matrix = np.hstack([np.reshape(c.flatten().to_numpy(), (len(c), -1)) for c in columns]).T
+            compressed = pa.compress(matrix.tobytes(), _CODEC, asbytes=True)
+            yield pa.record_batch({"shape": [matrix.shape], "matrix": [compressed]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], divisions: tuple[str, ...]) -> Iterator[Block]:
-    def matrix(data: bytes, shape: tuple[int, int], dtype: type) -> np.ndarray:
-        size = math.prod(shape) * np.dtype(dtype).itemsize
-        return np.frombuffer(pa.decompress(data, size, _CODEC), dtype).reshape(shape)
-
     for batch in batches:
-        for block in batch.to_pylist():
-            labels = np.frombuffer(block["labels"], np.bool_)
-            features = matrix(block["features"], (block["width"], len(labels)), np.float64)
-            parts = matrix(block["parts"], (len(divisions), len(labels)), np.int32)
-            yield Block(features, labels, dict(zip(divisions, parts)))
+        for shape, compressed in zip(batch["shape"].to_pylist(), batch["matrix"]):
+            size = math.prod(shape) * np.dtype(float).itemsize
+            matrix = np.frombuffer(pa.decompress(compressed.as_buffer(), size, _CODEC))
+            [labels], parts, features = np.split(matrix.reshape(shape), [1, 1 + len(divisions)])
+            yield Block(features, labels == 1, dict(zip(divisions, parts.astype(int))))
 
 
-def _combined(pairs: Iterable[tuple[Hashable, Any]], combine: Callable) -> dict:
+def _combined(partials: Partials, combine: Combine) -> dict[Key, np.ndarray]:
     results = {}
-    for key, value in pairs:
-        results[key] = combine(results[key], value) if key in results else value
+    for key, numbers in partials:
+        results[key] = combine(results[key], numbers) if key in results else numbers
     return results
 
 
-def _partial(pairs: Iterable[tuple[Hashable, Any]], combine: Callable) -> Iterator[pa.RecordBatch]:
-    source = pa.array([TaskContext.get().partitionId()], pa.int32())
-    yield pa.record_batch({"source": source, "results": [pickle.dumps(_combined(pairs, combine))]})
+def _to_table(results: Mapping[Key, np.ndarray]) -> pa.Table:
+    keys = pa.array(list(results), pa.list_(pa.int64()))
+    return pa.table({"key": keys, "numbers": pa.array(results.values(), pa.list_(pa.float64()))})
 
 
-def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Hashable, Any]]:
+def _from_table(partials: pa.Table) -> Partials:
     """The partial results in the order of their tasks, so that sums repeat to the last digit."""
-    partials = [partial for batch in batches for partial in batch.to_pylist()]
-    for partial in sorted(partials, key=lambda partial: partial["source"]):
-        yield from pickle.loads(partial["results"]).items()
+    ordered = partials.sort_by("source")
+    for key, numbers in zip(ordered["key"].to_pylist(), ordered["numbers"]):
+        yield tuple(key), numbers.values.to_numpy()

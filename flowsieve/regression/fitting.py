@@ -7,7 +7,7 @@ converged model is the same model.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,68 +18,64 @@ from flowsieve.layout import ALL_FEATURES
 from flowsieve.regression.blocks import ALL_POINTS, PointBlocks, Subset, packed
 from flowsieve.regression.loss import Trials, sum_losses
 from flowsieve.regression.model import LogisticModel, Settings
-from flowsieve.regression.moments import Moments, Scaling, measure_moments
+from flowsieve.regression.moments import Moments, Scaling
 from flowsieve.regression.newton import LossTerms, NewtonSearch
 
 
 @dataclass(frozen=True)
 class FitRequest:
-    """A model to fit: with which settings, on which points, and on which of their features."""
+    """A model to fit: with which settings, on which points, and on which of their features.
+
+    The search starts without weights. A `start` fitted on many similar points halves the scans.
+    """
 
     settings: Settings
     subset: Subset = ALL_POINTS
     features: tuple[int, ...] = ALL_FEATURES
+    start: LogisticModel | None = None
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model. `objectives` starts at the best model without weights, and ends at this."""
+    """A fitted model, with the objective at the start and after each iteration."""
 
     model: LogisticModel
     objectives: tuple[float, ...]
     n_points: int
-    n_positives: int
 
     @property
     def objective(self) -> float:
+        """The objective of the model itself."""
         return self.objectives[-1]
 
 
 def fit_model(points: DataFrame, settings: Settings, features: Sequence[int] = ALL_FEATURES) -> Fit:
     """Fit one model on all the labelled points."""
+    request = FitRequest(settings, features=tuple(features))
     with packed(points) as blocks:
-        [fit] = fit_models(blocks, [FitRequest(settings, features=tuple(features))])
-    return fit
+        return fit_models(blocks, [request])[request]
 
 
-def fit_models(blocks: PointBlocks, requests: Sequence[FitRequest]) -> list[Fit]:
+def fit_models(blocks: PointBlocks, requests: Collection[FitRequest]) -> dict[FitRequest, Fit]:
     """Fit every request. Raises `UntrainableDataError` if any subset lacks a label.
 
     Requests that differ only in `max_iter` are stages of the same search.
     """
-    if not requests:
-        return []
-    moments = measure_moments(blocks, (request.subset for request in requests))
-    max_iter = max(request.settings.max_iter for request in requests)
-    longest = [replace(r, settings=replace(r.settings, max_iter=max_iter)) for r in requests]
-    problems = {r: _Problem(r, moments.get(r.subset)) for r in dict.fromkeys(longest)}
-    while unfinished := [problem for problem in problems.values() if not problem.is_solved]:
-        _advance(blocks, unfinished)
-    return [problems[key].fit(request.settings.max_iter) for key, request in zip(longest, requests)]
-
-
-def _advance(blocks: PointBlocks, problems: Sequence["_Problem"]) -> None:
-    """Give each problem one iteration. Those on the same points and features share their work."""
-    groups = defaultdict(list)
-    for problem in problems:
-        groups[problem.request.subset, problem.request.features].append(problem)
-    trials = [
-        Trials(subset, group[0].scaling, np.array([problem.trial for problem in group]))
-        for (subset, _), group in groups.items()
-    ]
-    for group, losses in zip(groups.values(), sum_losses(blocks, trials)):
-        for problem, loss in zip(group, losses):
-            problem.observe(loss)
+    max_iter = max((request.settings.max_iter for request in requests), default=0)
+    longest = {
+        request: replace(request, settings=replace(request.settings, max_iter=max_iter))
+        for request in requests
+    }
+    problems = {
+        request: _Problem(request, blocks.moments(request.subset))
+        for request in dict.fromkeys(longest.values())
+    }
+    while unsolved := [problem for problem in problems.values() if not problem.is_solved]:
+        _advance(blocks, unsolved)
+    return {
+        request: problems[longest[request]].fit_after(request.settings.max_iter)
+        for request in requests
+    }
 
 
 class _Problem:
@@ -89,49 +85,61 @@ class _Problem:
         _require_both_labels(moments)
         self.request = request
         self.scaling = Scaling.of(moments, request.features)
-        self._moments = moments
+        self._count = moments.count
         settings, width = request.settings, len(self.scaling.features)
         if settings.fit_intercept:
-            self._to_standard = np.eye(width + 1)
-            penalised = np.r_[0.0, np.ones(width)]
-            start = np.r_[math.log(moments.positives / moments.negatives), np.zeros(width)]
+            self._to_standard, free = np.eye(width + 1), slice(None)
         else:
             # The leading coefficient is not free: it has to undo the centring.
-            self._to_standard = np.vstack([self.scaling.mean / self.scaling.spread, np.eye(width)])
-            penalised, start = np.ones(width), np.zeros(width)
-        l1 = settings.reg_param * settings.elastic_net * penalised
-        l2 = settings.reg_param * (1 - settings.elastic_net) * penalised
-        self._search = NewtonSearch(start, l1, l2, settings.max_iter)
-        self.observe(_loss_without_weights(moments, self.scaling, log_odds=self.trial[0]))
+            centring = self.scaling.mean / self.scaling.spread
+            self._to_standard, free = np.vstack([centring, np.eye(width)]), slice(1, None)
+        start = request.start or LogisticModel(math.log(moments.positives / moments.negatives))
+        penalty = np.r_[0.0, np.full(width, settings.reg_param)][free]
+        self._search = NewtonSearch(
+            self.scaling.coefficients(start)[free],
+            l1=settings.elastic_net * penalty,
+            l2=(1 - settings.elastic_net) * penalty,
+            max_iter=settings.max_iter,
+        )
+        if not start.terms:
+            self.observe(_loss_without_weights(moments, self.scaling, log_odds=self.trial[0]))
 
     @property
     def is_solved(self) -> bool:
+        """Whether the search has converged or used up its iterations."""
         return self._search.trial is None
 
     @property
     def trial(self) -> np.ndarray:
+        """The coefficients to evaluate next."""
         return self._to_standard @ self._search.trial
 
     def observe(self, summed: LossTerms) -> None:
-        basis, count = self._to_standard, self._moments.count
-        self._search.observe(
-            LossTerms(
-                summed.value / count,
-                summed.gradient @ basis / count,
-                basis.T @ summed.hessian @ basis / count,
-            )
-        )
+        """Take in the loss of `trial`, summed over the points."""
+        self._search.observe(summed.in_basis(self._to_standard) / self._count)
 
-    def fit(self, max_iter: int) -> Fit:
+    def fit_after(self, max_iter: int) -> Fit:
+        """Where the search stood after at most that many iterations."""
         objectives = self._search.objectives[: max_iter + 1]
         coefficients = self._to_standard @ self._search.path[len(objectives) - 1]
-        intercept, weights = self.scaling.to_raw(coefficients)
-        model = LogisticModel(
-            intercept if self.request.settings.fit_intercept else 0.0,
-            self.request.features,
-            tuple(weights.get(feature) or 0.0 for feature in self.request.features),
-        )
-        return Fit(model, tuple(objectives), self._moments.count, self._moments.positives)
+        model = self.scaling.model(coefficients, self.request.features)
+        if not self.request.settings.fit_intercept:
+            model = replace(model, intercept=0.0)
+        return Fit(model, tuple(objectives), self._count)
+
+
+def _advance(blocks: PointBlocks, problems: Sequence[_Problem]) -> None:
+    """Give each problem one iteration. Those on the same points and features share their work."""
+    groups = defaultdict(list)
+    for problem in problems:
+        groups[problem.request.subset, problem.request.features].append(problem)
+    trials = [
+        Trials(subset, group[0].scaling, np.array([problem.trial for problem in group]))
+        for (subset, _), group in groups.items()
+    ]
+    for group, losses in zip(groups.values(), sum_losses(blocks, trials)):
+        for problem, loss in zip(group, losses):
+            problem.observe(loss)
 
 
 def _require_both_labels(moments: Moments | None) -> None:

@@ -1,11 +1,11 @@
 """One scan that sums the log loss, with gradient and Hessian, for any number of models."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from flowsieve.regression.blocks import Block, PointBlocks, Subset
+from flowsieve.regression.blocks import Block, Partials, PointBlocks, Subset
 from flowsieve.regression.moments import Scaling
 from flowsieve.regression.newton import LossTerms
 
@@ -22,29 +22,36 @@ class Trials:
 def sum_losses(blocks: PointBlocks, groups: Sequence[Trials]) -> list[list[LossTerms]]:
     """The loss terms of every trial of every group, summed over the group's non-empty subset."""
 
-    def measure(block: Block) -> Iterator[tuple[int, tuple]]:
+    def measure(block: Block) -> Partials:
         for position, trials in enumerate(groups):
             features, labels = block.select(trials.subset)
             if len(labels):
                 standard = trials.scaling.standardize(features)
-                yield position, _block_losses(standard, labels, trials.coefficients)
+                yield (position,), _block_sums(standard, labels, trials.coefficients).ravel()
 
-    sums = blocks.reduce(measure, lambda a, b: tuple(map(np.add, a, b)))
-    return [list(map(LossTerms, *sums[position])) for position in range(len(groups))]
+    sums = blocks.aggregate(measure)
+    return [
+        _loss_terms(sums[(position,)], *trials.coefficients.shape)
+        for position, trials in enumerate(groups)
+    ]
 
 
-def _block_losses(
-    standard: np.ndarray, labels: np.ndarray, coefficients: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_sums(standard: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """A row per trial: its loss, then its gradient, then its flattened Hessian."""
     # With the label-1 points mirrored, every point has the loss log(1 + e^margin).
-    standard *= np.where(labels, -1.0, 1.0)
-    margins = coefficients @ standard
+    mirror = np.where(labels, -1.0, 1.0)
+    margins = coefficients @ standard * mirror
     odds = np.exp(-np.abs(margins))
     likelier = 1 / (1 + odds)
     values = np.maximum(margins, 0).sum(axis=1) - np.log(likelier).sum(axis=1)
-    gradients = np.where(margins > 0, likelier, odds * likelier) @ standard.T
+    gradients = (np.where(margins > 0, likelier, odds * likelier) * mirror) @ standard.T
     hessians = []
-    for root_variance in np.sqrt(odds) * likelier:
-        weighted = standard * root_variance
-        hessians.append(weighted @ weighted.T)
-    return values, gradients, np.array(hessians)
+    for deviations in np.sqrt(odds) * likelier:
+        weighted = standard * deviations
+        hessians.append((weighted @ weighted.T).ravel())
+    return np.column_stack([values, gradients, hessians])
+
+
+def _loss_terms(sums: np.ndarray, n_trials: int, width: int) -> list[LossTerms]:
+    values, gradients, hessians = np.split(sums.reshape(n_trials, -1), [1, 1 + width], axis=1)
+    return list(map(LossTerms, values.ravel(), gradients, hessians.reshape(-1, width, width)))

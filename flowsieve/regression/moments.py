@@ -1,24 +1,48 @@
-"""Means and covariances of subsets of the points, and the standard coordinates they define."""
+"""Means and covariances of labelled points, and the standard coordinates they define."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
-from flowsieve.regression.blocks import Block, PointBlocks, Subset
+from flowsieve.regression.model import LogisticModel
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The `mean` and the centred sums of products, `scatter`, of the features and then the label."""
+    """The `mean` and the centred sums of products, `scatter`, of the features, then the label."""
 
     count: int
     positives: int
     mean: np.ndarray
     scatter: np.ndarray
 
+    @classmethod
+    def of(cls, features: np.ndarray, labels: np.ndarray) -> Self:
+        """The moments of one or more points. `features` has a row per feature."""
+        # Measured from one of its own values, a constant feature has a scatter of exactly 0.
+        values = np.vstack([features, labels])
+        origin = values[:, 0].copy()
+        values -= origin[:, None]
+        offset = values.mean(axis=1)
+        values -= offset[:, None]
+        return cls(len(labels), int(labels.sum()), origin + offset, values @ values.T)
+
+    @classmethod
+    def from_numbers(cls, numbers: np.ndarray) -> Self:
+        """The inverse of `to_numbers`."""
+        count, positives, width = map(int, numbers[:3])
+        mean, scatter = np.split(numbers[3:], [width])
+        return cls(count, positives, mean, scatter.reshape(width, width))
+
+    def to_numbers(self) -> np.ndarray:
+        """All fields in one flat array, which fits a DataFrame column."""
+        return np.r_[self.count, self.positives, len(self.mean), self.mean, self.scatter.ravel()]
+
     @property
     def negatives(self) -> int:
+        """The number of points with label 0."""
         return self.count - self.positives
 
     def __add__(self, other: "Moments") -> "Moments":
@@ -33,30 +57,6 @@ class Moments:
         )
 
 
-def measure_moments(blocks: PointBlocks, subsets: Iterable[Subset]) -> dict[Subset, Moments]:
-    """The moments of each subset that has any points, in one scan."""
-    subsets = list(dict.fromkeys(subsets))
-
-    def measure(block: Block) -> Iterator[tuple[int, dict]]:
-        for position, subset in enumerate(subsets):
-            features, labels = block.select(subset)
-            if len(labels):
-                yield position, vars(_block_moments(features, labels))
-
-    measured = blocks.reduce(measure, lambda a, b: vars(Moments(**a) + Moments(**b)))
-    return {subsets[position]: Moments(**fields) for position, fields in measured.items()}
-
-
-def _block_moments(features: np.ndarray, labels: np.ndarray) -> Moments:
-    # Measured from one of its own values, a constant feature has a scatter of exactly 0.
-    values = np.vstack([features, labels])
-    origin = values[:, 0].copy()
-    values -= origin[:, None]
-    offset = values.mean(axis=1)
-    values -= offset[:, None]
-    return Moments(len(labels), int(labels.sum()), origin + offset, values @ values.T)
-
-
 @dataclass(frozen=True)
 class Scaling:
     """Standard coordinates: a leading 1, then each feature centred and divided by its spread."""
@@ -66,21 +66,29 @@ class Scaling:
     spread: np.ndarray
 
     @classmethod
-    def of(cls, moments: Moments, features: Sequence[int]) -> "Scaling":
+    def of(cls, moments: Moments, features: Sequence[int]) -> Self:
         """The coordinates of those of `features` that vary. A constant one cannot get a weight."""
         spread = np.sqrt(np.diag(moments.scatter) / max(moments.count - 1, 1))
         varying = np.array([f for f in features if 0 < spread[f] < np.inf], dtype=int)
         return cls(varying, moments.mean[varying], spread[varying])
 
     def standardize(self, features: np.ndarray) -> np.ndarray:
-        """A block's features in these coordinates."""
-        standard = np.ones((len(self.features) + 1, features.shape[1]))
-        np.subtract(features[self.features], self.mean[:, None], out=standard[1:])
+        """Points in these coordinates, from a matrix with a row per raw feature."""
+        standard = features[np.r_[0, self.features]]
+        standard[0] = 1
+        standard[1:] -= self.mean[:, None]
         standard[1:] *= 1 / self.spread[:, None]
         return standard
 
-    def to_raw(self, coefficients: np.ndarray) -> tuple[float, dict[int, float]]:
-        """The intercept and the weights per raw feature that give the same log-odds."""
+    def model(self, coefficients: np.ndarray, listed: Sequence[int]) -> LogisticModel:
+        """The model on raw features that has the same log-odds, with a weight for all `listed`."""
         weights = coefficients[1:] / self.spread
-        intercept = coefficients[0] - weights @ self.mean
-        return float(intercept), dict(zip(self.features.tolist(), weights.tolist()))
+        intercept = float(coefficients[0] - weights @ self.mean)
+        nonzero = {f: weight for f, weight in zip(self.features, weights.tolist()) if weight}
+        return LogisticModel(intercept, tuple(listed), tuple(nonzero.get(f, 0.0) for f in listed))
+
+    def coefficients(self, model: LogisticModel) -> np.ndarray:
+        """The inverse of `model`."""
+        terms = dict(model.terms)
+        weights = np.array([terms.get(feature, 0.0) for feature in self.features])
+        return np.r_[model.intercept + weights @ self.mean, weights * self.spread]

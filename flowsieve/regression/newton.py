@@ -4,7 +4,7 @@ This is the proximal Newton method (Lee, Sun and Saunders, 2014). It needs about
 quasi-Newton methods need forty, and its own arithmetic is on a matrix of 42 x 42 at most.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -15,13 +15,32 @@ _SUFFICIENT_DECREASE = 1e-4
 _DAMPING = 1e-10
 
 
-class LossTerms(NamedTuple):
+@dataclass(frozen=True)
+class LossTerms:
     """The value, gradient and Hessian of a smooth loss at one point."""
 
     value: float
     gradient: np.ndarray
     hessian: np.ndarray
 
+    def __add__(self, other: "LossTerms") -> "LossTerms":
+        return LossTerms(
+            self.value + other.value, self.gradient + other.gradient, self.hessian + other.hessian
+        )
+
+    def __truediv__(self, count: int) -> "LossTerms":
+        return LossTerms(self.value / count, self.gradient / count, self.hessian / count)
+
+    def in_basis(self, basis: np.ndarray) -> "LossTerms":
+        """The same terms for coordinates x, where the present coordinates are `basis @ x`."""
+        return LossTerms(self.value, self.gradient @ basis, basis.T @ self.hessian @ basis)
+
+    def extrapolated(self, step: np.ndarray) -> "LossTerms":
+        """The terms one `step` further on, if the loss were quadratic."""
+        bend = self.hessian @ step
+        value = self.value + (self.gradient + bend / 2) @ step
+        return LossTerms(value, self.gradient + bend, self.hessian)
+
 
 class NewtonSearch:
     """Minimises loss(x) + sum(l1 * |x|) + sum(l2 * x^2) / 2, one observation at a time.
@@ -42,7 +61,8 @@ class NewtonSearch:
         """Accept the trial and plan a full step from it, or retry with half the step."""
         trial = self.trial
         objective = float(loss.value + self._l1 @ np.abs(trial) + self._l2 @ trial**2 / 2)
-        if not self.path or objective <= self.objectives[-1] - _SUFFICIENT_DECREASE * self._promised:
+        required = _SUFFICIENT_DECREASE * self._promised
+        if not self.path or objective <= self.objectives[-1] - required:
             self.path.append(trial)
             self.objectives.append(objective)
             self.trial, self._promised = self._full_step(trial, loss)

@@ -6,7 +6,8 @@ close to a refit on everything, from a state of fixed size.
 """
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,86 +16,83 @@ from flowsieve.layout import ALL_FEATURES, N_FEATURES
 from flowsieve.regression.blocks import ALL_POINTS, packed
 from flowsieve.regression.loss import Trials, sum_losses
 from flowsieve.regression.model import TUNED, LogisticModel
-from flowsieve.regression.moments import Moments, Scaling, measure_moments
+from flowsieve.regression.moments import Moments, Scaling
 from flowsieve.regression.newton import LossTerms, NewtonSearch
 
-_SIZE = N_FEATURES + 1
-
 
 @dataclass(frozen=True)
 class Learner:
     """All that is kept between batches.
 
-    `coefficients` are the intercept and the raw weights. Up to a constant, the summed loss of the
-    earlier batches at coefficients b is about `slope`.b + b.`curvature`.b / 2.
+    `loss` is that of all points so far at `coefficients`. Both are in the standard coordinates
+    that the `moments` of those points define.
     """
 
-    moments: Moments | None = None
-    coefficients: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE))
-    slope: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE))
-    curvature: np.ndarray = field(default_factory=lambda: np.zeros((_SIZE, _SIZE)))
-
-    @property
-    def n_points(self) -> int:
-        return self.moments.count if self.moments else 0
-
-    @property
-    def model(self) -> LogisticModel:
-        intercept, *weights = self.coefficients.tolist()
-        return LogisticModel(intercept, ALL_FEATURES, tuple(weights))
+    moments: Moments
+    coefficients: np.ndarray
+    loss: LossTerms
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), default=np.ndarray.tolist)
+    @classmethod
+    def untaught(cls) -> Self:
+        """A learner that has seen no point, and whose weights are all 0."""
+        width = N_FEATURES + 1
+        no_points = Moments(0, 0, np.zeros(width), np.zeros((width, width)))
+        return cls(no_points, np.zeros(1), LossTerms(0.0, np.zeros(1), np.zeros((1, 1))))
 
     @classmethod
-    def from_json(cls, text: str) -> "Learner":
+    def from_json(cls, text: str) -> Self:
+        """The inverse of `to_json`."""
+
         def with_arrays(fields: dict) -> dict:
             return {k: np.array(v) if isinstance(v, list) else v for k, v in fields.items()}
 
         saved = json.loads(text, object_hook=with_arrays)
-        return cls(**{**saved, "moments": saved["moments"] and Moments(**saved["moments"])})
+        return cls(Moments(**saved["moments"]), saved["coefficients"], LossTerms(**saved["loss"]))
+
+    def to_json(self) -> str:
+        """The whole state as text, without loss of precision."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @property
+    def n_points(self) -> int:
+        """The number of points learnt from."""
+        return self.moments.count
+
+    @property
+    def scaling(self) -> Scaling:
+        """The coordinates of `coefficients` and `loss`."""
+        return Scaling.of(self.moments, ALL_FEATURES)
+
+    @property
+    def model(self) -> LogisticModel:
+        """The current model, on raw features."""
+        return self.scaling.model(self.coefficients, ALL_FEATURES)
 
 
 def learn(learner: Learner, points: DataFrame, reg_param: float = TUNED.reg_param) -> Learner:
     """The learner after a batch of labelled points, which may be empty or hold one label only."""
     with packed(points) as blocks:
-        batch = measure_moments(blocks, [ALL_POINTS]).get(ALL_POINTS)
+        batch = blocks.moments(ALL_POINTS)
         if batch is None:
             return learner
-        moments = learner.moments + batch if learner.moments else batch
+        moments = learner.moments + batch
         scaling = Scaling.of(moments, ALL_FEATURES)
-        to_standard, to_raw = _coordinate_changes(moments, scaling)
-        slope, curvature = learner.slope @ to_raw, to_raw.T @ learner.curvature @ to_raw
+        start = scaling.coefficients(learner.model)
+        remembered = learner.loss.in_basis(_conversion(scaling, learner.scaling))
 
         # A penalty on the intercept that fades with the count keeps it finite under one label.
         l2 = np.r_[1 / moments.count, np.full(len(scaling.features), reg_param)]
-        search = NewtonSearch(to_standard @ learner.coefficients, 0 * l2, l2, TUNED.max_iter)
+        search = NewtonSearch(start, np.zeros_like(l2), l2, TUNED.max_iter)
         while (trial := search.trial) is not None:
-            [[loss]] = sum_losses(blocks, [Trials(ALL_POINTS, scaling, trial[None])])
-            search.observe(
-                LossTerms(
-                    (loss.value + slope @ trial + trial @ curvature @ trial / 2) / moments.count,
-                    (loss.gradient + slope + curvature @ trial) / moments.count,
-                    (loss.hessian + curvature) / moments.count,
-                )
-            )
+            [[batch_loss]] = sum_losses(blocks, [Trials(ALL_POINTS, scaling, trial[None])])
+            loss = batch_loss + remembered.extrapolated(trial - start)
+            search.observe(loss / moments.count)
             if search.path[-1] is trial:
-                final, final_loss = trial, loss
-    return Learner(
-        moments,
-        to_raw @ final,
-        learner.slope + (final_loss.gradient - final_loss.hessian @ final) @ to_standard,
-        learner.curvature + to_standard.T @ final_loss.hessian @ to_standard,
-    )
-
-
-def _coordinate_changes(moments: Moments, scaling: Scaling) -> tuple[np.ndarray, np.ndarray]:
-    """The matrices that take raw coefficients to standard ones, and back."""
-    standard, raw = np.arange(len(scaling.features)) + 1, scaling.features + 1
-    to_standard = np.zeros((len(standard) + 1, _SIZE))
-    to_standard[0] = np.r_[1.0, moments.mean[:N_FEATURES]]
-    to_standard[standard, raw] = scaling.spread
-    to_raw = np.zeros_like(to_standard.T)
-    to_raw[0] = np.r_[1.0, -scaling.mean / scaling.spread]
-    to_raw[raw, standard] = 1 / scaling.spread
-    return to_standard, to_raw
+                learner = Learner(moments, trial, loss)
+    return learner
+
+
+def _conversion(source: Scaling, target: Scaling) -> np.ndarray:
+    """The matrix that takes coefficients from one set of coordinates to another."""
+    units = np.eye(len(source.features) + 1)
+    return np.column_stack([target.coefficients(source.model(u, ALL_FEATURES)) for u in units])

@@ -2,14 +2,14 @@
 
 Tuning ranks dozens of scores for every point. They travel as sorted arrays instead of rows,
 cut into ranges of bounded size; each range is ranked by one task, and `curves.auc_of_ranges`
-joins the ranges up.
+joins the ranges up. Ranking by margin, the log-odds less the intercept, is ranking by score.
 """
 
 import math
-import operator
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,131 +17,147 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import summed_label_counts
-from flowsieve.functions.numbers import array_sql
+from flowsieve.functions.numbers import constant_array
 from flowsieve.operators.curves import auc_of_ranges
+from flowsieve.operators.ordering import PROBES_PER_RANGE
 from flowsieve.regression.blocks import Block, PointBlocks, Subset
 from flowsieve.regression.model import LogisticModel
 
-# About how many scores one task ranks at a time: 64 MB of them.
-SCORES_PER_RANGE = 8_000_000
+# About how many scores a task holds at a time: 32 MB of them.
+SCORES_PER_RANGE = 4_000_000
 
-_SAMPLES_PER_RANGE = 64
-_PIECE_COLUMNS = "curve bigint, range_no bigint, salt bigint, label boolean, margins array<double>"
+_PIECE_COLUMNS = "curve bigint, range_no bigint, negatives array<double>, positives array<double>"
 _RANGE_COLUMNS = "curve bigint, range_no bigint, positives bigint, negatives bigint, pairs double"
 
-Curve = tuple[LogisticModel, Subset]
+# A range with an odd number holds the points whose margin equals a cut. A margin common enough
+# to overfill a range is always a cut, and its points need no ranking among themselves.
+_IS_TIE = "range_no % 2 = 1"
+
+
+class Curve(NamedTuple):
+    """A model, and the points that it is to rank."""
+
+    model: LogisticModel
+    subset: Subset
 
 
 @dataclass(frozen=True)
-class Ranking:
-    """How well a model ranks a subset. `auc` is None unless both labels occur."""
+class _Margins:
+    """The margins and labels of some points under the curve with this number."""
 
-    n_points: int = 0
-    auc: float | None = None
+    curve: int
+    margins: np.ndarray
+    labels: np.ndarray
 
 
-def rank_points(
-    blocks: PointBlocks, requests: Sequence[Curve], scores_per_range: int = SCORES_PER_RANGE
-) -> list[Ranking]:
-    """The ranking for each pair of a model and a subset."""
+def measure_aucs(
+    blocks: PointBlocks, requests: Collection[Curve], scores_per_range: int = SCORES_PER_RANGE
+) -> dict[Curve, float | None]:
+    """The AUC of each curve; None unless its subset holds both labels."""
     if not requests:
-        return []
+        return {}
     curves = list(dict.fromkeys(requests))
     cuts = _range_cuts(blocks, curves, scores_per_range)
 
     def cut_into_pieces(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for block in partition:
-            pieces = [
-                _pieces(curve, label, np.sort(margins[labels == label]), cuts.get(curve, ()))
-                for curve, margins, labels in _margins(block, curves)
-                for label in (False, True)
-            ]
-            yield from pa.Table.from_batches(pieces).combine_chunks().to_batches()
+        for run in _long_runs(_margins(partition, curves), scores_per_range):
+            yield _pieces(run, cuts.get(run.curve, ()))
 
     ranges = (
         blocks.scan(cut_into_pieces, _PIECE_COLUMNS)
+        .selectExpr("*", f"if({_IS_TIE}, spark_partition_id(), 0) AS salt")
         .groupBy("curve", "range_no", "salt")
         .applyInArrow(_rank_range, _RANGE_COLUMNS)
         .groupBy("curve", "range_no")
         .agg(*summed_label_counts(), F.sum("pairs").alias("pairs"))
-        .withColumn("pairs", F.expr("if(range_no % 2 = 1, positives * (negatives / 2D), pairs)"))
+        .withColumn("pairs", F.expr(f"if({_IS_TIE}, positives * (negatives / 2D), pairs)"))
     )
-    rankings = {
-        curves[row.curve]: Ranking(row.positives + row.negatives, row.auc)
-        for row in auc_of_ranges(ranges, ["curve"], "range_no").collect()
+    aucs = dict(auc_of_ranges(ranges, ["curve"], "range_no").select("curve", "auc").collect())
+    return {curve: aucs.get(number) for number, curve in enumerate(curves)}
+
+
+def _margins(partition: Iterable[Block], curves: Sequence[Curve]) -> Iterator[_Margins]:
+    """Terms are added one by one: a matrix product may give equal points unequal last digits."""
+    members, weights = defaultdict(list), defaultdict(lambda: np.zeros((len(curves), 1)))
+    for number, (model, subset) in enumerate(curves):
+        members[subset].append(number)
+        for feature, weight in model.terms:
+            weights[feature][number] = weight
+    terms = {
+        subset: [(f, weights[f][numbers]) for f in sorted(weights) if weights[f][numbers].any()]
+        for subset, numbers in members.items()
     }
-    return [rankings.get(request, Ranking()) for request in requests]
-
-
-def _margins(block: Block, curves: Sequence[Curve]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each curve's number, log-odds less the intercept, and labels.
-
-    The terms are added one by one: a matrix product may give equal points unequal last digits.
-    """
-    by_subset = defaultdict(list)
-    for curve, (model, subset) in enumerate(curves):
-        by_subset[subset].append((curve, model))
-    for subset, members in by_subset.items():
-        features, labels = block.select(subset)
-        for curve, model in members:
-            margins = np.zeros(len(labels))
-            for feature, weight in model.terms:
-                margins += weight * features[feature]
-            yield curve, margins, labels
+    for block in partition:
+        for subset, numbers in members.items():
+            features, labels = block.select(subset)
+            margins = np.zeros((len(numbers), len(labels)))
+            for feature, model_weights in terms[subset]:
+                margins += model_weights * features[feature]
+            for number, model_margins in zip(numbers, margins):
+                yield _Margins(number, model_margins, labels)
+
+
+def _long_runs(runs: Iterator[_Margins], max_scores: int) -> Iterator[_Margins]:
+    """Join each curve's margins over many blocks, so that a range gets more than a few at once."""
+    while True:
+        held, n_scores = defaultdict(list), 0
+        while n_scores < max_scores and (run := next(runs, None)):
+            held[run.curve].append((run.margins, run.labels))
+            n_scores += len(run.labels)
+        if not held:
+            return
+        for curve, parts in held.items():
+            yield _Margins(curve, *map(np.concatenate, zip(*parts)))
 
 
 def _range_cuts(
     blocks: PointBlocks, curves: Sequence[Curve], scores_per_range: int
 ) -> dict[int, np.ndarray]:
-    """Per curve, the margins that cut it into ranges, from a sample. They only divide the work."""
-    n_points = blocks.reduce(lambda block: [("n", len(block.labels))], operator.add).get("n", 0)
-    n_ranges = math.ceil(n_points / scores_per_range)
+    """Per curve, approximate quantiles of its margins. They only divide the work."""
+    n_ranges = math.ceil(max(blocks.count(subset) for _, subset in curves) / scores_per_range)
     if n_ranges <= 1:
         return {}
 
-    def sample(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    def probe(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
-        for block in partition:
-            drawn = random.random(len(block.labels)) < _SAMPLES_PER_RANGE / scores_per_range
-            if drawn.any():
-                parts = {division: numbers[drawn] for division, numbers in block.parts.items()}
-                few = Block(block.features[:, drawn], block.labels[drawn], parts)
-                for curve, margins, _ in _margins(few, curves):
-                    yield pa.record_batch({"curve": np.full(len(margins), curve), "margin": margins})
-
-    shares = array_sql((cut / n_ranges for cut in range(1, n_ranges)), "double")
-    quantiles = F.expr(f"percentile_approx(margin, {shares}, {4 * n_ranges})")
-    rows = blocks.scan(sample, "curve bigint, margin double").groupBy("curve").agg(quantiles)
+        for run in _long_runs(_margins(partition, curves), scores_per_range):
+            drawn = random.random(len(run.labels)) < PROBES_PER_RANGE / scores_per_range
+            curve = np.full(drawn.sum(), run.curve)
+            yield pa.record_batch({"curve": curve, "margin": run.margins[drawn]})
+
+    shares = constant_array((cut / n_ranges for cut in range(1, n_ranges)), "double")
+    quantiles = F.percentile_approx("margin", shares, 4 * n_ranges)
+    rows = blocks.scan(probe, "curve bigint, margin double").groupBy("curve").agg(quantiles)
     return {curve: np.unique(cuts) for curve, cuts in rows.collect()}
 
 
-def _pieces(curve: int, label: bool, ascending: np.ndarray, cuts: Sequence[float]) -> pa.RecordBatch:
-    """Split sorted margins into ranges: even numbers lie between cuts, odd ones equal a cut.
+def _pieces(run: _Margins, cuts: Sequence[float]) -> pa.RecordBatch:
+    """A row for each range that holds any of the margins, with an array for each label."""
+
+    def by_range(margins: np.ndarray) -> pa.ListArray:
+        ascending = np.sort(margins)
+        around_cuts = [np.searchsorted(ascending, cuts, side) for side in ("left", "right")]
+        bounds = np.r_[0, np.column_stack(around_cuts).ravel(), len(ascending)]
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ascending)
 
-    A margin common enough to overfill a range is always a cut. Its points need no ranking among
-    themselves, so they are salted by their source and never meet in one task.
-    """
-    around_cuts = [np.searchsorted(ascending, cuts, side) for side in ("left", "right")]
-    bounds = np.r_[0, np.column_stack(around_cuts).ravel(), len(ascending)]
-    filled = np.flatnonzero(np.diff(bounds))
-    offsets = np.r_[bounds[filled], len(ascending)].astype(np.int32)
+    negatives, positives = by_range(run.margins[~run.labels]), by_range(run.margins[run.labels])
+    filled = np.flatnonzero(np.diff(negatives.offsets) + np.diff(positives.offsets))
     return pa.record_batch(
         {
-            "curve": np.full(len(filled), curve),
+            "curve": np.full(len(filled), run.curve),
             "range_no": filled,
-            "salt": filled % 2 * TaskContext.get().partitionId(),
-            "label": np.full(len(filled), label),
-            "margins": pa.ListArray.from_arrays(offsets, ascending),
+            "negatives": negatives.take(filled),
+            "positives": positives.take(filled),
         }
     )
 
 
 def _rank_range(pieces: pa.Table) -> pa.Table:
-    def ascending(label: bool) -> np.ndarray:
-        lists = pieces["margins"].filter(pieces["label"].to_numpy() == label)
-        return np.sort(lists.combine_chunks().flatten().to_numpy())
-
-    positives, negatives = ascending(True), ascending(False)
+    """The label counts of one range, and the pairs that its positives win inside it."""
+    positives, negatives = (
+        np.sort(pieces[label].combine_chunks().flatten().to_numpy())
+        for label in ("positives", "negatives")
+    )
     beaten = sum(np.searchsorted(negatives, positives, side).sum() for side in ("left", "right"))
     return pa.table(
         {

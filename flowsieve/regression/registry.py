@@ -1,27 +1,21 @@
 """Saved logistic models: a folder of numbered versions, each published in one step."""
 
 import json
-import re
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
-
 from flowsieve.regression.model import LogisticModel
 from flowsieve.sources.storage import StoragePath
 
-_VERSION_FILE = re.compile(r"model-(\d+)\.json")
-
 
 class ModelRegistry:
     """One process may publish while any number read; a reader never sees half a model."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = StoragePath(spark, folder)
+    def __init__(self, folder: StoragePath):
+        self._folder = folder
 
     def latest_version(self) -> int:
         """The highest published version. Versions count from 1; 0 means there is none."""
-        matches = map(_VERSION_FILE.fullmatch, self._folder.names())
-        return max((int(match[1]) for match in matches if match), default=0)
+        return max(self._folder.numbers(r"model-(\d+)\.json"), default=0)
 
     def publish(self, model: LogisticModel) -> int:
         """Save the model as the next version, and return that version."""
@@ -35,9 +29,8 @@ class ModelRegistry:
         if not file.exists():
             raise FileNotFoundError(f"{self._folder} holds no model of version {version}")
         saved = json.loads(file.read_text())
-        return LogisticModel(
-            saved["intercept"], tuple(saved["features"]), tuple(saved["weights"]), saved["threshold"]
-        )
+        features, weights = tuple(saved["features"]), tuple(saved["weights"])
+        return LogisticModel(saved["intercept"], features, weights, saved["threshold"])
 
     def _file(self, version: int) -> StoragePath:
         return self._folder / f"model-{version:06}.json"

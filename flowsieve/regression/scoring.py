@@ -7,82 +7,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import predict
-from flowsieve.functions.numbers import array_sql
-from flowsieve.operators import curves
 from flowsieve.regression.model import LogisticModel
-from flowsieve.workspace import materialize, small_table
 
-# Scores are compared to this many decimals, so that the order of additions cannot break a tie.
-SCORE_DECIMALS = 9
+_VERDICTS_TYPE = "array<struct<model_id: bigint, score: double, prediction: int>>"
 
 
-def _score_sql(model: LogisticModel) -> str:
+def score(model: LogisticModel) -> Column:
+    """The model's probability of label 1 for a point, named `score`."""
     # The sum is taken in units so large that it cannot overflow, which could give inf - inf.
     # The unit is a power of two, so it changes no digit of the result.
     unit = 2.0 ** math.frexp(1 + sum(abs(weight) for weight in model.weights))[1]
     terms = [f"{model.intercept / unit!r}D"]
     terms += [f"{weight / unit!r}D * features[{feature}]" for feature, weight in model.terms]
-    return f"1 / (1 + exp({-unit!r}D * ({' + '.join(terms)})))"
-
-
-def score(model: LogisticModel) -> Column:
-    """The model's probability of label 1 for a point, named `score`."""
-    return F.expr(f"{_score_sql(model)} AS score")
+    return F.expr(f"1 / (1 + exp({-unit!r}D * ({' + '.join(terms)}))) AS score")
 
 
 def classify(points: DataFrame, model: LogisticModel, kept: Sequence[str]) -> DataFrame:
     """The `kept` columns of each point, with its `score` and `prediction`."""
-    return points.select(*kept, score(model)).withColumn("prediction", predict(model.threshold))
+    return points.select(*kept, *_verdict(model))
 
 
-def score_all(
+def classify_all(
     points: DataFrame, models: Mapping[int, LogisticModel], kept: Sequence[str]
 ) -> DataFrame:
-    """One narrow row per point: the `kept` columns, and its `scores` under all models.
+    """A row per model and point: `model_id`, the `kept` columns, `score` and `prediction`."""
+    return spell_out(gather_verdicts(points, models, kept))
 
-    This is the cheap form in which to drop copies; `verdicts` then spells the result out.
-    """
-    scores = ", ".join(map(_score_sql, models.values()))
-    return points.selectExpr(*kept, f"cast(array({scores}) AS array<double>) AS scores")
 
+def gather_verdicts(
+    points: DataFrame, models: Mapping[int, LogisticModel], kept: Sequence[str]
+) -> DataFrame:
+    """One narrow row per point: the `kept` columns, and the `verdicts` of all models.
 
-def is_flagged(models: Mapping[int, LogisticModel]) -> Column:
-    """True if any of the `scores` reaches its model's threshold."""
-    thresholds = array_sql((model.threshold for model in models.values()), "double")
-    return F.expr(f"array_contains(zip_with(scores, {thresholds}, (s, t) -> s >= t), true)")
+    This is the cheap form in which to drop copies, before `spell_out` multiplies the rows.
+    """
+    verdicts = [F.struct(F.lit(model_id), *_verdict(model)) for model_id, model in models.items()]
+    return points.select(*kept, F.array(*verdicts).cast(_VERDICTS_TYPE).alias("verdicts"))
 
 
-def verdicts(scored: DataFrame, models: Mapping[int, LogisticModel]) -> DataFrame:
-    """Expand the result of `score_all` to a row of `model_id`, `score`, `prediction` per model."""
-    thresholds = array_sql((model.threshold for model in models.values()), "double")
-    return scored.selectExpr("* EXCEPT (scores)", "posexplode_outer(scores) AS (place, score)").where(
-        "place IS NOT NULL"
-    ).selectExpr(
-        f"{array_sql(models, 'bigint')}[place] AS model_id",
-        "* EXCEPT (place)",
-        f"int(score >= {thresholds}[place]) AS prediction",
+def spell_out(gathered: DataFrame) -> DataFrame:
+    """Turn the result of `gather_verdicts` into that of `classify_all`."""
+    # Before a plain inline, Spark would score each point once more, to see if the array is empty.
+    return (
+        gathered.selectExpr("* EXCEPT (verdicts)", "inline_outer(verdicts)")
+        .where("model_id IS NOT NULL")
+        .selectExpr("model_id", "* EXCEPT (model_id)")
     )
 
 
-def model_quality(points: DataFrame, models: Mapping[int, LogisticModel]) -> DataFrame:
-    """Per model: its accuracy on the labelled points, its AUC, and its best threshold and F1."""
-    described = small_table(
-        points.sparkSession,
-        [(model_id, model.nonzero_weights, model.threshold) for model_id, model in models.items()],
-        "model_id bigint, nonzero_weights int, own_threshold double",
-    )
-    scored = verdicts(score_all(points, models, ["label"]), models).select(
-        "model_id", "label", F.round("score", SCORE_DECIMALS).alias("score")
-    )
-    thresholds = curves.threshold_counts(materialize(scored, "model-scores"), ["model_id"])
-    n_right = F.expr("sum(if(threshold >= own_threshold, positives, negatives)) AS n_right")
-    summary = curves.summarize(thresholds.join(described, "model_id"), ["model_id"], n_right)
-    return described.join(summary, "model_id", "left").selectExpr(
-        "model_id",
-        "nonzero_weights",
-        "zeroifnull(positives + negatives) AS n_records",
-        "n_right / (positives + negatives) AS accuracy",
-        "auc",
-        "threshold AS best_threshold",
-        "f_measure AS best_f1",
-    )
+def _verdict(model: LogisticModel) -> list[Column]:
+    """`score` and `prediction`, to be selected side by side.
+
+    Spark then computes the score once, in a generated method of its own. That keeps every method
+    small enough for the JVM to compile, which is worth a factor of 15 with five models.
+    """
+    probability = score(model)
+    return [probability, predict(model.threshold, probability).alias("prediction")]

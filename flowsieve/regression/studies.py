@@ -1,12 +1,11 @@
 """Tables that compare many fits on the same labelled points, each from a few shared scans."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.labels import label_counts
 from flowsieve.functions.periods import monday_of, week_number
 from flowsieve.functions.sampling import DEFAULT_SEED, fold, is_train
 from flowsieve.operators.chi_squared import first_features, rank_features
@@ -20,29 +19,31 @@ from flowsieve.regression.model import (
     UNTUNED,
     Settings,
 )
-from flowsieve.regression.ranking import rank_points
+from flowsieve.regression.ranking import Curve, measure_aucs
 from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
 from flowsieve.workspace import small_table
 
 FEATURE_COUNTS = (10, 20, 30, 41)
 
 
-def _listed(features: Sequence[int]) -> str:
-    return ",".join(map(str, features))
-
-
 def penalty_path(points: DataFrame) -> DataFrame:
     """For each penalty of the tuning grid: the objective's minimum, its sparsity and its AUC."""
     path = [s for s in TUNING_GRID if s.fit_intercept and s.max_iter == max(MAX_ITERS)]
     with packed(points) as blocks:
         fits = fit_models(blocks, [FitRequest(settings) for settings in path])
-        rankings = rank_points(blocks, [(fit.model, ALL_POINTS) for fit in fits])
+        aucs = measure_aucs(blocks, [Curve(fit.model, ALL_POINTS) for fit in fits.values()])
+    rows = [
+        {
+            **asdict(request.settings),
+            "objective": fit.objective,
+            "nonzero_weights": fit.model.nonzero_weights,
+            "auc": aucs[Curve(fit.model, ALL_POINTS)],
+        }
+        for request, fit in fits.items()
+    ]
     return small_table(
         points.sparkSession,
-        [
-            (s.elastic_net, s.reg_param, fit.objective, fit.model.nonzero_weights, ranking.auc)
-            for s, fit, ranking in zip(path, fits, rankings)
-        ],
+        rows,
         "elastic_net double, reg_param double, objective double, nonzero_weights int, auc double",
     )
 
@@ -51,16 +52,24 @@ def grid_scores(
     points: DataFrame, key: str, seed: int = DEFAULT_SEED, grid: Sequence[Settings] = TUNING_GRID
 ) -> DataFrame:
     """The held-out AUC of every setting on every fold, with the mean and the winner marked."""
-    folds = Folds()
-    with packed(points, {folds.division: fold(key, seed)}) as blocks:
+    folds = Folds(seed)
+    with packed(points, folds.of_all(key)) as blocks:
         [scores] = cross_validate(blocks, [GridSearch(folds, grid=tuple(grid))])
-    best, rows = scores.best, []
-    for settings, rankings in scores.held_out.items():
-        total, mean_auc = sum(ranking.n_points for ranking in rankings), scores.mean_auc(settings)
-        rows += [
-            (*astuple(settings), number, total, *astuple(ranking), mean_auc, settings == best)
-            for number, ranking in enumerate(rankings)
-        ]
+        fold_sizes = [blocks.count(folds.only(number)) for number in folds.numbers]
+    best = scores.best
+    rows = [
+        {
+            **asdict(settings),
+            "fold": number,
+            "total_records": sum(fold_sizes),
+            "held_out": fold_sizes[number],
+            "auc": scores.aucs[settings][number],
+            "mean_auc": scores.mean_auc(settings),
+            "is_best": settings == best,
+        }
+        for settings in grid
+        for number in folds.numbers
+    ]
     return small_table(
         points.sparkSession,
         rows,
@@ -71,25 +80,36 @@ def grid_scores(
 
 def selection_bias(points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out AUC per fold, with features selected 'before' folding and 'within' each fold."""
-    folds, number = Folds(), fold(key, seed)
+    folds = Folds(seed)
     on_all, *without_fold = rank_features(
-        points, [F.lit(True), *[number != held_out for held_out in folds.numbers]]
+        points, [F.lit(True), *[fold(key, seed) != number for number in folds.numbers]]
     )
-    cases = [("before", held_out, first_features(on_all)) for held_out in folds.numbers]
-    cases += [("within", n, first_features(ranking)) for n, ranking in enumerate(without_fold)]
-    with packed(points, {folds.division: number}) as blocks:
-        fits = fit_models(
-            blocks, [FitRequest(TUNED, folds.without(n), features) for _, n, features in cases]
-        )
-        rankings = rank_points(
-            blocks, [(fit.model, folds.only(n)) for fit, (_, n, _) in zip(fits, cases)]
-        )
+    requests = {
+        (selection, number): FitRequest(TUNED, folds.without(number), first_features(ranking))
+        for number in folds.numbers
+        for selection, ranking in (("before", on_all), ("within", without_fold[number]))
+    }
+    with packed(points, folds.of_all(key)) as blocks:
+        fits = fit_models(blocks, requests.values())
+        held_out = {
+            (selection, number): Curve(fits[request].model, folds.only(number))
+            for (selection, number), request in requests.items()
+        }
+        aucs = measure_aucs(blocks, held_out.values())
+        rows = [
+            {
+                "selection": selection,
+                "fold": number,
+                "features": _listed(curve.model.features),
+                "total_records": blocks.count(ALL_POINTS),
+                "held_out": blocks.count(curve.subset),
+                "auc": aucs[curve],
+            }
+            for (selection, number), curve in held_out.items()
+        ]
     return small_table(
         points.sparkSession,
-        [
-            (selection, n, _listed(features), fit.n_points + ranking.n_points, *astuple(ranking))
-            for (selection, n, features), fit, ranking in zip(cases, fits, rankings)
-        ],
+        rows,
         "selection string, fold int, features string, total_records bigint, held_out bigint,"
         " auc double",
     )
@@ -99,52 +119,57 @@ def auc_by_feature_count(
     points: DataFrame, key: str, seed: int = DEFAULT_SEED, counts: Sequence[int] = FEATURE_COUNTS
 ) -> DataFrame:
     """Train and test AUC of the untuned model on the top features, for each number of them."""
-    folds = Folds()
+    folds = Folds(seed)
     [ranking] = rank_features(points, [is_train(key, seed)])
     requests = [FitRequest(UNTUNED, folds.train, first_features(ranking, n)) for n in counts]
-    with packed(points, {folds.division: folds.after_split(key, seed)}) as blocks:
-        models = [fit.model for fit in fit_models(blocks, requests)]
-        ranked = rank_points(blocks, [(m, s) for m in models for s in (folds.train, folds.test)])
+    with packed(points, folds.after_split(key)) as blocks:
+        models = [fit.model for fit in fit_models(blocks, requests).values()]
+        sides = (folds.train, folds.test)
+        aucs = measure_aucs(blocks, [Curve(model, side) for model in models for side in sides])
+        rows = [
+            {
+                "n_features": len(model.features),
+                "features": _listed(model.features),
+                "total_records": blocks.count(ALL_POINTS),
+                "nonzero_weights": model.nonzero_weights,
+                "train_auc": aucs[Curve(model, folds.train)],
+                "test_auc": aucs[Curve(model, folds.test)],
+            }
+            for model in models
+        ]
     return small_table(
         points.sparkSession,
-        [
-            (
-                len(model.features),
-                _listed(model.features),
-                train.n_points + test.n_points,
-                model.nonzero_weights,
-                train.auc,
-                test.auc,
-            )
-            for model, train, test in zip(models, ranked[0::2], ranked[1::2])
-        ],
+        rows,
         "n_features int, features string, total_records bigint, nonzero_weights int,"
         " train_auc double, test_auc double",
     )
 
 
 def weekly_backtest(points: DataFrame, time: str, settings: Settings = TUNED) -> DataFrame:
-    """For each UTC week whose earlier points hold both labels: fit on those, rank the week.
-
-    One row per week is collected, which the calendar bounds whatever the volume.
-    """
-    dated = points.where(F.col(time).isNotNull()).withColumn("week", week_number(time))
-    earlier, seen_positive, seen_negative, history = [], False, False, {}
-    for week, positives, negatives in sorted(dated.groupBy("week").agg(*label_counts()).collect()):
-        if seen_positive and seen_negative:
-            history[week] = Subset("week", tuple(earlier))
-        earlier.append(week)
-        seen_positive, seen_negative = seen_positive or positives, seen_negative or negatives
-    with packed(dated, {"week": F.col("week")}) as blocks:
-        fits = fit_models(blocks, [FitRequest(settings, subset) for subset in history.values()])
-        rankings = rank_points(
-            blocks, [(fit.model, Subset("week", (week,))) for week, fit in zip(history, fits)]
-        )
+    """For each UTC week whose earlier points hold both labels: fit on those, rank the week."""
+    dated = points.where(F.col(time).isNotNull())
+    with packed(dated, {"week": week_number(time)}) as blocks:
+        weeks, requests = blocks.parts("week"), {}
+        for position, week in enumerate(weeks):
+            earlier = Subset("week", tuple(weeks[:position]))
+            if (seen := blocks.moments(earlier)) and seen.positives and seen.negatives:
+                requests[week] = FitRequest(settings, earlier)
+        fits = fit_models(blocks, requests.values())
+        tested = {
+            week: Curve(fits[request].model, Subset("week", (week,)))
+            for week, request in requests.items()
+        }
+        aucs = measure_aucs(blocks, tested.values())
+        rows = [
+            (monday_of(week), fits[requests[week]].n_points, blocks.count(curve.subset), aucs[curve])
+            for week, curve in tested.items()
+        ]
     return small_table(
         points.sparkSession,
-        [
-            (monday_of(week), fit.n_points, *astuple(ranking))
-            for week, fit, ranking in zip(history, fits, rankings)
-        ],
+        rows,
         "week_start date, train_rows bigint, test_rows bigint, test_auc double",
     )
+
+
+def _listed(features: Sequence[int]) -> str:
+    return ",".join(map(str, features))

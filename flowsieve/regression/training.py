@@ -1,5 +1,6 @@
 """The whole course from labelled points to a model: split, select, fit, cut and tune."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -7,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.sampling import DEFAULT_SEED, fold, is_train
+from flowsieve.functions.sampling import DEFAULT_SEED, is_train
 from flowsieve.operators.chi_squared import first_features, rank_features, select_features
 from flowsieve.operators.curves import best_thresholds
 from flowsieve.regression.blocks import packed
 from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
 from flowsieve.regression.model import TUNING_GRID, UNTUNED, LogisticModel, Settings
-from flowsieve.regression.ranking import rank_points
-from flowsieve.regression.scoring import score
+from flowsieve.regression.ranking import Curve, measure_aucs
+from flowsieve.regression.scoring import classify_all
 from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
 
 
@@ -48,13 +49,13 @@ class Run:
 
     @property
     def train_rows(self) -> int:
+        """The size of the training side."""
         return self.normal_rows + self.anomaly_rows
 
 
 def with_best_threshold(train: DataFrame, model: LogisticModel) -> LogisticModel:
     """The model, cut at the score that gives the greatest F1 on the training points."""
-    scored = train.select(F.lit(0).alias("curve"), "label", score(model))
-    [best] = best_thresholds(scored, ["curve"]).collect()
+    [best] = best_thresholds(classify_all(train, {0: model}, ["label"]), ["model_id"]).collect()
     return replace(model, threshold=best.threshold)
 
 
@@ -67,66 +68,60 @@ def train_tuned(
     train: DataFrame, key: str, seed: int = DEFAULT_SEED, grid: Sequence[Settings] = TUNING_GRID
 ) -> TunedModel:
     """Select features, find the best settings by cross-validation, and refit with them."""
-    folds, features = Folds(), select_features(train)
-    with packed(train, {folds.division: fold(key, seed)}) as blocks:
-        [scores] = cross_validate(blocks, [GridSearch(folds, features, tuple(grid))])
-        [fit] = fit_models(blocks, [FitRequest(scores.best, features=features)])
+    search = GridSearch(Folds(seed), select_features(train), tuple(grid))
+    with packed(train, search.folds.of_all(key)) as blocks:
+        [scores] = cross_validate(blocks, [search])
+        [fit] = fit_models(blocks, [scores.refit]).values()
     return TunedModel(scores.best, fit.model)
 
 
 def train_runs(
     points: DataFrame, key: str, seeds: Sequence[int], grid: Sequence[Settings] = TUNING_GRID
 ) -> list[Run]:
-    """For each seed, split the points and train and evaluate an untuned and a tuned model.
+    """For each seed, split the points, and train and evaluate an untuned and a tuned model.
 
-    All seeds go through each step together, so more seeds cost no more scans.
+    All seeds go through each step together, so more seeds cost no more scans. Both models keep
+    the default threshold.
     """
     rankings = rank_features(points, [is_train(key, seed) for seed in seeds])
     searches = [
-        GridSearch(Folds(f"seed {seed}"), first_features(ranking), tuple(grid))
+        GridSearch(Folds(seed), first_features(ranking), tuple(grid))
         for seed, ranking in zip(seeds, rankings)
     ]
-    divisions = {s.folds.division: s.folds.after_split(key, seed) for seed, s in zip(seeds, searches)}
-    with packed(points, divisions) as blocks:
-        winners = [scores.best for scores in cross_validate(blocks, searches)]
-        finals = [(search, UNTUNED) for search in searches] + list(zip(searches, winners))
-        fits = fit_models(
-            blocks, [FitRequest(settings, s.folds.train, s.features) for s, settings in finals]
-        )
-        curves = [
-            (fit.model, side)
-            for fit, (search, _) in zip(fits, finals)
-            for side in (search.folds.train, search.folds.test)
-        ]
-        ranked = rank_points(blocks, curves)
-    on_train, on_test = ranked[0::2], ranked[1::2]
-    outcomes = [
-        Outcome(settings, fit.model, train.auc, test.auc)
-        for (_, settings), fit, train, test in zip(finals, fits, on_train, on_test)
-    ]
-    untuned, tuned = outcomes[: len(seeds)], outcomes[len(seeds) :]
-    cut = _with_best_thresholds(points, key, {s: first.model for s, first in zip(seeds, untuned)})
+    with packed(points, ChainMap(*[s.folds.after_split(key) for s in searches])) as blocks:
+        finals = {
+            search.folds: [FitRequest(UNTUNED, search.folds.train, search.features), scores.refit]
+            for search, scores in zip(searches, cross_validate(blocks, searches))
+        }
+        fits = fit_models(blocks, [request for both in finals.values() for request in both])
+        sides = {
+            request: [Curve(fits[request].model, side) for side in (folds.train, folds.test)]
+            for folds, both in finals.items()
+            for request in both
+        }
+        aucs = measure_aucs(blocks, [curve for both in sides.values() for curve in both])
+
+    def outcome(request: FitRequest) -> Outcome:
+        on_train, on_test = sides[request]
+        return Outcome(request.settings, on_train.model, aucs[on_train], aucs[on_test])
+
     return [
         Run(
-            seed,
-            fit.n_points - fit.n_positives,
-            fit.n_positives,
-            test.n_points,
-            replace(first, model=cut[seed]),
-            second,
+            folds.seed,
+            normal_rows=blocks.moments(folds.train).negatives,
+            anomaly_rows=blocks.moments(folds.train).positives,
+            test_rows=blocks.count(folds.test),
+            untuned=outcome(untuned),
+            tuned=outcome(tuned),
         )
-        for seed, fit, test, first, second in zip(seeds, fits, on_test, untuned, tuned)
+        for folds, (untuned, tuned) in finals.items()
     ]
 
 
-def _with_best_thresholds(
+def best_thresholds_by_seed(
     points: DataFrame, key: str, models: Mapping[int, LogisticModel]
-) -> dict[int, LogisticModel]:
-    """`with_best_threshold` for the model of each seed, on that seed's training side."""
-    seeds = list(models)
-    scores = F.array(*[F.when(is_train(key, seed), score(models[seed])) for seed in seeds])
-    scored = points.select("label", F.posexplode(scores).alias("curve", "score")).dropna()
-    return {
-        seeds[best.curve]: replace(models[seeds[best.curve]], threshold=best.threshold)
-        for best in best_thresholds(scored, ["curve"]).collect()
-    }
+) -> dict[int, float]:
+    """For the model of each seed, the score with the greatest F1 on that seed's training side."""
+    scored = classify_all(points, models, [key, "label"]).withColumnRenamed("model_id", "seed")
+    best = best_thresholds(scored.where(is_train(key, F.col("seed"))), ["seed"])
+    return dict(best.select("seed", "threshold").collect())

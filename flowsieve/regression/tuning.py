@@ -1,48 +1,64 @@
 """Grid search by cross-validated AUC. Any number of searches share the same scans."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowsieve.functions.sampling import N_FOLDS, train_fold
+from flowsieve.functions.sampling import N_FOLDS, fold, train_fold
 from flowsieve.layout import ALL_FEATURES
 from flowsieve.regression.blocks import PointBlocks, Subset
 from flowsieve.regression.fitting import FitRequest, fit_models
-from flowsieve.regression.model import TUNING_GRID, Settings
-from flowsieve.regression.ranking import Ranking, rank_points
+from flowsieve.regression.model import TUNING_GRID, LogisticModel, Settings
+from flowsieve.regression.ranking import Curve, measure_aucs
+
+_TEST_PART = -1
 
 
 @dataclass(frozen=True)
 class Folds:
-    """A division of the points into folds numbered from 0, and a test part numbered -1."""
+    """A division of the points by a seed into folds, numbered from 0, and maybe a test side."""
 
-    division: str = "fold"
+    seed: int
     n_folds: int = N_FOLDS
 
-    def after_split(self, key: str, seed: int) -> Column:
-        """Numbers for this division that hold out the test side and deal the rest into folds."""
-        return F.coalesce(train_fold(key, seed, self.n_folds), F.lit(-1))
+    def of_all(self, key: str) -> dict[str, Column]:
+        """For `packed`: deal all points into the folds."""
+        return {self._division: fold(key, self.seed, self.n_folds)}
+
+    def after_split(self, key: str) -> dict[str, Column]:
+        """For `packed`: hold out the test side, and deal the rest into the folds."""
+        number = train_fold(key, self.seed, self.n_folds)
+        return {self._division: F.coalesce(number, F.lit(_TEST_PART))}
 
     @property
     def numbers(self) -> range:
+        """The numbers of the folds."""
         return range(self.n_folds)
 
     @property
     def train(self) -> Subset:
-        return Subset(self.division, tuple(self.numbers))
+        """The points of all folds."""
+        return Subset(self._division, tuple(self.numbers))
 
     @property
     def test(self) -> Subset:
-        return Subset(self.division, (-1,))
+        """The points that `after_split` holds out."""
+        return self.only(_TEST_PART)
 
-    def only(self, fold: int) -> Subset:
-        return Subset(self.division, (fold,))
+    def only(self, number: int) -> Subset:
+        """The points of one fold."""
+        return Subset(self._division, (number,))
 
-    def without(self, fold: int) -> Subset:
-        return Subset(self.division, tuple(other for other in self.numbers if other != fold))
+    def without(self, number: int) -> Subset:
+        """The points of all other folds."""
+        return Subset(self._division, tuple(other for other in self.numbers if other != number))
+
+    @property
+    def _division(self) -> str:
+        return f"{self.n_folds} folds by seed {self.seed}"
 
 
 @dataclass(frozen=True)
@@ -56,41 +72,50 @@ class GridSearch:
 
 @dataclass(frozen=True)
 class GridScores:
-    """For each of a grid's settings, its ranking on each held-out fold."""
+    """For each of a search's settings, fold by fold: the model fitted without it, and its AUC."""
 
-    held_out: dict[Settings, list[Ranking]]
+    search: GridSearch
+    models: Mapping[Settings, list[LogisticModel]]
+    aucs: Mapping[Settings, list[float | None]]
 
     def mean_auc(self, settings: Settings) -> float | None:
         """The mean over the folds that hold both labels."""
-        aucs = [ranking.auc for ranking in self.held_out[settings] if ranking.auc is not None]
+        aucs = [auc for auc in self.aucs[settings] if auc is not None]
         return fmean(aucs) if aucs else None
 
     @property
     def best(self) -> Settings:
         """The settings with the greatest mean AUC; the first in the grid on ties."""
-        return max(self.held_out, key=lambda settings: self.mean_auc(settings) or 0.0)
+        return max(self.search.grid, key=lambda settings: self.mean_auc(settings) or 0.0)
+
+    @property
+    def refit(self) -> FitRequest:
+        """The request to fit the best settings on all folds, starting from a model of theirs."""
+        search, best = self.search, self.best
+        return FitRequest(best, search.folds.train, search.features, start=self.models[best][0])
 
 
-def cross_validate(blocks: PointBlocks, searches: Sequence[GridSearch]) -> list[GridScores]:
+def cross_validate(blocks: PointBlocks, searches: Collection[GridSearch]) -> list[GridScores]:
     """Fit every setting of every search without each fold, and rank that fold with it."""
-    cases = [
-        (search, settings, fold)
+    requests = {
+        (search, settings, number): FitRequest(settings, search.folds.without(number), search.features)
         for search in searches
         for settings in search.grid
-        for fold in search.folds.numbers
-    ]
-    fits = fit_models(
-        blocks,
-        [FitRequest(settings, s.folds.without(fold), s.features) for s, settings, fold in cases],
-    )
-    held_out = [(fit.model, search.folds.only(fold)) for fit, (search, _, fold) in zip(fits, cases)]
-    rankings = dict(zip(cases, rank_points(blocks, held_out)))
-    return [
-        GridScores(
-            {
-                settings: [rankings[search, settings, fold] for fold in search.folds.numbers]
-                for settings in search.grid
-            }
+        for number in search.folds.numbers
+    }
+    fits = fit_models(blocks, requests.values())
+    held_out = {
+        (search, settings, number): Curve(fits[request].model, search.folds.only(number))
+        for (search, settings, number), request in requests.items()
+    }
+    aucs = measure_aucs(blocks, held_out.values())
+
+    def scores(search: GridSearch) -> GridScores:
+        curves = {s: [held_out[search, s, n] for n in search.folds.numbers] for s in search.grid}
+        return GridScores(
+            search,
+            models={settings: [curve.model for curve in curves[settings]] for settings in curves},
+            aucs={settings: [aucs[curve] for curve in curves[settings]] for settings in curves},
         )
-        for search in searches
-    ]
+
+    return list(map(scores, searches))

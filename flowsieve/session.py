@@ -1,15 +1,24 @@
-"""A Spark session with the settings that the jobs are run with."""
+"""A Spark session with the settings that the jobs run best with. None of them changes a result."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets a method that has more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # With dozens of stored models, have Spark split the stage rather than run it interpreted.
+    "spark.sql.codegen.hugeMethodLimit": str(LARGEST_COMPILED_METHOD),
+    # Streams get a pool of their own, so a training in the same application cannot starve them.
+    "spark.scheduler.mode": "FAIR",
+    # Noting the Python call site of each column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

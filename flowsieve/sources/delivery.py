@@ -1,6 +1,5 @@
 """Deliveries: connection records as headerless CSV text files."""
 
-import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsieve.layout import N_FIELDS
 from flowsieve.operators.ordering import close_id_gaps
 from flowsieve.operators.parsing import check_lines, typed_records
-from flowsieve.workspace import cached
+from flowsieve.workspace import staged
 
 
 def read_typed_csv(spark: SparkSession, path: str, n_fields: int = N_FIELDS) -> DataFrame:
@@ -22,7 +21,7 @@ def read_typed_csv(spark: SparkSession, path: str, n_fields: int = N_FIELDS) ->
 
 @contextmanager
 def open_delivery(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """All lines of the files at `path`, checked by `check_lines`, and cached inside the block.
+    """All lines of the files at `path`, parsed once by `check_lines` into a temporary table.
 
     `line_id` is a line's position with the files taken in name order. It tells equal lines
     apart, and it is the same however the files are split among tasks, so a split by seed can be
@@ -34,14 +33,18 @@ def open_delivery(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         "_metadata.file_block_start AS split_start",
         "value AS line",
     )
-    with cached(check_lines(lines)) as checked:
+    with staged(check_lines(lines), "checked-lines") as checked:
         yield close_id_gaps(checked, "line_id", ["file_name", "split_start"]).drop("split_start")
 
 
-def delivery_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the file names at `path`, to notice that a job is resumed on other input."""
-    files = sorted(spark.read.text(path).inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at `path`, which are not read.
+
+    It lets a resumed job notice that its input is no longer the same.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.selectExpr(digest).first()[0]
 
 
 def write_delivery(lines: DataFrame, folder: str) -> None:

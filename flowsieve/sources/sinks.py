@@ -1,11 +1,14 @@
-"""Results and rejects. Each kind has a folder of its own, so each can be read on its own."""
+"""Results and rejects. Each kind has a folder of its own, so each can be read on its own.
+
+Output is written beside its place and moved there once it is complete. What it replaces is kept
+under `_superseded`, so a mistaken path destroys nothing.
+"""
 
 import csv
 import io
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flowsieve.sources.storage import StoragePath
 
@@ -15,39 +18,42 @@ PREDICTION_HEADER = ("label", "prediction")
 RESULT_HEADER = ("Result Description", "Result Value")
 
 
-def _csv_writer(frame: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    return frame.write.mode("overwrite").partitionBy(*keys).option("header", True).format("csv")
+def write_table(rows: DataFrame, folder: StoragePath) -> DataFrame:
+    """Write a Parquet table that replaces an earlier one, and return it as written."""
+    with folder.replacing() as draft:
+        rows.write.parquet(str(draft))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
-def write_roc(points: DataFrame, folder: str, keys: Sequence[str] = ()) -> None:
+def write_roc(points: DataFrame, folder: StoragePath, keys: Sequence[str] = ()) -> None:
     """Write ROC points, one subfolder per value of `keys`, replacing all earlier curves.
 
     A long curve is written by many tasks; its part files, in name order, are the curve in order.
     """
     ordered = points.orderBy(*keys, "flagged").select(*keys, "fpr", "tpr")
-    _csv_writer(ordered.toDF(*keys, *ROC_HEADER), keys).save(
-        folder, partitionOverwriteMode="static"
-    )
+    with folder.replacing() as draft:
+        _write_csv(ordered.toDF(*keys, *ROC_HEADER), draft, keys)
 
 
 def write_predictions(
-    predictions: DataFrame, folder: str, keys: Sequence[str], replace_all: bool = False
+    predictions: DataFrame, folder: StoragePath, keys: Sequence[str], replace_all: bool = False
 ) -> None:
     """Write labels and predictions, one subfolder per value of `keys`, without a shuffle.
 
     Unless `replace_all` is set, only the subfolders that get rows are replaced, so writing one
     side keeps the files of the other.
     """
-    _csv_writer(predictions.select(*keys, *PREDICTION_HEADER), keys).save(
-        folder, partitionOverwriteMode="static" if replace_all else "dynamic"
-    )
+    with folder.parent.scratch("_draft") as draft:
+        _write_csv(predictions.select(*keys, *PREDICTION_HEADER), draft, keys)
+        _move_subfolders(draft, folder, [] if replace_all else keys)
 
 
-def write_result_tables(results: DataFrame, folder: str, key: str) -> None:
+def write_result_tables(results: DataFrame, folder: StoragePath, key: str) -> None:
     """Write one file of descriptions and values per `key`, in the order of `row_no`."""
-    ordered = results.repartition(F.col(key)).sortWithinPartitions(key, "row_no")
+    ordered = results.repartition(key).sortWithinPartitions(key, "row_no")
     table = ordered.select(key, "description", "result_value").toDF(key, *RESULT_HEADER)
-    _csv_writer(table, [key]).save(folder, partitionOverwriteMode="static")
+    with folder.replacing() as draft:
+        _write_csv(table, draft, [key])
 
 
 def write_result_file(results: Iterable[tuple[str, object]], file: StoragePath) -> None:
@@ -60,7 +66,15 @@ def write_result_file(results: Iterable[tuple[str, object]], file: StoragePath)
     file.write_text(text.getvalue())
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a Parquet table that replaces an earlier one, and return it as written."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _write_csv(rows: DataFrame, folder: StoragePath, keys: Sequence[str]) -> None:
+    rows.write.partitionBy(*keys).csv(str(folder), header=True)
+
+
+def _move_subfolders(source: StoragePath, target: StoragePath, keys: Sequence[str]) -> None:
+    """Move the innermost subfolders that `keys` made in `source` to their places in `target`."""
+    if not keys or not target.exists():
+        source.take_place_of(target)
+        return
+    for name in source.names():
+        if name.startswith(f"{keys[0]}="):
+            _move_subfolders(source / name, target / name, keys[1:])

@@ -1,10 +1,17 @@
-"""Small files, such as reports and saved models, on any file system that Spark can reach."""
+"""Output folders and small files, such as reports, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# Where replaced output goes. Spark's readers pass over names that start with an underscore.
+SUPERSEDED = "_superseded"
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -19,16 +26,31 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self.spark, f"{self.location.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.location.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> "StoragePath":
+        """The folder that holds this path."""
+        return StoragePath(self.spark, self.location.rstrip("/").removesuffix(self.name) or ".")
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         files, path = self._resolve()
         return files.exists(path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The names in this folder; none if it does not exist."""
         files, path = self._resolve()
         entries = files.listStatus(path) if files.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [entry.getPath().getName() for entry in entries]
+
+    def numbers(self, pattern: str) -> list[int]:
+        """What the pattern's one group captures in those `names` that match it."""
+        matches = [re.fullmatch(pattern, name) for name in self.names()]
+        return [int(match[1]) for match in matches if match]
 
     def read_text(self) -> str:
         """The file's content, as UTF-8."""
@@ -40,25 +62,61 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create or replace the file, along with any missing parent folders."""
-        files, path = self._resolve()
-        stream = files.create(path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        """Create the file by `replacing` it, along with any missing parent folders."""
+        with self.replacing() as draft:
+            files, path = draft._resolve()
+            stream = files.create(path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create a new file in one step, so that no reader ever sees part of it."""
-        files, path = self._resolve()
-        if files.exists(path):
+        """Like `write_text`, for a file that must not exist yet."""
+        if self.exists():
             raise FileExistsError(self.location)
-        draft = StoragePath(self.spark, path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
-        draft.write_text(text)
-        _, draft_path = draft._resolve()
-        if not files.rename(draft_path, path):
-            raise OSError(f"could not publish {self.location}")
+        self.write_text(text)
+
+    @contextmanager
+    def replacing(self) -> Iterator["StoragePath"]:
+        """Yields a new path to write to, which takes this one's place when the block succeeds.
+
+        Readers never see half of the output, and a failure leaves the earlier output in place.
+        """
+        with self.parent.scratch("_draft") as draft:
+            yield draft
+            draft.take_place_of(self)
+
+    def take_place_of(self, target: "StoragePath") -> None:
+        """Move this file or folder to `target`, after setting aside whatever is there."""
+        target.set_aside()
+        files, path = self._resolve()
+        _, target_path = target._resolve()
+        if not (files.mkdirs(target.parent._resolve()[1]) and files.rename(path, target_path)):
+            raise OSError(f"could not move {self} to {target}")
+
+    def set_aside(self) -> None:
+        """Keep whatever is at this path in the folder `_superseded` beside it."""
+        if self.exists():
+            self.take_place_of(
+                self.parent / SUPERSEDED / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{self.name}"
+            )
+
+    def unused(self, prefix: str) -> "StoragePath":
+        """A path in this folder that nothing has used yet."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def scratch(self, prefix: str) -> Iterator["StoragePath"]:
+        """Yields an `unused` path, and afterwards removes what the block has left there."""
+        scratch = self.unused(prefix)
+        try:
+            yield scratch
+        finally:
+            files, path = scratch._resolve()
+            files.delete(path, True)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        """Hadoop's file system and path objects for this location."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from flowsieve.layout import FEATURE_COLUMNS
 
 # Model tables become part of query plans, so they must be small. They do not grow with traffic.
-MAX_MODEL_ROWS = 1_000_000
+MAX_MODEL_ROWS = 100_000
+
+# A backlog is worked off in batches of about this size, so that a stop loses little.
+BATCH_BYTES = 64 * 2**30
 
 
 @dataclass(frozen=True)
@@ -17,17 +20,19 @@ class Table:
     name: str
     columns: str
 
+    def path(self, folder: str) -> str:
+        """Where the table is: a single file, or a folder of them."""
+        return f"{folder}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The whole table."""
-        return spark.read.schema(self.columns).parquet(f"{folder}/{self.name}.parquet")
+        return spark.read.schema(self.columns).parquet(self.path(folder))
 
-    def stream(
-        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream: its present files first, then those that are added."""
-        reader = spark.readStream.schema(self.columns)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.columns).option("maxBytesPerTrigger", batch_bytes)
+        # By default, a file would be skipped if it is a week older than the newest one seen.
+        reader = reader.option("maxFileAge", "36500d")
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{folder}/{{{self.name}.parquet}}")
 

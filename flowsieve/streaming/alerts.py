@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowsieve.functions.fence import fenced
 from flowsieve.operators.points import message_points
+from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.regression import scoring
 from flowsieve.regression.model import LogisticModel
-from flowsieve.streaming.job import StreamJob, first_deliveries
+from flowsieve.sources.storage import StoragePath
+from flowsieve.streaming.job import StreamJob
 
 
 class LogisticAlerts(StreamJob):
@@ -17,15 +21,16 @@ class LogisticAlerts(StreamJob):
     Copies score alike, so only the ids of messages that raised an alert are remembered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, models: Mapping[int, LogisticModel]):
-        super().__init__(spark, folder)
+    def __init__(self, folder: StoragePath, models: Mapping[int, LogisticModel]):
+        super().__init__(folder)
         self._models = models
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         kept = ["message_id", "sensor_id", "captured_at"]
-        scored = scoring.score_all(message_points(stream), self._models, kept)
-        suspicious = first_deliveries(scored.where(scoring.is_flagged(self._models)))
-        alerts = scoring.verdicts(suspicious, self._models).where("prediction = 1")
+        judged = scoring.gather_verdicts(message_points(stream), self._models, kept)
+        alarms = F.filter("verdicts", lambda verdict: verdict.prediction == 1)
+        suspicious = judged.withColumn("verdicts", fenced(alarms)).where("size(verdicts) > 0")
+        alerts = scoring.spell_out(first_deliveries(suspicious))
         writer = alerts.drop("prediction").writeStream.format("parquet")
         return writer.option("path", str(self.folder / "alerts"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowsieve.sources.storage import StoragePath
+from flowsieve.workspace import small_table
 
 # State grows with the stream, so it belongs on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
@@ -15,20 +16,18 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a further lookup for each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each `message_id` once. A copy may come at any time, so no watermark expires the ids."""
-    return messages.dropDuplicates(["message_id"])
+_POOL_PROPERTY = "spark.scheduler.pool"
 
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under `folder`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = StoragePath(spark, folder)
+    def __init__(self, folder: StoragePath):
+        self.spark = folder.spark
+        self.folder = folder
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -42,7 +41,7 @@ class StreamJob(ABC):
         """Process the stream every `interval`, like '10 seconds', or only what it holds now."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self._writer(stream).trigger(**trigger)
-        with _disk_backed_state(stream.sparkSession):
+        with _stream_settings(stream.sparkSession):
             return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -54,40 +53,65 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    @contextmanager
+    def running(
+        self, stream: DataFrame, interval: str = "200 milliseconds"
+    ) -> Iterator[StreamingQuery]:
+        """Process the stream while the block does other work, then catch up and stop."""
+        query = self.start(stream, interval)
+        try:
+            yield query
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def _keep_current(
-        self, totals: DataFrame, table: str, report: Callable[[DataFrame], DataFrame]
+        self,
+        totals: DataFrame,
+        table: str,
+        report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     ) -> DataStreamWriter:
         """After each batch, replace `table` by the `report` on the running totals.
 
-        The totals live in Spark's state, so a replayed batch writes the same table again.
+        The totals live in Spark's state, so a replayed batch writes the same table again. A run
+        overwrites only its own versions of the table; one that it finds at its start is set aside.
         """
+        target, is_own = self.folder / table, False
 
         def write(current: DataFrame, _batch_id: int) -> None:
-            report(current).write.mode("overwrite").parquet(str(self.folder / table))
+            nonlocal is_own
+            if is_own:
+                report(current).write.mode("overwrite").parquet(str(target))
+                return
+            with target.replacing() as draft:
+                report(current).write.parquet(str(draft))
+            is_own = True
 
         return totals.writeStream.outputMode("complete").foreachBatch(write)
 
     def _append_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
-        """Add a batch to `table` as a partition of its own, which a replay overwrites."""
-        rows.write.mode("overwrite").parquet(str(self.folder / table / f"batch={batch_id}"))
+        """Add a batch to `table` as a partition of its own, which a replay replaces."""
+        with (self.folder / table / f"batch={batch_id}").replacing() as draft:
+            rows.write.parquet(str(draft))
 
     def _read(self, table: str, columns: str) -> DataFrame:
         """Some columns of one of the job's tables, which is empty before the first batch."""
-        empty = self.spark.createDataFrame([], columns)
         if not (self.folder / table).exists():
-            return empty
-        stored = self.spark.read.schema(columns).parquet(str(self.folder / table))
-        return stored.select(*empty.columns)
+            return small_table(self.spark, [], columns)
+        return self.spark.read.schema(columns).parquet(str(self.folder / table)).drop("batch")
 
 
 @contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings and the pool, if left open. A query copies them as it starts."""
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+    pool = spark.sparkContext.getLocalProperty(_POOL_PROPERTY)
     try:
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.sparkContext.setLocalProperty(_POOL_PROPERTY, pool or "streams")
         yield
     finally:
+        spark.sparkContext.setLocalProperty(_POOL_PROPERTY, pool)
         for name in unset:
             spark.conf.unset(name)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowsieve.operators.points import labelled, message_points
+from flowsieve.operators.redelivery import labelled_messages
 from flowsieve.regression.online import Learner, learn
 from flowsieve.sources.storage import StoragePath
-from flowsieve.streaming.job import StreamJob, first_deliveries
+from flowsieve.streaming.job import StreamJob
 
 
 class OnlineRegression(StreamJob):
@@ -18,24 +18,26 @@ class OnlineRegression(StreamJob):
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = labelled(message_points(stream)).select("message_id", "features", "label")
-        return first_deliveries(points).writeStream.foreachBatch(self._learn_batch)
+        return labelled_messages(stream).writeStream.foreachBatch(self._learn_batch)
 
     def _learn_batch(self, points: DataFrame, batch_id: int) -> None:
-        before = Learner.from_json(self._file(batch_id - 1).read_text()) if batch_id else Learner()
-        after = learn(before, points)
+        # A replayed batch is read in full as well, because only that commits its message ids.
+        learner = learn(self._learner_after(batch_id - 1), points)
         if not self._file(batch_id).exists():
-            self._file(batch_id).publish_text(after.to_json())
+            self._file(batch_id).publish_text(learner.to_json())
 
     def _file(self, batch_id: int) -> StoragePath:
-        return self.folder / "learner" / f"batch-{batch_id:012}.json"
+        return self.folder / "learner" / f"batch-{batch_id}.json"
+
+    def _learner_after(self, batch_id: int) -> Learner:
+        if batch_id < 0:
+            return Learner.untaught()
+        return Learner.from_json(self._file(batch_id).read_text())
 
     def learner(self) -> Learner:
         """The newest saved state."""
-        saved = [name for name in (self.folder / "learner").names() if name.startswith("batch-")]
-        if not saved:
-            return Learner()
-        return Learner.from_json((self.folder / "learner" / saved[-1]).read_text())
+        saved = (self.folder / "learner").numbers(r"batch-(\d+)\.json")
+        return self._learner_after(max(saved, default=-1))
 
     def result(self) -> DataFrame:
         """The current weights, and the number of messages they were learnt from."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,9 +10,10 @@ from flowsieve.functions.labels import anomaly_label, confusion_counts, error_ra
 from flowsieve.functions.numbers import percent
 from flowsieve.functions.periods import hour_start
 from flowsieve.operators import chi_squared, curves
-from flowsieve.operators.points import labelled, message_points
+from flowsieve.operators.redelivery import first_deliveries, labelled_messages
 from flowsieve.operators.runs import RUN_AND_SIDE, usable_scores
-from flowsieve.streaming.job import StreamJob, first_deliveries
+from flowsieve.sources.storage import StoragePath
+from flowsieve.streaming.job import StreamJob
 from flowsieve.trees import routing
 from flowsieve.trees.model import Tree
 
@@ -38,7 +39,7 @@ class HourlyBalance(StreamJob):
             )
         )
         share = percent(F.col("anomaly_messages"), F.expr("normal_messages + anomaly_messages"))
-        return self._keep_current(totals, "hours", lambda now: now.withColumn("anomaly_pct", share))
+        return self._keep_current(totals.withColumn("anomaly_pct", share), "hours")
 
     def result(self) -> DataFrame:
         """The normal, anomalous and unlabelled messages of each hour."""
@@ -52,19 +53,14 @@ class HourlyBalance(StreamJob):
 class TreeConfusion(StreamJob):
     """Keeps the confusion matrix of each tree on the labelled messages in `trees`."""
 
-    def __init__(self, spark: SparkSession, folder: str, trees: Mapping[int, Tree]):
-        super().__init__(spark, folder)
+    def __init__(self, folder: StoragePath, trees: Mapping[int, Tree]):
+        super().__init__(folder)
         self._trees = trees
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = labelled(message_points(stream))
-        descended = routing.descend(points, self._trees, ["message_id", "label"])
-        totals = (
-            routing.verdicts(first_deliveries(descended), self._trees)
-            .groupBy("tree_id")
-            .agg(*confusion_counts())
-        )
-        return self._keep_current(totals, "trees", lambda now: now.withColumn("error", error_rate()))
+        verdicts = routing.classify_all(labelled_messages(stream), self._trees, ["label"])
+        totals = verdicts.groupBy("tree_id").agg(*confusion_counts())
+        return self._keep_current(totals.withColumn("error", error_rate()), "trees")
 
     def result(self) -> DataFrame:
         """Each tree's confusion matrix and error."""
@@ -80,8 +76,7 @@ class FeatureDependence(StreamJob):
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = labelled(message_points(stream)).select("message_id", "features", "label")
-        totals = chi_squared.value_counts(first_deliveries(points))
+        totals = chi_squared.value_counts(labelled_messages(stream))
         return self._keep_current(totals, "features", chi_squared.statistics)
 
     def result(self) -> DataFrame:

@@ -1,16 +1,19 @@
 """Score live traffic without pause while new models are trained beside it."""
 
-from collections.abc import Callable, Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowsieve.functions.sampling import DEFAULT_SEED
 from flowsieve.operators.points import message_points
-from flowsieve.regression.model import LogisticModel
+from flowsieve.operators.redelivery import first_deliveries
+from flowsieve.regression.fitting import fit_model
+from flowsieve.regression.model import UNTUNED
 from flowsieve.regression.registry import ModelRegistry
 from flowsieve.regression.scoring import classify
-from flowsieve.streaming.job import StreamJob, first_deliveries
+from flowsieve.regression.training import Run, train_runs
+from flowsieve.sources.storage import StoragePath
+from flowsieve.streaming.job import StreamJob
 
 
 class LiveScoring(StreamJob):
@@ -19,9 +22,23 @@ class LiveScoring(StreamJob):
     The registry is the only link to training, which may as well run in another application.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.registry = ModelRegistry(spark, str(self.folder / "models"))
+    def __init__(self, folder: StoragePath):
+        super().__init__(folder)
+        self.registry = ModelRegistry(folder / "models")
+
+    def ensure_model(self, points: DataFrame) -> None:
+        """If nothing is published yet, publish the quick untuned fit, so that scoring can start."""
+        if not self.registry.latest_version():
+            self.registry.publish(fit_model(points, UNTUNED).model)
+
+    def refit(self, points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Run:
+        """Split, select, tune and evaluate on labelled points, and publish the tuned model.
+
+        Call it inside `running`, as often as needed: batches that start afterwards use the model.
+        """
+        [run] = train_runs(points, key, [seed])
+        self.registry.publish(run.tuned.model)
+        return run
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self.registry.latest_version():
@@ -34,28 +51,6 @@ class LiveScoring(StreamJob):
         scores = classify(points, self.registry.load(version), ["message_id"])
         self._append_batch(scores.withColumn("model_version", F.lit(version)), "scores", batch_id)
 
-    def serve_while_training(
-        self,
-        stream: DataFrame,
-        trainings: Iterable[Callable[[], LogisticModel]],
-        interval: str = "200 milliseconds",
-    ) -> DataFrame:
-        """Score the stream while the trainings run one after another, publishing each model.
-
-        Batches that start after a model is published use it. Once the trainings are done, the
-        job catches up with the stream, stops, and returns the `result`.
-        """
-        query = self.start(stream, interval)
-        try:
-            for train in trainings:
-                self.registry.publish(train())
-                if failure := query.exception():
-                    raise failure
-            query.processAllAvailable()
-        finally:
-            query.stop()
-        return self.result()
-
     def result(self) -> DataFrame:
         """Every scored message, with the version of the model that scored it."""
         return self._read(

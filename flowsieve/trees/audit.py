@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.statistics import gini_mass
 from flowsieve.layout import TEST, TRAIN
 from flowsieve.trees.model import Tree, node_table
-from flowsieve.trees.routing import descend, verdicts
+from flowsieve.trees.routing import classify_all
 
 MAX_DEPTH = 10
 
@@ -24,10 +24,10 @@ def node_counts(
 ) -> DataFrame:
     """The `node_table`, with a count per named SQL condition of the points reaching each node."""
     names = list(conditions)
-    flagged = points.selectExpr("features", *[f"{sql} AS {name}" for name, sql in conditions.items()])
+    flagged = points.withColumns({name: F.expr(sql) for name, sql in conditions.items()})
     path = "transform(sequence(0, length(bin(leaf_no)) - 1), up -> shiftright(leaf_no, up))"
     counts = (
-        verdicts(descend(flagged, trees, names), trees)
+        classify_all(flagged, trees, names)
         .groupBy("tree_id", "leaf_no")
         .agg(*[F.count_if(name).alias(name) for name in names])
         .selectExpr("tree_id", f"explode({path}) AS node_no", *names)

@@ -1,7 +1,9 @@
 """Fit Gini decision trees with MLlib."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsieve.errors import UntrainableDataError
 from flowsieve.functions.sampling import DEFAULT_SEED
 from flowsieve.trees.model import Tree
-from flowsieve.workspace import partition_count
+from flowsieve.workspace import cached, core_count, leaves_cores_idle, partition_count
 
 
 @dataclass(frozen=True)
@@ -38,17 +40,6 @@ def fit_tree(
 
     `key` identifies a point. It keeps the fit repeatable if the points have to be spread out.
     """
-    if points.isEmpty():
-        raise UntrainableDataError("there are no records to fit a tree on")
-    used = F.slice("features", 1, settings.n_features).alias("features")
-    spread = _use_all_cores(points.select(key, label, used), key)
-    # The metadata spares MLlib the scans that would count classes and features.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    width = {"ml_attr": {"num_attrs": settings.n_features}}
-    examples = spread.select(
-        F.col(label).cast("double").alias("label", metadata=classes),
-        array_to_vector("features").alias("features", metadata=width),
-    )
     classifier = DecisionTreeClassifier(
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
@@ -56,12 +47,26 @@ def fit_tree(
         minInfoGain=1e-12,  # a gain that is only rounding noise must not make a split
         seed=seed,
     )
-    return Tree.from_rules(classifier.fit(examples).toDebugString)
+    # The metadata spares MLlib the scans that would count classes and features.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
+    width = {"ml_attr": {"num_attrs": settings.n_features}}
+    columns = (
+        F.col(label).cast("double").alias("label", metadata=classes),
+        array_to_vector("features").alias("features", metadata=width),
+    )
+    used = F.slice("features", 1, settings.n_features).alias("features")
+    with _on_all_cores(points.select(key, label, used), key) as examples:
+        try:
+            return Tree.from_rules(classifier.fit(examples.select(*columns)).toDebugString)
+        except IllegalArgumentException as error:
+            if examples.isEmpty():
+                raise UntrainableDataError("there are no records to fit a tree on") from error
+            raise
 
 
-def _use_all_cores(points: DataFrame, key: str) -> DataFrame:
-    """MLlib makes a pass per level, so an input of few partitions is worth one shuffle."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    if 2 * partition_count(points) > cores:
-        return points
-    return points.repartition(cores, key).sortWithinPartitions(key)
+def _on_all_cores(points: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """MLlib makes a pass per level, so an input of few partitions is worth spreading out."""
+    spark = points.sparkSession
+    if not leaves_cores_idle(spark, partition_count(points)):
+        return nullcontext(points)
+    return cached(points.repartition(core_count(spark), key).sortWithinPartitions(key))

@@ -1,78 +1,57 @@
 """Send points down decision trees with built-in expressions: no join, shuffle or Python.
 
-A tree becomes a few constant arrays, and each level is one lookup in them. Unlike nested CASE
-expressions, the generated code stays small enough to be compiled, however many nodes there are.
+A tree becomes a few constant arrays with an element per node, and each level is one lookup in
+them. Unlike nested CASE expressions, the generated code has the same small size however many
+trees and nodes there are, so the JVM compiles it.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.numbers import array_sql
+from flowsieve.functions.fence import fenced
+from flowsieve.functions.numbers import constant_array
 from flowsieve.trees.model import Tree
 
-
-def _move_sql(tree: Tree, place: str) -> str:
-    """SQL for the next place, where a place is a node's position among the sorted node numbers.
-
-    Siblings are neighbours in that order. A leaf leads to itself.
-    """
-    places = {node_no: place for place, node_no in enumerate(sorted(tree.nodes))}
-    features, thresholds, left_places = [], [], []
-    for node_no in places:
-        node = tree.nodes[node_no]
-        features.append(0 if node.is_leaf else node.feature)
-        thresholds.append(math.inf if node.is_leaf else node.threshold)
-        left_places.append(places[node_no if node.is_leaf else 2 * node_no])
-    value = f"features[{array_sql(features, 'int')}[{place}]]"
-    goes_left = f"{value} <= {array_sql(thresholds, 'double')}[{place}]"
-    return f"{array_sql(left_places, 'int')}[{place}] + if({goes_left}, 0, 1)"
-
-
-def _leaf_sql(tree: Tree, place: str) -> list[str]:
-    node_numbers = sorted(tree.nodes)
-    predictions = [tree.nodes[node_no].prediction for node_no in node_numbers]
-    return [
-        f"{array_sql(node_numbers, 'bigint')}[{place}] AS leaf_no",
-        f"{array_sql(predictions, 'int')}[{place}] AS prediction",
-    ]
+_TREE_TYPE = (
+    "struct<tree_id: bigint, node_nos: array<bigint>, predictions: array<int>,"
+    " tested: array<int>, thresholds: array<double>, left_places: array<int>, place: int>"
+)
+_MOVE = "left_places[place] + if(features[tested[place]] <= thresholds[place], 0, 1)"
+
+
+def classify_all(points: DataFrame, trees: Mapping[int, Tree], kept: Sequence[str]) -> DataFrame:
+    """A row per tree and point: `tree_id`, the `kept` columns, `leaf_no` and `prediction`."""
+    lookups = [_lookups(tree_id, tree) for tree_id, tree in trees.items()]
+    walk = points.select(*kept, "features", F.inline(constant_array(lookups, _TREE_TYPE)))
+    move = F.expr(_MOVE)
+    for _ in range(max((tree.depth for tree in trees.values()), default=0)):
+        walk = walk.withColumn("place", move)
+    return walk.withColumn("place", fenced(F.col("place"))).selectExpr(
+        "tree_id", *kept, "node_nos[place] AS leaf_no", "predictions[place] AS prediction"
+    )
 
 
-def _place_columns(trees: Mapping[int, Tree]) -> list[str]:
-    return [f"place_{position}" for position in range(len(trees))]
+def classify(points: DataFrame, tree: Tree, kept: Sequence[str]) -> DataFrame:
+    """The `kept` columns of each point, with its `leaf_no` and `prediction` in a single tree."""
+    return classify_all(points, {0: tree}, kept).drop("tree_id")
 
 
-def descend(points: DataFrame, trees: Mapping[int, Tree], kept: Sequence[str]) -> DataFrame:
-    """One narrow row per point: the `kept` columns, and where it ends in each tree.
+def _lookups(tree_id: int, tree: Tree) -> dict:
+    """The arrays of a tree, indexed by place: a node's position among the sorted node numbers.
 
-    This is the cheap form in which to drop copies; `verdicts` then spells the result out.
+    The root has place 0, and a right child follows its left sibling. A leaf leads to itself.
     """
-    places = _place_columns(trees)
-    moves = [_move_sql(tree, place) for tree, place in zip(trees.values(), places)]
-    walk = points.selectExpr(*kept, "features", *[f"0 AS {place}" for place in places])
-    for level in range(max((tree.depth for tree in trees.values()), default=0)):
-        next_places = [
-            f"{move} AS {place}" if level < tree.depth else place
-            for tree, place, move in zip(trees.values(), places, moves)
-        ]
-        walk = walk.selectExpr(*kept, "features", *next_places)
-    return walk.drop("features")
-
-
-def verdicts(descended: DataFrame, trees: Mapping[int, Tree]) -> DataFrame:
-    """Expand the result of `descend` to a row of `tree_id`, `leaf_no`, `prediction` per tree."""
-    places = _place_columns(trees)
-    per_tree = ", ".join(
-        f"struct({tree_id}L AS tree_id, {', '.join(_leaf_sql(tree, place))})"
-        for (tree_id, tree), place in zip(trees.items(), places)
-    )
-    row_type = "array<struct<tree_id: bigint, leaf_no: bigint, prediction: int>>"
-    return descended.selectExpr("*", f"inline(cast(array({per_tree}) AS {row_type}))").drop(*places)
-
-
-def classify(points: DataFrame, tree: Tree, kept: Sequence[str]) -> DataFrame:
-    """The `kept` columns of each point, with its `leaf_no` and `prediction` in a single tree."""
-    trees = {0: tree}
-    [place] = _place_columns(trees)
-    return descend(points, trees, kept).selectExpr(*kept, *_leaf_sql(tree, place))
+    nodes = dict(sorted(tree.nodes.items()))
+    places = {node_no: place for place, node_no in enumerate(nodes)}
+    return {
+        "tree_id": tree_id,
+        "node_nos": list(nodes),
+        "predictions": [node.prediction for node in nodes.values()],
+        "tested": [0 if node.is_leaf else node.feature for node in nodes.values()],
+        "thresholds": [math.inf if node.is_leaf else node.threshold for node in nodes.values()],
+        "left_places": [places[no if node.is_leaf else 2 * no] for no, node in nodes.items()],
+        "place": 0,
+    }

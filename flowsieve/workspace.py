@@ -1,7 +1,6 @@
-"""Where intermediate results live: the cluster's shared folder, or Spark's cache."""
+"""Where intermediate results live: the cluster's shared folder, Spark's cache, or the plan."""
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -11,27 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowsieve.sources.storage import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
     Only a session on a single machine may do without the setting and use a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-"))
+        folder = context.getCheckpointDir()
+    return StoragePath(spark, folder)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> StoragePath:
+    """The `chosen` folder, or else a new one in the shared folder."""
+    return StoragePath(spark, chosen) if chosen else shared_folder(spark).unused(purpose)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -40,10 +41,19 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     The table outlives lost executors. Spark also knows its true size, so a join broadcasts it
     when it is small and shuffles it when it is not.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through_table(frame, shared_folder(frame.sparkSession).unused(purpose))
+
+
+@contextmanager
+def staged(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that is removed when the block ends."""
+    with shared_folder(frame.sparkSession).scratch(purpose) as folder:
+        yield _through_table(frame, folder)
+
+
+def _through_table(frame: DataFrame, folder: StoragePath) -> DataFrame:
+    frame.write.parquet(str(folder))
+    return frame.sparkSession.read.schema(frame.schema).parquet(str(folder))
 
 
 @contextmanager
@@ -61,10 +71,20 @@ def partition_count(frame: DataFrame) -> int:
     return frame.rdd.getNumPartitions()
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def leaves_cores_idle(spark: SparkSession, n_partitions: int) -> bool:
+    """Whether work of many passes over so few partitions is worth a shuffle to spread it."""
+    return 2 * n_partitions <= core_count(spark)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], columns: str) -> DataFrame:
     """A DataFrame of a few rows held in memory, given by position or by column name.
 
-    Going through Arrow puts the rows into the plan itself, so reading them starts no task.
+    Going through Arrow puts the rows into the plan itself, so reading them starts no Python.
     """
     schema = StructType.fromDDL(columns)
     records = [

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from flowsieve import cli
-from flowsieve.errors import UntrainableDataError
+from flowsieve.errors import OutputConflictError, UntrainableDataError
 from flowsieve.jobs import regression_job, tree_job
 from flowsieve.layout import FEATURE_COLUMNS
 from flowsieve.plans import inputs_sql, intake, regression, trees
@@ -82,8 +82,8 @@ def test_copies_of_one_line_fall_on_both_sides(spark, tmp_path):
     assert run.train_rows == pytest.approx(1400, abs=80)
 
 
-def test_ten_tree_runs_are_accurate_and_differ(spark, small):
-    runs = by_key(trees.decision_tree_repeated_runs(spark, small), "seed")
+def test_ten_tree_runs_are_accurate_and_differ(spark, small, tmp_path):
+    runs = by_key(trees.decision_tree_repeated_runs(spark, small, str(tmp_path)), "seed")
     assert list(runs.index) == list(range(1, 11))
     assert (runs.train_rows + runs.test_rows == runs.kept_lines).all()
     assert (abs(runs.train_rows - 0.7 * runs.kept_lines) < 3 * np.sqrt(runs.kept_lines)).all()
@@ -91,6 +91,10 @@ def test_ten_tree_runs_are_accurate_and_differ(spark, small):
     np.testing.assert_allclose(runs.mean_test_accuracy, runs.test_accuracy.mean())
     np.testing.assert_allclose(runs.sd_test_accuracy, runs.test_accuracy.std())
 
+    finished = snapshot(tmp_path)
+    again = by_key(trees.decision_tree_repeated_runs(spark, small, str(tmp_path)), "seed")
+    assert again.equals(runs) and snapshot(tmp_path) == finished
+
 
 def test_stopped_tree_runs_resume_with_the_unfinished_seeds(spark, delivery, tmp_path, monkeypatch):
     def repeat():
@@ -157,6 +161,12 @@ def test_a_rerun_replaces_all_output_of_the_regression_job(spark, delivery, tmp_
     assert read_results(output / "results.csv")["Random Seed"] == str(seed)
     assert (output / "notes.txt").exists()
 
+    before = snapshot(output)
+    untrainable = write_lines(tmp_path / "untrainable.csv", samples.odd_lines()[:5])
+    with pytest.raises(UntrainableDataError):
+        regression_job.run_regression_job(spark, untrainable, str(output), grid=SHORT_GRID)
+    assert snapshot(output) == before
+
 
 def test_ten_regression_runs_are_accurate_and_differ(spark, small):
     runs = by_key(regression.logistic_regression_seed_runs(spark, small), "seed")
@@ -178,9 +188,10 @@ def test_regression_runs_resume_and_equal_single_runs(spark, delivery, tmp_path)
     alone = regression_job.run_regression_job(spark, delivery, str(tmp_path / "one"), 3, SHORT_GRID)
     assert runs.drop("duration_ms").collect()[2] == alone.drop("duration_ms").first()
 
-    other = write_lines(tmp_path / "other.csv", LINES[:100])
-    with pytest.raises(ValueError, match="other input"):
-        regression_job.repeat_regression_job(spark, other, str(output), [1], SHORT_GRID)
+    for changed in ("other.csv", "delivery.csv"):
+        other = write_lines(tmp_path / changed, LINES[:100])
+        with pytest.raises(OutputConflictError, match="other input"):
+            regression_job.repeat_regression_job(spark, other, str(output), [1], SHORT_GRID)
 
 
 def test_the_command_line_runs_jobs_and_plans(spark, delivery, awkward, tmp_path, capsys, monkeypatch):

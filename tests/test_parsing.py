@@ -8,8 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowsieve.operators.parsing import check_lines, positional_schema, typed_records
+from flowsieve.operators.parsing import (
+    check_lines,
+    positional_schema,
+    rejected_lines,
+    typed_records,
+)
 from flowsieve.sources.delivery import open_delivery, read_typed_csv
+from flowsieve.sources.tables import CONNECTION_LINES
 from flowsieve.workspace import small_table
 from tests import samples
 from tests.settings import spark_settings
@@ -76,8 +82,11 @@ def test_the_first_reason_that_applies_is_given(spark):
         "1,2,": ("empty_class", None),
         "1,2, ": (None, None),
     }
-    checked = check_lines(lines_frame(spark, expected), 3).collect()
-    assert {row.line: (row.reason, row.bad_feature) for row in checked} == expected
+    lines = small_table(spark, samples.line_rows(list(expected)), CONNECTION_LINES.columns)
+    checked = check_lines(lines, 3)
+    bad_features = dict(rejected_lines(checked, 3).select("line", "bad_feature").collect())
+    got = {row.line: (row.reason, bad_features.get(row.line)) for row in checked.collect()}
+    assert got == expected
 
 
 def test_line_ids_are_positions_however_the_files_are_split(spark, tmp_path):

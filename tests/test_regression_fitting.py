@@ -1,6 +1,5 @@
 """The shared-scan trainer reaches the same optimum as MLlib, and ranks exactly."""
 
-import operator
 from dataclasses import replace
 
 import numpy as np
@@ -16,9 +15,8 @@ from flowsieve.plans import inputs
 from flowsieve.regression.blocks import ALL_POINTS, Subset, packed
 from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
 from flowsieve.regression.model import TUNED, TUNING_GRID, LogisticModel, Settings
-from flowsieve.regression.moments import measure_moments
 from flowsieve.regression.newton import LossTerms, NewtonSearch, minimize_quadratic
-from flowsieve.regression.ranking import Ranking, rank_points
+from flowsieve.regression.ranking import Curve, measure_aucs
 from flowsieve.regression.scoring import score
 from flowsieve.workspace import small_table
 from tests import brute_force
@@ -68,7 +66,7 @@ def test_models_fitted_together_equal_models_fitted_alone(spark, awkward):
         FitRequest(Settings(0.5, False, 100, 0.01), two_thirds),
     ]
     with packed(points.repartition(5), thirds()) as blocks:
-        together = fit_models(blocks, [FitRequest(TUNED), *requests])[1:]
+        _, *together = fit_models(blocks, [FitRequest(TUNED), *requests]).values()
     assert len(together[1].objectives) == 2 < len(together[0].objectives)
     for request, fit in zip(requests, together):
         alone = fit_model(points.where("record_id % 3 <> 1"), request.settings, request.features)
@@ -77,6 +75,27 @@ def test_models_fitted_together_equal_models_fitted_alone(spark, awkward):
         np.testing.assert_allclose(fit.model.weights, alone.model.weights, rtol=1e-6)
 
 
+def cold_and_warm_fits(points, chosen: Settings):
+    """A fit from no weights, and one that starts from the fit on two thirds of the points."""
+    with packed(points, thirds()) as blocks:
+        requests = [FitRequest(chosen), FitRequest(chosen, Subset("third", (0, 1)))]
+        cold, nearby = fit_models(blocks, requests).values()
+        [warm] = fit_models(blocks, [FitRequest(chosen, start=nearby.model)]).values()
+    return cold, warm
+
+
+@pytest.mark.parametrize("chosen", [TUNED, Settings(1.0, False, 100, 0.01)])
+def test_the_start_does_not_change_the_optimum(spark, tiny, chosen):
+    cold, warm = cold_and_warm_fits(inputs.history(spark, tiny), chosen)
+    assert warm.objective == pytest.approx(cold.objective, rel=1e-9)
+
+
+def test_on_many_points_a_nearby_start_shortens_the_search(spark, small):
+    cold, warm = cold_and_warm_fits(inputs.history(spark, small), TUNED)
+    assert warm.objective == pytest.approx(cold.objective, rel=1e-9)
+    assert len(warm.objectives) < len(cold.objectives)
+
+
 def test_odd_features_do_not_upset_a_fit(spark):
     """One feature separates the labels; the others are far from 0, tiny, huge and constant."""
     rng = np.random.default_rng(0)
@@ -109,9 +128,10 @@ def test_an_empty_subset_cannot_be_fitted(spark, awkward):
 def test_many_partitions_are_combined_in_a_tree(spark, awkward):
     features, labels = brute_force.matrix(brute_force.history(awkward))
     with packed(inputs.history(spark, awkward).repartition(40)) as blocks:
-        moments = measure_moments(blocks, [ALL_POINTS])[ALL_POINTS]
-        counted = blocks.reduce(lambda block: [("n", len(block.labels))], operator.add, fan_in=3)
-    assert counted == {"n": len(labels)} and moments.positives == labels.sum()
+        moments = blocks.moments(ALL_POINTS)
+        counted = blocks.aggregate(lambda b: [((int(y),), np.ones(1)) for y in b.labels], fan_in=3)
+    assert counted == {(0,): len(labels) - labels.sum(), (1,): labels.sum()}
+    assert moments.positives == labels.sum()
     expected = np.cov(np.column_stack([features, labels]).T)
     np.testing.assert_allclose(moments.scatter / (len(labels) - 1), expected, atol=1e-9)
 
@@ -130,14 +150,15 @@ def test_ranking_is_exact_however_the_scores_are_cut(spark, awkward, scores_per_
         Subset("label", (0,)): records[records.label == 0],
         Subset("third", (7,)): records[:0],
     }
-    requests = [(model, subset) for model in models for subset in subsets]
+    curves = [Curve(model, subset) for model in models for subset in subsets]
     points = inputs.history(spark, awkward).repartition(6)
     with packed(points, thirds() | {"label": F.col("label")}) as blocks:
-        rankings = rank_points(blocks, requests, scores_per_range)
-    for (model, subset), ranking in zip(requests, rankings):
+        aucs = measure_aucs(blocks, curves, scores_per_range)
+    for model, subset in curves:
         features, labels = brute_force.matrix(subsets[subset])
         margins = brute_force.log_odds(features[:, list(model.features)], 0, model.weights)
-        assert ranking == Ranking(len(labels), brute_force.auc(margins, labels))
+        assert aucs[model, subset] == brute_force.auc(margins, labels)
+        assert blocks.count(subset) == len(labels)
 
 
 def test_scores_stay_between_0_and_1_when_products_overflow(spark):

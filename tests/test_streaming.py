@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from flowsieve.plans import inputs, streams, streams_sql
 from flowsieve.regression.model import LogisticModel
 from flowsieve.regression.online import Learner, learn
+from flowsieve.sources.storage import StoragePath
 from flowsieve.sources.tables import CONNECTION_FEED
 from flowsieve.streaming.monitors import HourlyBalance
 from flowsieve.streaming.serving import LiveScoring
@@ -87,11 +88,12 @@ def test_one_file_per_batch_gives_the_same_result(spark, awkward, tmp_path):
     arrivals, rows = Arrivals(tmp_path / "in", "connection_feed"), samples.messages()
     for part in (rows[400:], [], rows[:400]):
         arrivals.add(part)
-    stream = CONNECTION_FEED.stream(spark, arrivals.folder, files_per_batch=1)
+    stream = CONNECTION_FEED.stream(spark, arrivals.folder, batch_bytes=1)
     settings = spark.conf.getAll
-    result = HourlyBalance(spark, str(tmp_path / "out")).catch_up(stream)
+    result = HourlyBalance(StoragePath(spark, str(tmp_path / "out"))).catch_up(stream)
     assert_same_rows(result, run_sql(awkward, streams_sql.STREAM_HOURLY_CLASS_BALANCE))
     assert spark.conf.getAll == settings
+    assert (tmp_path / "out" / "checkpoint" / "commits" / "2").exists()
 
 
 def test_the_online_model_learns_each_message_once(spark, small, tmp_path):
@@ -118,29 +120,24 @@ def test_the_online_model_learns_each_message_once(spark, small, tmp_path):
 
 
 def test_a_learner_survives_saving(spark, awkward):
-    for learner in (Learner(), learn(Learner(), inputs.history(spark, awkward))):
+    untaught = Learner.untaught()
+    for learner in (untaught, learn(untaught, inputs.history(spark, awkward))):
         restored = Learner.from_json(learner.to_json())
         assert (restored.model, restored.n_points) == (learner.model, learner.n_points)
-        np.testing.assert_array_equal(restored.curvature, learner.curvature)
+        np.testing.assert_array_equal(restored.loss.hessian, learner.loss.hessian)
 
 
 def test_scoring_goes_on_during_training_and_then_switches(spark, awkward, tmp_path):
     arrivals, rows = Arrivals(tmp_path / "in", "connection_feed"), samples.messages()
-    job = LiveScoring(spark, str(tmp_path / "out"))
+    job = LiveScoring(StoragePath(spark, str(tmp_path / "out")))
     job.registry.publish(LogisticModel(-1.0))
-
-    def training(arriving: list[dict], intercept: float, batch_id: int):
-        def train() -> LogisticModel:
+    Path(arrivals.folder, "connection_feed.parquet").mkdir()
+    with job.running(CONNECTION_FEED.stream(spark, arrivals.folder)):
+        for batch_id, (arriving, intercept) in enumerate([(rows[:200], 2.0), (rows[200:], 3.0)]):
             arrivals.add(arriving)
             wait_for(tmp_path / "out" / "scores" / f"batch={batch_id}" / "_SUCCESS")
-            return LogisticModel(intercept)
-
-        return train
-
-    Path(arrivals.folder, "connection_feed.parquet").mkdir()
-    trainings = [training(rows[:200], 2.0, 0), training(rows[200:], 3.0, 1)]
-    result = job.serve_while_training(CONNECTION_FEED.stream(spark, arrivals.folder), trainings)
-    got = by_key(result, "message_id")
+            job.registry.publish(LogisticModel(intercept))
+    got = by_key(job.result(), "message_id")
     assert got.index.equals(brute_force.messages(awkward).index)
     assert list(got.model_version) == [1 if number < 200 else 2 for number in got.index]
     intercepts = got.model_version.map({1: -1.0, 2: 2.0})
@@ -158,7 +155,7 @@ def test_the_refitted_model_scores_later_traffic(spark, small, tmp_path):
     got = by_key(streams.stream_refit_and_swap(spark, small, str(tmp_path)), "message_id")
     messages = brute_force.messages(small)
     assert got.index.equals(messages.index)
-    registry = LiveScoring(spark, str(tmp_path)).registry
+    registry = LiveScoring(StoragePath(spark, str(tmp_path))).registry
     assert registry.latest_version() == 2
 
     def auc(model):
@@ -170,5 +167,6 @@ def test_the_refitted_model_scores_later_traffic(spark, small, tmp_path):
 
 
 def test_scoring_cannot_start_without_a_model(spark, awkward, tmp_path):
+    job = LiveScoring(StoragePath(spark, str(tmp_path)))
     with pytest.raises(ValueError, match="publish a first model"):
-        LiveScoring(spark, str(tmp_path)).catch_up(CONNECTION_FEED.stream(spark, awkward))
+        job.catch_up(CONNECTION_FEED.stream(spark, awkward))
