@@ -4,69 +4,93 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from flowsieve.errors import UntrainableDataError
-from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS
+from flowsieve.errors import OutputConflictError, UntrainableDataError
+from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS, check_seed
 from flowsieve.jobs.regression_job import repeat_regression_job, run_regression_job
 from flowsieve.jobs.tree_job import repeat_tree_job, run_tree_job
 from flowsieve.plans import evaluation, intake, preparation, regression, selection, streams, trees
 from flowsieve.session import build_session
 
-Plan = Callable[[SparkSession, str], DataFrame]
-
 _SINGLE_RUNS = {"tree": run_tree_job, "regression": run_regression_job}
 _REPEATED_RUNS = {"tree-runs": repeat_tree_job, "regression-runs": repeat_regression_job}
+_PLAN_MODULES = (intake, preparation, selection, trees, regression, evaluation, streams)
+_PLAN_OPTIONS = ("output", "seed")
 
 
-def all_plans() -> dict[str, Plan]:
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules, by name."""
     return {
         name: plan
-        for module in (intake, preparation, selection, trees, regression, evaluation, streams)
-        for name, plan in inspect.getmembers(module, inspect.isfunction)
-        if plan.__module__ == module.__name__ and not name.startswith("_")
+        for module in _PLAN_MODULES
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and inspect.getmodule(plan) is module and name[0] != "_"
     }
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Unfit input or output ends it with a message instead of a stack trace."""
+    args = _parser().parse_args(argv)
+    try:
+        args.run(args)
+    except (UntrainableDataError, OutputConflictError) as error:
+        raise SystemExit(f"flowsieve: {error}") from error
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    spark = build_session(f"flowsieve {args.command}")
+    args.job(spark, args.input, args.output, args.seed).show(truncate=80, vertical=True)
+
+
+def _run_plan(args: argparse.Namespace) -> None:
+    plan = all_plans()[args.name]
+    options = {name: vars(args)[name] for name in _PLAN_OPTIONS if vars(args)[name] is not None}
+    if unknown := options.keys() - inspect.signature(plan).parameters:
+        raise SystemExit(f"flowsieve: {args.name} takes no --{min(unknown)}")
+    result = plan(build_session(f"flowsieve {args.name}"), args.tables, **options)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(50, truncate=40)
+
+
+def _list_plans(_args: argparse.Namespace) -> None:
+    for name, plan in all_plans().items():
+        print(f"{name:32}{_summary(plan)}")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _seed(text: str) -> int:
+    try:
+        return check_seed(int(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flowsieve", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job in (_SINGLE_RUNS | _REPEATED_RUNS).items():
-        command = commands.add_parser(name, help=_summary(job))
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         command.add_argument("input", help="a file, folder or pattern of headerless CSV files")
         command.add_argument("output", help="the folder to write to")
         if name in _SINGLE_RUNS:
-            command.add_argument("seed", type=int, nargs="?", default=DEFAULT_SEED)
+            command.add_argument("seed", type=_seed, nargs="?", default=DEFAULT_SEED)
         else:
-            command.add_argument("seed", type=int, nargs="*", default=REPEAT_SEEDS)
-        command.set_defaults(job=job)
+            command.add_argument("seed", type=_seed, nargs="*", default=REPEAT_SEEDS)
+        command.set_defaults(run=_run_job, job=job)
+
     plan = commands.add_parser("plan", help="Run a plan on a folder of Parquet tables.")
     plan.add_argument("name", choices=all_plans(), metavar="name")
     plan.add_argument("tables", help="the folder that holds the tables")
     plan.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet table")
-    commands.add_parser("plans", help="List the plans.")
-    return parser
-
+    plan.add_argument("--output", metavar="FOLDER", help="for the plan's own files and checkpoint")
+    plan.add_argument("--seed", type=_seed, help="for a plan that splits the records")
+    plan.set_defaults(run=_run_plan)
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Unfit input or output ends it with a message instead of a stack trace."""
-    args = _parser().parse_args(argv)
-    if args.command == "plans":
-        for name, plan in all_plans().items():
-            print(f"{name:32}{_summary(plan)}")
-        return
-    spark = build_session(f"flowsieve {args.command}")
-    try:
-        if args.command != "plan":
-            args.job(spark, args.input, args.output, args.seed).show(truncate=80, vertical=True)
-        elif args.save:
-            all_plans()[args.name](spark, args.tables).write.parquet(args.save)
-        else:
-            all_plans()[args.name](spark, args.tables).show(50, truncate=40)
-    except (UntrainableDataError, FileExistsError) as error:
-        raise SystemExit(f"flowsieve: {error}") from error
+    commands.add_parser("plans", help="List the plans.").set_defaults(run=_list_plans)
+    return parser

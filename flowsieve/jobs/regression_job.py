@@ -135,7 +135,8 @@ def _write_roc_and_cut(
     train: DataFrame, model: LogisticModel, output: StoragePath
 ) -> LogisticModel:
     """Rank the training points once, for both the ROC file and the model's best threshold."""
-    counts = curves.threshold_counts(classify(train, model, ["side", "label"]), ["side"])
+    scored = classify(train, model, ["side", "label"])
+    counts = curves.threshold_counts(scored, ["side"], scan_once=True)
     with staged(counts, "thresholds") as thresholds:
         sinks.write_roc(curves.roc_points(thresholds, []), output / "roc")
         [best] = curves.summarize(thresholds, []).collect()

@@ -3,7 +3,7 @@
 The two commonest classes are trained on. All other lines go to `quarantine` with a reason.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -19,7 +19,7 @@ from flowsieve.operators.parsing import rejected_lines, valid_lines
 from flowsieve.sources.delivery import open_delivery
 from flowsieve.sources.sinks import write_table
 from flowsieve.sources.storage import StoragePath
-from flowsieve.trees.fitting import DEFAULT_TREE, TreeSettings, fit_tree
+from flowsieve.trees.fitting import DEFAULT_TREE, TreeSettings, fit_tree, on_all_cores
 from flowsieve.trees.routing import classify
 from flowsieve.workspace import small_table
 
@@ -55,18 +55,17 @@ def run_tree_job(
 ) -> DataFrame:
     """Run the tree program once, and return its figures as one row.
 
-    Writes `report.txt` and `quarantine`. An output folder that exists is refused and left as it is.
+    Writes `report.txt` and `quarantine`. An existing output folder is refused and left alone.
     """
     check_seed(seed)
     clock, output = Stopwatch(), StoragePath(spark, output_folder)
     if output.exists():
         raise OutputConflictError(f"the output folder {output} already exists")
     with open_delivery(spark, input_path) as lines:
-        points, intake = _take_in(lines, output)
-        figures = intake | _fit_and_measure(points, seed, settings)
-    figures["duration_ms"] = clock.elapsed_ms()
-    (output / "report.txt").write_text(_REPORT.format(**figures))
-    return small_table(spark, [figures], COLUMNS)
+        kept, intake = _take_in(lines, output)
+        with on_all_cores(kept, "line_id") as points:
+            figures = intake | _fit_and_measure(points, seed, settings)
+    return small_table(spark, [_report(figures, clock, output)], COLUMNS)
 
 
 def repeat_tree_job(
@@ -86,23 +85,39 @@ def repeat_tree_job(
     ledger = SeedLedger(output, input_path, settings)
     if unfinished := ledger.unfinished(seeds):
         with open_delivery(spark, input_path) as lines:
-            points, intake = _take_in(lines, output)
-
-            def run(seed: int) -> None:
-                clock = Stopwatch()
-                figures = intake | _fit_and_measure(points, seed, settings)
-                figures["duration_ms"] = clock.elapsed_ms()
-                (ledger.folder(seed) / "report.txt").write_text(_REPORT.format(**figures))
-                ledger.finish(seed, figures)
-
-            # Each wrapping copies the caller's job properties, which threads must not share.
-            with ThreadPoolExecutor(concurrent_runs) as pool:
-                runs = [pool.submit(inheritable_thread_target(spark)(run), s) for s in unfinished]
-            for finished in runs:
-                finished.result()
+            kept, intake = _take_in(lines, output)
+            with on_all_cores(kept, "line_id") as points:
+
+                def run(seed: int) -> None:
+                    clock = Stopwatch()
+                    figures = intake | _fit_and_measure(points, seed, settings)
+                    ledger.finish(seed, _report(figures, clock, ledger.folder(seed)))
+
+                _run_side_by_side(spark, run, unfinished, concurrent_runs)
     return small_table(spark, map(ledger.figures, seeds), COLUMNS)
 
 
+def _run_side_by_side(
+    spark: SparkSession, run: Callable[[int], None], seeds: Sequence[int], at_once: int
+) -> None:
+    """A fit is many short jobs, so several at once fill each other's gaps.
+
+    A failed run does not stop the others; its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each wrapping copies the caller's job properties, which threads must not share.
+        runs = [pool.submit(inheritable_thread_target(spark)(run), seed) for seed in seeds]
+    for ended in runs:
+        ended.result()
+
+
+def _report(figures: dict, clock: Stopwatch, folder: StoragePath) -> dict:
+    """Write the text report, and return the figures with the time that the run took."""
+    timed = figures | {"duration_ms": clock.elapsed_ms()}
+    (folder / "report.txt").write_text(_REPORT.format(**timed))
+    return timed
+
+
 def _take_in(lines: DataFrame, output: StoragePath) -> tuple[DataFrame, dict]:
     """The points of the two commonest classes, after the other lines are quarantined."""
     valid = valid_lines(lines)
@@ -114,7 +129,7 @@ def _take_in(lines: DataFrame, output: StoragePath) -> tuple[DataFrame, dict]:
         "class_0": classes[0],
         "class_1": classes[1],
     }
-    return keep_classes(valid, classes), intake
+    return keep_classes(valid, classes).drop("class_name"), intake
 
 
 def _fit_and_measure(points: DataFrame, seed: int, settings: TreeSettings) -> dict:

@@ -8,24 +8,22 @@ in a single task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import f_measure, label_counts, summed_label_counts
 from flowsieve.operators.ordering import range_number, running_totals
+from flowsieve.workspace import materialize
 
 
-def _ranged_score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = scored.groupBy(*keys, "score").agg(*label_counts())
-    return counts.withColumn("range_no", range_number(scored, "score"))
-
-
-def threshold_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def threshold_counts(scored: DataFrame, keys: Sequence[str], scan_once: bool = False) -> DataFrame:
     """The confusion matrix `tp`, `fp`, `tn`, `fn` with every distinct score as `threshold`.
 
-    `positives` and `negatives` count the rows that have exactly that score.
+    `positives` and `negatives` count the rows that have exactly that score. Stored scores are
+    simply read three times. Where a model has to compute them, pass `scan_once`, which keeps
+    their counts in a table instead.
     """
-    counts = _ranged_score_counts(scored, keys)
+    counts = _ranged_score_counts(scored, keys, scan_once)
     totals = running_totals(counts, keys, "score", ["positives", "negatives"], descending=True)
     return totals.selectExpr(
         *keys,
@@ -84,9 +82,9 @@ def summarize(thresholds: DataFrame, keys: Sequence[str], *more: Column) -> Data
     )
 
 
-def best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def best_thresholds(scored: DataFrame, keys: Sequence[str], scan_once: bool = False) -> DataFrame:
     """Per group, the score that as `threshold` gives the greatest F1, the largest on ties."""
-    summary = summarize(threshold_counts(scored, keys), keys)
+    summary = summarize(threshold_counts(scored, keys, scan_once), keys)
     return summary.select(*keys, "threshold", "f_measure", "tp", "fp", "fn")
 
 
@@ -113,15 +111,20 @@ def auc_of_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return merged.select(*keys, "positives", "negatives", _auc().alias("auc"))
 
 
+def _ranged_score_counts(
+    scored: DataFrame, keys: Sequence[str], scan_once: bool = False
+) -> DataFrame:
+    counts = scored.groupBy(*keys, "score").agg(*label_counts())
+    if scan_once:
+        scored = counts = materialize(counts, "score-counts")
+    return counts.withColumn("range_no", range_number(scored, "score"))
+
+
 def _merge_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Make one range of each group's ranges: a positive also beats all negatives below it."""
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     return (
-        ranges.withColumn("below", F.sum("negatives").over(so_far) - F.col("negatives"))
+        ranges.selectExpr("*", f"sum(negatives) OVER ({so_far}) - negatives AS below")
         .groupBy(*keys)
         .agg(*summed_label_counts(), F.expr("sum(pairs + double(positives) * below) AS pairs"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.numbers import finite_sql, is_finite
 from flowsieve.layout import FEATURE_COLUMNS
 from flowsieve.operators.points import feature_cells, with_features
+from flowsieve.workspace import small_table
 
 # With more distinct values than this, a feature is better binned than tested value by value.
 MAX_CATEGORIES = 10_000
@@ -22,10 +23,19 @@ def profile_features(records: DataFrame, columns: Sequence[str] = FEATURE_COLUMN
     One scan counts each distinct value. Values that are equally frequent weigh the same, so
     Spark's stable variance applies to each such tier, and the few tiers are then pooled.
     """
-    tiers = (
+    values = (
         feature_cells(with_features(records, columns))
         .groupBy("feature", "feature_value")
         .agg(F.count("*").alias("repeats"))
+    )
+    # A null that occurs no times gives each feature a row even when there are no records.
+    absent = small_table(
+        records.sparkSession,
+        [(feature, None, 0) for feature in range(len(columns))],
+        "feature int, feature_value double, repeats bigint",
+    )
+    tiers = (
+        values.unionByName(absent)
         .withColumn("finite", F.when(is_finite("feature_value"), F.col("feature_value")))
         .groupBy("feature", "repeats")
         .agg(

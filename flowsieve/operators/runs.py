@@ -1,5 +1,7 @@
 """Evaluate past runs from the rows they scored: `run_id`, `side`, `record_id`, `label`, `score`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from flowsieve.workspace import materialize
 RUN = ("run_id",)
 RUN_AND_SIDE = ("run_id", "side")
 
+# The shares of normal traffic that a team might be willing to review as false alarms.
+ALARM_BUDGETS = (0.001, 0.01, 0.05, 0.1)
+
 # The rows of a run's result table, in order, each with its figure.
 _RESULT_ROWS = {
     "Training set record count": "train_rows",
@@ -53,6 +58,37 @@ def confusion_by_cut(scored: DataFrame) -> DataFrame:
     )
 
 
+def thresholds_for_budgets(
+    scored: DataFrame, budgets: Sequence[float] = ALARM_BUDGETS
+) -> DataFrame:
+    """Per run and `budget`, the lowest threshold whose training false-alarm rate stays within it.
+
+    Gives the rates `fpr` and `tpr` that this threshold has on each side. It is null, and flags
+    nothing, where even the highest score is over the budget. Runs without normal training rows
+    have no such rate, and are left out.
+    """
+    cuts = ", ".join(
+        f"struct({budget!r}D AS budget,"
+        f" min(threshold) FILTER (WHERE fp / (fp + tn) <= {budget!r}D) AS threshold)"
+        for budget in budgets
+    )
+    chosen = (
+        curves.threshold_counts(on_side(scored, TRAIN), RUN)
+        .where("fp + tn > 0")
+        .groupBy(*RUN)
+        .agg(F.expr(f"array({cuts}) AS cuts"))
+    )
+    keys = [*RUN_AND_SIDE, "budget", "threshold"]
+    return (
+        scored.join(materialize(chosen, "budget-thresholds"), [*RUN])
+        .selectExpr(*RUN_AND_SIDE, "label", "score", "inline(cuts)")
+        .withColumn("prediction", F.zeroifnull(predict(F.col("threshold"))))
+        .groupBy(*keys)
+        .agg(*confusion_counts())
+        .selectExpr(*keys, "try_divide(fp, fp + tn) AS fpr", "try_divide(tp, tp + fn) AS tpr")
+    )
+
+
 def result_tables(scored: DataFrame) -> DataFrame:
     """Nine numbered rows per run: counts, class balance, AUCs and the best threshold."""
     figures = "struct(positives, negatives, auc, threshold)"
@@ -134,6 +170,7 @@ def most_confident_mistakes(scored: DataFrame, per_label: int = 10) -> DataFrame
         scored.where(F.col("record_id").isNotNull() & (predict() != label))
         .select(*RUN, "label", "record_id", "score")
         .distinct()
-        .select(*RUN, "label", F.row_number().over(worst_first).alias("place"), "record_id", "score")
+        .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= per_label)
+        .select(*RUN, "label", "place", "record_id", "score")
     )

@@ -54,6 +54,11 @@ def confusion_and_error(spark: SparkSession, folder: str) -> DataFrame:
     return runs.confusion_by_cut(logged_scores(spark, folder))
 
 
+def alarm_budget_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Pick each run's thresholds by the false alarms one can afford, and try them on test."""
+    return runs.thresholds_for_budgets(logged_scores(spark, folder))
+
+
 def run_result_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each run's counts, class balance, threshold and AUCs, also written as one CSV per run."""
     results = materialize(runs.result_tables(logged_scores(spark, folder)), "results")

@@ -56,6 +56,19 @@ SELECT run_id, side, cut, threshold,
 FROM judged GROUP BY run_id, side, cut, threshold
 """
 
+ALARM_BUDGET_THRESHOLDS = f"""
+WITH {_CUTS},
+chosen AS (
+    SELECT run_id, budget, min(threshold) FILTER (fp / (fp + tn) <= budget) AS threshold
+    FROM (SELECT *, unnest([0.001, 0.01, 0.05, 0.1]::DOUBLE[]) AS budget FROM cuts)
+    WHERE side = 'train' AND fp + tn > 0 GROUP BY run_id, budget
+)
+SELECT run_id, side, budget, threshold,
+    avg(((score >= threshold) IS TRUE)::INTEGER) FILTER (label = 0) AS fpr,
+    avg(((score >= threshold) IS TRUE)::INTEGER) FILTER (label = 1) AS tpr
+FROM scores JOIN chosen USING (run_id) GROUP BY run_id, side, budget, threshold
+"""
+
 RUN_RESULT_TABLE = f"""
 WITH {_CUTS},
 figures AS (

@@ -5,8 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.functions.sampling import side
 from flowsieve.operators.parsing import check_lines
 from flowsieve.operators.points import labelled, message_points, record_points
+from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.operators.runs import usable_scores
 from flowsieve.regression.model import LogisticModel, load_models
 from flowsieve.sources import tables
@@ -21,11 +23,21 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
     return labelled(record_points(tables.CONNECTIONS.read(spark, folder)))
 
 
+def split_history(spark: SparkSession, folder: str, seed: int) -> DataFrame:
+    """The `history`, with each record's `side` in the split by this seed."""
+    return history(spark, folder).withColumn("side", side("record_id", seed))
+
+
 def feed_points(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of later traffic that have 41 finite features, copies included."""
     return message_points(tables.CONNECTION_FEED.read(spark, folder))
 
 
+def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The `feed_points`, each message once."""
+    return first_deliveries(feed_points(spark, folder))
+
+
 def logged_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the score log that have a proper label and score."""
     return usable_scores(tables.SCORE_LOG.read(spark, folder))
@@ -55,7 +67,8 @@ def restore_delivery(folder: str, target: StoragePath) -> str:
     job gets the very input that it started on.
     """
     spark, archive = target.spark, tables.CONNECTION_LINES
-    delivery = target / f"delivery-{fingerprint(spark, archive.path(folder))}"
+    version = fingerprint(spark, f"{folder}/{archive.file_name}")
+    delivery = target / f"delivery-{version}"
     if not delivery.exists():
         with delivery.replacing() as draft:
             write_delivery(archive.read(spark, folder), str(draft))

@@ -20,12 +20,15 @@ _SCALED_COLUMNS = ", ".join(
 
 FEATURE_PROFILE = f"""
 WITH {ALL_CELLS}
-SELECT feature, count(*) - count(cell) AS n_null, count(cell) - count(finite) AS n_non_finite,
+SELECT number::INTEGER AS feature,
+    count(cells.feature) - count(cell) AS n_null, count(cell) - count(finite) AS n_non_finite,
     count(finite) AS n_finite, count(DISTINCT finite) AS n_distinct,
     min(finite) AS min_value, max(finite) AS max_value,
     avg(finite) AS mean_value, stddev_samp(finite) AS sd_value
-FROM (SELECT *, CASE WHEN isfinite(cell) THEN cell END AS finite FROM cells)
-GROUP BY feature
+FROM range(41) AS numbers(number)
+LEFT JOIN (SELECT *, CASE WHEN isfinite(cell) THEN cell END AS finite FROM cells) AS cells
+    ON cells.feature = number
+GROUP BY number
 """
 
 LABEL_INDEX = f"""

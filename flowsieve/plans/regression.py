@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.sampling import side
+from flowsieve.functions.sampling import DEFAULT_SEED, side
 from flowsieve.jobs.regression_job import repeat_regression_job, run_regression_job
 from flowsieve.layout import TRAIN
 from flowsieve.operators.parsing import valid_points
@@ -16,6 +16,7 @@ from flowsieve.plans.inputs import (
     feed_points,
     history,
     restore_delivery,
+    split_history,
     stored_models,
     temporary_delivery,
 )
@@ -30,12 +31,12 @@ from flowsieve.workspace import output_folder, small_table, staged
 
 
 def logistic_regression_job(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Run the regression program on the archived lines, tuning included: one row of results."""
     with temporary_delivery(spark, folder) as delivery:
         target = output_folder(spark, output, "regression-job")
-        run = run_regression_job(spark, delivery, str(target))
+        run = run_regression_job(spark, delivery, str(target), seed)
     return run.drop("seed", "nonzero_weights", "duration_ms")
 
 
@@ -53,11 +54,11 @@ def logistic_regression_seed_runs(
 
 
 def logistic_prediction_files(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """From raw lines to train and test prediction files of the untuned model at its best cut."""
     target = output_folder(spark, output, "line-predictions")
-    split = valid_points(checked_lines(spark, folder)).withColumn("side", side("line_id"))
+    split = valid_points(checked_lines(spark, folder)).withColumn("side", side("line_id", seed))
     with staged(split, "line-points") as points:
         model = train_untuned(on_side(points, TRAIN))
         scored = scoring.classify(points, model, ["line_id", "label", "side"])
@@ -94,32 +95,44 @@ def logistic_loss_history(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, rows, "iteration int, n_records bigint, objective double")
 
 
+def logistic_training_curve(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """ROC and F-measure of a newly fitted untuned regression at each of its training scores."""
+    train = on_side(split_history(spark, folder, seed), TRAIN)
+    return studies.training_curve(train)
+
+
 def logistic_penalty_path(spark: SparkSession, folder: str) -> DataFrame:
     """How each penalty of the tuning grid trades fit for sparsity."""
     return studies.penalty_path(history(spark, folder))
 
 
-def cv_grid_scores(spark: SparkSession, folder: str) -> DataFrame:
+def cv_grid_scores(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The held-out AUC of all 54 settings on each of three folds."""
-    return studies.grid_scores(history(spark, folder), "record_id")
+    return studies.grid_scores(history(spark, folder), "record_id", seed)
 
 
-def cv_best_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def cv_best_model_predictions(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Tune on the training side, refit the winner, and score every record with it."""
-    points = history(spark, folder).withColumn("side", side("record_id"))
-    settings, model = train_tuned(on_side(points, TRAIN), "record_id")
+    points = split_history(spark, folder, seed)
+    settings, model = train_tuned(on_side(points, TRAIN), "record_id", seed)
     scored = scoring.classify(points, model, ["record_id", "label", "side"])
     return scored.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
 
 
-def cv_selection_within_folds(spark: SparkSession, folder: str) -> DataFrame:
+def cv_selection_within_folds(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """How much selecting features before cross-validation flatters the held-out AUC."""
-    return studies.selection_bias(history(spark, folder), "record_id")
+    return studies.selection_bias(history(spark, folder), "record_id", seed)
 
 
-def feature_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def feature_count_sweep(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Whether the top 10, 20 or 30 features do as well as all 41."""
-    return studies.auc_by_feature_count(history(spark, folder), "record_id")
+    return studies.auc_by_feature_count(history(spark, folder), "record_id", seed)
 
 
 def weekly_refit_backtest(spark: SparkSession, folder: str) -> DataFrame:

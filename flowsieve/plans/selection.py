@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators import binning, chi_squared
+from flowsieve.operators import binning, chi_squared, drift
 from flowsieve.operators.points import feature_columns
 from flowsieve.operators.redelivery import first_deliveries
-from flowsieve.plans.inputs import feed_points, history
+from flowsieve.plans.inputs import feed_points, history, messages
 from flowsieve.sources.tables import CONNECTIONS
 
 
@@ -47,6 +47,11 @@ def selected_features_on_feed(spark: SparkSession, folder: str) -> DataFrame:
     return first_deliveries(feed_points(spark, folder).selectExpr("message_id", *selected))
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature has shifted from history to later traffic, to know when to refit."""
+    return drift.distribution_shift(history(spark, folder), messages(spark, folder))
+
+
 def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's candidate split points: the 31 edges of 32 equally full bins."""
     return binning.bin_edges(CONNECTIONS.read(spark, folder))

@@ -1,6 +1,6 @@
 """The results of the selection plans that need no p-value, stated in DuckDB SQL."""
 
-from flowsieve.plans.inputs_sql import ALL_CELLS, HISTORY, chi_squared, value_counts
+from flowsieve.plans.inputs_sql import ALL_CELLS, HISTORY, MESSAGES, chi_squared, value_counts
 
 _VALUE_COUNTS = f"{HISTORY}, {value_counts('history')}"
 
@@ -17,8 +17,7 @@ WITH {_VALUE_COUNTS}, {chi_squared("value_counts")}
 SELECT feature, n_values, dof, statistic FROM tested
 """
 
-CHI2_BINNED_STATISTICS = f"""
-WITH {_VALUE_COUNTS},
+_TESTED_BINS = f"""
 binned AS (
     SELECT *, CASE WHEN count(*) OVER (PARTITION BY feature) <= 32 THEN row_number() OVER rising
         ELSE 32 * (sum(n) OVER rising - n) // total END AS bin
@@ -28,10 +27,22 @@ bins AS (
     SELECT feature, bin, total, total0, total1, sum(n) AS n, sum(n0) AS n0, sum(n1) AS n1
     FROM binned GROUP BY ALL
 ),
-{chi_squared("bins")}
+{chi_squared("bins")}"""
+
+CHI2_BINNED_STATISTICS = f"""
+WITH {_VALUE_COUNTS}, {_TESTED_BINS}
 SELECT feature, n_values::INTEGER AS n_bins, dof::INTEGER AS dof, statistic FROM tested
 """
 
+FEATURE_DRIFT = f"""
+WITH {HISTORY}, {MESSAGES},
+pooled AS (SELECT features, 0 AS label FROM history UNION ALL SELECT features, 1 FROM messages),
+{value_counts("pooled")}, {_TESTED_BINS}
+SELECT feature, n_values::INTEGER AS n_bins, statistic,
+    sqrt(statistic / nullif(n_records, 0)) AS cramers_v
+FROM tested
+"""
+
 FEATURE_BIN_EDGES = f"""
 WITH {ALL_CELLS},
 sorted AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.sampling import side
+from flowsieve.functions.sampling import DEFAULT_SEED
 from flowsieve.jobs.comparison import compare_models
 from flowsieve.jobs.tree_job import repeat_tree_job, run_tree_job
 from flowsieve.layout import TRAIN
@@ -13,24 +13,26 @@ from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.plans.inputs import (
     feed_points,
     history,
+    messages,
     restore_delivery,
+    split_history,
     stored_trees,
     temporary_delivery,
 )
+from flowsieve.sources.sinks import write_table
+from flowsieve.sources.tables import CONNECTIONS, TREE_NODES
 from flowsieve.trees import audit, routing
 from flowsieve.trees.fitting import fit_tree
 from flowsieve.trees.multiclass import accuracy_by_class
 from flowsieve.workspace import output_folder
 
 
-def _split_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history(spark, folder).withColumn("side", side("record_id"))
-
-
-def decision_tree_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def decision_tree_job(
+    spark: SparkSession, folder: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Run the tree program on the archived lines: one row of counts, accuracy and rules."""
     with temporary_delivery(spark, folder) as delivery:
-        run = run_tree_job(spark, delivery, str(output_folder(spark, output, "tree-job")))
+        run = run_tree_job(spark, delivery, str(output_folder(spark, output, "tree-job")), seed)
     return run.drop("seed", "duration_ms")
 
 
@@ -51,9 +53,11 @@ def decision_tree_repeated_runs(
     return runs.drop(*details).withColumns(spread)
 
 
-def decision_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def decision_tree_predictions(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit a tree on the two commonest classes, and give its leaf and verdict for every record."""
-    points = _split_history(spark, folder)
+    points = split_history(spark, folder, seed)
     indexed = keep_classes(points, two_main_classes(points))
     tree = fit_tree(on_side(indexed, TRAIN), "record_id", "connection_type")
     return routing.classify(indexed, tree, ["record_id", "connection_type", "side"])
@@ -65,26 +69,46 @@ def tree_fit_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.fitted_nodes(points, fit_tree(points, "record_id"))
 
 
-def tree_depth_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def fit_save_classify_feed(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Fit a tree on history, save it as a stored tree, and classify later traffic with the copy."""
+    target = output_folder(spark, output, "saved-tree")
+    nodes = tree_fit_nodes(spark, folder).withColumn("tree_id", F.lit(1).cast("bigint"))
+    write_table(nodes, target / TREE_NODES.file_name)
+    [tree] = stored_trees(spark, str(target)).values()
+    verdicts = routing.classify(feed_points(spark, folder), tree, ["message_id"])
+    return write_table(first_deliveries(verdicts), target / "verdicts")
+
+
+def tree_depth_sweep(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train and test error for depth limits 1 to 10, to see where the tree starts to overfit."""
-    points = _split_history(spark, folder)
+    points = split_history(spark, folder, seed)
     return audit.depth_sweep(points, fit_tree(on_side(points, TRAIN), "record_id"))
 
 
-def multiclass_tree_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def multiclass_tree_accuracy(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit a tree on every class, and report held-out accuracy overall and per class."""
-    return accuracy_by_class(_split_history(spark, folder), "record_id")
+    return accuracy_by_class(split_history(spark, folder, seed), "record_id")
 
 
-def tree_versus_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def tree_versus_logistic(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Confusion matrices of the tree, the untuned and the tuned regression on one split."""
-    return compare_models(history(spark, folder), "record_id")
+    return compare_models(history(spark, folder), "record_id", seed)
 
 
 def stored_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each message of later traffic with each stored tree."""
-    messages = first_deliveries(feed_points(spark, folder).select("message_id", "features"))
-    return routing.classify_all(messages, stored_trees(spark, folder), ["message_id"])
+    trees = stored_trees(spark, folder)
+    return routing.classify_all(messages(spark, folder), trees, ["message_id"])
+
+
+def stored_tree_detection_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Which classes of later traffic each stored tree catches, also those that history lacks."""
+    trees, records = stored_trees(spark, folder), CONNECTIONS.read(spark, folder)
+    return audit.detection_by_class(messages(spark, folder), trees, records)
 
 
 def stored_tree_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,16 @@ WITH RECURSIVE {MESSAGES}, {visits("messages", "message_id")}
 SELECT tree_id, message_id, node_no AS leaf_no, prediction FROM visits WHERE feature IS NULL
 """
 
+STORED_TREE_DETECTION_BY_CLASS = f"""
+WITH RECURSIVE {MESSAGES}, {visits("labelled_messages", "message_id")}
+SELECT tree_id, class_name,
+    class_name NOT IN (SELECT class_name FROM connections WHERE class_name IS NOT NULL) AS is_new,
+    count(*) AS n_messages, count(*) FILTER (prediction = 1) AS n_flagged,
+    avg(prediction) AS flagged_share
+FROM visits JOIN (SELECT DISTINCT message_id, class_name FROM connection_feed) USING (message_id)
+WHERE feature IS NULL GROUP BY tree_id, class_name
+"""
+
 STORED_TREE_RULES = f"""
 WITH RECURSIVE {_NODE_COUNTS},
 paths AS (

@@ -24,9 +24,9 @@ def model_quality(points: DataFrame, models: Mapping[int, LogisticModel]) -> Dat
         "model_id bigint, nonzero_weights int, own_threshold double",
     )
     scored = classify_all(points, models, ["label"]).withColumn("score", F.expr(_ROUNDED_SCORE))
-    thresholds = curves.threshold_counts(scored, _MODEL).join(described, "model_id")
+    thresholds = curves.threshold_counts(scored, _MODEL, scan_once=True)
     n_right = F.expr("sum(if(threshold >= own_threshold, positives, negatives)) AS n_right")
-    summary = curves.summarize(thresholds, _MODEL, n_right)
+    summary = curves.summarize(thresholds.join(described, "model_id"), _MODEL, n_right)
     return described.join(summary, "model_id", "left").selectExpr(
         "model_id",
         "nonzero_weights",

@@ -1,4 +1,4 @@
-"""Tables that compare many fits on the same labelled points, each from a few shared scans."""
+"""Tables that describe or compare fits on the same labelled points, from a few shared scans."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -6,11 +6,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.labels import f_measure
 from flowsieve.functions.periods import monday_of, week_number
 from flowsieve.functions.sampling import DEFAULT_SEED, fold, is_train
-from flowsieve.operators.chi_squared import first_features, rank_features
+from flowsieve.operators.chi_squared import first_features, rank_features, select_features
+from flowsieve.operators.curves import threshold_counts
 from flowsieve.regression.blocks import ALL_POINTS, Subset, packed
-from flowsieve.regression.fitting import FitRequest, fit_models
+from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
 from flowsieve.regression.model import (
     MAX_ITERS,
     SETTINGS_COLUMNS,
@@ -20,12 +22,24 @@ from flowsieve.regression.model import (
     Settings,
 )
 from flowsieve.regression.ranking import Curve, measure_aucs
+from flowsieve.regression.scoring import classify_all
 from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
 from flowsieve.workspace import small_table
 
 FEATURE_COUNTS = (10, 20, 30, 41)
 
 
+def training_curve(train: DataFrame) -> DataFrame:
+    """Select features and fit the untuned model; give `fpr`, `tpr` and F1 at each `threshold`."""
+    model = fit_model(train, UNTUNED, select_features(train)).model
+    scored = classify_all(train, {0: model}, ["label"])
+    return (
+        threshold_counts(scored, ["model_id"], scan_once=True)
+        .withColumn("f_measure", f_measure())
+        .selectExpr("threshold", "fp / (fp + tn) AS fpr", "tp / (tp + fn) AS tpr", "f_measure")
+    )
+
+
 def penalty_path(points: DataFrame) -> DataFrame:
     """For each penalty of the tuning grid: the objective's minimum, its sparsity and its AUC."""
     path = [s for s in TUNING_GRID if s.fit_intercept and s.max_iter == max(MAX_ITERS)]

@@ -55,7 +55,8 @@ class Run:
 
 def with_best_threshold(train: DataFrame, model: LogisticModel) -> LogisticModel:
     """The model, cut at the score that gives the greatest F1 on the training points."""
-    [best] = best_thresholds(classify_all(train, {0: model}, ["label"]), ["model_id"]).collect()
+    scored = classify_all(train, {0: model}, ["label"])
+    [best] = best_thresholds(scored, ["model_id"], scan_once=True).collect()
     return replace(model, threshold=best.threshold)
 
 
@@ -123,5 +124,5 @@ def best_thresholds_by_seed(
 ) -> dict[int, float]:
     """For the model of each seed, the score with the greatest F1 on that seed's training side."""
     scored = classify_all(points, models, [key, "label"]).withColumnRenamed("model_id", "seed")
-    best = best_thresholds(scored.where(is_train(key, F.col("seed"))), ["seed"])
+    best = best_thresholds(scored.where(is_train(key, F.col("seed"))), ["seed"], scan_once=True)
     return dict(best.select("seed", "threshold").collect())

@@ -20,13 +20,14 @@ class Table:
     name: str
     columns: str
 
-    def path(self, folder: str) -> str:
-        """Where the table is: a single file, or a folder of them."""
-        return f"{folder}/{self.name}.parquet"
+    @property
+    def file_name(self) -> str:
+        """The name of the table's single file, or of its folder of files."""
+        return f"{self.name}.parquet"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The whole table."""
-        return spark.read.schema(self.columns).parquet(self.path(folder))
+        return spark.read.schema(self.columns).parquet(f"{folder}/{self.file_name}")
 
     def stream(self, spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream: its present files first, then those that are added."""
@@ -34,7 +35,7 @@ class Table:
         # By default, a file would be skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{folder}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{folder}/{{{self.file_name}}}")
 
 
 CONNECTIONS = Table(

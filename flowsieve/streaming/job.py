@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowsieve.sources.storage import StoragePath
-from flowsieve.workspace import small_table
+from flowsieve.workspace import core_count, is_single_machine, small_table
 
 # State grows with the stream, so it belongs on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
@@ -104,14 +104,18 @@ class StreamJob(ABC):
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings and the pool, if left open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    pool = spark.sparkContext.getLocalProperty(_POOL_PROPERTY)
+    context, settings = spark.sparkContext, dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition opens a store of its own, and Spark never merges a stream's partitions.
+        settings["spark.sql.shuffle.partitions"] = str(core_count(spark))
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    pool = context.getLocalProperty(_POOL_PROPERTY)
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        spark.sparkContext.setLocalProperty(_POOL_PROPERTY, pool or "streams")
+            spark.conf.set(name, settings[name])
+        context.setLocalProperty(_POOL_PROPERTY, pool or "streams")
         yield
     finally:
-        spark.sparkContext.setLocalProperty(_POOL_PROPERTY, pool)
+        context.setLocalProperty(_POOL_PROPERTY, pool)
         for name in unset:
             spark.conf.unset(name)

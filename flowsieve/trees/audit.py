@@ -97,6 +97,30 @@ def feature_importance(points: DataFrame, trees: Mapping[int, Tree]) -> DataFram
     )
 
 
+def detection_by_class(
+    points: DataFrame, trees: Mapping[int, Tree], earlier: DataFrame
+) -> DataFrame:
+    """Per tree and `class_name`, the share of the points that it flags as anomalous.
+
+    `is_new` marks the classes that the `earlier` rows lack.
+    """
+    known = earlier.selectExpr("class_name", "true AS is_known").distinct()
+    return (
+        classify_all(points.where("class_name IS NOT NULL"), trees, ["class_name"])
+        .groupBy("tree_id", "class_name")
+        .agg(F.expr("count(*) AS n_messages"), F.expr("count_if(prediction = 1) AS n_flagged"))
+        .join(known, "class_name", "left")
+        .selectExpr(
+            "tree_id",
+            "class_name",
+            "is_known IS NULL AS is_new",
+            "n_messages",
+            "n_flagged",
+            "n_flagged / n_messages AS flagged_share",
+        )
+    )
+
+
 def fitted_nodes(points: DataFrame, tree: Tree) -> DataFrame:
     """A tree's nodes with the points that reach them, each predicting its commoner label."""
     return node_counts(points, {0: tree}).selectExpr(

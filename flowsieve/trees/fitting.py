@@ -55,7 +55,7 @@ def fit_tree(
         array_to_vector("features").alias("features", metadata=width),
     )
     used = F.slice("features", 1, settings.n_features).alias("features")
-    with _on_all_cores(points.select(key, label, used), key) as examples:
+    with on_all_cores(points.select(key, label, used), key) as examples:
         try:
             return Tree.from_rules(classifier.fit(examples.select(*columns)).toDebugString)
         except IllegalArgumentException as error:
@@ -64,8 +64,11 @@ def fit_tree(
             raise
 
 
-def _on_all_cores(points: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
-    """MLlib makes a pass per level, so an input of few partitions is worth spreading out."""
+def on_all_cores(points: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """The points, spread out and cached inside the block if they have few partitions.
+
+    MLlib makes a pass per level, so that is worth a shuffle.
+    """
     spark = points.sparkSession
     if not leaves_cores_idle(spark, partition_count(points)):
         return nullcontext(points)

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> StoragePath:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-"))
         folder = context.getCheckpointDir()
@@ -71,6 +71,11 @@ def partition_count(frame: DataFrame) -> int:
     return frame.rdd.getNumPartitions()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -34,9 +34,11 @@ STATED = {
     selection.chi2_contingency: selection_sql.CHI2_CONTINGENCY,
     selection.chi2_statistics: selection_sql.CHI2_STATISTICS,
     selection.chi2_binned_statistics: selection_sql.CHI2_BINNED_STATISTICS,
+    selection.feature_drift: selection_sql.FEATURE_DRIFT,
     selection.feature_bin_edges: selection_sql.FEATURE_BIN_EDGES,
     selection.gini_best_splits: selection_sql.GINI_BEST_SPLITS,
     trees.stored_tree_predictions: trees_sql.STORED_TREE_PREDICTIONS,
+    trees.stored_tree_detection_by_class: trees_sql.STORED_TREE_DETECTION_BY_CLASS,
     trees.stored_tree_rules: trees_sql.STORED_TREE_RULES,
     trees.stored_tree_errors: trees_sql.STORED_TREE_ERRORS,
     trees.stored_tree_feature_importance: trees_sql.STORED_TREE_FEATURE_IMPORTANCE,
@@ -48,6 +50,7 @@ STATED = {
     evaluation.best_threshold: evaluation_sql.BEST_THRESHOLD,
     evaluation.threshold_predictions: evaluation_sql.THRESHOLD_PREDICTIONS,
     evaluation.confusion_and_error: evaluation_sql.CONFUSION_AND_ERROR,
+    evaluation.alarm_budget_thresholds: evaluation_sql.ALARM_BUDGET_THRESHOLDS,
     evaluation.run_result_table: evaluation_sql.RUN_RESULT_TABLE,
     evaluation.run_spread: evaluation_sql.RUN_SPREAD,
     evaluation.errors_by_sensor: evaluation_sql.ERRORS_BY_SENSOR,

@@ -90,6 +90,16 @@ def test_each_record_gets_the_commonest_training_class_of_its_leaf(spark, small)
     assert got.equals(by_key(trees.decision_tree_predictions(spark, small), "record_id"))
 
 
+def test_a_saved_tree_serves_as_a_stored_tree(spark, awkward, tmp_path):
+    got = by_key(trees.fit_save_classify_feed(spark, awkward, str(tmp_path)), "message_id")
+    [saved] = inputs.stored_trees(spark, str(tmp_path)).values()
+    rules, messages = saved.rules(), brute_force.messages(awkward)
+    assert rules == fit_tree(inputs.history(spark, awkward), "record_id").rules()
+    assert got.index.equals(messages.index)
+    features, _ = brute_force.matrix(messages)
+    assert list(got.prediction) == [brute_force.apply_rules(rules, row) for row in features]
+
+
 def test_depth_sweep_matches_a_tree_grown_to_that_depth(spark, small):
     sweep = by_key(trees.tree_depth_sweep(spark, small), "max_depth")
     assert list(sweep.index) == list(range(1, 11))
