@@ -69,7 +69,8 @@ def equal_frequency_counts(value_counts: DataFrame, n_bins: int = N_BINS) -> Dat
         f"if(total_distinct <= {n_bins}, running_distinct - 1,"
         f" (running_n - n) * {n_bins} DIV total_n) AS bin_no"
     )
-    return _cumulate(sized, ["n", "distinct"]).groupBy("feature", bin_no).agg(*summed_label_counts())
+    cumulated = _cumulate(sized, ["n", "distinct"])
+    return cumulated.groupBy("feature", bin_no).agg(*summed_label_counts())
 
 
 def best_cuts(value_counts: DataFrame) -> DataFrame:

@@ -95,13 +95,13 @@ def _subset_statistics(counts: DataFrame, n_subsets: int, n_features: int) -> Da
         *[f"0L AS {name}" for name in ("n", "n_values", "positives", "negatives")],
         "0D AS variance",
     )
-    feature = Window.partitionBy("subset", "feature")
-    share = F.try_divide(F.sum("positives").over(feature), F.expr("sum(n * n_values)").over(feature))
+    feature = "(PARTITION BY subset, feature)"
+    share = f"try_divide(sum(positives) OVER {feature}, sum(n * n_values) OVER {feature})"
     term = "try_divide(n_values * (variance + pow(mean - n * r, 2)), n * r * (1 - r))"
     both_labels = "sum(positives) > 0 AND sum(negatives) > 0"
     return (
         tiers.unionByName(empty_tiers)
-        .withColumns({"r": share, "mean": F.expr("try_divide(positives, n_values)")})
+        .selectExpr("*", f"{share} AS r", "try_divide(positives, n_values) AS mean")
         .groupBy("subset", "feature")
         .agg(
             F.expr("sum(n * n_values) AS n_records"),

@@ -59,7 +59,7 @@ def typed_records(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
-    """Parse and judge each `line`, keeping all rows and columns. Works on streams too.
+    """Parse and check each `line`, keeping all rows and columns. Works on streams too.
 
     Adds `features`, `class_name` and `reason`, which is null for a valid line.
     """

@@ -56,7 +56,7 @@ def stored_models(spark: SparkSession, folder: str) -> dict[int, LogisticModel]:
 
 
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every archived line, parsed and judged."""
+    """Every archived line, parsed and checked."""
     return check_lines(tables.CONNECTION_LINES.read(spark, folder))
 
 

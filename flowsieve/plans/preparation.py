@@ -63,7 +63,8 @@ def fold_assignment(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 
 def split_seed_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Side sizes and class balance of the split, for each of ten seeds."""
-    return balance.split_balance(labelled(CONNECTIONS.read(spark, folder)), "record_id", REPEAT_SEEDS)
+    records = labelled(CONNECTIONS.read(spark, folder))
+    return balance.split_balance(records, "record_id", REPEAT_SEEDS)
 
 
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:

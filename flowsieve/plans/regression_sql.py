@@ -3,14 +3,18 @@
 from flowsieve.plans.inputs_sql import ALL_FINITE, FEATURE_LIST, HISTORY, cuts, model_scores
 
 STORED_LOGISTIC_SCORES = f"""
-WITH records AS (SELECT record_id, [{FEATURE_LIST}] AS features FROM connections WHERE {ALL_FINITE}),
+WITH records AS (
+    SELECT record_id, [{FEATURE_LIST}] AS features FROM connections WHERE {ALL_FINITE}
+),
 {model_scores("records")}
 SELECT model_id, record_id, score, (score >= threshold)::INTEGER AS prediction FROM model_scores
 """
 
 STORED_LOGISTIC_QUALITY = f"""
 WITH {HISTORY}, {model_scores("history")},
-scores AS (SELECT model_id, label, threshold AS own_cut, round(score, 9) AS score FROM model_scores),
+scores AS (
+    SELECT model_id, label, threshold AS own_cut, round(score, 9) AS score FROM model_scores
+),
 {cuts("scores", "model_id")},
 accuracies AS (
     SELECT model_id, count(*) AS n, avg(((score >= own_cut) = (label = 1))::INTEGER) AS accuracy

@@ -113,7 +113,8 @@ class PointBlocks:
             return merged.append_column("source", group["salt"][:1])
 
         partials = self.scan(measure_partition, _PARTIAL_COLUMNS)
-        partials, n_sources = partials.withColumn("source", F.spark_partition_id()), self._n_partitions
+        partials = partials.selectExpr("*", "spark_partition_id() AS source")
+        n_sources = self._n_partitions
         while n_sources > fan_in:
             n_sources = math.ceil(n_sources / fan_in)
             salted = partials.withColumn("salt", F.col("source") % n_sources).groupBy("key", "salt")
@@ -159,7 +160,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), BLOCK_POINTS):
             columns = batch.slice(start, BLOCK_POINTS).columns
-            matrix = np.hstack([np.reshape(c.flatten().to_numpy(), (len(c), -1)) for c in columns]).T
+            matrix = np.hstack([c.flatten().to_numpy().reshape(len(c), -1) for c in columns]).T
             compressed = pa.compress(matrix.tobytes(), _CODEC, asbytes=True)
             yield pa.record_batch({"shape": [matrix.shape], "matrix": [compressed]})
 

@@ -77,7 +77,7 @@ def grid_scores(
             "fold": number,
             "total_records": sum(fold_sizes),
             "held_out": fold_sizes[number],
-            "auc": scores.aucs[settings][number],
+            "auc": scores.auc(settings, number),
             "mean_auc": scores.mean_auc(settings),
             "is_best": settings == best,
         }
@@ -175,7 +175,12 @@ def weekly_backtest(points: DataFrame, time: str, settings: Settings = TUNED) ->
         }
         aucs = measure_aucs(blocks, tested.values())
         rows = [
-            (monday_of(week), fits[requests[week]].n_points, blocks.count(curve.subset), aucs[curve])
+            {
+                "week_start": monday_of(week),
+                "train_rows": blocks.count(requests[week].subset),
+                "test_rows": blocks.count(curve.subset),
+                "test_auc": aucs[curve],
+            }
             for week, curve in tested.items()
         ]
     return small_table(

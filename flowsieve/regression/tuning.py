@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flowsieve.functions.sampling import N_FOLDS, fold, train_fold
 from flowsieve.layout import ALL_FEATURES
 from flowsieve.regression.blocks import PointBlocks, Subset
-from flowsieve.regression.fitting import FitRequest, fit_models
-from flowsieve.regression.model import TUNING_GRID, LogisticModel, Settings
+from flowsieve.regression.fitting import Fit, FitRequest, fit_models
+from flowsieve.regression.model import TUNING_GRID, Settings
 from flowsieve.regression.ranking import Curve, measure_aucs
 
 _TEST_PART = -1
@@ -69,18 +69,38 @@ class GridSearch:
     features: tuple[int, ...] = ALL_FEATURES
     grid: tuple[Settings, ...] = TUNING_GRID
 
+    def requests(self) -> dict[tuple[Settings, int], FitRequest]:
+        """For each of the settings and each fold, the fit that leaves that fold out."""
+        return {
+            (settings, number): FitRequest(settings, self.folds.without(number), self.features)
+            for settings in self.grid
+            for number in self.folds.numbers
+        }
+
+    def held_out(self, fits: Mapping[FitRequest, Fit]) -> dict[tuple[Settings, int], Curve]:
+        """The model of each of the `requests`, with the fold that it has not seen."""
+        return {
+            (settings, number): Curve(fits[request].model, self.folds.only(number))
+            for (settings, number), request in self.requests().items()
+        }
+
 
 @dataclass(frozen=True)
 class GridScores:
-    """For each of a search's settings, fold by fold: the model fitted without it, and its AUC."""
+    """What a search found: its `held_out` curves, and their `aucs`."""
 
     search: GridSearch
-    models: Mapping[Settings, list[LogisticModel]]
-    aucs: Mapping[Settings, list[float | None]]
+    held_out: Mapping[tuple[Settings, int], Curve]
+    aucs: Mapping[Curve, float | None]
+
+    def auc(self, settings: Settings, number: int) -> float | None:
+        """The AUC on one fold; None unless it holds both labels."""
+        return self.aucs[self.held_out[settings, number]]
 
     def mean_auc(self, settings: Settings) -> float | None:
-        """The mean over the folds that hold both labels."""
-        aucs = [auc for auc in self.aucs[settings] if auc is not None]
+        """The mean over the folds that have an AUC."""
+        by_fold = (self.auc(settings, number) for number in self.search.folds.numbers)
+        aucs = [auc for auc in by_fold if auc is not None]
         return fmean(aucs) if aucs else None
 
     @property
@@ -92,30 +112,13 @@ class GridScores:
     def refit(self) -> FitRequest:
         """The request to fit the best settings on all folds, starting from a model of theirs."""
         search, best = self.search, self.best
-        return FitRequest(best, search.folds.train, search.features, start=self.models[best][0])
+        start = self.held_out[best, 0].model
+        return FitRequest(best, search.folds.train, search.features, start)
 
 
 def cross_validate(blocks: PointBlocks, searches: Collection[GridSearch]) -> list[GridScores]:
     """Fit every setting of every search without each fold, and rank that fold with it."""
-    requests = {
-        (search, settings, number): FitRequest(settings, search.folds.without(number), search.features)
-        for search in searches
-        for settings in search.grid
-        for number in search.folds.numbers
-    }
-    fits = fit_models(blocks, requests.values())
-    held_out = {
-        (search, settings, number): Curve(fits[request].model, search.folds.only(number))
-        for (search, settings, number), request in requests.items()
-    }
-    aucs = measure_aucs(blocks, held_out.values())
-
-    def scores(search: GridSearch) -> GridScores:
-        curves = {s: [held_out[search, s, n] for n in search.folds.numbers] for s in search.grid}
-        return GridScores(
-            search,
-            models={settings: [curve.model for curve in curves[settings]] for settings in curves},
-            aucs={settings: [aucs[curve] for curve in curves[settings]] for settings in curves},
-        )
-
-    return list(map(scores, searches))
+    fits = fit_models(blocks, [r for search in searches for r in search.requests().values()])
+    held_out = [search.held_out(fits) for search in searches]
+    aucs = measure_aucs(blocks, [curve for curves in held_out for curve in curves.values()])
+    return [GridScores(search, curves, aucs) for search, curves in zip(searches, held_out)]

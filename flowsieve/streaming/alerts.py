@@ -27,9 +27,9 @@ class LogisticAlerts(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         kept = ["message_id", "sensor_id", "captured_at"]
-        judged = scoring.gather_verdicts(message_points(stream), self._models, kept)
+        scored = scoring.gather_verdicts(message_points(stream), self._models, kept)
         alarms = F.filter("verdicts", lambda verdict: verdict.prediction == 1)
-        suspicious = judged.withColumn("verdicts", fenced(alarms)).where("size(verdicts) > 0")
+        suspicious = scored.withColumn("verdicts", fenced(alarms)).where("size(verdicts) > 0")
         alerts = scoring.spell_out(first_deliveries(suspicious))
         writer = alerts.drop("prediction").writeStream.format("parquet")
         return writer.option("path", str(self.folder / "alerts"))

@@ -85,7 +85,10 @@ def feature_importance(points: DataFrame, trees: Mapping[int, Tree]) -> DataFram
         .selectExpr("*", "max(positives + negatives) OVER (PARTITION BY tree_id) AS n_points")
         .selectExpr("tree_id", "n_points", f"{ledger} AS (split_no, tested, gain)")
         .groupBy("tree_id", "split_no")
-        .agg(F.max("tested").alias("feature"), F.expr("try_divide(sum(gain), max(n_points)) AS gain"))
+        .agg(
+            F.expr("max(tested) AS feature"),
+            F.expr("try_divide(sum(gain), max(n_points)) AS gain"),
+        )
     )
     return (
         gains.where(F.col("feature").isNotNull())

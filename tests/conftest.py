@@ -37,7 +37,7 @@ def tiny() -> str:
 
 @pytest.fixture(scope="session")
 def small() -> str:
-    """Supplied tables with 20,000 records, enough to judge a model's accuracy."""
+    """Supplied tables with 20,000 records, enough to measure a model's accuracy."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

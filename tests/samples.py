@@ -111,9 +111,10 @@ def _traffic(rng: random.Random, count: int) -> list[tuple[list, str | None]]:
 
 def _origin(rng: random.Random, days: int) -> dict:
     captured_at = MONDAY + timedelta(minutes=30 * rng.randrange(48 * days))
+    just_before = captured_at - timedelta(microseconds=1)
     return {
         "sensor_id": rng.choice([None, 1, 1, 2, 3]),
-        "captured_at": rng.choice([None, *[captured_at - timedelta(microseconds=1), captured_at] * 5]),
+        "captured_at": rng.choice([None, *[just_before, captured_at] * 5]),
     }
 
 
@@ -173,10 +174,12 @@ def model_tables() -> dict[str, list[dict]]:
     """Models with ordinary, huge, zero and no weights; trees of depth 0, 1 and 10."""
     models = [(1, -1.25, 0.4), (2, 3.0, 1.0), (3, 0.0, 0.5), (4, -2.0, 0.0)]
     weights = [(1, 0, 1.5), (1, 4, -0.001), (1, 40, 0.0), (2, 0, 1e6), (3, 5, 0.0), (99, 0, 1.0)]
-    nodes = [(1, 1, None, None, 1), (2, 1, 22, 2.0, 0), (2, 2, None, None, 0), (2, 3, None, None, 1)]
+    nodes = [(1, 1, None, None, 1)]
+    nodes += [(2, 1, 22, 2.0, 0), (2, 2, None, None, 0), (2, 3, None, None, 1)]
     for depth in range(10):
         feature, threshold = [(0, 4.0 - depth / 2), (4, 300.0), (19, 0.0)][depth % 3]
-        nodes += [(3, 2**depth, feature, threshold, depth % 2), (3, 2 * 2**depth + 1, None, None, 1)]
+        nodes.append((3, 2**depth, feature, threshold, depth % 2))
+        nodes.append((3, 2 * 2**depth + 1, None, None, 1))
     nodes.append((3, 2**10, None, None, 0))
     node_columns = ("tree_id", "node_no", "feature", "threshold", "prediction")
     return {

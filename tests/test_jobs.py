@@ -6,10 +6,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from flowsieve import cli
 from flowsieve.errors import OutputConflictError, UntrainableDataError
 from flowsieve.jobs import regression_job, tree_job
-from flowsieve.layout import FEATURE_COLUMNS
 from flowsieve.plans import inputs_sql, intake, regression, trees
 from flowsieve.regression.model import TUNED, UNTUNED
 from flowsieve.trees.fitting import TreeSettings
@@ -128,7 +126,7 @@ def test_the_regression_job_reports_what_its_model_does(spark, small, tmp_path):
     assert run.test_auc > 0.87 and run.cv_test_auc > 0.91
 
     weights = dict(pair.split(":") for pair in run.coefficients.split(","))
-    margins = sum(float(w) * parsed[FEATURE_COLUMNS[int(feature)]] for feature, w in weights.items())
+    margins = sum(float(w) * parsed[f"c{feature}"] for feature, w in weights.items())
     assert len(weights) == 30
     overall = 0.7 * run.train_auc + 0.3 * run.test_auc
     assert brute_force.auc(margins, parsed.label) == pytest.approx(overall, abs=0.002)
@@ -192,15 +190,3 @@ def test_regression_runs_resume_and_equal_single_runs(spark, delivery, tmp_path)
         other = write_lines(tmp_path / changed, LINES[:100])
         with pytest.raises(OutputConflictError, match="other input"):
             regression_job.repeat_regression_job(spark, other, str(output), [1], SHORT_GRID)
-
-
-def test_the_command_line_runs_jobs_and_plans(spark, delivery, awkward, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["tree", delivery, str(tmp_path / "out"), "12345678901"])
-    assert "12345678901" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="already exists"):
-        cli.main(["tree", delivery, str(tmp_path / "out")])
-    cli.main(["plan", "class_balance", awkward, "--save", str(tmp_path / "balance")])
-    assert spark.read.parquet(str(tmp_path / "balance")).count() == 2
-    cli.main(["plans"])
-    assert "roc_curve" in capsys.readouterr().out

@@ -29,7 +29,9 @@ def test_rules_round_trip():
     assert Tree.from_rules(STUMP.rules()) == STUMP
 
 
-@pytest.mark.parametrize("rules", ["", "If (feature 1 <= 2)\n Predict: 0", "Predict: 0\nPredict: 1"])
+@pytest.mark.parametrize(
+    "rules", ["", "If (feature 1 <= 2)\n Predict: 0", "Predict: 0\nPredict: 1"]
+)
 def test_rules_must_describe_exactly_one_tree(rules):
     with pytest.raises(ValueError, match="rules"):
         Tree.from_rules(rules)
@@ -42,7 +44,8 @@ def test_node_table_round_trip(spark, tiny):
 
 def test_routing_agrees_with_mllib(spark, tiny):
     points = inputs.history(spark, tiny).withColumn("vector", array_to_vector("features"))
-    model = DecisionTreeClassifier(featuresCol="vector", predictionCol="own", maxDepth=14).fit(points)
+    classifier = DecisionTreeClassifier(featuresCol="vector", predictionCol="own", maxDepth=14)
+    model = classifier.fit(points)
     routed = classify(model.transform(points), Tree.from_rules(model.toDebugString), ["own"])
     assert routed.where("prediction <> own").count() == 0
 
@@ -52,7 +55,7 @@ def test_a_stump_makes_the_best_gini_cut(spark, tmp_path):
     folder = samples.write_tables(tmp_path, connections=few_values)
     best = selection.gini_best_splits(spark, folder).orderBy("impurity").first()
     stump = fit_tree(inputs.history(spark, folder), "record_id", settings=TreeSettings(max_depth=1))
-    assert (stump.nodes[1].feature, stump.nodes[1].threshold) == (best.feature, best.threshold + 0.5)
+    assert stump.nodes[1] == Node(best.feature, best.threshold + 0.5)
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward", "one_label"], indirect=True)
