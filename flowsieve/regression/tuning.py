@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from flowsieve.functions.sampling import N_FOLDS, fold, train_fold
 from flowsieve.layout import ALL_FEATURES
 from flowsieve.regression.blocks import PointBlocks, Subset
 from flowsieve.regression.fitting import Fit, FitRequest, fit_models
-from flowsieve.regression.model import TUNING_GRID, Settings
+from flowsieve.regression.model import TUNING_GRID, LogisticModel, Settings
 from flowsieve.regression.ranking import Curve, measure_aucs
 
 _TEST_PART = -1
@@ -110,9 +110,14 @@ class GridScores:
 
     @property
     def refit(self) -> FitRequest:
-        """The request to fit the best settings on all folds, starting from a model of theirs."""
+        """The request to fit the best settings on all folds.
+
+        It starts from the median of their models, since any one model may have missed an outlier.
+        """
         search, best = self.search, self.best
-        start = self.held_out[best, 0].model
+        models = [self.held_out[best, number].model for number in search.folds.numbers]
+        intercept, *weights = map(median, zip(*[(m.intercept, *m.weights) for m in models]))
+        start = LogisticModel(intercept, search.features, tuple(weights))
         return FitRequest(best, search.folds.train, search.features, start)
 
 
