@@ -55,17 +55,18 @@ def run_tree_job(
 ) -> DataFrame:
     """Run the tree program once, and return its figures as one row.
 
-    Writes `report.txt` and `quarantine`. An existing output folder is refused and left alone.
+    Writes `report.txt` and `quarantine`. An existing output folder is refused and left alone. A
+    run that fails leaves none, so it can simply be started again.
     """
     check_seed(seed)
     clock, output = Stopwatch(), StoragePath(spark, output_folder)
     if output.exists():
         raise OutputConflictError(f"the output folder {output} already exists")
-    with open_delivery(spark, input_path) as lines:
-        kept, intake = _take_in(lines, output)
+    with open_delivery(spark, input_path) as lines, output.replacing() as draft:
+        kept, intake = _take_in(lines, draft)
         with on_all_cores(kept, "line_id") as points:
-            figures = intake | _fit_and_measure(points, seed, settings)
-    return small_table(spark, [_report(figures, clock, output)], COLUMNS)
+            figures = _report(intake | _fit_and_measure(points, seed, settings), clock, draft)
+    return small_table(spark, [figures], COLUMNS)
 
 
 def repeat_tree_job(

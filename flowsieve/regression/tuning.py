@@ -11,7 +11,7 @@ from flowsieve.functions.sampling import N_FOLDS, fold, train_fold
 from flowsieve.layout import ALL_FEATURES
 from flowsieve.regression.blocks import PointBlocks, Subset
 from flowsieve.regression.fitting import Fit, FitRequest, fit_models
-from flowsieve.regression.model import TUNING_GRID, LogisticModel, Settings
+from flowsieve.regression.model import TUNED, TUNING_GRID, LogisticModel, Settings
 from flowsieve.regression.ranking import Curve, measure_aucs
 
 _TEST_PART = -1
@@ -105,8 +105,12 @@ class GridScores:
 
     @property
     def best(self) -> Settings:
-        """The settings with the greatest mean AUC; the first in the grid on ties."""
-        return max(self.search.grid, key=lambda settings: self.mean_auc(settings) or 0.0)
+        """The settings with the greatest mean AUC.
+
+        Iteration limits that all allow convergence tie exactly. A tie goes to the standing `TUNED`
+        settings, so that nothing changes without a gain, and else to the first in the grid.
+        """
+        return max(self.search.grid, key=lambda s: (self.mean_auc(s) or 0.0, s == TUNED))
 
     @property
     def refit(self) -> FitRequest:

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # With dozens of stored models, have Spark split the stage rather than run it interpreted.
     "spark.sql.codegen.hugeMethodLimit": str(LARGEST_COMPILED_METHOD),
+    # A job generates more classes than the default cache of 100 holds, and reuses many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams get a pool of their own, so a training in the same application cannot starve them.
     "spark.scheduler.mode": "FAIR",
     # Noting the Python call site of each column expression triples the time to build a plan.

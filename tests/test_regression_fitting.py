@@ -1,16 +1,19 @@
 """The shared-scan trainer reaches the same optimum as MLlib, and ranks exactly."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from flowsieve.errors import UntrainableDataError
+from flowsieve.functions.sampling import fold
 from flowsieve.plans import inputs
 from flowsieve.regression.blocks import ALL_POINTS, Subset, packed
 from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
@@ -18,6 +21,7 @@ from flowsieve.regression.model import TUNED, TUNING_GRID, LogisticModel, Settin
 from flowsieve.regression.newton import LossTerms, NewtonSearch, minimize_quadratic
 from flowsieve.regression.ranking import Curve, measure_aucs
 from flowsieve.regression.scoring import score
+from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
 from flowsieve.workspace import small_table
 from tests import brute_force
 
@@ -58,6 +62,27 @@ def test_converged_models_equal_those_of_mllib(spark, tiny, chosen):
     assert fit.model.nonzero_weights == expected.coefficients.numNonzeros()
 
 
+def test_a_grid_search_agrees_with_mllibs_cross_validator(spark, tiny):
+    grid = (Settings(0.5, False, 100, 0.5), Settings(1.0, True, 100, 2.0), TUNED)
+    points, search = inputs.history(spark, tiny), GridSearch(Folds(seed=5), grid=grid)
+    with packed(points, search.folds.of_all("record_id")) as blocks:
+        [scores] = cross_validate(blocks, [search])
+
+    estimator = LogisticRegression()
+    names = ("elasticNetParam", "fitIntercept", "maxIter", "regParam")
+    params = [estimator.getParam(name) for name in names]
+    validator = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=[dict(zip(params, astuple(chosen))) for chosen in grid],
+        evaluator=BinaryClassificationEvaluator(numBins=0),
+        foldCol="fold",
+    )
+    columns = {"features": array_to_vector("features"), "fold": fold("record_id", seed=5)}
+    expected = validator.fit(points.withColumns(columns)).avgMetrics
+    np.testing.assert_allclose(list(map(scores.mean_auc, grid)), expected, atol=1e-4)
+    assert scores.best == grid[np.argmax(expected)]
+
+
 def test_models_fitted_together_equal_models_fitted_alone(spark, awkward):
     points, two_thirds = inputs.history(spark, awkward), Subset("third", (0, 2))
     requests = [
