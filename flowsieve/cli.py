@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Unfit input or output ends it with a message instead of a stack trace."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("flowsieve").setLevel(logging.INFO)
     try:
         args.run(args)
     except (UntrainableDataError, OutputConflictError) as error:

@@ -1,6 +1,7 @@
 """Which seeds of a repeated job are finished, so that a stopped job can do only the rest."""
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 
 from flowsieve.errors import OutputConflictError
@@ -8,6 +9,8 @@ from flowsieve.functions.sampling import check_seed
 from flowsieve.sources.delivery import fingerprint
 from flowsieve.sources.storage import StoragePath
 
+_log = logging.getLogger(__name__)
+
 
 class SeedLedger:
     """A seed is finished once its figures are published, which a run does after all its output.
@@ -26,11 +29,14 @@ class SeedLedger:
 
     def unfinished(self, seeds: Iterable[int]) -> list[int]:
         """The seeds that are still to be run."""
-        return [seed for seed in dict.fromkeys(seeds) if self.figures(check_seed(seed)) is None]
+        left = [seed for seed in dict.fromkeys(seeds) if self.figures(check_seed(seed)) is None]
+        _log.info("seeds still to run in %s: %s", self._folder, left)
+        return left
 
     def finish(self, seed: int, figures: Mapping[str, object]) -> None:
         """Record a run as finished."""
         self._entry(seed).publish_text(json.dumps({"origin": self._origin, "figures": figures}))
+        _log.info("seed %d is finished", seed)
 
     def figures(self, seed: int) -> dict | None:
         """What a finished run recorded; None for any other."""

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from flowsieve.functions.numbers import constant_array, count_at_most
 from flowsieve.workspace import materialize, small_table
 
+# One task sorts this many rows in less time than it takes to place a cut among them.
+MIN_RANGE_ROWS = 100_000
+
 # How many values per range are looked at to place the cuts.
 PROBES_PER_RANGE = 64
 
@@ -29,7 +32,7 @@ def range_number(frame: DataFrame, column: str) -> Column:
     shuffling by it.
     """
     n_rows = frame.count()
-    n_ranges = math.ceil(math.sqrt(n_rows) / 16)
+    n_ranges = min(math.ceil(math.sqrt(n_rows) / 16), n_rows // MIN_RANGE_ROWS)
     if n_ranges <= 1:
         return F.lit(0)
     probes = frame.select(column).sample(PROBES_PER_RANGE * n_ranges / n_rows, seed=0)

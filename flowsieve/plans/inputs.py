@@ -60,23 +60,22 @@ def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     return check_lines(tables.CONNECTION_LINES.read(spark, folder))
 
 
-def restore_delivery(folder: str, target: StoragePath) -> str:
-    """Write the archived lines, unchanged, into `target` as the text files that the jobs read.
-
-    Returns their path. Files restored earlier from the same archive are kept, so that a resumed
-    job gets the very input that it started on.
-    """
-    spark, archive = target.spark, tables.CONNECTION_LINES
-    version = fingerprint(spark, f"{folder}/{archive.file_name}")
-    delivery = target / f"delivery-{version}"
-    if not delivery.exists():
-        with delivery.replacing() as draft:
-            write_delivery(archive.read(spark, folder), str(draft))
+def restore_delivery(folder: str, delivery: StoragePath) -> str:
+    """Write the archived lines, unchanged, as the text files that jobs read; return their path."""
+    with delivery.replacing() as draft:
+        write_delivery(tables.CONNECTION_LINES.read(delivery.spark, folder), str(draft))
     return str(delivery)
 
 
 @contextmanager
 def temporary_delivery(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Like `restore_delivery`, for files that are removed when the block ends."""
-    with shared_folder(spark).scratch("restored") as target:
-        yield restore_delivery(folder, target)
+    """A restored delivery that is removed when the block ends."""
+    with shared_folder(spark).scratch("delivery") as delivery:
+        yield restore_delivery(folder, delivery)
+
+
+def lasting_delivery(folder: str, output: StoragePath) -> str:
+    """A delivery restored once into `output`, so that a resumed job gets the input it began on."""
+    version = fingerprint(output.spark, f"{folder}/{tables.CONNECTION_LINES.file_name}")
+    delivery = output / f"delivery-{version}"
+    return str(delivery) if delivery.exists() else restore_delivery(folder, delivery)

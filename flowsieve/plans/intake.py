@@ -11,7 +11,7 @@ from flowsieve.workspace import output_folder, shared_folder
 
 def csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lines as headerless CSV files of 41 doubles and a class; bad cells become null."""
-    return read_typed_csv(spark, restore_delivery(folder, shared_folder(spark).unused("restored")))
+    return read_typed_csv(spark, restore_delivery(folder, shared_folder(spark).unused("delivery")))
 
 
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from flowsieve.plans.inputs import (
     checked_lines,
     feed_points,
     history,
-    restore_delivery,
+    lasting_delivery,
     split_history,
     stored_models,
     temporary_delivery,
@@ -48,7 +48,7 @@ def logistic_regression_seed_runs(
     Given the same `output` folder again, it does only the seeds that are not finished.
     """
     target = output_folder(spark, output, "regression-runs")
-    runs = repeat_regression_job(spark, restore_delivery(folder, target), str(target))
+    runs = repeat_regression_job(spark, lasting_delivery(folder, target), str(target))
     counts = ("rejected_lines", "normal_rows", "normal_pct", "anomaly_rows")
     return runs.drop(*counts, "coefficients", "intercept", "duration_ms")
 

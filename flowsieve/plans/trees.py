@@ -13,8 +13,8 @@ from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.plans.inputs import (
     feed_points,
     history,
+    lasting_delivery,
     messages,
-    restore_delivery,
     split_history,
     stored_trees,
     temporary_delivery,
@@ -44,7 +44,7 @@ def decision_tree_repeated_runs(
     Given the same `output` folder again, it does only the runs that are not finished.
     """
     target = output_folder(spark, output, "tree-runs")
-    runs = repeat_tree_job(spark, restore_delivery(folder, target), str(target))
+    runs = repeat_tree_job(spark, lasting_delivery(folder, target), str(target))
     spread = {
         "mean_test_accuracy": runs.select(F.avg("test_accuracy")).scalar(),
         "sd_test_accuracy": runs.select(F.stddev_samp("test_accuracy")).scalar(),

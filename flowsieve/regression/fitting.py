@@ -5,6 +5,7 @@ thousands of times; together they read it about eight times. The objective is ML
 converged model is the same model.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -21,6 +22,8 @@ from flowsieve.regression.model import LogisticModel, Settings
 from flowsieve.regression.moments import Moments, Scaling
 from flowsieve.regression.newton import LossTerms, NewtonSearch
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FitRequest:
@@ -71,6 +74,7 @@ def fit_models(blocks: PointBlocks, requests: Collection[FitRequest]) -> dict[Fi
         for request in dict.fromkeys(longest.values())
     }
     while unsolved := [problem for problem in problems.values() if not problem.is_solved]:
+        _log.info("scanning for %d of %d regressions", len(unsolved), len(problems))
         _advance(blocks, unsolved)
     return {
         request: problems[longest[request]].fit_after(request.settings.max_iter)

@@ -1,11 +1,14 @@
 """Saved logistic models: a folder of numbered versions, each published in one step."""
 
 import json
+import logging
 from dataclasses import asdict
 
 from flowsieve.regression.model import LogisticModel
 from flowsieve.sources.storage import StoragePath
 
+_log = logging.getLogger(__name__)
+
 
 class ModelRegistry:
     """One process may publish while any number read; a reader never sees half a model."""
@@ -21,6 +24,7 @@ class ModelRegistry:
         """Save the model as the next version, and return that version."""
         version = self.latest_version() + 1
         self._file(version).publish_text(json.dumps(asdict(model)))
+        _log.info("published version %d in %s", version, self._folder)
         return version
 
     def load(self, version: int) -> LogisticModel:

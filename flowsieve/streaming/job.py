@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a trigger, disk-backed state and replay-safe sinks."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,9 @@ _STATE_SETTINGS = {
 }
 _POOL_PROPERTY = "spark.scheduler.pool"
 
+# Starting a query changes the session for a moment, so threads take turns at it.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under `folder`."""
@@ -41,7 +45,7 @@ class StreamJob(ABC):
         """Process the stream every `interval`, like '10 seconds', or only what it holds now."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self._writer(stream).trigger(**trigger)
-        with _stream_settings(stream.sparkSession):
+        with _STARTING, _stream_settings(stream.sparkSession):
             return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from flowsieve.operators import ordering
 from flowsieve.session import build_session
 from tests import samples
 
@@ -17,7 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Hours and weeks must be UTC even in a zone whose offset is not a whole hour.
@@ -29,6 +30,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(monkeypatch) -> None:
+    """Have even the tests' few rows cut into ranges, as large tables are."""
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 1)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     """Supplied tables with 2,000 records."""
@@ -59,6 +66,13 @@ def no_traffic(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("no-traffic"), **samples.model_tables())
 
 
+@pytest.fixture(scope="session")
+def no_models(tmp_path_factory) -> str:
+    """The awkward traffic, and no stored model."""
+    traffic = {"connections": samples.records(), "connection_feed": samples.messages()}
+    return samples.write_tables(tmp_path_factory.mktemp("no-models"), **traffic)
+
+
 @pytest.fixture
 def folder(request) -> str:
     """The table folder that an indirect parameter names."""

@@ -32,10 +32,12 @@ def lines_frame(spark, lines):
 
 
 @pytest.mark.parametrize("width", [1, 3, 42])
-def test_positional_schema_is_doubles_then_a_string(width):
+def test_positional_schema_is_doubles_then_a_string(spark, width):
     schema = positional_schema(width)
     assert [field.dataType.typeName() for field in schema] == ["double"] * (width - 1) + ["string"]
     assert all(field.nullable for field in schema)
+    records = typed_records(lines_frame(spark, [samples.line(range(width - 1), "x")]), width)
+    assert records.schema == schema and tuple(records.first()) == (*range(width - 1), "x")
 
 
 def test_positional_schema_needs_a_field():

@@ -1,5 +1,7 @@
 """Every plan whose result is stated in SQL returns exactly that, on ordinary and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flowsieve.plans import (
@@ -64,7 +66,25 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small", "awkward", "one_label", "no_traffic"], indirect=True)
 @pytest.mark.parametrize("plan", STATED)
-def test_plan_returns_what_its_sql_states(spark, folder, plan):
-    assert_same_rows(plan(spark, folder), run_sql(folder, STATED[plan]))
+def test_plan_returns_what_its_sql_states(spark, small, awkward, one_label, no_traffic, plan):
+    def compare(folder: str) -> None:
+        assert_same_rows(plan(spark, folder), run_sql(folder, STATED[plan]))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [small, awkward, one_label, no_traffic]))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        trees.stored_tree_predictions,
+        trees.stored_tree_errors,
+        regression.stored_logistic_scores,
+        regression.stored_logistic_quality,
+        streams.stream_logistic_alerts,
+        streams.stream_tree_confusion,
+    ],
+)
+def test_without_stored_models_there_are_no_rows(spark, no_models, plan):
+    assert plan(spark, no_models).collect() == []

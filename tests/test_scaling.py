@@ -99,7 +99,9 @@ def test_no_range_gets_many_distinct_scores(skewed_scores):
     assert max(size for _, size in sizes) < distinct.count() / 8
 
 
-def test_curves_are_exact_across_ranges(skewed_scores):
+@pytest.mark.parametrize("min_range_rows", [1, 10**6])
+def test_curves_are_exact_in_many_ranges_and_in_one(skewed_scores, monkeypatch, min_range_rows):
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", min_range_rows)
     rows = skewed_scores.toArrow().to_pandas()
     got = by_key(curves.threshold_counts(skewed_scores, ["run_id"]), "run_id", "threshold")
     positives = rows.groupby(["run_id", "score"]).label.sum()
