@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from flowsieve.errors import OutputConflictError, UntrainableDataError
@@ -18,6 +19,7 @@ _SINGLE_RUNS = {"tree": run_tree_job, "regression": run_regression_job}
 _REPEATED_RUNS = {"tree-runs": repeat_tree_job, "regression-runs": repeat_regression_job}
 _PLAN_MODULES = (intake, preparation, selection, trees, regression, evaluation, streams)
 _PLAN_OPTIONS = ("output", "seed")
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -39,6 +41,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(args)
     except (UntrainableDataError, OutputConflictError) as error:
         raise SystemExit(f"flowsieve: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_ERRORS:
+            raise
+        raise SystemExit(f"flowsieve: {error}") from error
 
 
 def _run_job(args: argparse.Namespace) -> None:

@@ -136,8 +136,10 @@ def _write_roc_and_cut(
 ) -> LogisticModel:
     """Rank the training points once, for both the ROC file and the model's best threshold."""
     scored = classify(train, model, ["side", "label"])
-    counts = curves.threshold_counts(scored, ["side"], scan_once=True)
-    with staged(counts, "thresholds") as thresholds:
+    with (
+        staged(curves.score_counts(scored, ["side"]), "score-counts") as counts,
+        staged(curves.accumulate(counts, ["side"]), "thresholds") as thresholds,
+    ):
         sinks.write_roc(curves.roc_points(thresholds, []), output / "roc")
         [best] = curves.summarize(thresholds, []).collect()
     return replace(model, threshold=best.threshold)

@@ -13,18 +13,30 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import f_measure, label_counts, summed_label_counts
 from flowsieve.operators.ordering import range_number, running_totals
-from flowsieve.workspace import materialize
 
 
-def threshold_counts(scored: DataFrame, keys: Sequence[str], scan_once: bool = False) -> DataFrame:
+def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`positives` and `negatives` per group and distinct `score`."""
+    return scored.groupBy(*keys, "score").agg(*label_counts())
+
+
+def threshold_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The confusion matrix `tp`, `fp`, `tn`, `fn` with every distinct score as `threshold`.
 
-    `positives` and `negatives` count the rows that have exactly that score. Stored scores are
-    simply read three times. Where a model has to compute them, pass `scan_once`, which keeps
-    their counts in a table instead.
+    `positives` and `negatives` count the rows that have exactly that score. The scores are read
+    three times; where a model has to compute them, store their `score_counts` and `accumulate`.
     """
-    counts = _ranged_score_counts(scored, keys, scan_once)
-    totals = running_totals(counts, keys, "score", ["positives", "negatives"], descending=True)
+    return _from_the_top(score_counts(scored, keys), keys, range_number(scored, "score"))
+
+
+def accumulate(stored_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`threshold_counts` from a table of `score_counts`."""
+    return _from_the_top(stored_counts, keys, range_number(stored_counts, "score"))
+
+
+def _from_the_top(counts: DataFrame, keys: Sequence[str], range_no: Column) -> DataFrame:
+    ranged = counts.withColumn("range_no", range_no)
+    totals = running_totals(ranged, keys, "score", ["positives", "negatives"], descending=True)
     return totals.selectExpr(
         *keys,
         "score AS threshold",
@@ -82,9 +94,9 @@ def summarize(thresholds: DataFrame, keys: Sequence[str], *more: Column) -> Data
     )
 
 
-def best_thresholds(scored: DataFrame, keys: Sequence[str], scan_once: bool = False) -> DataFrame:
+def best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the score that as `threshold` gives the greatest F1, the largest on ties."""
-    summary = summarize(threshold_counts(scored, keys, scan_once), keys)
+    summary = summarize(threshold_counts(scored, keys), keys)
     return summary.select(*keys, "threshold", "f_measure", "tp", "fp", "fn")
 
 
@@ -93,8 +105,9 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     AUC is the chance that a label-1 row outscores a label-0 row, ties counting half.
     """
-    counts = with_tied_pairs(_ranged_score_counts(scored, keys))
-    return auc_of_ranges(_merge_ranges(counts, [*keys, "range_no"], "score"), keys, "range_no")
+    counts = with_tied_pairs(score_counts(scored, keys))
+    ranged = counts.withColumn("range_no", range_number(scored, "score"))
+    return auc_of_ranges(_merge_ranges(ranged, [*keys, "range_no"], "score"), keys, "range_no")
 
 
 def with_tied_pairs(counts: DataFrame) -> DataFrame:
@@ -111,15 +124,6 @@ def auc_of_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return merged.select(*keys, "positives", "negatives", _auc().alias("auc"))
 
 
-def _ranged_score_counts(
-    scored: DataFrame, keys: Sequence[str], scan_once: bool = False
-) -> DataFrame:
-    counts = scored.groupBy(*keys, "score").agg(*label_counts())
-    if scan_once:
-        scored = counts = materialize(counts, "score-counts")
-    return counts.withColumn("range_no", range_number(scored, "score"))
-
-
 def _merge_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Make one range of each group's ranges: a positive also beats all negatives below it."""
     so_far = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"

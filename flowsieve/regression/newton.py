@@ -12,7 +12,11 @@ import numpy as np
 TOLERANCE = 1e-10
 
 _SUFFICIENT_DECREASE = 1e-4
-_DAMPING = 1e-10
+
+# Added to the Hessian's diagonal, so that equal features do not make it singular. The relative
+# part only has to outweigh rounding; more of it would slow fits on features that are far from 0.
+_ABSOLUTE_DAMPING = 1e-10
+_RELATIVE_DAMPING = 1e-14
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,8 @@ class NewtonSearch:
 
     def _full_step(self, point: np.ndarray, loss: LossTerms) -> tuple[np.ndarray, float]:
         gradient = loss.gradient + self._l2 * point
-        hessian = loss.hessian + np.diag(self._l2 + _DAMPING * (1 + np.diag(loss.hessian)))
+        damping = _ABSOLUTE_DAMPING + _RELATIVE_DAMPING * np.diag(loss.hessian)
+        hessian = loss.hessian + np.diag(self._l2 + damping)
         target = minimize_quadratic(hessian, hessian @ point - gradient, self._l1, point)
         promised = gradient @ (point - target) + self._l1 @ (np.abs(point) - np.abs(target))
         return target, promised

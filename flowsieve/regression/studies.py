@@ -10,7 +10,7 @@ from flowsieve.functions.labels import f_measure
 from flowsieve.functions.periods import monday_of, week_number
 from flowsieve.functions.sampling import DEFAULT_SEED, fold, is_train
 from flowsieve.operators.chi_squared import first_features, rank_features, select_features
-from flowsieve.operators.curves import threshold_counts
+from flowsieve.operators.curves import accumulate, score_counts
 from flowsieve.regression.blocks import ALL_POINTS, Subset, packed
 from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
 from flowsieve.regression.model import (
@@ -24,7 +24,7 @@ from flowsieve.regression.model import (
 from flowsieve.regression.ranking import Curve, measure_aucs
 from flowsieve.regression.scoring import classify_all
 from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
-from flowsieve.workspace import small_table
+from flowsieve.workspace import materialize, small_table
 
 FEATURE_COUNTS = (10, 20, 30, 41)
 
@@ -33,8 +33,9 @@ def training_curve(train: DataFrame) -> DataFrame:
     """Select features and fit the untuned model; give `fpr`, `tpr` and F1 at each `threshold`."""
     model = fit_model(train, UNTUNED, select_features(train)).model
     scored = classify_all(train, {0: model}, ["label"])
+    counts = materialize(score_counts(scored, ["model_id"]), "score-counts")
     return (
-        threshold_counts(scored, ["model_id"], scan_once=True)
+        accumulate(counts, ["model_id"])
         .withColumn("f_measure", f_measure())
         .selectExpr("threshold", "fp / (fp + tn) AS fpr", "tp / (tp + fn) AS tpr", "f_measure")
     )

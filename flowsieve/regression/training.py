@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.sampling import DEFAULT_SEED, is_train
+from flowsieve.operators import curves
 from flowsieve.operators.chi_squared import first_features, rank_features, select_features
-from flowsieve.operators.curves import best_thresholds
 from flowsieve.regression.blocks import packed
 from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
 from flowsieve.regression.model import TUNING_GRID, UNTUNED, LogisticModel, Settings
 from flowsieve.regression.ranking import Curve, measure_aucs
 from flowsieve.regression.scoring import classify_all
 from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
+from flowsieve.workspace import staged
 
 
 class TunedModel(NamedTuple):
@@ -55,9 +56,8 @@ class Run:
 
 def with_best_threshold(train: DataFrame, model: LogisticModel) -> LogisticModel:
     """The model, cut at the score that gives the greatest F1 on the training points."""
-    scored = classify_all(train, {0: model}, ["label"])
-    [best] = best_thresholds(scored, ["model_id"], scan_once=True).collect()
-    return replace(model, threshold=best.threshold)
+    [threshold] = _best_thresholds(classify_all(train, {0: model}, ["label"])).values()
+    return replace(model, threshold=threshold)
 
 
 def train_untuned(train: DataFrame) -> LogisticModel:
@@ -123,6 +123,13 @@ def best_thresholds_by_seed(
     points: DataFrame, key: str, models: Mapping[int, LogisticModel]
 ) -> dict[int, float]:
     """For the model of each seed, the score with the greatest F1 on that seed's training side."""
-    scored = classify_all(points, models, [key, "label"]).withColumnRenamed("model_id", "seed")
-    best = best_thresholds(scored.where(is_train(key, F.col("seed"))), ["seed"], scan_once=True)
-    return dict(best.select("seed", "threshold").collect())
+    scored = classify_all(points, models, [key, "label"])
+    return _best_thresholds(scored.where(is_train(key, seed=F.col("model_id"))))
+
+
+def _best_thresholds(scored: DataFrame) -> dict[int, float]:
+    """The score with the greatest F1 for each of a few models, from one scan of their points."""
+    keys = ["model_id"]
+    with staged(curves.score_counts(scored, keys), "score-counts") as counts:
+        summary = curves.summarize(curves.accumulate(counts, keys), keys)
+        return dict(summary.select(*keys, "threshold").collect())

@@ -22,6 +22,11 @@ def test_a_program_takes_input_output_and_a_64_bit_seed(tmp_path, capsys):
         cli.main(command)
 
 
+def test_a_missing_input_is_named(tmp_path):
+    with pytest.raises(SystemExit, match="does not exist.*absent"):
+        cli.main(["regression", str(tmp_path / "absent"), str(tmp_path / "out")])
+
+
 def test_a_seed_beyond_64_bits_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["regression", "in", "out", str(2**63)])

@@ -11,6 +11,7 @@ from flowsieve.jobs import regression_job, tree_job
 from flowsieve.plans import inputs_sql, intake, regression, trees
 from flowsieve.regression.model import TUNED, UNTUNED
 from flowsieve.trees.fitting import TreeSettings
+from flowsieve.workspace import SHARED_FOLDER_SETTING
 from tests import brute_force, samples
 from tests.brute_force import by_key
 
@@ -166,6 +167,14 @@ def test_a_rerun_replaces_all_output_of_the_regression_job(spark, delivery, tmp_
     assert snapshot(output) == before
 
 
+def test_the_programs_leave_nothing_in_the_shared_folder(spark, delivery, tmp_path):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    tree_job.run_tree_job(spark, delivery, str(tmp_path / "tree"), settings=SHALLOW)
+    regression_job.run_regression_job(spark, delivery, str(tmp_path / "other"), grid=SHORT_GRID)
+    assert set(shared.iterdir()) == before
+
+
 def test_ten_regression_runs_are_accurate_and_differ(spark, small):
     runs = by_key(regression.logistic_regression_seed_runs(spark, small), "seed")
     assert list(runs.index) == list(range(1, 11))

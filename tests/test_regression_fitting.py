@@ -136,6 +136,15 @@ def test_odd_features_do_not_upset_a_fit(spark):
     assert fit.model.weights[4] == 0
 
 
+def test_features_far_from_0_converge_quickly_without_an_intercept(spark):
+    labels = np.arange(400) % 2
+    features = 1e6 + np.random.default_rng(0).normal([labels, -labels]).T
+    points = small_table(spark, zip(features.tolist(), labels.tolist()), POINT_COLUMNS)
+    fit = fit_model(points, replace(TUNED, fit_intercept=False), range(2))
+    assert len(fit.objectives) < 15
+    assert fit.objective == pytest.approx(fit_model(points, TUNED, range(2)).objective, rel=0.01)
+
+
 @pytest.mark.parametrize("fit_intercept", [True, False])
 def test_constant_features_leave_only_the_intercept(spark, fit_intercept):
     points = small_table(spark, [([0.3], 1), ([0.3], 1), ([0.3], 0)], POINT_COLUMNS)
