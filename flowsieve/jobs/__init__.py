@@ -1 +1 @@
-"""Whole programs: from a delivery of text files to reports in an output folder."""
+"""The two programs, from a delivery of text files to reports, and their models compared."""

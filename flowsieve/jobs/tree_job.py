@@ -21,11 +21,13 @@ from flowsieve.sources.sinks import write_table
 from flowsieve.sources.storage import StoragePath
 from flowsieve.trees.fitting import DEFAULT_TREE, TreeSettings, fit_tree, on_all_cores
 from flowsieve.trees.routing import classify
-from flowsieve.workspace import small_table
+from flowsieve.workspace import core_count, partition_count, small_table
 
 # The reason given for a valid line whose class is not one of the two commonest.
 FURTHER_CLASS = "further_class"
 
+_RUNS_AT_ONCE = 4
+
 # What a run reports.
 COLUMNS = (
     "seed bigint, kept_lines bigint, rejected_lines bigint, class_0 string, class_1 string,"
@@ -75,7 +77,6 @@ def repeat_tree_job(
     output_folder: str,
     seeds: Sequence[int] = REPEAT_SEEDS,
     settings: TreeSettings = DEFAULT_TREE,
-    concurrent_runs: int = 4,
 ) -> DataFrame:
     """Run the tree program for each seed, and return one row per seed.
 
@@ -94,18 +95,19 @@ def repeat_tree_job(
                     figures = intake | _fit_and_measure(points, seed, settings)
                     ledger.finish(seed, _report(figures, clock, ledger.folder(seed)))
 
-                _run_side_by_side(spark, run, unfinished, concurrent_runs)
+                _run_all(run, unfinished, points)
     return small_table(spark, map(ledger.figures, seeds), COLUMNS)
 
 
-def _run_side_by_side(
-    spark: SparkSession, run: Callable[[int], None], seeds: Sequence[int], at_once: int
-) -> None:
-    """A fit is many short jobs, so several at once fill each other's gaps.
+def _run_all(run: Callable[[int], None], seeds: Sequence[int], points: DataFrame) -> None:
+    """Call `run` for each seed. A failure is raised once the other runs have ended.
 
-    A failed run does not stop the others; its error is raised when all have ended.
+    On few points a fit is many short jobs, so several fits at once fill each other's gaps. Where
+    one fit keeps the cluster busy, more would only multiply what is cached.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    spark = points.sparkSession
+    is_large = partition_count(points) > 2 * core_count(spark)
+    with ThreadPoolExecutor(1 if is_large else _RUNS_AT_ONCE) as pool:
         # Each wrapping copies the caller's job properties, which threads must not share.
         runs = [pool.submit(inheritable_thread_target(spark)(run), seed) for seed in seeds]
     for ended in runs:

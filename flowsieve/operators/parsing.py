@@ -47,13 +47,12 @@ def typed_records(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     *number_names, class_name = positional_schema(n_fields).names
     valid = F.col("reason").isNull()
     numbers = F.when(valid, F.col("features")).otherwise(_readable_numbers(n_fields))
-    name = F.when(valid, F.col("class_name")).otherwise(F.get(F.split("line", ","), n_fields - 1))
     return (
         check_lines(lines.where(F.trim("line") != ""), n_fields)
-        .select(numbers.alias("numbers"), name.alias("name"))
+        .select(numbers.alias("numbers"), class_name)
         .selectExpr(
             *[f"get(numbers, {position}) AS {name}" for position, name in enumerate(number_names)],
-            f"nullif(name, '') AS {class_name}",
+            f"nullif({class_name}, '') AS {class_name}",
         )
     )
 

@@ -88,6 +88,11 @@ class PointBlocks:
         moments = self.moments(subset)
         return moments.count if moments else 0
 
+    def has_both_labels(self, subset: Subset) -> bool:
+        """Whether a model can be fitted on a subset."""
+        moments = self.moments(subset)
+        return moments is not None and 0 < moments.positives < moments.count
+
     def scan(
         self, task: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], columns: str
     ) -> DataFrame:

@@ -64,6 +64,8 @@ def fit_models(blocks: PointBlocks, requests: Collection[FitRequest]) -> dict[Fi
 
     Requests that differ only in `max_iter` are stages of the same search.
     """
+    for subset in dict.fromkeys(request.subset for request in requests):
+        require_both_labels(blocks, subset)
     max_iter = max((request.settings.max_iter for request in requests), default=0)
     longest = {
         request: replace(request, settings=replace(request.settings, max_iter=max_iter))
@@ -82,11 +84,21 @@ def fit_models(blocks: PointBlocks, requests: Collection[FitRequest]) -> dict[Fi
     }
 
 
+def require_both_labels(blocks: PointBlocks, subset: Subset) -> None:
+    """Raise `UntrainableDataError` unless a model can be fitted on the subset."""
+    if not blocks.has_both_labels(subset):
+        moments = blocks.moments(subset)
+        negatives, positives = (moments.negatives, moments.positives) if moments else (0, 0)
+        raise UntrainableDataError(
+            "logistic regression needs both labels, but the training records hold"
+            f" {negatives} normal and {positives} anomalous ones"
+        )
+
+
 class _Problem:
     """One request's search, translated to and from the standard coordinates that scans use."""
 
-    def __init__(self, request: FitRequest, moments: Moments | None):
-        _require_both_labels(moments)
+    def __init__(self, request: FitRequest, moments: Moments):
         self.request = request
         self.scaling = Scaling.of(moments, request.features)
         self._count = moments.count
@@ -146,15 +158,6 @@ def _advance(blocks: PointBlocks, problems: Sequence[_Problem]) -> None:
             problem.observe(loss)
 
 
-def _require_both_labels(moments: Moments | None) -> None:
-    negatives, positives = (moments.negatives, moments.positives) if moments else (0, 0)
-    if not (negatives and positives):
-        raise UntrainableDataError(
-            "logistic regression needs both labels, but the training records hold"
-            f" {negatives} normal and {positives} anomalous ones"
-        )
-
-
 def _loss_without_weights(moments: Moments, scaling: Scaling, log_odds: float) -> LossTerms:
     """When all points get the same score, the moments give the loss terms without a scan."""
     score = 1 / (1 + math.exp(-log_odds))

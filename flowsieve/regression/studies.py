@@ -167,7 +167,7 @@ def weekly_backtest(points: DataFrame, time: str, settings: Settings = TUNED) ->
         weeks, requests = blocks.parts("week"), {}
         for position, week in enumerate(weeks):
             earlier = Subset("week", tuple(weeks[:position]))
-            if (seen := blocks.moments(earlier)) and seen.positives and seen.negatives:
+            if blocks.has_both_labels(earlier):
                 requests[week] = FitRequest(settings, earlier)
         fits = fit_models(blocks, requests.values())
         tested = {

@@ -1,6 +1,6 @@
 """Grid search by cross-validated AUC. Any number of searches share the same scans."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean, median
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.sampling import N_FOLDS, fold, train_fold
 from flowsieve.layout import ALL_FEATURES
 from flowsieve.regression.blocks import PointBlocks, Subset
-from flowsieve.regression.fitting import Fit, FitRequest, fit_models
+from flowsieve.regression.fitting import FitRequest, fit_models, require_both_labels
 from flowsieve.regression.model import TUNED, TUNING_GRID, LogisticModel, Settings
 from flowsieve.regression.ranking import Curve, measure_aucs
 
@@ -69,33 +69,32 @@ class GridSearch:
     features: tuple[int, ...] = ALL_FEATURES
     grid: tuple[Settings, ...] = TUNING_GRID
 
-    def requests(self) -> dict[tuple[Settings, int], FitRequest]:
-        """For each of the settings and each fold, the fit that leaves that fold out."""
+    def requests(self, blocks: PointBlocks) -> dict[tuple[Settings, int], FitRequest]:
+        """For each of the settings and each fold, the fit that leaves that fold out.
+
+        A fold that holds all the points of one label cannot be left out.
+        """
+        require_both_labels(blocks, self.folds.train)
         return {
             (settings, number): FitRequest(settings, self.folds.without(number), self.features)
-            for settings in self.grid
             for number in self.folds.numbers
-        }
-
-    def held_out(self, fits: Mapping[FitRequest, Fit]) -> dict[tuple[Settings, int], Curve]:
-        """The model of each of the `requests`, with the fold that it has not seen."""
-        return {
-            (settings, number): Curve(fits[request].model, self.folds.only(number))
-            for (settings, number), request in self.requests().items()
+            if blocks.has_both_labels(self.folds.without(number))
+            for settings in self.grid
         }
 
 
 @dataclass(frozen=True)
 class GridScores:
-    """What a search found: its `held_out` curves, and their `aucs`."""
+    """What a search found: per settings and fold the `held_out` curve, and the curves' `aucs`."""
 
     search: GridSearch
     held_out: Mapping[tuple[Settings, int], Curve]
     aucs: Mapping[Curve, float | None]
 
     def auc(self, settings: Settings, number: int) -> float | None:
-        """The AUC on one fold; None unless it holds both labels."""
-        return self.aucs[self.held_out[settings, number]]
+        """The AUC on one fold; None unless it and the other folds each hold both labels."""
+        curve = self.held_out.get((settings, number))
+        return None if curve is None else self.aucs[curve]
 
     def mean_auc(self, settings: Settings) -> float | None:
         """The mean over the folds that have an AUC."""
@@ -114,20 +113,29 @@ class GridScores:
 
     @property
     def refit(self) -> FitRequest:
-        """The request to fit the best settings on all folds.
-
-        It starts from the median of their models, since any one model may have missed an outlier.
-        """
-        search, best = self.search, self.best
-        models = [self.held_out[best, number].model for number in search.folds.numbers]
-        intercept, *weights = map(median, zip(*[(m.intercept, *m.weights) for m in models]))
-        start = LogisticModel(intercept, search.features, tuple(weights))
-        return FitRequest(best, search.folds.train, search.features, start)
+        """The request to fit the best settings on all folds, starting near their fold models."""
+        best = self.best
+        models = [curve.model for (settings, _), curve in self.held_out.items() if settings == best]
+        start = _median_model(models) if models else None
+        return FitRequest(best, self.search.folds.train, self.search.features, start)
 
 
 def cross_validate(blocks: PointBlocks, searches: Collection[GridSearch]) -> list[GridScores]:
     """Fit every setting of every search without each fold, and rank that fold with it."""
-    fits = fit_models(blocks, [r for search in searches for r in search.requests().values()])
-    held_out = [search.held_out(fits) for search in searches]
-    aucs = measure_aucs(blocks, [curve for curves in held_out for curve in curves.values()])
-    return [GridScores(search, curves, aucs) for search, curves in zip(searches, held_out)]
+    requests = {search: search.requests(blocks) for search in searches}
+    fits = fit_models(blocks, [request for own in requests.values() for request in own.values()])
+    held_out = {
+        search: {
+            (settings, number): Curve(fits[request].model, search.folds.only(number))
+            for (settings, number), request in own.items()
+        }
+        for search, own in requests.items()
+    }
+    aucs = measure_aucs(blocks, [curve for own in held_out.values() for curve in own.values()])
+    return [GridScores(search, held_out[search], aucs) for search in searches]
+
+
+def _median_model(models: Sequence[LogisticModel]) -> LogisticModel:
+    """A safer start than any one fold's model, which may have missed an outlier."""
+    intercept, *weights = map(median, zip(*[(m.intercept, *m.weights) for m in models]))
+    return LogisticModel(intercept, models[0].features, tuple(weights))
