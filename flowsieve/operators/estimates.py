@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import f_measure, label_counts
 from flowsieve.functions.numbers import constant_array, count_at_most
-from flowsieve.workspace import materialize
+from flowsieve.operators.lookup import look_up
 
 # Ranks are whole numbers, so a sketch may be off by up to 2 / accuracy. With these values, the
 # quantiles miss a label's distribution by at most 1/1000 + 2/4000 = 0.0015.
@@ -93,7 +93,7 @@ def estimate_best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFram
     group = Window.partitionBy(*keys)
     from_top = group.orderBy(F.desc_nulls_last("threshold"))
     return (
-        scored.join(materialize(candidates, "candidate-thresholds"), [*keys])
+        look_up(scored, candidates, keys)
         .groupBy(*keys, F.get("candidates", reached - 1).alias("threshold"))
         .agg(*label_counts())
         .withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.errors import UntrainableDataError
+from flowsieve.operators.lookup import look_up
 from flowsieve.operators.ordering import number_rows
 
 
@@ -54,15 +55,11 @@ def keep_classes(rows: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 
 def apply_class_index(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Add `connection_type` from the index, and a `status`: known, unseen or unlabelled.
-
-    Spark broadcasts an index that is small. Otherwise it splits the partitions of the common
-    classes, which it can do because they are on the outer side of the join.
-    """
+    """Add `connection_type` from the index, and a `status`: known, unseen or unlabelled."""
     status = (
         F.when(F.col("class_name").isNull(), "unlabelled")
         .when(F.col("connection_type").isNull(), "unseen")
         .otherwise("known")
     )
     numbers = index.select("class_name", "connection_type")
-    return rows.join(numbers, "class_name", "left").withColumn("status", status)
+    return look_up(rows, numbers, ["class_name"], "left").withColumn("status", status)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from flowsieve.functions.numbers import constant_array, count_at_most
 from flowsieve.workspace import materialize, small_table
 
-# One task sorts this many rows in less time than it takes to place a cut among them.
-MIN_RANGE_ROWS = 100_000
-
 # How many values per range are looked at to place the cuts.
 PROBES_PER_RANGE = 64
 
@@ -24,15 +21,21 @@ PROBES_PER_RANGE = 64
 MAX_BROADCAST_CHUNKS = 1_000_000
 
 
+def rows_per_range(n_rows: int) -> int:
+    """Both the size and the number of ranges grow with the root of the rows.
+
+    So neither a task nor the list of cuts gets large: 10^12 rows make 62,500 ranges of 16 million.
+    """
+    return 16 * max(math.isqrt(n_rows), 1)
+
+
 def range_number(frame: DataFrame, column: str) -> Column:
     """An expression that numbers, in ascending order, about equally full ranges of `column`.
 
-    Both the number of ranges and their size grow with the root of the rows: 10^12 rows make
-    62,500 ranges of 16 million. Equal values share a range, so count them into one row before
-    shuffling by it.
+    Equal values share a range, so count them into one row before shuffling by it.
     """
     n_rows = frame.count()
-    n_ranges = min(math.ceil(math.sqrt(n_rows) / 16), n_rows // MIN_RANGE_ROWS)
+    n_ranges = math.ceil(n_rows / rows_per_range(n_rows))
     if n_ranges <= 1:
         return F.lit(0)
     probes = frame.select(column).sample(PROBES_PER_RANGE * n_ranges / n_rows, seed=0)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowsieve.functions.labels import accuracy, confusion_counts, error_rate, predict
 from flowsieve.layout import DEFAULT_THRESHOLD, TEST, TRAIN
 from flowsieve.operators import curves
+from flowsieve.operators.lookup import look_up
 from flowsieve.operators.points import on_side
-from flowsieve.workspace import materialize
 
 RUN = ("run_id",)
 RUN_AND_SIDE = ("run_id", "side")
@@ -40,9 +40,7 @@ def usable_scores(log: DataFrame) -> DataFrame:
 def with_tuned_threshold(scored: DataFrame) -> DataFrame:
     """Add each run's best training `threshold`; the default for a run without training rows."""
     best = curves.best_thresholds(on_side(scored, TRAIN), RUN).select(*RUN, "threshold")
-    return scored.join(materialize(best, "thresholds"), [*RUN], "left").withColumn(
-        "threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    )
+    return look_up(scored, best, RUN, "left").fillna({"threshold": DEFAULT_THRESHOLD})
 
 
 def confusion_by_cut(scored: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def thresholds_for_budgets(
     )
     keys = [*RUN_AND_SIDE, "budget", "threshold"]
     return (
-        scored.join(materialize(chosen, "budget-thresholds"), [*RUN])
+        look_up(scored, chosen, RUN)
         .selectExpr(*RUN_AND_SIDE, "label", "score", "inline(cuts)")
         .withColumn("prediction", F.zeroifnull(predict(F.col("threshold"))))
         .groupBy(*keys)

@@ -25,9 +25,10 @@ def model_quality(points: DataFrame, models: Mapping[int, LogisticModel]) -> Dat
     )
     scored = classify_all(points, models, ["label"]).withColumn("score", F.expr(_ROUNDED_SCORE))
     counts = materialize(curves.score_counts(scored, _MODEL), "score-counts")
-    thresholds = curves.accumulate(counts, _MODEL).join(described, "model_id")
+    thresholds = curves.accumulate(counts, _MODEL)
     n_right = F.expr("sum(if(threshold >= own_threshold, positives, negatives)) AS n_right")
-    summary = curves.summarize(thresholds, _MODEL, n_right)
+    # One short row per model is less than the plan already carries to score with them.
+    summary = curves.summarize(thresholds.join(F.broadcast(described), "model_id"), _MODEL, n_right)
     return described.join(summary, "model_id", "left").selectExpr(
         "model_id",
         "nonzero_weights",

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from flowsieve.functions.labels import summed_label_counts
 from flowsieve.functions.numbers import constant_array
 from flowsieve.operators.curves import auc_of_ranges
-from flowsieve.operators.ordering import PROBES_PER_RANGE
+from flowsieve.operators.ordering import PROBES_PER_RANGE, rows_per_range
 from flowsieve.regression.blocks import Block, PointBlocks, Subset
 from flowsieve.regression.model import LogisticModel
 
-# About how many scores a task holds at a time: 32 MB of them.
-SCORES_PER_RANGE = 4_000_000
+# Fewer scores than this, 8 MB of them, are not worth a scan to place a cut among them.
+MIN_SCORES_PER_RANGE = 1_000_000
 
 _PIECE_COLUMNS = "curve bigint, range_no bigint, negatives array<double>, positives array<double>"
 _RANGE_COLUMNS = "curve bigint, range_no bigint, positives bigint, negatives bigint, pairs double"
@@ -51,13 +51,16 @@ class _Margins:
 
 
 def measure_aucs(
-    blocks: PointBlocks, requests: Collection[Curve], scores_per_range: int = SCORES_PER_RANGE
+    blocks: PointBlocks, requests: Collection[Curve], scores_per_range: int | None = None
 ) -> dict[Curve, float | None]:
     """The AUC of each curve; None unless its subset holds both labels."""
     if not requests:
         return {}
     curves = list(dict.fromkeys(requests))
-    cuts = _range_cuts(blocks, curves, scores_per_range)
+    longest = max(blocks.count(subset) for subset in {curve.subset for curve in curves})
+    scores_per_range = scores_per_range or max(rows_per_range(longest), MIN_SCORES_PER_RANGE)
+    n_ranges = math.ceil(longest / scores_per_range)
+    cuts = _range_cuts(blocks, curves, n_ranges, scores_per_range) if n_ranges > 1 else {}
 
     def cut_into_pieces(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         for run in _long_runs(_margins(partition, curves), scores_per_range):
@@ -111,12 +114,9 @@ def _long_runs(runs: Iterator[_Margins], max_scores: int) -> Iterator[_Margins]:
 
 
 def _range_cuts(
-    blocks: PointBlocks, curves: Sequence[Curve], scores_per_range: int
+    blocks: PointBlocks, curves: Sequence[Curve], n_ranges: int, scores_per_range: int
 ) -> dict[int, np.ndarray]:
     """Per curve, approximate quantiles of its margins. They only divide the work."""
-    n_ranges = math.ceil(max(blocks.count(subset) for _, subset in curves) / scores_per_range)
-    if n_ranges <= 1:
-        return {}
 
     def probe(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())

@@ -1,12 +1,11 @@
 """Continuous intake of text lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowsieve.operators import parsing
 from flowsieve.streaming.job import StreamJob
-from flowsieve.workspace import cached
+from flowsieve.workspace import staged
 
 
 class LineIngest(StreamJob):
@@ -16,7 +15,7 @@ class LineIngest(StreamJob):
         return parsing.check_lines(stream).writeStream.foreachBatch(self._write_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as checked:
+        with staged(batch, "checked-lines") as checked:
             self._append_batch(parsing.valid_records(checked), "points", batch_id)
             self._append_batch(parsing.rejected_lines(checked), "quarantine", batch_id)
 
@@ -25,4 +24,4 @@ class LineIngest(StreamJob):
         accepted = self._read("points", "line_id bigint, label int")
         rejected = self._read("quarantine", "line_id bigint, reason string")
         both = accepted.unionByName(rejected, allowMissingColumns=True)
-        return both.select("line_id", parsing.outcome().alias("outcome"), F.col("label"))
+        return both.select("line_id", parsing.outcome().alias("outcome"), "label")

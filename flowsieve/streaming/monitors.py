@@ -73,6 +73,7 @@ class FeatureDependence(StreamJob):
     """Keeps each feature's chi-squared statistic against the label in `features`.
 
     The state holds the label counts of each distinct feature value, spread over the executors.
+    The statistics are taken from all of it after each batch, so choose a long interval.
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

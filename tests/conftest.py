@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flowsieve.operators import ordering
 from flowsieve.session import build_session
 from tests import samples
 
@@ -30,12 +29,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def many_ranges(monkeypatch) -> None:
-    """Have even the tests' few rows cut into ranges, as large tables are."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 1)
-
-
 @pytest.fixture(scope="session")
 def tiny() -> str:
     """Supplied tables with 2,000 records."""

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowsieve.operators import curves, ordering
+from flowsieve.operators import curves, lookup, ordering
 from flowsieve.operators.redelivery import without_nearby_copies
 from flowsieve.plans import evaluation, inputs, intake, preparation, regression, selection, trees
 from flowsieve.regression.blocks import packed
@@ -15,10 +15,16 @@ from flowsieve.regression.fitting import FitRequest, fit_models
 from flowsieve.regression.model import TUNED
 from flowsieve.regression.scoring import classify_all
 from flowsieve.session import LARGEST_COMPILED_METHOD
+from flowsieve.sources.tables import collect_model_rows
 from tests import brute_force
-from tests.brute_force import by_key
+from tests.brute_force import assert_same_rows, by_key
 from tests.settings import spark_settings
 
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 WIDE_SCANS = [
     intake.csv_typed_scan,
     intake.parse_lines,
@@ -99,9 +105,7 @@ def test_no_range_gets_many_distinct_scores(skewed_scores):
     assert max(size for _, size in sizes) < distinct.count() / 8
 
 
-@pytest.mark.parametrize("min_range_rows", [1, 10**6])
-def test_curves_are_exact_in_many_ranges_and_in_one(skewed_scores, monkeypatch, min_range_rows):
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", min_range_rows)
+def test_curves_are_exact_across_ranges(skewed_scores):
     rows = skewed_scores.toArrow().to_pandas()
     got = by_key(curves.threshold_counts(skewed_scores, ["run_id"]), "run_id", "threshold")
     positives = rows.groupby(["run_id", "score"]).label.sum()
@@ -114,15 +118,31 @@ def test_curves_are_exact_in_many_ranges_and_in_one(skewed_scores, monkeypatch,
 @pytest.mark.parametrize("max_broadcast_chunks", [0, 1000])
 def test_rows_are_numbered_across_partitions(spark, monkeypatch, max_broadcast_chunks):
     monkeypatch.setattr(ordering, "MAX_BROADCAST_CHUNKS", max_broadcast_chunks)
-    as_if_large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with spark_settings(spark, as_if_large):
+    with spark_settings(spark, AS_IF_LARGE):
         numbered = ordering.number_rows(spark.range(5000), [F.desc("id")], "number")
         assert sorted(map(tuple, numbered.collect())) == [(n, 4999 - n) for n in range(5000)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_a_lookup_is_whole_and_spreads_hot_keys(spark, monkeypatch, max_broadcast_bytes, how):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN NULL ELSE id % 5000 END AS key"
+    rows = spark.range(0, 30_000, 1, 10).selectExpr("id", key)
+    table = spark.range(0, 4000, 2).selectExpr("id AS key", "-id AS entry")
+    with spark_settings(spark, AS_IF_LARGE):
+        joined = lookup.look_up(rows, table, ["key"], how)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert_same_rows(joined, rows.join(table, "key", how).toArrow())
+    assert max(sizes) < sum(sizes) / 8
+
+
+def test_a_table_too_large_for_a_plan_is_refused_not_cut(spark):
+    assert len(collect_model_rows(spark.range(5), max_rows=5)) == 5
+    with pytest.raises(ValueError, match="may hold 5 rows"):
+        collect_model_rows(spark.range(6), max_rows=5)
+
+
 def test_a_message_redelivered_in_a_loop_leaves_each_task_once():
     batches = [pa.record_batch({"message_id": [7, 100 + n, 7, 7]}) for n in range(5)]
     passed = pa.Table.from_batches(without_nearby_copies(iter(batches)))
