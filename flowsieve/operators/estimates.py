@@ -6,7 +6,7 @@ follow ranks, not values, so the error bounds also hold for heavy ties and for n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import f_measure, label_counts
@@ -18,6 +18,9 @@ from flowsieve.operators.lookup import look_up
 N_QUANTILES = 500
 SKETCH_ACCURACY = 4000
 
+# One task merges all sketches of a group, so a log with more splits than this gets longer tasks.
+MAX_SKETCHES = 20_000
+
 
 def _quantiles(label: int) -> Column:
     """An aggregate: the ascending mid-quantiles of one label's scores, null without any."""
@@ -26,8 +29,12 @@ def _quantiles(label: int) -> Column:
     return F.percentile_approx(scores, shares, SKETCH_ACCURACY)
 
 
+def _for_sketching(scored: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return scored.coalesce(MAX_SKETCHES).groupBy(*keys)
+
+
 def _sketch_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return scored.groupBy(*keys).agg(
+    return _for_sketching(scored, keys).agg(
         *label_counts(),
         _quantiles(1).alias("positive_scores"),
         _quantiles(0).alias("negative_scores"),
@@ -88,7 +95,7 @@ def estimate_best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFram
     n_candidates = 2 * N_QUANTILES + 1
     shares = constant_array((k / (n_candidates - 1) for k in range(n_candidates)), "double")
     quantiles = F.array_distinct(F.percentile_approx("score", shares, SKETCH_ACCURACY))
-    candidates = scored.where("label = 1").groupBy(*keys).agg(quantiles.alias("candidates"))
+    candidates = _for_sketching(scored.where("label = 1"), keys).agg(quantiles.alias("candidates"))
     reached = count_at_most(F.col("candidates"), F.col("score"), n_candidates)
     group = Window.partitionBy(*keys)
     from_top = group.orderBy(F.desc_nulls_last("threshold"))

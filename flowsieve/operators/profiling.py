@@ -71,23 +71,26 @@ def profile_features(records: DataFrame, columns: Sequence[str] = FEATURE_COLUMN
 def estimate_distinct_values(
     records: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS
 ) -> DataFrame:
-    """Per feature, about how many distinct finite values it has. Only sketches are shuffled."""
-
-    def summary_sql(column: str) -> str:
-        # Spark hashes 0 and -0 alike.
-        hashed = f"if({finite_sql(column)}, xxhash64({column}), NULL)"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS}))"
-        return f"struct(count_if({finite_sql(column)}) AS n_finite, {estimate} AS estimate)"
+    """Per feature, about how many distinct finite values it has. Only sketches are shuffled.
 
+    Most cells are 0. They skip the sketch, and are counted as what is missing from the rest.
+    """
+    # A row of nulls gives each feature a row even when there are no records.
+    nulls = small_table(records.sparkSession, [([None] * len(columns),)], "features array<double>")
+    points = with_features(records, columns).select("features").union(nulls)
+    hashed = f"if({finite_sql('feature_value')}, xxhash64(feature_value), NULL) AS hashed"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(hashed, {_SKETCH_BITS}))"
+    n_zeros = f"({points.count()}L - count(*))"
     return (
-        records.selectExpr(f"array({', '.join(map(summary_sql, columns))}) AS summaries")
-        .selectExpr("posexplode(summaries) AS (feature, summary)")
-        .selectExpr(
-            "feature",
-            "summary.n_finite",
-            "summary.estimate AS distinct_estimate",
-            f"summary.estimate > {MAX_CATEGORIES} AS too_many",
+        feature_cells(points)
+        .where("feature_value IS DISTINCT FROM 0")
+        .selectExpr("feature", hashed)
+        .groupBy("feature")
+        .agg(
+            F.expr(f"count(hashed) + {n_zeros} AS n_finite"),
+            F.expr(f"{estimate} + least({n_zeros}, 1) AS distinct_estimate"),
         )
+        .selectExpr("*", f"distinct_estimate > {MAX_CATEGORIES} AS too_many")
     )
 
 

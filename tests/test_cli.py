@@ -1,5 +1,8 @@
 """The command line, on the tests' own session. The delivery is made up."""
 
+import inspect
+from pathlib import Path
+
 import pytest
 
 from flowsieve import cli
@@ -54,3 +57,9 @@ def test_plans_are_listed_with_their_purpose(capsys):
     cli.main(["plans"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == cli.all_plans().keys() and "ROC" in listed["roc_curve"]
+
+
+def test_the_catalogue_describes_every_plan():
+    catalogue = " ".join((Path(__file__).parents[1] / "docs" / "plans.md").read_text().split())
+    for name, plan in cli.all_plans().items():
+        assert f"### {name} {inspect.getdoc(plan).splitlines()[0]}" in catalogue

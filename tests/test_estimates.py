@@ -84,7 +84,7 @@ def test_an_empty_log_has_no_estimates(spark, no_traffic, plan):
     assert plan(spark, no_traffic).collect() == []
 
 
-@pytest.mark.parametrize("folder", ["small", "awkward"], indirect=True)
+@pytest.mark.parametrize("folder", ["small", "awkward", "no_traffic"], indirect=True)
 def test_distinct_estimate(spark, folder):
     got = by_key(preparation.feature_distinct_estimate(spark, folder), "feature")
     expected = exact(folder, preparation_sql.FEATURE_PROFILE, "feature")
