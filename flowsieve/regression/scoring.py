@@ -59,7 +59,7 @@ def _verdict(model: LogisticModel) -> list[Column]:
     """`score` and `prediction`, to be selected side by side.
 
     Spark then computes the score once, in a generated method of its own. That keeps every method
-    small enough for the JVM to compile, which is worth a factor of 15 with five models.
+    small enough for the JVM to compile; interpreted, scoring is about 15 times slower.
     """
     probability = score(model)
     return [probability, predict(model.threshold, probability).alias("prediction")]

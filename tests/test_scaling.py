@@ -7,12 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.layout import ALL_FEATURES, N_FEATURES
 from flowsieve.operators import curves, lookup, ordering
 from flowsieve.operators.redelivery import without_nearby_copies
 from flowsieve.plans import evaluation, inputs, intake, preparation, regression, selection, trees
 from flowsieve.regression.blocks import packed
 from flowsieve.regression.fitting import FitRequest, fit_models
-from flowsieve.regression.model import TUNED
+from flowsieve.regression.model import TUNED, LogisticModel
 from flowsieve.regression.scoring import classify_all
 from flowsieve.session import LARGEST_COMPILED_METHOD
 from flowsieve.sources.tables import collect_model_rows
@@ -75,7 +76,7 @@ def test_wide_scans_run_as_compiled_code(spark, tiny, explain, plan):
 
 
 def test_scoring_the_feed_with_many_models_runs_as_compiled_code(spark, tiny, explain):
-    models = dict(enumerate(list(inputs.stored_models(spark, tiny).values()) * 4))
+    models = {n: LogisticModel(n / 10, ALL_FEATURES, (0.1,) * N_FEATURES) for n in range(20)}
     scored = classify_all(inputs.feed_points(spark, tiny), models, ["message_id"])
     assert largest_method(explain(scored, "codegen")) <= LARGEST_COMPILED_METHOD
 
