@@ -36,6 +36,11 @@ class StoragePath:
         """The folder that holds this path."""
         return StoragePath(self.spark, self.location.rstrip("/").removesuffix(self.name) or ".")
 
+    def absolute(self) -> str:
+        """The location with its file system's scheme and all folders above it."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         files, path = self._resolve()
