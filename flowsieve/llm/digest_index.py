@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.documents import ROW_KEY_TYPE, kept_documents, row_key, whole_text
-from flowsieve.llm.expressions import BLANKS
 from flowsieve.operators.lookup import look_up
 from flowsieve.sources.storage import StoragePath
 from flowsieve.workspace import materialize
@@ -22,7 +21,7 @@ from flowsieve.workspace import materialize
 BUCKET_COUNT_FILE = "_buckets"
 
 # Every run of blanks but the single space, which needs no replacing.
-UNTIDY_BLANKS = rf"[{BLANKS}]{{2,}}|[\x09-\x0D]"
+UNTIDY_BLANKS = r"\s(?:\s+|(?<! ))"
 
 
 def text_digest(text: Column) -> Column:

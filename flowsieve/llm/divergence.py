@@ -5,6 +5,7 @@ compared with each language profile by Jensen-Shannon distance. All of it is one
 row, so the rules cost a scan and no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ PUNCTUATION = r"""[.,;:!?¡¿…'"()\p{Pd}\p{Pi}\p{Pf}]+"""
 MARKUP_SYMBOLS = r"[#*$%&|<>]+"
 
 WINDOW_WORDS = 3
+START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.20
     max_word_distance: float = 0.30
     guard_chars: int = 200
     guard_words: int = 120
@@ -196,20 +198,36 @@ def _n_repeated_lines(text: Column) -> Column:
 
 
 def _n_words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows makes equal ones neighbours; their words are then counted once each."""
+    """Sorting makes equal windows neighbours; their words are then counted once each.
 
-    def window(_: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)])
-        return F.struct(joined.alias("words"), start.alias("start"))
+    Numbers sort far faster than strings. So a first sort, by a hash above the window's start,
+    leaves only the windows that are worth comparing by their words.
+    """
 
-    def covered(windows: Column) -> Column:
-        repeated = F.filter(
-            windows,
-            lambda this, index: (this.words == F.get(windows, index - 1).words)
-            | (this.words == F.get(windows, index + 1).words),
-        )
-        spans = F.transform(repeated, lambda w: F.sequence(w.start, w.start + (WINDOW_WORDS - 1)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(WINDOW_WORDS)]
+
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), START_BITS) + start
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    likely = _with_equal_key(F.transform(first_words, hashed), lambda n: F.shiftright(n, START_BITS))
+    repeated = _with_equal_key(F.transform(likely, spelled_out), lambda found: found.words)
+    spans = F.transform(repeated, lambda w: F.sequence(w.start, w.start + (WINDOW_WORDS - 1)))
+    return F.size(F.array_distinct(F.flatten(spans)))
+
+
+def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. Sorting the items must sort them by their keys."""
+    return let(
+        F.sort_array(items),
+        lambda ordered: F.filter(
+            ordered,
+            lambda item, index: (key(item) == key(F.get(ordered, index - 1)))
+            | (key(item) == key(F.get(ordered, index + 1))),
+        ),
+    )

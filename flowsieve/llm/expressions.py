@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANKS = r"\x20\x09-\x0D"
-WORD = f"[^{BLANKS}]+"
+# In Java's patterns, the blanks are exactly the space and U+0009 to U+000D.
+WORD = r"\S+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
