@@ -3,8 +3,9 @@
 The two commonest classes are trained on. All other lines go to `quarantine` with a reason.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,10 @@ from flowsieve.jobs.ledger import SeedLedger
 from flowsieve.jobs.timing import Stopwatch
 from flowsieve.operators.indexing import keep_classes, two_main_classes
 from flowsieve.operators.parsing import rejected_lines, valid_lines
-from flowsieve.sources.delivery import open_delivery
+from flowsieve.sources.delivery import guess_main_classes, open_delivery
 from flowsieve.sources.sinks import write_table
 from flowsieve.sources.storage import StoragePath
-from flowsieve.trees.fitting import DEFAULT_TREE, TreeSettings, fit_tree, on_all_cores
+from flowsieve.trees.fitting import DEFAULT_TREE, TreeSettings, arranged, fit_arranged
 from flowsieve.trees.routing import classify
 from flowsieve.workspace import core_count, partition_count, small_table
 
@@ -64,9 +65,9 @@ def run_tree_job(
     clock, output = Stopwatch(), StoragePath(spark, output_folder)
     if output.exists():
         raise OutputConflictError(f"the output folder {output} already exists")
-    with open_delivery(spark, input_path) as lines, output.replacing() as draft:
-        kept, intake = _take_in(lines, draft)
-        with on_all_cores(kept, "line_id") as points:
+    with _open_with_classes(spark, input_path) as (lines, classes), output.replacing() as draft:
+        kept, intake = _take_in(lines, classes, draft)
+        with arranged(kept, "line_id") as points:
             figures = _report(intake | _fit_and_measure(points, seed, settings), clock, draft)
     return small_table(spark, [figures], COLUMNS)
 
@@ -86,9 +87,9 @@ def repeat_tree_job(
     output = StoragePath(spark, output_folder)
     ledger = SeedLedger(output, input_path, settings)
     if unfinished := ledger.unfinished(seeds):
-        with open_delivery(spark, input_path) as lines:
-            kept, intake = _take_in(lines, output)
-            with on_all_cores(kept, "line_id") as points:
+        with _open_with_classes(spark, input_path) as (lines, classes):
+            kept, intake = _take_in(lines, classes, output)
+            with arranged(kept, "line_id") as points:
 
                 def run(seed: int) -> None:
                     clock = Stopwatch()
@@ -121,10 +122,25 @@ def _report(figures: dict, clock: Stopwatch, folder: StoragePath) -> dict:
     return timed
 
 
-def _take_in(lines: DataFrame, output: StoragePath) -> tuple[DataFrame, dict]:
-    """The points of the two commonest classes, after the other lines are quarantined."""
-    valid = valid_lines(lines)
-    classes = two_main_classes(valid)
+@contextmanager
+def _open_with_classes(spark: SparkSession, path: str) -> Iterator[tuple[DataFrame, list[str]]]:
+    """A delivery's checked lines and its two commonest classes, whose lines need no text.
+
+    The classes are known only after parsing. So they are guessed, and after a wrong guess the
+    delivery is parsed once more.
+    """
+    expected = guess_main_classes(spark, path)
+    while True:
+        with open_delivery(spark, path, keep_text=~F.col("class_name").isin(expected)) as lines:
+            classes = two_main_classes(valid_lines(lines))
+            if set(expected) <= set(classes):
+                yield lines, classes
+                return
+        expected = classes
+
+
+def _take_in(lines: DataFrame, classes: list[str], output: StoragePath) -> tuple[DataFrame, dict]:
+    """The points of the two classes, after the other lines are quarantined."""
     reason = F.coalesce("reason", F.when(~F.col("class_name").isin(classes), FURTHER_CLASS))
     rejected = rejected_lines(lines.withColumn("reason", reason))
     intake = {
@@ -132,13 +148,12 @@ def _take_in(lines: DataFrame, output: StoragePath) -> tuple[DataFrame, dict]:
         "class_0": classes[0],
         "class_1": classes[1],
     }
-    return keep_classes(valid, classes).drop("class_name"), intake
+    return keep_classes(valid_lines(lines), classes).drop("class_name"), intake
 
 
 def _fit_and_measure(points: DataFrame, seed: int, settings: TreeSettings) -> dict:
     split = points.withColumn("in_train", is_train("line_id", seed))
-    train = split.where("in_train")
-    tree = fit_tree(train, "line_id", "connection_type", settings=settings, seed=seed)
+    tree = fit_arranged(split.where("in_train"), "connection_type", 2, settings, seed=seed)
     [measured] = (
         classify(split, tree, ["in_train", "connection_type"])
         .selectExpr("in_train", "int(prediction <> connection_type) AS wrong")

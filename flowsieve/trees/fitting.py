@@ -1,6 +1,7 @@
 """Fit Gini decision trees with MLlib."""
 
-from contextlib import AbstractContextManager, nullcontext
+import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.errors import IllegalArgumentException
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 from flowsieve.errors import UntrainableDataError
 from flowsieve.functions.sampling import DEFAULT_SEED
 from flowsieve.trees.model import Tree
-from flowsieve.workspace import cached, core_count, leaves_cores_idle, partition_count
+from flowsieve.workspace import cached
+
+# A partition holds this many times the root of all points: 10^12 points make 25,000 partitions.
+PARTITION_FACTOR = 40
+
+# What MLlib may spend per task on the histograms of the nodes that it splits in one pass.
+MIN_HISTOGRAM_MB = 256
 
 
 @dataclass(frozen=True)
@@ -38,38 +45,47 @@ def fit_tree(
 ) -> Tree:
     """Fit a tree that predicts the column `label`, which runs from 0 to `n_classes` - 1.
 
-    `key` identifies a point. It keeps the fit repeatable if the points have to be spread out.
+    `key` identifies a point. The same points give the same tree on any cluster.
+    """
+    used = F.slice("features", 1, settings.n_features).alias("features")
+    with arranged(points.select(key, label, used), key) as examples:
+        return fit_arranged(examples, label, n_classes, settings, seed)
+
+
+def arranged(points: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """The points, cached inside the block, in partitions and an order that follow from the keys.
+
+    MLlib places its bins by a sample of each partition, so the layout of the points decides the
+    tree. This one depends neither on files nor on cores.
     """
+    n_partitions = math.isqrt(points.count()) // PARTITION_FACTOR + 1
+    return cached(points.repartition(n_partitions, key).sortWithinPartitions(key))
+
+
+def fit_arranged(
+    points: DataFrame, label: str, n_classes: int, settings: TreeSettings, seed: int
+) -> Tree:
+    """`fit_tree` for points that are `arranged`, or for a part of them."""
+    node_mb = math.ceil(8 * settings.n_features * settings.max_bins * n_classes / 2**20)
     classifier = DecisionTreeClassifier(
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInfoGain=1e-12,  # a gain that is only rounding noise must not make a split
+        maxMemoryInMB=max(node_mb, MIN_HISTOGRAM_MB),
         seed=seed,
     )
     # The metadata spares MLlib the scans that would count classes and features.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
     width = {"ml_attr": {"num_attrs": settings.n_features}}
-    columns = (
+    used = F.slice("features", 1, settings.n_features)
+    examples = points.select(
         F.col(label).cast("double").alias("label", metadata=classes),
-        array_to_vector("features").alias("features", metadata=width),
+        array_to_vector(used).alias("features", metadata=width),
     )
-    used = F.slice("features", 1, settings.n_features).alias("features")
-    with on_all_cores(points.select(key, label, used), key) as examples:
-        try:
-            return Tree.from_rules(classifier.fit(examples.select(*columns)).toDebugString)
-        except IllegalArgumentException as error:
-            if examples.isEmpty():
-                raise UntrainableDataError("there are no records to fit a tree on") from error
-            raise
-
-
-def on_all_cores(points: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
-    """The points, spread out and cached inside the block if they have few partitions.
-
-    MLlib makes a pass per level, so that is worth a shuffle.
-    """
-    spark = points.sparkSession
-    if not leaves_cores_idle(spark, partition_count(points)):
-        return nullcontext(points)
-    return cached(points.repartition(core_count(spark), key).sortWithinPartitions(key))
+    try:
+        return Tree.from_rules(classifier.fit(examples).toDebugString)
+    except IllegalArgumentException as error:
+        if examples.isEmpty():
+            raise UntrainableDataError("there are no records to fit a tree on") from error
+        raise

@@ -4,28 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.layout import TEST, TRAIN
-from flowsieve.operators.indexing import class_number, leading_classes
+from flowsieve.operators.indexing import apply_class_index, class_index
 from flowsieve.trees.fitting import fit_tree
 from flowsieve.trees.routing import classify
 from flowsieve.workspace import materialize
 
-# MLlib keeps a dense histogram per node, feature, bin and class, which limits the classes it can
-# tell apart while it searches for splits.
-MAX_SPLIT_CLASSES = 1000
 
+def accuracy_by_class(points: DataFrame, key: str) -> DataFrame:
+    """Fit on all classes of the `side` 'train'; count per class its records and test predictions.
 
-def accuracy_by_class(
-    points: DataFrame, key: str, max_split_classes: int = MAX_SPLIT_CLASSES
-) -> DataFrame:
-    """Fit on the `side` 'train', and count per class its records and its test predictions.
-
-    Should there be more than `max_split_classes` classes, the rarest count as one while splits
-    are chosen. Leaves still vote among the true classes, and every class gets its row.
+    While it searches for splits, MLlib needs about 10 kB per class in each task.
     """
     train = points.where(F.col("side") == TRAIN)
-    classes = leading_classes(train, max_split_classes)
-    number = F.coalesce(class_number(classes), F.lit(len(classes) - 1))
-    tree = fit_tree(train.withColumn("number", number), key, "number", len(classes))
+    index = class_index(train)
+    tree = fit_tree(apply_class_index(train, index), key, "connection_type", index.count())
 
     cells = materialize(
         classify(points, tree, ["class_name", "side"])

@@ -15,6 +15,7 @@ from flowsieve.trees.multiclass import accuracy_by_class
 from flowsieve.trees.routing import classify
 from tests import brute_force, samples
 from tests.brute_force import by_key
+from tests.settings import spark_settings
 
 STUMP = Tree({1: Node(3, 1e-7), 2: Node(prediction=1), 3: Node(prediction=12)})
 
@@ -135,13 +136,34 @@ def test_multiclass_accuracy(spark, small):
     assert got.accuracy.iloc[0] > 0.93
 
 
-def test_classes_beyond_the_split_search_are_still_reported(spark, awkward):
+def test_odd_class_names_are_all_reported(spark, awkward):
     points = inputs.history(spark, awkward).withColumn("side", side("record_id"))
-    got = by_key(accuracy_by_class(points, "record_id", max_split_classes=3), "class_name")
+    got = by_key(accuracy_by_class(points, "record_id"), "class_name")
     sides = by_key(preparation.train_test_split(spark, awkward), "record_id").side
     assert_consistent_class_counts(got, brute_force.history(awkward), sides)
 
 
+def test_the_two_rarest_of_over_a_thousand_classes_are_told_apart(spark):
+    points = spark.range(-6, 3300).selectExpr(
+        "id",
+        "if(id < 0, 'rare' || (-id % 2), 'common' || (id % 1100)) AS class_name",
+        "array_repeat(if(id < 0, 1D + -id % 2, 0D), 41) AS features",
+        "if(id < -4, 'test', 'train') AS side",
+    )
+    got = by_key(accuracy_by_class(points, "id"), "class_name")
+    assert len(got) == 1102 and list(got.test_correct[["rare0", "rare1"]]) == [1, 1]
+
+
+def test_a_tree_is_the_same_on_any_files_and_cores(spark, small, monkeypatch):
+    def fitted(n_partitions: int, n_cores: int) -> Tree:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        points = inputs.history(spark, small).repartition(n_partitions, "captured_at")
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": str(n_cores)}):
+            return fit_tree(points, "record_id")
+
+    assert fitted(n_partitions=1, n_cores=2) == fitted(n_partitions=7, n_cores=4)
+
+
 def test_three_models_are_compared_on_the_same_sides(spark, small):
     got = by_key(trees.tree_versus_logistic(spark, small), "model", "side")
     labels = brute_force.history(small).label
