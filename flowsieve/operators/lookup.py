@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.sources.storage import StoragePath
 from flowsieve.workspace import materialize
 
 # The most that is broadcast, measured as JSON text.
@@ -15,14 +16,19 @@ N_HOT_KEYS = 1000
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    folder: StoragePath | None = None,
 ) -> DataFrame:
     """An 'inner' or 'left' join that never sends all rows of a common key to one task.
 
-    The table is computed once and measured. A small one is broadcast. Of a large one, only the
-    entries for the commonest keys are, and the rows of all other keys are shuffled.
+    The table is computed once, into the shared folder or `folder`, and measured. A small one is
+    broadcast. Of a large one, only the entries for the commonest keys are, and the rows of all
+    other keys are shuffled.
     """
-    keys, stored = list(keys), materialize(table, "lookup")
+    keys, stored = list(keys), materialize(table, "lookup", folder)
     [(size,)] = stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").collect()
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), keys, how)
@@ -30,7 +36,7 @@ def look_up(
     # Structs are equal also where both hold a null, so a null key can be hot like any other.
     key = F.struct(*keys)
     commonest = rows.groupBy(key.alias("hot_key")).count().orderBy(F.desc("count"))
-    hot_keys = F.broadcast(materialize(commonest.limit(N_HOT_KEYS), "hot-keys"))
+    hot_keys = F.broadcast(materialize(commonest.limit(N_HOT_KEYS), "hot-keys", folder))
     is_hot = key == F.col("hot_key")
     hot_entries = F.broadcast(stored.join(hot_keys, is_hot, "semi"))
     hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, keys, how)

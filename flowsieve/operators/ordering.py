@@ -8,18 +8,17 @@ ranges before it. The cuts are approximate, but they only divide the work; resul
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import constant_array, count_at_most
-from flowsieve.workspace import materialize, small_table
+from flowsieve.operators.lookup import look_up
+from flowsieve.sources.storage import StoragePath
+from flowsieve.workspace import materialize
 
 # How many values per range are looked at to place the cuts.
 PROBES_PER_RANGE = 64
 
-# At 128 MB per file split, this many cover 128 TB.
-MAX_BROADCAST_CHUNKS = 1_000_000
-
 
 def rows_per_range(n_rows: int) -> int:
     """Both the size and the number of ranges grow with the root of the rows.
@@ -80,26 +79,25 @@ def running_totals(
     )
 
 
-def close_id_gaps(frame: DataFrame, id_column: str, chunk_columns: Sequence[str]) -> DataFrame:
+def close_id_gaps(
+    frame: DataFrame, id_column: str, order: Sequence[str] = (), folder: StoragePath | None = None
+) -> DataFrame:
     """Renumber a stored `monotonically_increasing_id` from 0, without gaps and without a sort.
 
-    A chunk is a run of consecutive ids, such as a partition or a file split; chunks are numbered
-    in the order of `chunk_columns`. One row per chunk is collected, which is less than Spark
-    already holds to schedule them.
+    The number `chunk`, which is dropped, names a run of consecutive ids such as a partition or a
+    file split. Chunks follow each other by the columns `order`, then by that number. One task adds
+    up their sizes: a row per chunk is less than Spark holds to schedule them. The
+    table of their shifts is kept as `look_up` keeps it.
     """
-    chunks = frame.groupBy(*chunk_columns).agg(F.min(id_column), F.count("*")).collect()
-    shifts, next_id = [], 0
-    for *chunk, first_id, n_rows in sorted(chunks):
-        shifts.append((*chunk, next_id - first_id))
-        next_id += n_rows
-    columns = f"{frame.select(*chunk_columns).schema.toDDL()}, id_shift bigint"
-    lookup = small_table(frame.sparkSession, shifts, columns)
-    if len(shifts) <= MAX_BROADCAST_CHUNKS:
-        lookup = F.broadcast(lookup)
+    chunks = frame.groupBy(*order, "chunk").agg(
+        F.min(id_column).alias("first_id"), F.count("*").alias("n_rows")
+    )
+    so_far = F.sum("n_rows").over(Window.orderBy(*order, "chunk")) - F.col("n_rows")
+    shifts = chunks.select("chunk", (so_far - F.col("first_id")).alias("id_shift"))
     return (
-        frame.join(lookup, [*chunk_columns])
-        .withColumn(id_column, F.expr(f"{id_column} + id_shift"))
-        .select(*frame.columns)
+        look_up(frame, shifts, ["chunk"], folder=folder)
+        .withColumn(id_column, F.col(id_column) + F.col("id_shift"))
+        .select(*frame.drop("chunk").columns)
     )
 
 
@@ -108,4 +106,4 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
     positioned = frame.orderBy(*order).select(
         "*", F.monotonically_increasing_id().alias(name), F.spark_partition_id().alias("chunk")
     )
-    return close_id_gaps(materialize(positioned, "sorted-rows"), name, ["chunk"]).drop("chunk")
+    return close_id_gaps(materialize(positioned, "sorted-rows"), name)

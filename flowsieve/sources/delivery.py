@@ -1,14 +1,16 @@
 """Deliveries: connection records as headerless CSV text files."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsieve.layout import N_FIELDS
 from flowsieve.operators.ordering import close_id_gaps
 from flowsieve.operators.parsing import check_lines, typed_records
-from flowsieve.workspace import staged
+from flowsieve.workspace import materialize, shared_folder
 
 
 def read_typed_csv(spark: SparkSession, path: str, n_fields: int = N_FIELDS) -> DataFrame:
@@ -20,21 +22,44 @@ def read_typed_csv(spark: SparkSession, path: str, n_fields: int = N_FIELDS) ->
 
 
 @contextmanager
-def open_delivery(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+def open_delivery(
+    spark: SparkSession, path: str, n_fields: int = N_FIELDS, keep_text: Column | bool = True
+) -> Iterator[DataFrame]:
     """All lines of the files at `path`, parsed once by `check_lines` into a temporary table.
 
     `line_id` is a line's position with the files taken in name order. It tells equal lines
     apart, and it is the same however the files are split among tasks, so a split by seed can be
-    repeated on a cluster of any size.
+    repeated on a cluster of any size. Of valid lines, only those that meet `keep_text` are stored
+    with their `line`.
     """
     lines = spark.read.text(path).selectExpr(
         "monotonically_increasing_id() AS line_id",
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS chunk",
         "value AS line",
     )
-    with staged(check_lines(lines), "checked-lines") as checked:
-        yield close_id_gaps(checked, "line_id", ["file_name", "split_start"]).drop("split_start")
+    text = F.when(F.col("reason").isNotNull() | F.lit(keep_text), F.col("line"))
+    checked = check_lines(lines, n_fields).withColumn("line", text)
+    with shared_folder(spark).scratch("intake") as folder:
+        stored = materialize(checked, "checked-lines", folder)
+        numbered = close_id_gaps(stored, "line_id", ["file_name", "split_start"], folder)
+        yield numbered.drop("split_start")
+
+
+def usual_feature_count(spark: SparkSession, path: str) -> int:
+    """The commonest number of commas in a line, the largest on ties; 0 without any line."""
+    commas = "octet_length(value) - octet_length(replace(value, ',')) AS commas"
+    counts = spark.read.text(path).selectExpr(commas).groupBy("commas").count()
+    [(usual,)] = counts.selectExpr("zeroifnull(max(struct(count, commas)).commas)").collect()
+    return usual
+
+
+def guess_main_classes(spark: SparkSession, path: str, n_lines: int = 2000) -> list[str]:
+    """The two commonest last fields among the first lines. It is a hint, to be verified."""
+    endings = spark.read.text(path).selectExpr("left(substring_index(value, ',', -1), 1000)")
+    counts = Counter(ending for (ending,) in endings.take(n_lines))
+    return [ending for ending, _ in counts.most_common(2)]
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -48,5 +73,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_delivery(lines: DataFrame, folder: str) -> None:
-    """Write the `line` column as text files into a new folder."""
-    lines.select("line").write.text(folder)
+    """Write the `line` column as text files into a new folder, in the order of `line_id`.
+
+    A line's position, and so its side in a split, then does not depend on how the rows were stored.
+    """
+    lines.orderBy("line_id").select("line").write.text(folder)

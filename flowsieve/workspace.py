@@ -35,13 +35,13 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> Stor
     return StoragePath(spark, chosen) if chosen else shared_folder(spark).unused(purpose)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once into a table in the shared folder, and return that table.
+def materialize(frame: DataFrame, purpose: str, folder: StoragePath | None = None) -> DataFrame:
+    """Compute `frame` once into a table in the shared folder, or in `folder`, and return it.
 
     The table outlives lost executors. Spark also knows its true size, so a join broadcasts it
     when it is small and shuffles it when it is not.
     """
-    return _through_table(frame, shared_folder(frame.sparkSession).unused(purpose))
+    return _through_table(frame, (folder or shared_folder(frame.sparkSession)).unused(purpose))
 
 
 @contextmanager
