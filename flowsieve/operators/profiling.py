@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import finite_sql, is_finite
@@ -16,6 +16,9 @@ MAX_CATEGORIES = 10_000
 # 2^14 registers per sketch: a standard error of 0.8 % in 8 kB.
 _SKETCH_BITS = 14
 
+# Magnitudes beyond 2^300, or below its inverse, are measured in these units before they are squared.
+_PLAIN_LIMIT, _HUGE_UNIT, _TINY_UNIT = 2.0**300, 2.0**662, 2.0**-687
+
 
 def profile_features(records: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Per feature: null, non-finite and finite cells, distinct values, range, mean and spread.
@@ -37,33 +40,56 @@ def profile_features(records: DataFrame, columns: Sequence[str] = FEATURE_COLUMN
     tiers = (
         values.unionByName(absent)
         .withColumn("finite", F.when(is_finite("feature_value"), F.col("feature_value")))
-        .groupBy("feature", "repeats")
+        .withColumn("unit", _unit("finite"))
+        .groupBy("feature", "repeats", "unit")
         .agg(
             F.expr("repeats * count_if(feature_value IS NULL) AS n_null"),
             F.expr("repeats * (count(feature_value) - count(finite)) AS n_non_finite"),
             F.expr("repeats * count(finite) AS n_finite"),
             F.count("finite").alias("n_distinct"),
-            F.min("finite").alias("low"),
-            F.max("finite").alias("high"),
-            F.avg("finite").alias("tier_mean"),
-            F.var_pop("finite").alias("tier_variance"),
+            *_tier_moments("finite"),
         )
     )
+    return _pool_tiers(tiers, ("n_null", "n_non_finite", "n_finite", "n_distinct"))
+
+
+def _unit(column: str) -> Column:
+    size = F.abs(column)
+    return (
+        F.when(size > _PLAIN_LIMIT, _HUGE_UNIT)
+        .when(size > 1 / _PLAIN_LIMIT, 1.0)
+        .otherwise(_TINY_UNIT)
+    )
+
+
+def _tier_moments(column: str) -> list[Column]:
+    """Aggregates for `_pool_tiers`, over rows that share a `unit`."""
+    scaled = F.col(column) / F.col("unit")
+    return [
+        F.min(column).alias("low"),
+        F.max(column).alias("high"),
+        F.avg(scaled).alias("tier_mean"),
+        F.stddev_pop(scaled).alias("tier_sd"),
+    ]
+
+
+def _pool_tiers(tiers: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Per feature, the sums of `counts`, and the range, mean and spread of its `n_finite` values."""
     feature = Window.partitionBy("feature")
+    shrink = F.col("unit") / F.max("unit").over(feature)
     total = F.sum(F.col("n_finite") * F.col("tier_mean")).over(feature)
-    squares = "sum(n_finite * (tier_variance + pow(tier_mean - mean, 2)))"
-    counts = ("n_null", "n_non_finite", "n_finite", "n_distinct")
+    squares = "sum(n_finite * (pow(tier_sd, 2) + pow(tier_mean - mean, 2)))"
+    variance = f"try_divide(if(min(low) = max(high), 0, {squares}), sum(n_finite) - 1)"
     return (
-        tiers.withColumn("mean", F.try_divide(total, F.sum("n_finite").over(feature)))
+        tiers.withColumns({name: F.col(name) * shrink for name in ("tier_mean", "tier_sd")})
+        .withColumn("mean", F.try_divide(total, F.sum("n_finite").over(feature)))
         .groupBy("feature")
         .agg(
             *[F.sum(count).alias(count) for count in counts],
             F.min("low").alias("min_value"),
             F.max("high").alias("max_value"),
-            F.max("mean").alias("mean_value"),
-            F.expr(
-                f"sqrt(try_divide(if(min(low) = max(high), 0, {squares}), sum(n_finite) - 1))"
-            ).alias("sd_value"),
+            F.expr("max(mean) * max(unit) AS mean_value"),
+            F.expr(f"sqrt({variance}) * max(unit) AS sd_value"),
         )
     )
 
@@ -99,8 +125,10 @@ def standardize(records: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) ->
 
     A constant column becomes 0.
     """
-    spread = "if(min(feature_value) < max(feature_value), stddev_samp(feature_value), 0D)"
-    spreads = feature_cells(with_features(records, columns)).groupBy("feature").agg(F.expr(spread))
+    cells = feature_cells(with_features(records, columns))
+    tiers = cells.withColumn("unit", _unit("feature_value")).groupBy("feature", "unit")
+    measured = tiers.agg(F.count("*").alias("n_finite"), *_tier_moments("feature_value"))
+    spreads = _pool_tiers(measured, ()).select("feature", "sd_value")
     scaled = {
         columns[feature]: f"{columns[feature]} / double('{spread!r}')" if spread else "0D"
         for feature, spread in spreads.collect()

@@ -162,10 +162,11 @@ def _loss_without_weights(moments: Moments, scaling: Scaling, log_odds: float) -
     """When all points get the same score, the moments give the loss terms without a scan."""
     score = 1 / (1 + math.exp(-log_odds))
     value = -moments.positives * math.log(score) - moments.negatives * math.log1p(-score)
-    with_label = moments.scatter[scaling.features, -1] / scaling.spread
+    spread = scaling.spread / moments.unit[scaling.features]
+    with_label = moments.scatter[scaling.features, -1] / spread
     gradient = np.r_[moments.count * score - moments.positives, -with_label]
     products = np.zeros((len(gradient), len(gradient)))
     products[0, 0] = moments.count
     products[1:, 1:] = moments.scatter[np.ix_(scaling.features, scaling.features)]
-    products[1:, 1:] /= np.outer(scaling.spread, scaling.spread)
+    products[1:, 1:] /= np.outer(spread, spread)
     return LossTerms(value, gradient, score * (1 - score) * products)

@@ -8,53 +8,77 @@ import numpy as np
 
 from flowsieve.regression.model import LogisticModel
 
+# Numbers between 2 to the power of minus and plus this can be squared and summed as they are.
+_PLAIN_EXPONENT = 300
+
 
 @dataclass(frozen=True)
 class Moments:
-    """The `mean` and the centred sums of products, `scatter`, of the features, then the label."""
+    """The `mean` and the centred sums of products, `scatter`, of the features, then the label.
+
+    `scatter` measures each feature in its `unit`. That is 1, or a power of two near the feature's
+    largest magnitude where squares would leave the range of a double.
+    """
 
     count: int
     positives: int
     mean: np.ndarray
     scatter: np.ndarray
+    unit: np.ndarray
 
     @classmethod
     def of(cls, features: np.ndarray, labels: np.ndarray) -> Self:
         """The moments of one or more points. `features` has a row per feature."""
-        # Measured from one of its own values, a constant feature has a scatter of exactly 0.
         values = np.vstack([features, labels])
+        _, exponents = np.frexp(np.abs(values).max(axis=1, initial=np.finfo(float).tiny))
+        unit = np.where(np.abs(exponents) > _PLAIN_EXPONENT, np.ldexp(0.5, exponents), 1.0)
+        values /= unit[:, None]
+        # Measured from one of its own values, a constant feature has a scatter of exactly 0.
         origin = values[:, 0].copy()
         values -= origin[:, None]
         offset = values.mean(axis=1)
         values -= offset[:, None]
-        return cls(len(labels), int(labels.sum()), origin + offset, values @ values.T)
+        mean = (origin + offset) * unit
+        return cls(len(labels), int(labels.sum()), mean, values @ values.T, unit)
 
     @classmethod
     def from_numbers(cls, numbers: np.ndarray) -> Self:
         """The inverse of `to_numbers`."""
         count, positives, width = map(int, numbers[:3])
-        mean, scatter = np.split(numbers[3:], [width])
-        return cls(count, positives, mean, scatter.reshape(width, width))
+        mean, unit, scatter = np.split(numbers[3:], [width, 2 * width])
+        return cls(count, positives, mean, scatter.reshape(width, width), unit)
 
     def to_numbers(self) -> np.ndarray:
         """All fields in one flat array, which fits a DataFrame column."""
-        return np.r_[self.count, self.positives, len(self.mean), self.mean, self.scatter.ravel()]
+        sizes = self.count, self.positives, len(self.mean)
+        return np.r_[sizes, self.mean, self.unit, self.scatter.ravel()]
 
     @property
     def negatives(self) -> int:
         """The number of points with label 0."""
         return self.count - self.positives
 
+    @property
+    def correlations(self) -> np.ndarray:
+        """Pearson's correlation of each pair; NaN where one of the two is constant."""
+        lengths = np.sqrt(np.diag(self.scatter))
+        lengths = np.where(lengths > 0, lengths, np.nan)
+        return np.clip(self.scatter / np.outer(lengths, lengths), -1, 1)
+
+    def of_margin(self, model: LogisticModel) -> tuple[float, float]:
+        """The mean and the standard deviation of a model's log-odds less its intercept."""
+        weights = np.zeros(len(self.mean))
+        weights[list(model.features)] = model.weights
+        squares = (weights * self.unit) @ self.scatter @ (weights * self.unit)
+        return weights @ self.mean, np.sqrt(max(squares, 0) / self.count)
+
     def __add__(self, other: "Moments") -> "Moments":
-        count = self.count + other.count
-        shift = other.mean - self.mean
+        count, unit = self.count + other.count, np.maximum(self.unit, other.unit)
+        shift = other.mean / unit - self.mean / unit
+        within = sum(m.scatter * np.outer(m.unit / unit, m.unit / unit) for m in (self, other))
         between = np.outer(shift, shift) * (self.count * other.count / count)
-        return Moments(
-            count,
-            self.positives + other.positives,
-            self.mean + shift * (other.count / count),
-            self.scatter + other.scatter + between,
-        )
+        mean = (self.mean / unit + shift * (other.count / count)) * unit
+        return Moments(count, self.positives + other.positives, mean, within + between, unit)
 
 
 @dataclass(frozen=True)
@@ -68,7 +92,7 @@ class Scaling:
     @classmethod
     def of(cls, moments: Moments, features: Sequence[int]) -> Self:
         """The coordinates of those of `features` that vary. A constant one cannot get a weight."""
-        spread = np.sqrt(np.diag(moments.scatter) / max(moments.count - 1, 1))
+        spread = np.sqrt(np.diag(moments.scatter) / max(moments.count - 1, 1)) * moments.unit
         varying = np.array([f for f in features if 0 < spread[f] < np.inf], dtype=int)
         return cls(varying, moments.mean[varying], spread[varying])
 

@@ -36,7 +36,7 @@ class Learner:
     def untaught(cls) -> Self:
         """A learner that has seen no point, and whose weights are all 0."""
         width = N_FEATURES + 1
-        no_points = Moments(0, 0, np.zeros(width), np.zeros((width, width)))
+        no_points = Moments(0, 0, np.zeros(width), np.zeros((width, width)), np.zeros(width))
         return cls(no_points, np.zeros(1), LossTerms(0.0, np.zeros(1), np.zeros((1, 1))))
 
     @classmethod
