@@ -7,7 +7,7 @@ joins the ranges up. Ranking by margin, the log-odds less the intercept, is rank
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,22 +16,27 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from flowsieve.functions.labels import summed_label_counts
 from flowsieve.functions.numbers import constant_array
 from flowsieve.operators.curves import auc_of_ranges
 from flowsieve.operators.ordering import PROBES_PER_RANGE, rows_per_range
-from flowsieve.regression.blocks import Block, PointBlocks, Subset
+from flowsieve.regression.blocks import Block, Partials, PointBlocks, Subset
 from flowsieve.regression.model import LogisticModel
 
 # Fewer scores than this, 8 MB of them, are not worth a scan to place a cut among them.
 MIN_SCORES_PER_RANGE = 1_000_000
 
-_PIECE_COLUMNS = "curve bigint, range_no bigint, negatives array<double>, positives array<double>"
-_RANGE_COLUMNS = "curve bigint, range_no bigint, positives bigint, negatives bigint, pairs double"
+# Bounds on an AUC come from this many equally wide bins, within so many deviations of the mean.
+N_BOUND_BINS = 2048
+BOUND_DEVIATIONS = 4
+
+# Far more than the rounding error of an AUC.
+_BOUND_SLACK = 1e-9
 
-# A range with an odd number holds the points whose margin equals a cut. A margin common enough
-# to overfill a range is always a cut, and its points need no ranking among themselves.
-_IS_TIE = "range_no % 2 = 1"
+_PIECE_COLUMNS = (
+    "curve bigint, range_no bigint, n_negatives bigint, n_positives bigint,"
+    " negatives array<double>, positives array<double>"
+)
+_RANGE_COLUMNS = "curve bigint, range_no bigint, positives bigint, negatives bigint, pairs double"
 
 
 class Curve(NamedTuple):
@@ -63,23 +68,44 @@ def measure_aucs(
     cuts = _range_cuts(blocks, curves, n_ranges, scores_per_range) if n_ranges > 1 else {}
 
     def cut_into_pieces(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for run in _long_runs(_margins(partition, curves), scores_per_range):
+        for run in _long_runs(_margin_maker(curves)(partition), scores_per_range):
             yield _pieces(run, cuts.get(run.curve, ()))
 
-    ranges = (
-        blocks.scan(cut_into_pieces, _PIECE_COLUMNS)
-        .selectExpr("*", f"if({_IS_TIE}, spark_partition_id(), 0) AS salt")
-        .groupBy("curve", "range_no", "salt")
-        .applyInArrow(_rank_range, _RANGE_COLUMNS)
-        .groupBy("curve", "range_no")
-        .agg(*summed_label_counts(), F.sum("pairs").alias("pairs"))
-        .withColumn("pairs", F.expr(f"if({_IS_TIE}, positives * (negatives / 2D), pairs)"))
-    )
+    pieces = blocks.scan(cut_into_pieces, _PIECE_COLUMNS)
+    ranges = pieces.groupBy("curve", "range_no").applyInArrow(_rank_range, _RANGE_COLUMNS)
     aucs = dict(auc_of_ranges(ranges, ["curve"], "range_no").select("curve", "auc").collect())
     return {curve: aucs.get(number) for number, curve in enumerate(curves)}
 
 
-def _margins(partition: Iterable[Block], curves: Sequence[Curve]) -> Iterator[_Margins]:
+def bound_aucs(
+    blocks: PointBlocks, requests: Collection[Curve]
+) -> tuple[dict[Curve, float | None], dict[Curve, float | None]]:
+    """Lower and upper bounds on what `measure_aucs` would give, from histograms of the margins.
+
+    Pairs in different bins are decided. Those inside a bin may all be lost, or all be won.
+    """
+    lowest = {curve: 0.5 if blocks.has_both_labels(curve.subset) else None for curve in requests}
+    highest = dict(lowest)
+    curves = [curve for curve, auc in lowest.items() if auc and curve.model.terms]
+    scales = [blocks.moments(subset).of_margin(model) for model, subset in curves]
+    margins_of = _margin_maker(curves)
+
+    def histograms(block: Block) -> Partials:
+        for run in margins_of([block]):
+            mean, deviation = scales[run.curve]
+            shares = (run.margins - mean) / (2 * BOUND_DEVIATIONS * deviation or 1) + 0.5
+            bins = np.clip(shares * N_BOUND_BINS, 0, N_BOUND_BINS - 1).astype(int)
+            yield (run.curve,), np.bincount(2 * bins + run.labels, minlength=2 * N_BOUND_BINS)
+
+    for (number,), counts in blocks.aggregate(histograms).items():
+        negatives, positives = counts.reshape(-1, 2).T
+        n_pairs, up_to = positives.sum() * negatives.sum(), np.cumsum(negatives)
+        lowest[curves[number]] = positives @ (up_to - negatives) / n_pairs - _BOUND_SLACK
+        highest[curves[number]] = positives @ up_to / n_pairs + _BOUND_SLACK
+    return lowest, highest
+
+
+def _margin_maker(curves: Sequence[Curve]) -> Callable[[Iterable[Block]], Iterator[_Margins]]:
     """Terms are added one by one: a matrix product may give equal points unequal last digits."""
     members, weights = defaultdict(list), defaultdict(lambda: np.zeros((len(curves), 1)))
     for number, (model, subset) in enumerate(curves):
@@ -90,14 +116,18 @@ def _margins(partition: Iterable[Block], curves: Sequence[Curve]) -> Iterator[_M
         subset: [(f, weights[f][numbers]) for f in sorted(weights) if weights[f][numbers].any()]
         for subset, numbers in members.items()
     }
-    for block in partition:
-        for subset, numbers in members.items():
-            features, labels = block.select(subset)
-            margins = np.zeros((len(numbers), len(labels)))
-            for feature, model_weights in terms[subset]:
-                margins += model_weights * features[feature]
-            for number, model_margins in zip(numbers, margins):
-                yield _Margins(number, model_margins, labels)
+
+    def margins_of(partition: Iterable[Block]) -> Iterator[_Margins]:
+        for block in partition:
+            for subset, numbers in members.items():
+                features, labels = block.select(subset)
+                margins = np.zeros((len(numbers), len(labels)))
+                for feature, model_weights in terms[subset]:
+                    margins += model_weights * features[feature]
+                for number, model_margins in zip(numbers, margins):
+                    yield _Margins(number, model_margins, labels)
+
+    return margins_of
 
 
 def _long_runs(runs: Iterator[_Margins], max_scores: int) -> Iterator[_Margins]:
@@ -120,7 +150,7 @@ def _range_cuts(
 
     def probe(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
-        for run in _long_runs(_margins(partition, curves), scores_per_range):
+        for run in _long_runs(_margin_maker(curves)(partition), scores_per_range):
             drawn = random.random(len(run.labels)) < PROBES_PER_RANGE / scores_per_range
             curve = np.full(drawn.sum(), run.curve)
             yield pa.record_batch({"curve": curve, "margin": run.margins[drawn]})
@@ -132,20 +162,29 @@ def _range_cuts(
 
 
 def _pieces(run: _Margins, cuts: Sequence[float]) -> pa.RecordBatch:
-    """A row for each range that holds any of the margins, with an array for each label."""
+    """A row for each range that holds any of the margins, with a count and an array per label.
 
-    def by_range(margins: np.ndarray) -> pa.ListArray:
+    A range with an odd number holds the points whose margin equals a cut, as any margin does that
+    is common enough to overfill a range. They need no ranking, so only their counts travel.
+    """
+
+    def by_range(margins: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
         ascending = np.sort(margins)
         around_cuts = [np.searchsorted(ascending, cuts, side) for side in ("left", "right")]
-        bounds = np.r_[0, np.column_stack(around_cuts).ravel(), len(ascending)]
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ascending)
-
-    negatives, positives = by_range(run.margins[~run.labels]), by_range(run.margins[run.labels])
-    filled = np.flatnonzero(np.diff(negatives.offsets) + np.diff(positives.offsets))
+        counts = np.diff(np.r_[0, np.column_stack(around_cuts).ravel(), len(ascending)])
+        is_ranked = np.arange(len(counts)) % 2 == 0
+        bounds = np.r_[0, np.cumsum(counts * is_ranked)].astype(np.int32)
+        return counts, pa.ListArray.from_arrays(bounds, ascending[np.repeat(is_ranked, counts)])
+
+    n_negatives, negatives = by_range(run.margins[~run.labels])
+    n_positives, positives = by_range(run.margins[run.labels])
+    filled = np.flatnonzero(n_negatives + n_positives)
     return pa.record_batch(
         {
             "curve": np.full(len(filled), run.curve),
             "range_no": filled,
+            "n_negatives": n_negatives[filled],
+            "n_positives": n_positives[filled],
             "negatives": negatives.take(filled),
             "positives": positives.take(filled),
         }
@@ -154,17 +193,21 @@ def _pieces(run: _Margins, cuts: Sequence[float]) -> pa.RecordBatch:
 
 def _rank_range(pieces: pa.Table) -> pa.Table:
     """The label counts of one range, and the pairs that its positives win inside it."""
-    positives, negatives = (
-        np.sort(pieces[label].combine_chunks().flatten().to_numpy())
-        for label in ("positives", "negatives")
-    )
-    beaten = sum(np.searchsorted(negatives, positives, side).sum() for side in ("left", "right"))
+    labels = ("positives", "negatives")
+    n_positives, n_negatives = (pieces[f"n_{label}"].to_numpy().sum() for label in labels)
+    if pieces["range_no"][0].as_py() % 2:
+        pairs = n_positives * (n_negatives / 2)
+    else:
+        positives, negatives = (
+            np.sort(pieces[label].combine_chunks().flatten().to_numpy()) for label in labels
+        )
+        pairs = sum(np.searchsorted(negatives, positives, s).sum() for s in ("left", "right")) / 2
     return pa.table(
         {
             "curve": pieces["curve"][:1],
             "range_no": pieces["range_no"][:1],
-            "positives": [len(positives)],
-            "negatives": [len(negatives)],
-            "pairs": [beaten / 2],
+            "positives": [n_positives],
+            "negatives": [n_negatives],
+            "pairs": [pairs],
         }
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.sampling import DEFAULT_SEED, is_train
+from flowsieve.layout import N_FEATURES
 from flowsieve.operators import curves
 from flowsieve.operators.chi_squared import first_features, rank_features, select_features
 from flowsieve.regression.blocks import packed
@@ -16,7 +17,7 @@ from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
 from flowsieve.regression.model import TUNING_GRID, UNTUNED, LogisticModel, Settings
 from flowsieve.regression.ranking import Curve, measure_aucs
 from flowsieve.regression.scoring import classify_all
-from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
+from flowsieve.regression.tuning import Folds, GridSearch, run_off
 from flowsieve.workspace import staged
 
 
@@ -71,20 +72,24 @@ def train_tuned(
     """Select features, find the best settings by cross-validation, and refit with them."""
     search = GridSearch(Folds(seed), select_features(train), tuple(grid))
     with packed(train, search.folds.of_all(key)) as blocks:
-        [scores] = cross_validate(blocks, [search])
+        [scores] = run_off(blocks, [search])
         [fit] = fit_models(blocks, [scores.refit]).values()
     return TunedModel(scores.best, fit.model)
 
 
 def train_runs(
-    points: DataFrame, key: str, seeds: Sequence[int], grid: Sequence[Settings] = TUNING_GRID
+    points: DataFrame,
+    key: str,
+    seeds: Sequence[int],
+    grid: Sequence[Settings] = TUNING_GRID,
+    n_features: int = N_FEATURES,
 ) -> list[Run]:
     """For each seed, split the points, and train and evaluate an untuned and a tuned model.
 
     All seeds go through each step together, so more seeds cost no more scans. Both models keep
     the default threshold.
     """
-    rankings = rank_features(points, [is_train(key, seed) for seed in seeds])
+    rankings = rank_features(points, [is_train(key, seed) for seed in seeds], n_features)
     searches = [
         GridSearch(Folds(seed), first_features(ranking), tuple(grid))
         for seed, ranking in zip(seeds, rankings)
@@ -92,7 +97,7 @@ def train_runs(
     with packed(points, ChainMap(*[s.folds.after_split(key) for s in searches])) as blocks:
         finals = {
             search.folds: [FitRequest(UNTUNED, search.folds.train, search.features), scores.refit]
-            for search, scores in zip(searches, cross_validate(blocks, searches))
+            for search, scores in zip(searches, run_off(blocks, searches))
         }
         fits = fit_models(blocks, [request for both in finals.values() for request in both])
         sides = {

@@ -1,7 +1,8 @@
 """Grid search by cross-validated AUC. Any number of searches share the same scans."""
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import fmean, median
 
 from pyspark.sql import Column
@@ -11,11 +12,15 @@ from flowsieve.functions.sampling import N_FOLDS, fold, train_fold
 from flowsieve.layout import ALL_FEATURES
 from flowsieve.regression.blocks import PointBlocks, Subset
 from flowsieve.regression.fitting import FitRequest, fit_models, require_both_labels
-from flowsieve.regression.model import TUNED, TUNING_GRID, LogisticModel, Settings
-from flowsieve.regression.ranking import Curve, measure_aucs
+from flowsieve.regression.model import TUNING_GRID, LogisticModel, Settings
+from flowsieve.regression.ranking import Curve, bound_aucs, measure_aucs
+
+_log = logging.getLogger(__name__)
 
 _TEST_PART = -1
 
+HeldOut = Mapping[tuple[Settings, int], Curve]
+
 
 @dataclass(frozen=True)
 class Folds:
@@ -88,7 +93,7 @@ class GridScores:
     """What a search found: per settings and fold the `held_out` curve, and the curves' `aucs`."""
 
     search: GridSearch
-    held_out: Mapping[tuple[Settings, int], Curve]
+    held_out: HeldOut
     aucs: Mapping[Curve, float | None]
 
     def auc(self, settings: Settings, number: int) -> float | None:
@@ -106,10 +111,10 @@ class GridScores:
     def best(self) -> Settings:
         """The settings with the greatest mean AUC.
 
-        Iteration limits that all allow convergence tie exactly. A tie goes to the standing `TUNED`
-        settings, so that nothing changes without a gain, and else to the first in the grid.
+        Iteration limits that all allow convergence tie exactly. A tie goes to the lowest limit, and
+        then to the first in the grid.
         """
-        return max(self.search.grid, key=lambda s: (self.mean_auc(s) or 0.0, s == TUNED))
+        return max(self.search.grid, key=lambda s: (self.mean_auc(s) or 0.0, -s.max_iter))
 
     @property
     def refit(self) -> FitRequest:
@@ -122,17 +127,49 @@ class GridScores:
 
 def cross_validate(blocks: PointBlocks, searches: Collection[GridSearch]) -> list[GridScores]:
     """Fit every setting of every search without each fold, and rank that fold with it."""
+    return _rank(blocks, _fit_folds(blocks, searches))
+
+
+def run_off(blocks: PointBlocks, searches: Collection[GridSearch]) -> list[GridScores]:
+    """`cross_validate` with the same winners, but with scores only for settings that could win.
+
+    One scan without a shuffle bounds every AUC from both sides. A setting whose upper bound is
+    below another's lower bound is not ranked.
+    """
+    fitted = _fit_folds(blocks, searches)
+    lowest, highest = bound_aucs(blocks, [c for _, held_out in fitted for c in held_out.values()])
+    narrowed = []
+    for search, held_out in fitted:
+        at_least, at_most = (GridScores(search, held_out, aucs) for aucs in (lowest, highest))
+        to_beat = at_least.mean_auc(at_least.best) or 0.0
+        grid = tuple(s for s in search.grid if (at_most.mean_auc(s) or 0.0) >= to_beat)
+        contending = {key: curve for key, curve in held_out.items() if key[0] in grid}
+        narrowed.append((replace(search, grid=grid), contending))
+    return _rank(blocks, narrowed)
+
+
+def _fit_folds(
+    blocks: PointBlocks, searches: Collection[GridSearch]
+) -> list[tuple[GridSearch, HeldOut]]:
     requests = {search: search.requests(blocks) for search in searches}
     fits = fit_models(blocks, [request for own in requests.values() for request in own.values()])
-    held_out = {
-        search: {
+
+    def held_out(search: GridSearch) -> HeldOut:
+        return {
             (settings, number): Curve(fits[request].model, search.folds.only(number))
-            for (settings, number), request in own.items()
+            for (settings, number), request in requests[search].items()
         }
-        for search, own in requests.items()
-    }
-    aucs = measure_aucs(blocks, [curve for own in held_out.values() for curve in own.values()])
-    return [GridScores(search, held_out[search], aucs) for search in searches]
+
+    return [(search, held_out(search)) for search in searches]
+
+
+def _rank(blocks: PointBlocks, fitted: Sequence[tuple[GridSearch, HeldOut]]) -> list[GridScores]:
+    aucs = measure_aucs(blocks, [curve for _, held_out in fitted for curve in held_out.values()])
+    results = [GridScores(search, held_out, aucs) for search, held_out in fitted]
+    for scores in results:
+        if scores.mean_auc(scores.best) is None:
+            _log.warning("no fold has an AUC, so %s is chosen without evidence", scores.best)
+    return results
 
 
 def _median_model(models: Sequence[LogisticModel]) -> LogisticModel:

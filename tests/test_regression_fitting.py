@@ -19,9 +19,9 @@ from flowsieve.regression.blocks import ALL_POINTS, Subset, packed
 from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
 from flowsieve.regression.model import TUNED, TUNING_GRID, LogisticModel, Settings
 from flowsieve.regression.newton import LossTerms, NewtonSearch, minimize_quadratic
-from flowsieve.regression.ranking import Curve, measure_aucs
+from flowsieve.regression.ranking import Curve, bound_aucs, measure_aucs
 from flowsieve.regression.scoring import score
-from flowsieve.regression.tuning import Folds, GridSearch, cross_validate
+from flowsieve.regression.tuning import Folds, GridSearch, cross_validate, run_off
 from flowsieve.workspace import small_table
 from tests import brute_force
 
@@ -223,3 +223,15 @@ def test_a_step_that_overshoots_is_shortened():
         search.observe(LossTerms(root, x / root, np.array([[root**-3]])))
     assert search.objectives == sorted(search.objectives, reverse=True)
     assert search.path[-1] == pytest.approx(0, abs=1e-4)
+
+
+@pytest.mark.parametrize("folder", ["small", "awkward"], indirect=True)
+def test_a_run_off_names_the_winner_of_the_full_ranking(spark, folder):
+    near_ties = [replace(TUNED, reg_param=0.01 + n * 1e-5) for n in (-2, -1, 1, 2)]
+    search = GridSearch(Folds(5), grid=(*TUNING_GRID[::-1], *near_ties))
+    with packed(inputs.history(spark, folder), search.folds.of_all("record_id")) as blocks:
+        [full], [narrowed] = cross_validate(blocks, [search]), run_off(blocks, [search])
+        lowest, highest = bound_aucs(blocks, full.aucs)
+    assert all(lowest[curve] <= auc <= highest[curve] for curve, auc in full.aucs.items())
+    assert narrowed.refit == full.refit and len(narrowed.aucs) < len(full.aucs)
+    assert replace(full, search=replace(search, grid=TUNING_GRID[::-1])).best.max_iter == 10
