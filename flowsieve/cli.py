@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame
 
 from flowsieve.errors import OutputConflictError, UntrainableDataError
 from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS, check_seed
-from flowsieve.jobs.regression_job import repeat_regression_job, run_regression_job
+from flowsieve.jobs.regression_job import (
+    repeat_regression_job,
+    run_any_width_job,
+    run_regression_job,
+)
 from flowsieve.jobs.tree_job import repeat_tree_job, run_tree_job
 from flowsieve.plans import evaluation, intake, preparation, regression, selection, streams, trees
 from flowsieve.session import build_session
 
-_SINGLE_RUNS = {"tree": run_tree_job, "regression": run_regression_job}
+_SINGLE_RUNS = {
+    "tree": run_tree_job,
+    "regression": run_regression_job,
+    "regression-any-width": run_any_width_job,
+}
 _REPEATED_RUNS = {"tree-runs": repeat_tree_job, "regression-runs": repeat_regression_job}
 _PLAN_MODULES = (intake, preparation, selection, trees, regression, evaluation, streams)
 _PLAN_OPTIONS = ("output", "seed")

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowsieve.errors import UntrainableDataError
 from flowsieve.functions.sampling import DEFAULT_SEED, REPEAT_SEEDS, check_seed, side
 from flowsieve.jobs.ledger import SeedLedger
 from flowsieve.jobs.timing import Stopwatch
-from flowsieve.layout import TRAIN
+from flowsieve.layout import N_FEATURES, TRAIN
 from flowsieve.operators import curves
 from flowsieve.operators.parsing import rejected_lines, valid_points
 from flowsieve.operators.points import on_side
@@ -16,7 +18,7 @@ from flowsieve.regression.model import SETTINGS_COLUMNS, TUNING_GRID, LogisticMo
 from flowsieve.regression.scoring import classify
 from flowsieve.regression.training import Run, best_thresholds_by_seed, train_runs
 from flowsieve.sources import sinks
-from flowsieve.sources.delivery import open_delivery
+from flowsieve.sources.delivery import open_delivery, usual_feature_count
 from flowsieve.sources.storage import StoragePath
 from flowsieve.workspace import small_table, staged
 
@@ -62,6 +64,7 @@ def run_regression_job(
     output_folder: str,
     seed: int = DEFAULT_SEED,
     grid: Sequence[Settings] = TUNING_GRID,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Run the regression program once, and return its figures as one row.
 
@@ -71,17 +74,40 @@ def run_regression_job(
     """
     check_seed(seed)
     clock, output = Stopwatch(), StoragePath(spark, output_folder)
-    with open_delivery(spark, input_path) as lines:
-        points = valid_points(lines).withColumn("side", side("line_id", seed))
-        [run] = train_runs(points, "line_id", [seed], grid)
+    with open_delivery(spark, input_path, n_features + 1, keep_text=False) as lines:
+        points = valid_points(lines)
+        [run] = train_runs(points, "line_id", [seed], grid, n_features)
         (output / _RESULT_FILE).set_aside()
-        n_rejected = _quarantine(lines, output)
-        model = _write_roc_and_cut(on_side(points, TRAIN), run.untuned.model, output)
-        verdicts = classify(points, model, ["side", "label"])
-        sinks.write_predictions(verdicts, output / "predictions", ["side"], replace_all=True)
+        n_rejected = _quarantine(lines, output, n_features)
+        figures = write_run(points, "line_id", run, output, clock, n_rejected)
+    return small_table(spark, [figures], COLUMNS)
+
+
+def run_any_width_job(
+    spark: SparkSession, input_path: str, output_folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Run the regression program on records of as many features as most of the lines have.
+
+    Lines of any other width are quarantined. The row of figures begins with `n_features`.
+    """
+    n_features = usual_feature_count(spark, input_path)
+    if not n_features:
+        raise UntrainableDataError(f"most lines of {input_path} hold no feature before their class")
+    run = run_regression_job(spark, input_path, output_folder, seed, n_features=n_features)
+    return run.select(F.lit(n_features).alias("n_features"), "*")
+
+
+def write_run(
+    points: DataFrame, key: str, run: Run, output: StoragePath, clock: Stopwatch, n_rejected: int
+) -> dict:
+    """Cut a run's untuned model, write its ROC, predictions and results, and return the figures."""
+    split = points.withColumn("side", side(key, run.seed))
+    model = _write_roc_and_cut(on_side(split, TRAIN), run.untuned.model, output)
+    verdicts = classify(split, model, ["side", "label"])
+    sinks.write_predictions(verdicts, output / "predictions", ["side"], replace_all=True)
     figures = _figures(run, model.threshold, n_rejected, clock.elapsed_ms())
     _write_results(figures, output)
-    return small_table(spark, [figures], COLUMNS)
+    return figures
 
 
 def repeat_regression_job(
@@ -91,6 +117,7 @@ def repeat_regression_job(
     seeds: Sequence[int] = REPEAT_SEEDS,
     grid: Sequence[Settings] = TUNING_GRID,
     seeds_per_wave: int = 5,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Run the regression program for each seed, and return one row per seed.
 
@@ -101,11 +128,11 @@ def repeat_regression_job(
     output = StoragePath(spark, output_folder)
     ledger = SeedLedger(output, input_path, tuple(grid))
     if unfinished := ledger.unfinished(seeds):
-        with open_delivery(spark, input_path) as lines:
-            n_rejected = _quarantine(lines, output)
+        with open_delivery(spark, input_path, n_features + 1, keep_text=False) as lines:
+            n_rejected = _quarantine(lines, output, n_features)
             for start in range(0, len(unfinished), seeds_per_wave):
                 wave = unfinished[start : start + seeds_per_wave]
-                _run_wave(valid_points(lines), wave, grid, n_rejected, ledger)
+                _run_wave(valid_points(lines), wave, grid, n_features, n_rejected, ledger)
     return small_table(spark, map(ledger.figures, seeds), COLUMNS)
 
 
@@ -113,11 +140,12 @@ def _run_wave(
     points: DataFrame,
     seeds: Sequence[int],
     grid: Sequence[Settings],
+    n_features: int,
     n_rejected: int,
     ledger: SeedLedger,
 ) -> None:
     clock = Stopwatch()
-    runs = train_runs(points, "line_id", seeds, grid)
+    runs = train_runs(points, "line_id", seeds, grid, n_features)
     models = {run.seed: run.untuned.model for run in runs}
     thresholds = best_thresholds_by_seed(points, "line_id", models)
     for run in runs:
@@ -126,9 +154,9 @@ def _run_wave(
         ledger.finish(run.seed, figures)
 
 
-def _quarantine(lines: DataFrame, output: StoragePath) -> int:
+def _quarantine(lines: DataFrame, output: StoragePath, n_features: int) -> int:
     """Write the invalid lines, and count them."""
-    return sinks.write_table(rejected_lines(lines), output / "quarantine").count()
+    return sinks.write_table(rejected_lines(lines, n_features + 1), output / "quarantine").count()
 
 
 def _write_roc_and_cut(

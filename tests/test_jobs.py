@@ -1,19 +1,23 @@
 """The whole programs, from text files to their output folders. The deliveries are made up."""
 
 import csv
+import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from flowsieve.errors import OutputConflictError, UntrainableDataError
 from flowsieve.jobs import regression_job, tree_job
-from flowsieve.plans import inputs_sql, intake, regression, trees
+from flowsieve.plans import inputs, inputs_sql, intake, regression, trees
 from flowsieve.regression.model import TUNED, UNTUNED
+from flowsieve.sources.delivery import open_delivery, usual_feature_count
 from flowsieve.trees.fitting import TreeSettings
 from flowsieve.workspace import SHARED_FOLDER_SETTING
 from tests import brute_force, samples
 from tests.brute_force import by_key
+from tests.settings import spark_settings
 
 SHALLOW = TreeSettings(max_depth=2)
 SHORT_GRID = (UNTUNED, TUNED)
@@ -99,15 +103,15 @@ def test_stopped_tree_runs_resume_with_the_unfinished_seeds(spark, delivery, tmp
     def repeat():
         return tree_job.repeat_tree_job(spark, delivery, str(tmp_path / "out"), [1, 2], SHALLOW)
 
-    fit_tree, fitted, failing = tree_job.fit_tree, [], {2}
+    fit_arranged, fitted, failing = tree_job.fit_arranged, [], {2}
 
     def watched_fit(*args, seed, **kwargs):
         if seed in failing:
             raise KeyboardInterrupt
         fitted.append(seed)
-        return fit_tree(*args, seed=seed, **kwargs)
+        return fit_arranged(*args, seed=seed, **kwargs)
 
-    monkeypatch.setattr(tree_job, "fit_tree", watched_fit)
+    monkeypatch.setattr(tree_job, "fit_arranged", watched_fit)
     with pytest.raises(KeyboardInterrupt):
         repeat()
     finished = snapshot(tmp_path / "out" / "seed=1")
@@ -199,3 +203,59 @@ def test_regression_runs_resume_and_equal_single_runs(spark, delivery, tmp_path)
         other = write_lines(tmp_path / changed, LINES[:100])
         with pytest.raises(OutputConflictError, match="other input"):
             regression_job.repeat_regression_job(spark, other, str(output), [1], SHORT_GRID)
+
+
+def test_runs_do_not_depend_on_how_the_archived_lines_are_stored(spark, tiny, tmp_path):
+    rows = pq.read_table(f"{tiny}/connection_lines.parquet").to_pylist()
+    random.Random(0).shuffle(rows)
+    for part in range(3):
+        file = tmp_path / "shuffled" / "connection_lines.parquet" / f"{part}.parquet"
+        samples.write_rows(file, "connection_lines", rows[part::3])
+
+    def figures(folder: str, split_bytes: str) -> list:
+        out = str(tmp_path / split_bytes)
+        with (
+            spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}),
+            inputs.temporary_delivery(spark, folder) as files,
+        ):
+            runs = [
+                tree_job.run_tree_job(spark, files, f"{out}-a", settings=SHALLOW),
+                tree_job.repeat_tree_job(spark, files, f"{out}-b", [1], SHALLOW),
+                regression_job.run_regression_job(spark, files, f"{out}-c", grid=SHORT_GRID),
+                regression_job.repeat_regression_job(spark, files, f"{out}-d", [1], SHORT_GRID),
+            ]
+        return [value for run in runs for value in run.drop("duration_ms", "coefficients").first()]
+
+    assert figures(str(tmp_path / "shuffled"), "20k") == pytest.approx(figures(tiny, "128m"))
+
+
+def test_only_lines_that_may_be_quarantined_are_stored_as_text(spark, delivery):
+    with open_delivery(spark, delivery, keep_text=False) as lines:
+        assert lines.where("(line IS NULL) != (reason IS NULL)").isEmpty()
+
+
+def test_further_classes_keep_their_text_when_they_open_the_delivery(spark, tmp_path):
+    further = [samples.line([n, *["1e0"] * 40], "probe") for n in range(1500)]
+    path = write_lines(tmp_path / "in.csv", further + samples.clean_lines(5000))
+    tree_job.run_tree_job(spark, path, str(tmp_path / "out"), settings=SHALLOW)
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).orderBy("line_id")
+    assert [row.line for row in quarantine.collect()] == further
+
+
+def test_the_regression_program_takes_its_width_from_the_lines(spark, tmp_path):
+    fields = [line.split(",") for line in samples.clean_lines(300)]
+    narrow = [",".join(line[:12] + line[-1:]) for line in fields]
+    odd = [",".join(fields[0]), "", "0,0,0,x" + ",0" * 8 + ",normal"]
+    path = write_lines(tmp_path / "in.csv", narrow + odd)
+    [run] = regression_job.run_any_width_job(spark, path, str(tmp_path / "out")).collect()
+    assert (run.n_features, run.valid_lines, run.coefficients.count(":")) == (12, 300, 12)
+    assert run.cv_test_auc > 0.9 and read_results(tmp_path / "out" / "results.csv")
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).orderBy("line_id")
+    reasons = [(row.reason, row.bad_feature) for row in quarantine.collect()]
+    assert reasons == [("too_many_fields", None), ("blank", None), ("bad_number", 3)]
+
+
+def test_the_wider_of_equally_common_widths_wins_and_none_is_an_error(spark, tmp_path):
+    assert usual_feature_count(spark, write_lines(tmp_path / "a", ["1,a", "1,2,3,a"])) == 3
+    with pytest.raises(UntrainableDataError, match="no feature"):
+        regression_job.run_any_width_job(spark, write_lines(tmp_path / "b", []), f"{tmp_path}/out")
