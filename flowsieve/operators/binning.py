@@ -1,6 +1,6 @@
 """Operators over the sorted values of each feature: bin edges, equal bins and best cuts.
 
-All of them work on one row per distinct value, never on the records themselves.
+They shuffle sketches or one row per distinct value, never the records themselves.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import summed_label_counts
-from flowsieve.functions.numbers import is_finite
+from flowsieve.functions.numbers import constant_array, is_finite
 from flowsieve.functions.statistics import gini_mass
 from flowsieve.layout import FEATURE_COLUMNS
+from flowsieve.operators.estimates import SKETCH_ACCURACY, for_sketching
 from flowsieve.operators.ordering import range_number, running_totals
 from flowsieve.operators.points import feature_cells, with_features
 from flowsieve.workspace import materialize
@@ -32,30 +33,18 @@ def _cumulate(value_counts: DataFrame, counts: Sequence[str]) -> DataFrame:
 def bin_edges(
     records: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, n_bins: int = N_BINS
 ) -> DataFrame:
-    """The exact quantiles that cut each feature's finite values into equally full bins.
+    """Values that cut each feature's finite values into equally full bins, from one scan.
 
-    Edge k is the smallest value with at least k / `n_bins` of the values at or below it.
+    Edge k stands at rank k / `n_bins`, give or take 0.001 of the values. Only sketches are shuffled.
     """
-    value_counts = (
-        feature_cells(with_features(records, columns))
-        .where(is_finite("feature_value"))
-        .groupBy("feature", "feature_value")
-        .agg(F.count("*").alias("n"))
-    )
+    cells = feature_cells(with_features(records, columns)).where(is_finite("feature_value"))
+    shares = constant_array((edge / n_bins for edge in range(1, n_bins)), "double")
+    edges = F.percentile_approx("feature_value", shares, SKETCH_ACCURACY)
     return (
-        _cumulate(value_counts, ["n"])
-        .selectExpr(
-            "*",
-            f"int((running_n - n) * {n_bins} DIV total_n) + 1 AS first_edge",
-            f"least(int(running_n * {n_bins} DIV total_n), {n_bins - 1}) AS last_edge",
-        )
-        .where("first_edge <= last_edge")
-        .selectExpr(
-            "feature",
-            "explode(sequence(first_edge, last_edge)) AS edge_no",
-            "total_n AS n_values",
-            "feature_value AS edge",
-        )
+        for_sketching(cells, ["feature"])
+        .agg(F.count("*").alias("n_values"), edges.alias("edges"))
+        .selectExpr("feature", "n_values", "posexplode(edges) AS (position, edge)")
+        .selectExpr("feature", "position + 1 AS edge_no", "n_values", "edge")
     )
 
 

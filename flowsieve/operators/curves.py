@@ -6,13 +6,14 @@ into one row before any shuffle by range, so neither a large group nor a common
 in a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import f_measure, label_counts, summed_label_counts
 from flowsieve.operators.ordering import range_number, running_totals
+from flowsieve.workspace import materialize, staged
 
 
 def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,6 +21,14 @@ def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scored.groupBy(*keys, "score").agg(*label_counts())
 
 
+def from_score_counts(
+    scored: DataFrame, keys: Sequence[str], report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A summary that `report` makes of the stored `score_counts`, so from one scan of the rows."""
+    with staged(score_counts(scored, keys), "score-counts") as counts:
+        return materialize(report(counts), "score-summary")
+
+
 def threshold_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The confusion matrix `tp`, `fp`, `tn`, `fn` with every distinct score as `threshold`.
 
@@ -96,7 +105,12 @@ def summarize(thresholds: DataFrame, keys: Sequence[str], *more: Column) -> Data
 
 def best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the score that as `threshold` gives the greatest F1, the largest on ties."""
-    summary = summarize(threshold_counts(scored, keys), keys)
+    return from_score_counts(scored, keys, lambda counts: best_of_counts(counts, keys))
+
+
+def best_of_counts(stored_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`best_thresholds` from a table of `score_counts`."""
+    summary = summarize(accumulate(stored_counts, keys), keys)
     return summary.select(*keys, "threshold", "f_measure", "tp", "fp", "fn")
 
 
@@ -105,11 +119,31 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     AUC is the chance that a label-1 row outscores a label-0 row, ties counting half.
     """
-    counts = with_tied_pairs(score_counts(scored, keys))
-    ranged = counts.withColumn("range_no", range_number(scored, "score"))
+    return from_score_counts(scored, keys, lambda counts: auc_of_counts(counts, keys))
+
+
+def auc_of_counts(stored_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`area_under_roc` from a table of `score_counts`."""
+    range_no = range_number(stored_counts, "score")
+    ranged = with_tied_pairs(stored_counts).withColumn("range_no", range_no)
     return auc_of_ranges(_merge_ranges(ranged, [*keys, "range_no"], "score"), keys, "range_no")
 
 
+def confusion_at(threshold: Column | float) -> list[Column]:
+    """Aggregates `tp`, `fp`, `tn` and `fn` over `score_counts`. A null threshold flags nothing."""
+    flagged = (F.col("score") >= threshold).eqNullSafe(True)
+    cells = {
+        "tp": (flagged, "positives"),
+        "fp": (flagged, "negatives"),
+        "tn": (~flagged, "negatives"),
+        "fn": (~flagged, "positives"),
+    }
+    return [
+        F.sum(F.when(condition, F.col(count)).otherwise(0)).alias(name)
+        for name, (condition, count) in cells.items()
+    ]
+
+
 def with_tied_pairs(counts: DataFrame) -> DataFrame:
     """Add `pairs` for rows that each count one tied score: half of every pair of labels."""
     return counts.withColumn("pairs", F.expr("positives * (negatives / 2D)"))

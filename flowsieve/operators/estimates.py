@@ -29,12 +29,13 @@ def _quantiles(label: int) -> Column:
     return F.percentile_approx(scores, shares, SKETCH_ACCURACY)
 
 
-def _for_sketching(scored: DataFrame, keys: Sequence[str]) -> GroupedData:
-    return scored.coalesce(MAX_SKETCHES).groupBy(*keys)
+def for_sketching(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows grouped so that no group has more than `MAX_SKETCHES` to merge."""
+    return rows.coalesce(MAX_SKETCHES).groupBy(*keys)
 
 
 def _sketch_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _for_sketching(scored, keys).agg(
+    return for_sketching(scored, keys).agg(
         *label_counts(),
         _quantiles(1).alias("positive_scores"),
         _quantiles(0).alias("negative_scores"),
@@ -95,7 +96,7 @@ def estimate_best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFram
     n_candidates = 2 * N_QUANTILES + 1
     shares = constant_array((k / (n_candidates - 1) for k in range(n_candidates)), "double")
     quantiles = F.array_distinct(F.percentile_approx("score", shares, SKETCH_ACCURACY))
-    candidates = _for_sketching(scored.where("label = 1"), keys).agg(quantiles.alias("candidates"))
+    candidates = for_sketching(scored.where("label = 1"), keys).agg(quantiles.alias("candidates"))
     reached = count_at_most(F.col("candidates"), F.col("score"), n_candidates)
     group = Window.partitionBy(*keys)
     from_top = group.orderBy(F.desc_nulls_last("threshold"))

@@ -1,4 +1,8 @@
-"""Evaluate past runs from the rows they scored: `run_id`, `side`, `record_id`, `label`, `score`."""
+"""Evaluate past runs from the rows they scored: `run_id`, `side`, `record_id`, `label`, `score`.
+
+Functions that take `counts` work on the stored score counts per run and side, which
+`curves.from_score_counts` supplies.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +14,7 @@ from flowsieve.layout import DEFAULT_THRESHOLD, TEST, TRAIN
 from flowsieve.operators import curves
 from flowsieve.operators.lookup import look_up
 from flowsieve.operators.points import on_side
+from flowsieve.workspace import staged
 
 RUN = ("run_id",)
 RUN_AND_SIDE = ("run_id", "side")
@@ -39,25 +44,29 @@ def usable_scores(log: DataFrame) -> DataFrame:
 
 def with_tuned_threshold(scored: DataFrame) -> DataFrame:
     """Add each run's best training `threshold`; the default for a run without training rows."""
-    best = curves.best_thresholds(on_side(scored, TRAIN), RUN).select(*RUN, "threshold")
-    return look_up(scored, best, RUN, "left").fillna({"threshold": DEFAULT_THRESHOLD})
+    with staged(curves.score_counts(on_side(scored, TRAIN), RUN), "score-counts") as counts:
+        return _with_best_of(scored, counts)
+
+
+def _with_best_of(rows: DataFrame, training_counts: DataFrame) -> DataFrame:
+    best = curves.best_of_counts(training_counts, RUN).select(*RUN, "threshold")
+    return look_up(rows, best, RUN, "left").fillna({"threshold": DEFAULT_THRESHOLD})
 
 
-def confusion_by_cut(scored: DataFrame) -> DataFrame:
+def confusion_by_cut(counts: DataFrame) -> DataFrame:
     """Confusion matrix, error and accuracy per run and side, at the default and the tuned cut."""
     cuts = f"stack(2, 'default', {DEFAULT_THRESHOLD}D, 'tuned', threshold) AS (cut, threshold)"
     return (
-        with_tuned_threshold(scored)
-        .selectExpr(*RUN_AND_SIDE, "label", "score", cuts)
-        .withColumn("prediction", predict(F.col("threshold")))
+        _with_best_of(counts, on_side(counts, TRAIN))
+        .selectExpr("* EXCEPT (threshold)", cuts)
         .groupBy(*RUN_AND_SIDE, "cut", "threshold")
-        .agg(*confusion_counts())
+        .agg(*curves.confusion_at(F.col("threshold")))
         .withColumns({"error": error_rate(), "accuracy": accuracy()})
     )
 
 
 def thresholds_for_budgets(
-    scored: DataFrame, budgets: Sequence[float] = ALARM_BUDGETS
+    counts: DataFrame, budgets: Sequence[float] = ALARM_BUDGETS
 ) -> DataFrame:
     """Per run and `budget`, the lowest threshold whose training false-alarm rate stays within it.
 
@@ -71,23 +80,22 @@ def thresholds_for_budgets(
         for budget in budgets
     )
     chosen = (
-        curves.threshold_counts(on_side(scored, TRAIN), RUN)
+        curves.accumulate(on_side(counts, TRAIN), RUN)
         .where("fp + tn > 0")
         .groupBy(*RUN)
         .agg(F.expr(f"array({cuts}) AS cuts"))
     )
     keys = [*RUN_AND_SIDE, "budget", "threshold"]
     return (
-        look_up(scored, chosen, RUN)
-        .selectExpr(*RUN_AND_SIDE, "label", "score", "inline(cuts)")
-        .withColumn("prediction", F.zeroifnull(predict(F.col("threshold"))))
+        look_up(counts, chosen, RUN)
+        .selectExpr("* EXCEPT (cuts)", "inline(cuts)")
         .groupBy(*keys)
-        .agg(*confusion_counts())
+        .agg(*curves.confusion_at(F.col("threshold")))
         .selectExpr(*keys, "try_divide(fp, fp + tn) AS fpr", "try_divide(tp, tp + fn) AS tpr")
     )
 
 
-def result_tables(scored: DataFrame) -> DataFrame:
+def result_tables(counts: DataFrame) -> DataFrame:
     """Nine numbered rows per run: counts, class balance, AUCs and the best threshold."""
     figures = "struct(positives, negatives, auc, threshold)"
     rows = ", ".join(
@@ -95,7 +103,7 @@ def result_tables(scored: DataFrame) -> DataFrame:
         for row_no, (description, figure) in enumerate(_RESULT_ROWS.items(), start=1)
     )
     return (
-        curves.summarize(curves.threshold_counts(scored, RUN_AND_SIDE), RUN_AND_SIDE)
+        curves.summarize(curves.accumulate(counts, RUN_AND_SIDE), RUN_AND_SIDE)
         .groupBy(*RUN)
         .agg(*[F.expr(f"max({figures}) FILTER (WHERE side = '{s}') AS {s}") for s in (TRAIN, TEST)])
         .selectExpr(
@@ -107,15 +115,14 @@ def result_tables(scored: DataFrame) -> DataFrame:
     )
 
 
-def metric_spread(scored: DataFrame) -> DataFrame:
+def metric_spread(counts: DataFrame) -> DataFrame:
     """Mean, standard deviation and range over the runs of accuracy and AUC, for each side."""
     accuracies = (
-        scored.withColumn("prediction", predict())
-        .groupBy(*RUN_AND_SIDE)
-        .agg(*confusion_counts())
+        counts.groupBy(*RUN_AND_SIDE)
+        .agg(*curves.confusion_at(DEFAULT_THRESHOLD))
         .select("side", F.lit("accuracy").alias("metric"), accuracy().alias("value"))
     )
-    aucs = curves.area_under_roc(scored, RUN_AND_SIDE).selectExpr(
+    aucs = curves.auc_of_counts(counts, RUN_AND_SIDE).selectExpr(
         "side", "'auc' AS metric", "auc AS value"
     )
     return (
@@ -158,17 +165,23 @@ def mistakes_by_sensor(scored: DataFrame, records: DataFrame) -> DataFrame:
 def most_confident_mistakes(scored: DataFrame, per_label: int = 10) -> DataFrame:
     """For each run and label, the distinct mistakes whose scores are furthest on the wrong side.
 
-    Spark applies the rank limit inside each task first, so few rows reach the final ranking.
+    Spark applies a rank limit before it shuffles. The first ranking is per task, so that a mistake
+    which was logged many times is reduced to one row before the tasks' rows meet.
     """
     label, score = F.col("label"), F.col("score")
-    worst_first = Window.partitionBy(*RUN, "label").orderBy(
-        F.when(label == 1, score).otherwise(-score), "record_id"
+    order = F.when(label == 1, score).otherwise(-score).alias("confidence")
+    mistakes = scored.where(F.col("record_id").isNotNull() & (predict() != label))
+    in_task, overall = (
+        Window.partitionBy(*RUN, "label", *task).orderBy("confidence", "record_id")
+        for task in (["task"], [])
     )
     return (
-        scored.where(F.col("record_id").isNotNull() & (predict() != label))
-        .select(*RUN, "label", "record_id", "score")
+        mistakes.select("*", order, F.spark_partition_id().alias("task"))
+        .withColumn("place", F.dense_rank().over(in_task))
+        .where(F.col("place") <= per_label)
+        .select(*RUN, "label", "record_id", "score", "confidence")
         .distinct()
-        .withColumn("place", F.row_number().over(worst_first))
+        .withColumn("place", F.row_number().over(overall))
         .where(F.col("place") <= per_label)
         .select(*RUN, "label", "place", "record_id", "score")
     )

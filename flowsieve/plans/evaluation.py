@@ -1,5 +1,7 @@
 """Curves, thresholds and reports for earlier runs, from the log of the rows they scored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def _threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
     return curves.threshold_counts(logged_scores(spark, folder), RUN_AND_SIDE)
 
 
+def _summary(
+    spark: SparkSession, folder: str, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return curves.from_score_counts(logged_scores(spark, folder), RUN_AND_SIDE, report)
+
+
 def roc_curve(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The full ROC curve of each run and side, also written as CSV for plotting."""
     points = materialize(curves.roc_points(_threshold_counts(spark, folder), RUN_AND_SIDE), "roc")
@@ -51,17 +59,17 @@ def threshold_predictions(spark: SparkSession, folder: str, output: str | None =
 
 def confusion_and_error(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion matrix, error and accuracy of each run and side, at 0.5 and at its best cut."""
-    return runs.confusion_by_cut(logged_scores(spark, folder))
+    return _summary(spark, folder, runs.confusion_by_cut)
 
 
 def alarm_budget_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Pick each run's thresholds by the false alarms one can afford, and try them on test."""
-    return runs.thresholds_for_budgets(logged_scores(spark, folder))
+    return _summary(spark, folder, runs.thresholds_for_budgets)
 
 
 def run_result_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each run's counts, class balance, threshold and AUCs, also written as one CSV per run."""
-    results = materialize(runs.result_tables(logged_scores(spark, folder)), "results")
+    results = _summary(spark, folder, runs.result_tables)
     target = output_folder(spark, output, "run-results") / "results"
     sinks.write_result_tables(results, target, "run_id")
     return results
@@ -69,7 +77,7 @@ def run_result_table(spark: SparkSession, folder: str, output: str | None = None
 
 def run_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, spread and range of accuracy and AUC over the runs, on train and on test."""
-    return runs.metric_spread(logged_scores(spark, folder))
+    return _summary(spark, folder, runs.metric_spread)
 
 
 def errors_by_sensor(spark: SparkSession, folder: str) -> DataFrame:

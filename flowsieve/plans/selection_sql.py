@@ -1,6 +1,6 @@
 """The results of the selection plans that need no p-value, stated in DuckDB SQL."""
 
-from flowsieve.plans.inputs_sql import ALL_CELLS, HISTORY, MESSAGES, chi_squared, value_counts
+from flowsieve.plans.inputs_sql import HISTORY, MESSAGES, chi_squared, value_counts
 
 _VALUE_COUNTS = f"{HISTORY}, {value_counts('history')}"
 
@@ -43,17 +43,6 @@ SELECT feature, n_values::INTEGER AS n_bins, statistic,
 FROM tested
 """
 
-FEATURE_BIN_EDGES = f"""
-WITH {ALL_CELLS},
-sorted AS (
-    SELECT feature, count(*) AS n_values, list(cell ORDER BY cell) AS cells
-    FROM cells WHERE isfinite(cell) GROUP BY feature
-)
-SELECT feature, unnest(range(1, 32))::INTEGER AS edge_no, n_values,
-    unnest(list_transform(range(1, 32), lambda k: cells[ceil(k * n_values / 32)::BIGINT])) AS edge
-FROM sorted
-"""
-
 GINI_BEST_SPLITS = f"""
 WITH {_VALUE_COUNTS},
 sides AS (

@@ -14,7 +14,6 @@ from flowsieve.plans.inputs import (
     feed_points,
     history,
     lasting_delivery,
-    messages,
     split_history,
     stored_trees,
     temporary_delivery,
@@ -101,14 +100,19 @@ def tree_versus_logistic(spark: SparkSession, folder: str, seed: int = DEFAULT_S
 
 def stored_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each message of later traffic with each stored tree."""
-    trees = stored_trees(spark, folder)
-    return routing.classify_all(messages(spark, folder), trees, ["message_id"])
+    return _feed_verdicts(spark, folder)
 
 
 def stored_tree_detection_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Which classes of later traffic each stored tree catches, also those that history lacks."""
-    trees, records = stored_trees(spark, folder), CONNECTIONS.read(spark, folder)
-    return audit.detection_by_class(messages(spark, folder), trees, records)
+    verdicts = _feed_verdicts(spark, folder, "class_name")
+    return audit.detection_by_class(verdicts, CONNECTIONS.read(spark, folder))
+
+
+def _feed_verdicts(spark: SparkSession, folder: str, *kept: str) -> DataFrame:
+    points, trees = feed_points(spark, folder), stored_trees(spark, folder)
+    leaves = routing.gather_leaves(points, trees, ["message_id", *kept])
+    return routing.spell_out(first_deliveries(leaves))
 
 
 def stored_tree_rules(spark: SparkSession, folder: str) -> DataFrame:

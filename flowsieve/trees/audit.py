@@ -100,16 +100,14 @@ def feature_importance(points: DataFrame, trees: Mapping[int, Tree]) -> DataFram
     )
 
 
-def detection_by_class(
-    points: DataFrame, trees: Mapping[int, Tree], earlier: DataFrame
-) -> DataFrame:
-    """Per tree and `class_name`, the share of the points that it flags as anomalous.
+def detection_by_class(verdicts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per tree and `class_name`, the share of the verdicts that flag an anomaly.
 
     `is_new` marks the classes that the `earlier` rows lack.
     """
     known = earlier.selectExpr("class_name", "true AS is_known").distinct()
     return (
-        classify_all(points.where("class_name IS NOT NULL"), trees, ["class_name"])
+        verdicts.where("class_name IS NOT NULL")
         .groupBy("tree_id", "class_name")
         .agg(F.expr("count(*) AS n_messages"), F.expr("count_if(prediction = 1) AS n_flagged"))
         .join(known, "class_name", "left")

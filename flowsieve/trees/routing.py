@@ -8,7 +8,7 @@ trees and nodes there are, so the JVM compiles it.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.fence import fenced
@@ -39,6 +39,35 @@ def classify(points: DataFrame, tree: Tree, kept: Sequence[str]) -> DataFrame:
     return classify_all(points, {0: tree}, kept).drop("tree_id")
 
 
+def gather_leaves(points: DataFrame, trees: Mapping[int, Tree], kept: Sequence[str]) -> DataFrame:
+    """One narrow row per point: the `kept` columns, and the `leaves` it reaches in all trees.
+
+    This is the cheap form in which to drop copies, before `spell_out` multiplies the rows.
+    """
+    lookups = [_lookups(tree_id, tree) for tree_id, tree in trees.items()]
+    levels = constant_array(range(max((tree.depth for tree in trees.values()), default=0)), "int")
+
+    def leaf(tree: Column) -> Column:
+        def move(place: Column, _level: Column) -> Column:
+            goes_right = F.col("features")[tree.tested[place]] > tree.thresholds[place]
+            return tree.left_places[place] + F.coalesce(goes_right.cast("int"), F.lit(1))
+
+        def describe(place: Column) -> Column:
+            leaf_no, prediction = tree.node_nos[place], tree.predictions[place]
+            return F.struct(tree.tree_id, leaf_no.alias("leaf_no"), prediction.alias("prediction"))
+
+        return F.aggregate(levels, tree.place, move, describe)
+
+    leaves = F.transform(constant_array(lookups, _TREE_TYPE), leaf)
+    return points.select(*kept, leaves.alias("leaves"))
+
+
+def spell_out(gathered: DataFrame) -> DataFrame:
+    """Turn the result of `gather_leaves` into that of `classify_all`."""
+    rows = gathered.selectExpr("* EXCEPT (leaves)", "inline_outer(leaves)")
+    return rows.where("tree_id IS NOT NULL").selectExpr("tree_id", "* EXCEPT (tree_id)")
+
+
 def _lookups(tree_id: int, tree: Tree) -> dict:
     """The arrays of a tree, indexed by place: a node's position among the sorted node numbers.
 

@@ -37,7 +37,6 @@ STATED = {
     selection.chi2_statistics: selection_sql.CHI2_STATISTICS,
     selection.chi2_binned_statistics: selection_sql.CHI2_BINNED_STATISTICS,
     selection.feature_drift: selection_sql.FEATURE_DRIFT,
-    selection.feature_bin_edges: selection_sql.FEATURE_BIN_EDGES,
     selection.gini_best_splits: selection_sql.GINI_BEST_SPLITS,
     trees.stored_tree_predictions: trees_sql.STORED_TREE_PREDICTIONS,
     trees.stored_tree_detection_by_class: trees_sql.STORED_TREE_DETECTION_BY_CLASS,
@@ -82,6 +81,8 @@ def test_plan_returns_what_its_sql_states(spark, small, awkward, one_label, no_t
         trees.stored_tree_errors,
         regression.stored_logistic_scores,
         regression.stored_logistic_quality,
+        regression.feed_margin_ranking,
+        regression.paired_auc_test,
         streams.stream_logistic_alerts,
         streams.stream_tree_confusion,
     ],

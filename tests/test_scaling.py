@@ -100,6 +100,49 @@ def test_both_branches_of_running_totals_share_one_scan(spark, tiny, explain):
     assert explain(evaluation.f_measure_curve(spark, tiny)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "plan", [trees.stored_tree_predictions, trees.stored_tree_detection_by_class]
+)
+def test_copies_are_dropped_without_shuffling_their_features(spark, tiny, explain, plan):
+    shuffled = re.findall(r"\) Exchange\n(Input.*)", explain(plan(spark, tiny), "formatted"))
+    assert shuffled and "features" not in "".join(shuffled)
+    assert "first(features" not in explain(plan(spark, tiny))
+
+
+def test_bin_edges_take_one_scan_and_one_shuffle(spark, tiny, explain):
+    plan = explain(selection.feature_bin_edges(spark, tiny))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "connections" in plan
+
+
+def test_mistakes_are_limited_before_the_first_shuffle(spark, tiny, explain):
+    below_shuffles = explain(evaluation.worst_mistakes(spark, tiny)).rpartition("Exchange")[2]
+    assert "WindowGroupLimit" in below_shuffles
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        evaluation.auc_exact,
+        evaluation.best_threshold,
+        evaluation.confusion_and_error,
+        evaluation.alarm_budget_thresholds,
+        evaluation.run_spread,
+    ],
+)
+def test_summaries_read_the_log_once(spark, tiny, monkeypatch, plan):
+    scores, n_read = inputs.logged_scores(spark, tiny), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    watched = scores.mapInArrow(counted, scores.schema)
+    monkeypatch.setattr(evaluation, "logged_scores", lambda *_: watched)
+    plan(spark, tiny).collect()
+    assert n_read.value == scores.count()
+
+
 def test_no_range_gets_many_distinct_scores(skewed_scores):
     distinct = skewed_scores.select("score").distinct()
     sizes = distinct.groupBy(ordering.range_number(skewed_scores, "score")).count().collect()
@@ -116,9 +159,9 @@ def test_curves_are_exact_across_ranges(skewed_scores):
         assert run.auc == pytest.approx(brute_force.auc(own.score, own.label), rel=1e-12)
 
 
-@pytest.mark.parametrize("max_broadcast_chunks", [0, 1000])
-def test_rows_are_numbered_across_partitions(spark, monkeypatch, max_broadcast_chunks):
-    monkeypatch.setattr(ordering, "MAX_BROADCAST_CHUNKS", max_broadcast_chunks)
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_rows_are_numbered_across_partitions(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     with spark_settings(spark, AS_IF_LARGE):
         numbered = ordering.number_rows(spark.range(5000), [F.desc("id")], "number")
         assert sorted(map(tuple, numbered.collect())) == [(n, 4999 - n) for n in range(5000)]
