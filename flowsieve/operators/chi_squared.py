@@ -18,6 +18,11 @@ from flowsieve.workspace import materialize
 N_SELECTED = 30
 FALSE_POSITIVE_RATE = 0.05
 
+TIER_COLUMNS = (
+    "feature int, n bigint, n_values bigint, positives bigint, negatives bigint,"
+    " squares decimal(38, 0), variance double"
+)
+
 
 def value_counts(points: DataFrame) -> DataFrame:
     """`positives` and `negatives` per `feature` and `feature_value`. Works on streams too.
@@ -72,24 +77,64 @@ def contingency_table(counts: DataFrame) -> DataFrame:
 
 def statistics(counts: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """`n_records`, `n_values`, `dof` and `statistic` for every feature, from its value counts."""
-    return _subset_statistics(counts.withColumn("subset", F.lit(0)), 1, n_features).drop("subset")
+    return statistics_of_tiers(_tiers(counts.withColumn("subset", F.lit(0))), n_features)
 
 
-def _subset_statistics(counts: DataFrame, n_subsets: int, n_features: int) -> DataFrame:
-    """With two labels, the statistic is the sum over values of (p - n*r)^2 / (n*r*(1-r)).
+def statistics_of_tiers(tiers: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """`statistics` from a row per `feature` and `n`, which sums the values that have n records.
 
-    Here n counts a value's records, p its positives, and r is the overall share of positives.
-    r is known only after the scan, so values with equal n are first reduced to the mean and
-    variance of p. N records have at most sqrt(2N) different n, few enough for a window, and no
-    difference of large sums loses digits.
+    A row has `n_values`, their `positives` and `negatives`, and the `variance` of their positives.
+    """
+    columns = ("feature", "n", "n_values", "positives", "negatives", "variance")
+    return _subset_statistics(tiers.selectExpr("0 AS subset", *columns), 1, n_features).drop("subset")
+
+
+def corrected_tiers(tiers: DataFrame, changed: DataFrame) -> DataFrame:
+    """Move the values whose counts have grown to their new tiers, which have `TIER_COLUMNS`.
+
+    `changed` has these values' `positives` and `negatives`, and how many of each are `added`.
+    Squares are summed as whole numbers, so any number of corrections loses no digit.
     """
-    tiers = counts.groupBy("subset", "feature", F.expr("positives + negatives AS n")).agg(
+    earlier = "positives - added.positives, negatives - added.negatives"
+    moves = changed.selectExpr(
+        "feature", f"stack(2, 1L, positives, negatives, -1L, {earlier}) AS (sign, p, q)"
+    ).selectExpr(
+        "feature",
+        "p + q AS n",
+        "sign AS n_values",
+        "sign * p AS positives",
+        "sign * q AS negatives",
+        "CAST(p AS decimal(38, 0)) * (sign * p) AS squares",
+    )
+    scatter = "squares * n_values - CAST(positives AS decimal(38, 0)) * positives"
+    return (
+        moves.where("n > 0")
+        .unionByName(tiers.drop("variance"))
+        .groupBy("feature", "n")
+        .agg(*[F.sum(c).alias(c) for c in ("n_values", "positives", "negatives", "squares")])
+        .where("n_values > 0")
+        .selectExpr("*", f"double({scatter}) / n_values / n_values AS variance")
+    )
+
+
+def _tiers(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("subset", "feature", F.expr("positives + negatives AS n")).agg(
         F.count("*").alias("n_values"),
         *summed_label_counts(),
         F.var_pop("positives").alias("variance"),
     )
+
+
+def _subset_statistics(tiers: DataFrame, n_subsets: int, n_features: int) -> DataFrame:
+    """With two labels, the statistic is the sum over values of (p - n*r)^2 / (n*r*(1-r)).
+
+    Here n counts a value's records, p its positives, and r is the overall share of positives.
+    r is known only after the scan, so values with equal n are first reduced to a tier: the mean
+    and variance of p. N records have at most sqrt(2N) different n, few enough for a window, and no
+    difference of large sums loses digits.
+    """
     # An empty tier for each feature gives it a row even when there are no records.
-    empty_tiers = counts.sparkSession.range(0, n_subsets * n_features, 1, 1).selectExpr(
+    empty_tiers = tiers.sparkSession.range(0, n_subsets * n_features, 1, 1).selectExpr(
         f"int(id DIV {n_features}) AS subset",
         f"int(id % {n_features}) AS feature",
         *[f"0L AS {name}" for name in ("n", "n_values", "positives", "negatives")],
@@ -151,7 +196,8 @@ def rank_features(
     points: DataFrame, subsets: Sequence[Column], n_features: int = N_FEATURES
 ) -> list[list[int]]:
     """For each subset of the points, all features from the lowest p-value to the highest."""
-    tested = _subset_statistics(subset_value_counts(points, subsets), len(subsets), n_features)
+    tiers = _tiers(subset_value_counts(points, subsets))
+    tested = _subset_statistics(tiers, len(subsets), n_features)
     ordered = F.array_sort(F.collect_list(F.struct(*_rank_order())))
     rankings = with_p_values(tested).groupBy("subset").agg(ordered.getField("feature"))
     return [ranking for _, ranking in sorted(rankings.collect())]

@@ -118,8 +118,12 @@ class StoragePath:
         try:
             yield scratch
         finally:
-            files, path = scratch._resolve()
-            files.delete(path, True)
+            scratch.remove()
+
+    def remove(self) -> None:
+        """Delete what is here. Only for a path that the caller itself has made in this run."""
+        files, path = self._resolve()
+        files.delete(path, True)
 
     def _resolve(self):
         """Hadoop's file system and path objects for this location."""

@@ -10,9 +10,12 @@ from flowsieve.functions.labels import anomaly_label, confusion_counts, error_ra
 from flowsieve.functions.numbers import percent
 from flowsieve.functions.periods import hour_start
 from flowsieve.operators import chi_squared, curves
+from flowsieve.operators.points import labelled, message_points
 from flowsieve.operators.redelivery import first_deliveries, labelled_messages
 from flowsieve.operators.runs import RUN_AND_SIDE, usable_scores
 from flowsieve.sources.storage import StoragePath
+from flowsieve.sources.versions import VersionedTable
+from flowsieve.streaming.counting import running_value_counts
 from flowsieve.streaming.job import StreamJob
 from flowsieve.trees import routing
 from flowsieve.trees.model import Tree
@@ -20,8 +23,36 @@ from flowsieve.trees.model import Tree
 SCORE_BINS = 1000
 
 
-class HourlyBalance(StreamJob):
-    """Keeps a row per UTC hour of capture in `hours`, corrected by messages however late."""
+class Monitor(StreamJob):
+    """Publishes a new version of the table `TABLE`, which has `COLUMNS`, after each batch."""
+
+    TABLE: str
+    COLUMNS: str
+
+    def __init__(self, folder: StoragePath):
+        super().__init__(folder)
+        self._current = VersionedTable(folder / self.TABLE, self.COLUMNS)
+
+    def result(self) -> DataFrame:
+        """The table of the last complete batch, also while the next runs or after it failed."""
+        return self._current.read()
+
+    def _keep_current(self, totals: DataFrame, mode: str = "complete") -> DataStreamWriter:
+        """The totals live in Spark's state, so a replayed batch gives the same version again."""
+        return totals.writeStream.outputMode(mode).foreachBatch(self._publish)
+
+    def _publish(self, totals: DataFrame, batch_id: int) -> None:
+        self._current.publish(totals, batch_id)
+
+
+class HourlyBalance(Monitor):
+    """Keeps the messages of each UTC hour of capture by label, however late they come."""
+
+    TABLE = "hours"
+    COLUMNS = (
+        "hour_start timestamp, normal_messages bigint, anomaly_messages bigint,"
+        " unlabelled_messages bigint, anomaly_pct double"
+    )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         messages = stream.where(F.col("captured_at").isNotNull()).select(
@@ -39,67 +70,62 @@ class HourlyBalance(StreamJob):
             )
         )
         share = percent(F.col("anomaly_messages"), F.expr("normal_messages + anomaly_messages"))
-        return self._keep_current(totals.withColumn("anomaly_pct", share), "hours")
+        return self._keep_current(totals.withColumn("anomaly_pct", share))
 
-    def result(self) -> DataFrame:
-        """The normal, anomalous and unlabelled messages of each hour."""
-        return self._read(
-            "hours",
-            "hour_start timestamp, normal_messages bigint, anomaly_messages bigint,"
-            " unlabelled_messages bigint, anomaly_pct double",
-        )
 
+class TreeConfusion(Monitor):
+    """Keeps each tree's confusion matrix and error on the labelled messages."""
 
-class TreeConfusion(StreamJob):
-    """Keeps the confusion matrix of each tree on the labelled messages in `trees`."""
+    TABLE = "trees"
+    COLUMNS = "tree_id bigint, tp bigint, fp bigint, tn bigint, fn bigint, error double"
 
     def __init__(self, folder: StoragePath, trees: Mapping[int, Tree]):
         super().__init__(folder)
         self._trees = trees
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        verdicts = routing.classify_all(labelled_messages(stream), self._trees, ["label"])
+        points = labelled(message_points(stream))
+        leaves = routing.gather_leaves(points, self._trees, ["message_id", "label"])
+        verdicts = routing.spell_out(first_deliveries(leaves))
         totals = verdicts.groupBy("tree_id").agg(*confusion_counts())
-        return self._keep_current(totals.withColumn("error", error_rate()), "trees")
-
-    def result(self) -> DataFrame:
-        """Each tree's confusion matrix and error."""
-        return self._read(
-            "trees", "tree_id bigint, tp bigint, fp bigint, tn bigint, fn bigint, error double"
-        )
+        return self._keep_current(totals.withColumn("error", error_rate()))
 
 
-class FeatureDependence(StreamJob):
-    """Keeps each feature's chi-squared statistic against the label in `features`.
+class FeatureDependence(Monitor):
+    """Keeps each feature's chi-squared statistic against the label.
 
-    The state holds the label counts of each distinct feature value, spread over the executors.
-    The statistics are taken from all of it after each batch, so choose a long interval.
+    The state holds the label counts of each distinct feature value, spread over the executors. A
+    batch reads only the values that it changes, and corrects the small table `tiers` by them.
     """
 
+    TABLE = "features"
+    COLUMNS = "feature int, n_messages bigint, n_values bigint, dof bigint, statistic double"
+
+    def __init__(self, folder: StoragePath):
+        super().__init__(folder)
+        self._tiers = VersionedTable(folder / "tiers", chi_squared.TIER_COLUMNS)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        totals = chi_squared.value_counts(labelled_messages(stream))
-        return self._keep_current(totals, "features", chi_squared.statistics)
+        return self._keep_current(running_value_counts(labelled_messages(stream)), "update")
+
+    def _publish(self, totals: DataFrame, batch_id: int) -> None:
+        earlier = self._tiers.read(before=batch_id)
+        self._tiers.publish(chi_squared.corrected_tiers(earlier, totals), batch_id)
+        tested = chi_squared.statistics_of_tiers(self._tiers.read(before=batch_id + 1))
+        super()._publish(tested.withColumnRenamed("n_records", "n_messages"), batch_id)
 
-    def result(self) -> DataFrame:
-        """Each feature's statistic over all messages so far."""
-        columns = "feature int, n_records bigint, n_values bigint, dof bigint, statistic double"
-        return self._read("features", columns).withColumnRenamed("n_records", "n_messages")
 
+class RunningAuc(Monitor):
+    """Keeps the label counts and the AUC of each run and side, from 1,000 score bins each."""
 
-class RunningAuc(StreamJob):
-    """Keeps the AUC of each run and side in `runs`, from a state of 1,000 score bins each."""
+    TABLE = "runs"
+    COLUMNS = "run_id bigint, side string, positives bigint, negatives bigint, auc double"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         score_bin = F.expr(f"least(floor(score * {SCORE_BINS}), {SCORE_BINS - 1}) AS score_bin")
         totals = usable_scores(stream).groupBy(*RUN_AND_SIDE, score_bin).agg(*label_counts())
-        return self._keep_current(totals, "runs", self._report)
-
-    @staticmethod
-    def _report(bins: DataFrame) -> DataFrame:
-        return curves.auc_of_ranges(curves.with_tied_pairs(bins), RUN_AND_SIDE, "score_bin")
+        return self._keep_current(totals)
 
-    def result(self) -> DataFrame:
-        """The label counts and the AUC of each run and side."""
-        return self._read(
-            "runs", "run_id bigint, side string, positives bigint, negatives bigint, auc double"
-        )
+    def _publish(self, totals: DataFrame, batch_id: int) -> None:
+        aucs = curves.auc_of_ranges(curves.with_tied_pairs(totals), RUN_AND_SIDE, "score_bin")
+        super()._publish(aucs, batch_id)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowsieve.functions.sampling import DEFAULT_SEED
+from flowsieve.functions.sampling import DEFAULT_SEED, is_train
+from flowsieve.jobs.regression_job import write_run
+from flowsieve.jobs.timing import Stopwatch
 from flowsieve.operators.points import message_points
 from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.regression.fitting import fit_model
 from flowsieve.regression.model import UNTUNED
 from flowsieve.regression.registry import ModelRegistry
 from flowsieve.regression.scoring import classify
-from flowsieve.regression.training import Run, train_runs
+from flowsieve.regression.training import train_runs, with_best_threshold
 from flowsieve.sources.storage import StoragePath
 from flowsieve.streaming.job import StreamJob
 
@@ -31,14 +33,20 @@ class LiveScoring(StreamJob):
         if not self.registry.latest_version():
             self.registry.publish(fit_model(points, UNTUNED).model)
 
-    def refit(self, points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Run:
-        """Split, select, tune and evaluate on labelled points, and publish the tuned model.
+    def refit(self, points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> int:
+        """Run the whole regression program on labelled points, and return the version it publishes.
 
-        Call it inside `running`, as often as needed: batches that start afterwards use the model.
+        Its ROC, predictions and results go to `runs/version=<n>`. Then the tuned model, cut at its
+        own best threshold, is published. Call it inside `running`, as often as needed: batches
+        that start afterwards use the model.
         """
+        clock = Stopwatch()
         [run] = train_runs(points, key, [seed])
-        self.registry.publish(run.tuned.model)
-        return run
+        reports = self.folder / "runs" / f"version={self.registry.latest_version() + 1}"
+        with reports.replacing() as draft:
+            write_run(points, key, run, draft, clock, n_rejected=0)
+        train = points.where(is_train(key, seed))
+        return self.registry.publish(with_best_threshold(train, run.tuned.model))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self.registry.latest_version():
@@ -47,7 +55,11 @@ class LiveScoring(StreamJob):
         return first_deliveries(points).writeStream.foreachBatch(self._score_batch)
 
     def _score_batch(self, points: DataFrame, batch_id: int) -> None:
-        version = self.registry.latest_version()
+        # The choice is recorded first, so that a replay gives the scores that readers have seen.
+        choice = self.folder / "batch-models" / str(batch_id)
+        if not choice.exists():
+            choice.publish_text(str(self.registry.latest_version()))
+        version = int(choice.read_text())
         scores = classify(points, self.registry.load(version), ["message_id"])
         self._append_batch(scores.withColumn("model_version", F.lit(version)), "scores", batch_id)
 

@@ -10,13 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowsieve.operators import chi_squared
 from flowsieve.plans import inputs, streams, streams_sql
 from flowsieve.regression.model import LogisticModel
 from flowsieve.regression.online import Learner, learn
 from flowsieve.sources.storage import StoragePath
 from flowsieve.sources.tables import CONNECTION_FEED
-from flowsieve.streaming.monitors import HourlyBalance
+from flowsieve.sources.versions import VersionedTable
+from flowsieve.streaming import serving
+from flowsieve.streaming.monitors import FeatureDependence, HourlyBalance
 from flowsieve.streaming.serving import LiveScoring
+from flowsieve.workspace import materialize
 from tests import brute_force, samples
 from tests.brute_force import assert_same_rows, by_key, run_sql
 
@@ -96,6 +100,55 @@ def test_one_file_per_batch_gives_the_same_result(spark, awkward, tmp_path):
     assert (tmp_path / "out" / "checkpoint" / "commits" / "2").exists()
 
 
+def test_the_last_whole_table_is_read_during_a_batch_and_after_its_failure(spark, tmp_path):
+    arrivals, rows = Arrivals(tmp_path / "in", "connection_feed"), samples.messages()
+    job, during = HourlyBalance(StoragePath(spark, str(tmp_path / "out"))), []
+
+    def read_and_fail(_draft, _target):
+        during.extend(sorted(job.result().collect()))
+        raise RuntimeError("stopped by the test")
+
+    arrivals.add(rows[:200])
+    before = sorted(job.catch_up(CONNECTION_FEED.stream(spark, arrivals.folder)).collect())
+    arrivals.add(rows[200:])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoragePath, "take_place_of", read_and_fail)
+        job.catch_up(CONNECTION_FEED.stream(spark, arrivals.folder))
+    assert before and during == before == sorted(job.result().collect())
+    resumed = job.catch_up(CONNECTION_FEED.stream(spark, arrivals.folder))
+    assert_same_rows(resumed, run_sql(arrivals.folder, streams_sql.STREAM_HOURLY_CLASS_BALANCE))
+
+
+def test_a_table_retires_only_the_old_versions_of_its_own_run(spark, tmp_path):
+    def table() -> VersionedTable:
+        return VersionedTable(StoragePath(spark, str(tmp_path)), "id bigint", n_kept=2)
+
+    table().publish(spark.range(1), 0)
+    later = table()
+    for number in range(5):
+        later.publish(spark.range(number + 1), number)
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"version={n}" for n in (0, 3, 4)]
+    assert (table().read().count(), table().read(before=4).count()) == (5, 4)
+
+
+def test_a_small_batch_emits_only_the_feature_values_that_it_holds(spark, tmp_path, monkeypatch):
+    arrivals, emitted = Arrivals(tmp_path / "in", "connection_feed"), []
+    correct = chi_squared.corrected_tiers
+
+    def watch(tiers, changed):
+        changed = materialize(changed, "changed")
+        emitted.append(changed.count())
+        return correct(tiers, changed)
+
+    monkeypatch.setattr(chi_squared, "corrected_tiers", watch)
+    job = FeatureDependence(StoragePath(spark, str(tmp_path / "out")))
+    for part in (samples.messages(), [{"message_id": -9, "features": [1] * 41, "class_name": "x"}]):
+        arrivals.add(part)
+        result = job.catch_up(CONNECTION_FEED.stream(spark, arrivals.folder))
+    assert emitted[0] > 300 and emitted[1:] == [41]
+    assert_same_rows(result, run_sql(arrivals.folder, streams_sql.STREAM_CHI2_STATISTICS))
+
+
 def test_the_online_model_learns_each_message_once(spark, small, tmp_path):
     arrivals = Arrivals(tmp_path / "in", "connection_feed")
     rows = pq.read_table(f"{small}/connection_feed.parquet").to_pylist()
@@ -166,6 +219,38 @@ def test_the_refitted_model_scores_later_traffic(spark, small, tmp_path):
     assert auc(registry.load(2)) > max(auc(registry.load(1)), 0.85)
 
 
+def test_a_file_that_arrives_during_a_refit_is_scored_at_once(spark, awkward, tmp_path, monkeypatch):
+    arrivals, rows = Arrivals(tmp_path / "in", "connection_feed"), samples.messages()
+    job, write_run = LiveScoring(StoragePath(spark, str(tmp_path))), serving.write_run
+
+    def receive_then_write(*arguments, **options):
+        arrivals.add(rows[:200])
+        wait_for(tmp_path / "scores" / "batch=0" / "_SUCCESS")
+        return write_run(*arguments, **options)
+
+    monkeypatch.setattr(serving, "write_run", receive_then_write)
+    job.registry.publish(LogisticModel(-1.0))
+    Path(arrivals.folder, "connection_feed.parquet").mkdir()
+    with job.running(CONNECTION_FEED.stream(spark, arrivals.folder)):
+        assert job.refit(inputs.history(spark, awkward), "record_id") == 2
+        arrivals.add(rows[200:])
+    got = by_key(job.result(), "message_id")
+    assert list(got.model_version) == [1 if number < 200 else 2 for number in got.index]
+    for output in ("roc", "predictions/side=train", "predictions/side=test", "results.csv"):
+        assert (tmp_path / "runs" / "version=2" / output).exists()
+
+
+def test_a_replayed_batch_keeps_its_model(spark, tmp_path):
+    arrivals = Arrivals(tmp_path / "in", "connection_feed")
+    arrivals.add(samples.messages())
+    job = LiveScoring(StoragePath(spark, str(tmp_path / "out")))
+    stream = CONNECTION_FEED.stream(spark, arrivals.folder)
+    job.registry.publish(LogisticModel(-1.0))
+    stop_before_commit(lambda: job.catch_up(stream))
+    job.registry.publish(LogisticModel(1.0))
+    assert {row.model_version for row in job.catch_up(stream).collect()} == {1}
+
+
 def test_scoring_cannot_start_without_a_model(spark, awkward, tmp_path):
     job = LiveScoring(StoragePath(spark, str(tmp_path)))
     with pytest.raises(ValueError, match="publish a first model"):
