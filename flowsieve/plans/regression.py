@@ -20,7 +20,7 @@ from flowsieve.plans.inputs import (
     stored_models,
     temporary_delivery,
 )
-from flowsieve.regression import audit, scoring, studies
+from flowsieve.regression import audit, margins, scoring, studies
 from flowsieve.regression.fitting import fit_model
 from flowsieve.regression.model import TUNED, UNTUNED
 from flowsieve.regression.registry import ModelRegistry
@@ -149,3 +149,15 @@ def stored_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
 def stored_logistic_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, AUC and best threshold of each stored model, to choose between them."""
     return audit.model_quality(history(spark, folder), stored_models(spark, folder))
+
+
+def feed_margin_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all later traffic for review by each stored model's log-odds, the highest first."""
+    points, models = feed_points(spark, folder), stored_models(spark, folder)
+    gathered = first_deliveries(scoring.gather_margins(points, models, ["message_id"]))
+    return margins.rank_by_margin(scoring.spell_out(gathered).drop("prediction"))
+
+
+def paired_auc_test(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair of stored models, whether their difference in AUC could be chance."""
+    return margins.compare_aucs(history(spark, folder), "record_id", stored_models(spark, folder))

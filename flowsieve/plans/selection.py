@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import binning, chi_squared, drift
-from flowsieve.operators.points import feature_columns
+from flowsieve.operators.points import feature_columns, record_points
 from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.plans.inputs import feed_points, history, messages
+from flowsieve.regression.correlations import correlate_features
 from flowsieve.sources.tables import CONNECTIONS
 
 
@@ -41,6 +42,11 @@ def chi2_binned_statistics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each pair of features repeats one another, by values and by ranks."""
+    return correlate_features(record_points(CONNECTIONS.read(spark, folder)), "record_id")
+
+
 def selected_features_on_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Choose 30 features on history, and reduce each message of later traffic to them."""
     selected = feature_columns(chi_squared.select_features(history(spark, folder)), prefix="s")

@@ -160,6 +160,13 @@ def packed(
         yield PointBlocks(blocks, divisions, n_partitions)
 
 
+def moments_of(points: DataFrame) -> Moments | None:
+    """The moments of points that need no label, from one scan and without caching them."""
+    rows = points.selectExpr("array(0, 0) AS label_and_parts", "features")
+    blocks = PointBlocks(rows.mapInArrow(_pack, _BLOCK_COLUMNS), ["whole"], partition_count(rows))
+    return blocks.moments(ALL_POINTS)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block is a matrix with a row for the labels, for each division and for each feature."""
     for batch in batches:

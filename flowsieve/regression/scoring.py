@@ -12,14 +12,29 @@ from flowsieve.regression.model import LogisticModel
 _VERDICTS_TYPE = "array<struct<model_id: bigint, score: double, prediction: int>>"
 
 
+def margin(model: LogisticModel) -> Column:
+    """The model's log-odds of label 1 for a point, named `margin`.
+
+    It still tells points apart whose probabilities round to 0 or 1.
+    """
+    return F.expr(f"{_margin_sql(model)} AS margin")
+
+
 def score(model: LogisticModel) -> Column:
     """The model's probability of label 1 for a point, named `score`."""
-    # The sum is taken in units so large that it cannot overflow, which could give inf - inf.
-    # The unit is a power of two, so it changes no digit of the result.
-    unit = 2.0 ** math.frexp(1 + sum(abs(weight) for weight in model.weights))[1]
-    terms = [f"{model.intercept / unit!r}D"]
-    terms += [f"{weight / unit!r}D * features[{feature}]" for feature, weight in model.terms]
-    return F.expr(f"1 / (1 + exp({-unit!r}D * ({' + '.join(terms)}))) AS score")
+    return F.expr(f"1 / (1 + exp(-({_margin_sql(model)}))) AS score")
+
+
+def gather_margins(
+    points: DataFrame, models: Mapping[int, LogisticModel], kept: Sequence[str]
+) -> DataFrame:
+    """Like `gather_verdicts`, with each model's `margin` in place of its score."""
+    verdicts = [
+        F.struct(F.lit(model_id), margin(model), predict(model.threshold, score(model)))
+        for model_id, model in models.items()
+    ]
+    margins_type = _VERDICTS_TYPE.replace("score", "margin")
+    return points.select(*kept, F.array(*verdicts).cast(margins_type).alias("verdicts"))
 
 
 def classify(points: DataFrame, model: LogisticModel, kept: Sequence[str]) -> DataFrame:
@@ -55,6 +70,15 @@ def spell_out(gathered: DataFrame) -> DataFrame:
     )
 
 
+def _margin_sql(model: LogisticModel) -> str:
+    # The sum is taken in units so large that it cannot overflow, which could give inf - inf.
+    # The unit is a power of two, so it changes no digit of the result.
+    unit = 2.0 ** math.frexp(1 + sum(abs(weight) for weight in model.weights))[1]
+    terms = [f"{model.intercept / unit!r}D"]
+    terms += [f"{weight / unit!r}D * features[{feature}]" for feature, weight in model.terms]
+    return f"{unit!r}D * ({' + '.join(terms)})"
+
+
 def _verdict(model: LogisticModel) -> list[Column]:
     """`score` and `prediction`, to be selected side by side.
 
