@@ -18,6 +18,7 @@ from flowsieve.jobs.regression_job import (
 from flowsieve.jobs.tree_job import repeat_tree_job, run_tree_job
 from flowsieve.plans import evaluation, intake, preparation, regression, selection, streams, trees
 from flowsieve.session import build_session
+from flowsieve.workspace import temporary_tables
 
 _SINGLE_RUNS = {
     "tree": run_tree_job,
@@ -65,11 +66,13 @@ def _run_plan(args: argparse.Namespace) -> None:
     options = {name: vars(args)[name] for name in _PLAN_OPTIONS if vars(args)[name] is not None}
     if unknown := options.keys() - inspect.signature(plan).parameters:
         raise SystemExit(f"flowsieve: {args.name} takes no --{min(unknown)}")
-    result = plan(build_session(f"flowsieve {args.name}"), args.tables, **options)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(50, truncate=40)
+    spark = build_session(f"flowsieve {args.name}")
+    with temporary_tables(spark):
+        result = plan(spark, args.tables, **options)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(50, truncate=40)
 
 
 def _list_plans(_args: argparse.Namespace) -> None:

@@ -35,7 +35,7 @@ def bin_edges(
 ) -> DataFrame:
     """Values that cut each feature's finite values into equally full bins, from one scan.
 
-    Edge k stands at rank k / `n_bins`, give or take 0.001 of the values. Only sketches are shuffled.
+    Edge k stands at rank k / `n_bins`, give or take 0.001 of the values.
     """
     cells = feature_cells(with_features(records, columns)).where(is_finite("feature_value"))
     shares = constant_array((edge / n_bins for edge in range(1, n_bins)), "double")

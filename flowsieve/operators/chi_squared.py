@@ -86,7 +86,8 @@ def statistics_of_tiers(tiers: DataFrame, n_features: int = N_FEATURES) -> DataF
     A row has `n_values`, their `positives` and `negatives`, and the `variance` of their positives.
     """
     columns = ("feature", "n", "n_values", "positives", "negatives", "variance")
-    return _subset_statistics(tiers.selectExpr("0 AS subset", *columns), 1, n_features).drop("subset")
+    whole = tiers.selectExpr("0 AS subset", *columns)
+    return _subset_statistics(whole, 1, n_features).drop("subset")
 
 
 def corrected_tiers(tiers: DataFrame, changed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ MAX_CATEGORIES = 10_000
 # 2^14 registers per sketch: a standard error of 0.8 % in 8 kB.
 _SKETCH_BITS = 14
 
-# Magnitudes beyond 2^300, or below its inverse, are measured in these units before they are squared.
+# Magnitudes beyond 2^300, or below its inverse, are squared in these units.
 _PLAIN_LIMIT, _HUGE_UNIT, _TINY_UNIT = 2.0**300, 2.0**662, 2.0**-687
 
 
@@ -74,7 +74,7 @@ def _tier_moments(column: str) -> list[Column]:
 
 
 def _pool_tiers(tiers: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Per feature, the sums of `counts`, and the range, mean and spread of its `n_finite` values."""
+    """Per feature, the summed `counts`, and the range, mean and spread of its finite values."""
     feature = Window.partitionBy("feature")
     shrink = F.col("unit") / F.max("unit").over(feature)
     total = F.sum(F.col("n_finite") * F.col("tier_mean")).over(feature)

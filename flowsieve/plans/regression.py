@@ -27,7 +27,7 @@ from flowsieve.regression.registry import ModelRegistry
 from flowsieve.regression.training import train_tuned, train_untuned
 from flowsieve.sources.sinks import write_predictions, write_table
 from flowsieve.sources.tables import CONNECTIONS
-from flowsieve.workspace import output_folder, small_table, staged
+from flowsieve.workspace import output_folder, small_result, small_table, staged
 
 
 def logistic_regression_job(
@@ -160,4 +160,5 @@ def feed_margin_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def paired_auc_test(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair of stored models, whether their difference in AUC could be chance."""
-    return margins.compare_aucs(history(spark, folder), "record_id", stored_models(spark, folder))
+    points, models = history(spark, folder), stored_models(spark, folder)
+    return small_result(spark, lambda: margins.compare_aucs(points, "record_id", models))

@@ -8,6 +8,7 @@ from flowsieve.operators.redelivery import first_deliveries
 from flowsieve.plans.inputs import feed_points, history, messages
 from flowsieve.regression.correlations import correlate_features
 from flowsieve.sources.tables import CONNECTIONS
+from flowsieve.workspace import small_result
 
 
 def _value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def chi2_fpr_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def chi2_binned_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-squared statistics over 32 equally full bins, which is fair to continuous features."""
-    bins = binning.equal_frequency_counts(_value_counts(spark, folder))
+    bins = small_result(spark, lambda: binning.equal_frequency_counts(_value_counts(spark, folder)))
     return chi_squared.statistics(bins).selectExpr(
         "feature", "int(n_values) AS n_bins", "int(dof) AS dof", "statistic"
     )
@@ -55,7 +56,8 @@ def selected_features_on_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature has shifted from history to later traffic, to know when to refit."""
-    return drift.distribution_shift(history(spark, folder), messages(spark, folder))
+    earlier, later = history(spark, folder), messages(spark, folder)
+    return small_result(spark, lambda: drift.distribution_shift(earlier, later))
 
 
 def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,4 +67,4 @@ def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def gini_best_splits(spark: SparkSession, folder: str) -> DataFrame:
     """For each feature, the single cut that best separates normal from anomalous records."""
-    return binning.best_cuts(_value_counts(spark, folder))
+    return small_result(spark, lambda: binning.best_cuts(_value_counts(spark, folder)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators import curves
 from flowsieve.regression.model import LogisticModel
 from flowsieve.regression.scoring import classify_all
-from flowsieve.workspace import materialize, small_table
+from flowsieve.workspace import small_table
 
 # Scores are compared to nine decimals, so that the order of additions cannot break a tie.
 _ROUNDED_SCORE = "floor(score * 1e9 + 0.5D) / 1e9"
@@ -24,11 +24,14 @@ def model_quality(points: DataFrame, models: Mapping[int, LogisticModel]) -> Dat
         "model_id bigint, nonzero_weights int, own_threshold double",
     )
     scored = classify_all(points, models, ["label"]).withColumn("score", F.expr(_ROUNDED_SCORE))
-    counts = materialize(curves.score_counts(scored, _MODEL), "score-counts")
-    thresholds = curves.accumulate(counts, _MODEL)
     n_right = F.expr("sum(if(threshold >= own_threshold, positives, negatives)) AS n_right")
-    # One short row per model is less than the plan already carries to score with them.
-    summary = curves.summarize(thresholds.join(F.broadcast(described), "model_id"), _MODEL, n_right)
+
+    def summarize(counts: DataFrame) -> DataFrame:
+        # One short row per model is less than the plan already carries to score with them.
+        thresholds = curves.accumulate(counts, _MODEL).join(F.broadcast(described), "model_id")
+        return curves.summarize(thresholds, _MODEL, n_right)
+
+    summary = curves.from_score_counts(scored, _MODEL, summarize)
     return described.join(summary, "model_id", "left").selectExpr(
         "model_id",
         "nonzero_weights",

@@ -1,8 +1,9 @@
 """Where intermediate results live: the cluster's shared folder, Spark's cache, or the plan."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -14,6 +15,8 @@ from flowsieve.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[StoragePath | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -41,7 +44,29 @@ def materialize(frame: DataFrame, purpose: str, folder: StoragePath | None = Non
     The table outlives lost executors. Spark also knows its true size, so a join broadcasts it
     when it is small and shuffles it when it is not.
     """
-    return _through_table(frame, (folder or shared_folder(frame.sparkSession)).unused(purpose))
+    folder = folder or _temporary_folder.get() or shared_folder(frame.sparkSession)
+    return _through_table(frame, folder.unused(purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `materialize` would have left behind.
+
+    Operators return DataFrames that read such tables, so write or collect results in the block.
+    """
+    with shared_folder(spark).scratch("tables") as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+def small_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A result whose size does not grow with the data, in memory and with no table left behind."""
+    with temporary_tables(spark):
+        result = compute()
+        return spark.createDataFrame(result.toArrow(), result.schema)
 
 
 @contextmanager

@@ -17,6 +17,7 @@ from flowsieve.regression.model import TUNED, LogisticModel
 from flowsieve.regression.scoring import classify_all
 from flowsieve.session import LARGEST_COMPILED_METHOD
 from flowsieve.sources.tables import collect_model_rows
+from flowsieve.workspace import shared_folder, temporary_tables
 from tests import brute_force
 from tests.brute_force import assert_same_rows, by_key
 from tests.settings import spark_settings
@@ -143,6 +144,14 @@ def test_summaries_read_the_log_once(spark, tiny, monkeypatch, plan):
     assert n_read.value == scores.count()
 
 
+def test_small_results_and_temporary_tables_leave_nothing_behind(spark, tiny):
+    before = set(shared_folder(spark).names())
+    assert selection.gini_best_splits(spark, tiny).count() > 30
+    with temporary_tables(spark):
+        assert selection.chi2_contingency(spark, tiny).count() > 1000
+    assert set(shared_folder(spark).names()) == before
+
+
 def test_no_range_gets_many_distinct_scores(skewed_scores):
     distinct = skewed_scores.select("score").distinct()
     sizes = distinct.groupBy(ordering.range_number(skewed_scores, "score")).count().collect()

@@ -219,7 +219,7 @@ def test_the_refitted_model_scores_later_traffic(spark, small, tmp_path):
     assert auc(registry.load(2)) > max(auc(registry.load(1)), 0.85)
 
 
-def test_a_file_that_arrives_during_a_refit_is_scored_at_once(spark, awkward, tmp_path, monkeypatch):
+def test_a_file_that_arrives_during_a_refit_is_scored(spark, awkward, tmp_path, monkeypatch):
     arrivals, rows = Arrivals(tmp_path / "in", "connection_feed"), samples.messages()
     job, write_run = LiveScoring(StoragePath(spark, str(tmp_path))), serving.write_run
 
