@@ -1,7 +1,7 @@
 """Near-duplicate detection with SimHash fingerprints and pivot distance tables.
 
-Equal fingerprints are reduced to one. The rest are dealt into cells by blocks of their bits, so that
-any two within the distance share a cell. A task tabulates its fingerprints' Hamming distances to
+Equal fingerprints are reduced to one. The rest are dealt into cells by blocks of their bits, so
+that any two within the distance share a cell. A task tabulates its fingerprints' distances to
 fixed pivots. By the triangle inequality, a pair whose rows differ by more than the distance in any
 column is too far apart; only the other pairs are verified. A task reports a spanning forest of the
 links, never the pairs.
@@ -14,7 +14,7 @@ from itertools import combinations, count, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import constant_array
@@ -33,7 +33,9 @@ MEAN_CELL_SIZE = 256
 MAX_TABLES = 512
 
 # A larger cell is cut into slices of about this size, and a task gets two slices at a time.
+# One that would need too many slices is first dealt again, by the bits that vary in it.
 SLICE_SIZE = 2048
+MAX_SLICES = 16
 FINGERPRINTS_PER_SWEEP = 16_384
 
 
@@ -96,16 +98,12 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs `a`, `b` that connect the distinct values of `node` just as all near pairs would."""
     masks = constant_array(block_masks(fingerprints.count(), max_distance), "bigint")
-    cells = fingerprints.select("node", F.explode(masks).alias("mask")).select(
-        "node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("cell")
-    )
-    crowded = cells.groupBy("cell").count().where(F.col("count") > slice_size)
-    n_slices = F.coalesce(F.ceil(F.col("count") / slice_size), F.lit(1))
-    paired = look_up(cells, crowded, ["cell"], "left").select(
+    cells = _cells(fingerprints.withColumn("cell", F.lit(0)), masks)
+    paired = _with_slice_counts(cells, max_distance, slice_size).select(
         "node",
         "cell",
-        F.pmod(F.xxhash64("node"), n_slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("other"),
+        F.pmod(F.xxhash64("node"), "n_slices").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("other"),
     )
     tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
     tiles = paired.select(tile.alias("tile"), "node").repartition("tile")
@@ -143,6 +141,48 @@ def pivot_distances(fingerprints: np.ndarray) -> np.ndarray:
     return np.bitwise_count(fingerprints.view(np.uint64)[:, None] ^ pivots).view(np.int8)
 
 
+def _with_slice_counts(cells: DataFrame, max_distance: int, slice_size: int) -> DataFrame:
+    """Add `n_slices` to each `node` and `cell`, after dividing the cells that would need many.
+
+    Slices meet in pairs, so without that division a huge cell's work would grow with its square.
+    """
+    varying = F.bit_or("node").bitwiseXOR(F.bit_and("node"))
+    n_slices = F.ceil(F.count("*") / slice_size)
+    divisible = (n_slices > MAX_SLICES) & (F.bit_count(varying) > max_distance)
+    sizes = cells.groupBy("cell").agg(
+        n_slices.alias("n_slices"), F.when(divisible, varying).alias("free_bits")
+    )
+    crowded = materialize(sizes.where("n_slices > 1"), "crowded-cells")
+    sized = look_up(cells, crowded, ["cell"], "left").fillna({"n_slices": 1})
+    settled = sized.where("free_bits IS NULL").select("node", "cell", "n_slices")
+    if crowded.where("free_bits IS NOT NULL").isEmpty():
+        return settled
+    masks = _dealt_bits(F.col("free_bits"), max_distance + 1)
+    finer = materialize(_cells(sized.where("free_bits IS NOT NULL"), masks), "finer-cells")
+    return settled.union(_with_slice_counts(finer, max_distance, slice_size))
+
+
+def _cells(rows: DataFrame, masks: Column) -> DataFrame:
+    """Deal each `node` of a `cell` into one finer cell per mask, by its bits under that mask."""
+    masked = F.col("node").bitwiseAND(F.col("mask"))
+    dealt = rows.select("node", "cell", F.explode(masks).alias("mask"))
+    return dealt.select("node", F.xxhash64("cell", "mask", masked).alias("cell"))
+
+
+def _dealt_bits(bits: Column, n_masks: int) -> Column:
+    """Masks that take the set bits in turn."""
+    singles = F.array(*[F.shiftleft(F.lit(1).cast("bigint"), bit) for bit in range(N_BITS)])
+    held = F.filter(singles, lambda single: single.bitwiseAND(bits) != 0)
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(n_masks - 1)),
+        lambda turn: F.aggregate(
+            F.filter(held, lambda _, index: index % n_masks == turn),
+            F.lit(0).cast("bigint"),
+            lambda mask, single: mask.bitwiseOR(single),
+        ),
+    )
+
+
 def _sweep(
     tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +200,8 @@ def _sweep(
     for lag in count(1):
         left = left[left + lag < len(order)]
         right = left + lag
-        in_reach = (tiles[left] == tiles[right]) & (table[right, 0] - table[left, 0] <= max_distance)
-        left = left[in_reach]
+        in_reach = table[right, 0] - table[left, 0] <= max_distance
+        left = left[in_reach & (tiles[left] == tiles[right])]
         if not len(left):
             break
         unjoined = left[roots[nodes[left]] != roots[nodes[left + lag]]]

@@ -73,8 +73,8 @@ def test_groups_match_all_pairs_and_one_row_of_each_stays(spark):
     assert kept.columns == docs.columns and bag(kept, "doc_id") == leaders
 
 
-@pytest.mark.parametrize(("max_distance", "slice_size"), [(4, 2048), (4, 16), (7, 64)])
-def test_no_link_is_lost_when_crowded_cells_are_sliced(spark, max_distance, slice_size):
+@pytest.mark.parametrize(("max_distance", "slice_size"), [(4, 2048), (4, 4), (3, 2), (7, 64)])
+def test_no_link_is_lost_when_crowded_cells_are_divided(spark, max_distance, slice_size):
     rng = random.Random(1)
     centres = [rng.getrandbits(64) for _ in range(3)]
     flips = [sum(1 << bit for bit in rng.sample(range(40, 64), 5)) for _ in range(900)]
