@@ -22,6 +22,8 @@ MIN_TOXIC_DOCUMENTS = 3
 MIN_TOXIC_SHARE = 0.7
 NOMINATIONS_PER_DOCUMENT = 3
 MIN_NOMINATIONS = 2
+# Beside a far stronger cue, which explains its document, a weak one is there by chance.
+MIN_SHARE_OF_BEST = 0.6
 # Cues are ranked by the lower end of their toxic share's Wilson interval of this many deviations.
 CONFIDENCE_Z = 2.0
 
@@ -48,12 +50,15 @@ def find_cues(examples: DataFrame) -> frozenset[str]:
         F.when(enriched, _wilson_lower_bound(n_toxic, n_all)).alias("strength")
     )
 
-    offered = worded.where("label = 1").select("example", F.explode("words").alias("cues"))
-    offered = offered.select("example", F.col("cues")[0].alias("word"), F.explode("cues").alias("cue"))
+    toxic_words = worded.where("label = 1").selectExpr("example", "explode(words) AS cues")
+    offered = toxic_words.selectExpr("example", "cues[0] AS word", "explode(cues) AS cue")
     explained = offered.join(strengths.dropna(), "cue").groupBy("example", "word")
     best = explained.agg(F.max(F.struct("strength", "cue")).alias("best"))
-    rank = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("best"), "word"))
-    nominated = best.withColumn("rank", rank).where(F.col("rank") <= NOMINATIONS_PER_DOCUMENT)
+    strongest_first = Window.partitionBy("example").orderBy(F.desc("best"), "word")
+    is_nominated = (F.row_number().over(strongest_first) <= NOMINATIONS_PER_DOCUMENT) & (
+        F.col("best.strength") >= MIN_SHARE_OF_BEST * F.max("best.strength").over(strongest_first)
+    )
+    nominated = best.withColumn("nominated", is_nominated).where("nominated")
     votes = nominated.select("example", "best.cue").distinct().groupBy("cue").count()
     return frozenset(row.cue for row in votes.where(F.col("count") >= MIN_NOMINATIONS).collect())
 
