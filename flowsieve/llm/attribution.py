@@ -1,8 +1,8 @@
 """Count tokens per field or section of a document, as a model would see them.
 
 Encoding sections one by one miscounts, because tokens form across their boundaries. Here a whole
-document is encoded once, the tokens' character spans are joined to the sections' spans, and a stated
-rule gives each token that crosses a boundary to one section. So sections add up to their document.
+document is encoded once, the tokens' character spans are joined to the sections' spans, and a
+stated rule gives each token that crosses a boundary to one section. So the sections add up.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.fence import fenced
 from flowsieve.llm.batches import equal_runs, offsets_of, text_batches
 from flowsieve.llm.expressions import matches
 from flowsieve.llm.tokenizer import Encoder
@@ -67,9 +68,8 @@ def attribute_tokens(
     sections gets one such row with a null name. Repeated rows are each counted; null ids stay.
     """
     nothing = F.array(_section(F.lit(None).cast("string"), F.lit("")))
-    parts = docs.select(
-        F.col("doc_id").cast("bigint"), F.explode(F.array(sections)).alias("parts")
-    ).withColumn("parts", F.when(F.size("parts") > 0, F.col("parts")).otherwise(nothing))
+    given = docs.select(F.col("doc_id").cast("bigint"), fenced(sections).alias("parts"))
+    parts = given.withColumn("parts", F.when(F.size("parts") > 0, given.parts).otherwise(nothing))
     texts = F.transform("parts.text", lambda text: F.make_valid_utf8(F.coalesce(text, F.lit(""))))
     laid_out = parts.select("doc_id", "parts.name", texts.alias("texts")).select(
         "doc_id",

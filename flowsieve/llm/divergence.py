@@ -215,7 +215,8 @@ def _n_words_in_repeated_windows(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    likely = _with_equal_key(F.transform(first_words, hashed), lambda n: F.shiftright(n, START_BITS))
+    numbers = F.transform(first_words, hashed)
+    likely = _with_equal_key(numbers, lambda number: F.shiftright(number, START_BITS))
     repeated = _with_equal_key(F.transform(likely, spelled_out), lambda found: found.words)
     spans = F.transform(repeated, lambda w: F.sequence(w.start, w.start + (WINDOW_WORDS - 1)))
     return F.size(F.array_distinct(F.flatten(spans)))

@@ -1,4 +1,4 @@
-"""What the text classifiers share: holding rows out, bounding a training set, and a logistic fit."""
+"""What the text classifiers share: held-out rows, bounded samples and a logistic fit."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def labelled_ids(labels: DataFrame, column: str) -> DataFrame:
-    """`doc_id` and `label` for each id whose labels in `column`, nulls aside, are all 0 or all 1."""
+    """`doc_id` and `label` of each id whose values in `column`, nulls aside, are all 0 or all 1."""
     label = F.col(column).cast("int")
     known = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
     extremes = known.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("most"))

@@ -20,7 +20,7 @@ def base_measures(text: str) -> tuple:
     windows = [tuple(words[n : n + 3]) for n in range(len(words) - 2)]
     seen = Counter(windows)
     repeated = {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
-    counts = (len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+    counts = len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
     return len(words), *counts, len(repeated), len(words) < 50 or 2 * len(repeated) > len(words)
 
 
@@ -44,8 +44,8 @@ def test_base_measures_match_a_plain_count(spark):
 
 
 def test_distances_are_those_of_the_two_histograms(spark):
-    text = "The cat, of 12 € — THE end."
-    [got] = check_quality(documents(spark, [(1, text)]), QualityRules(profiles=(ENGLISH,))).collect()
+    docs = documents(spark, [(1, "The cat, of 12 € — THE end.")])
+    [got] = check_quality(docs, QualityRules(profiles=(ENGLISH,))).collect()
     words = [{"the": 2, "of": 1}.get(word, 0) for word in ENGLISH.word_shares] + [2]
     shares = [*ENGLISH.word_shares.values(), 1 - sum(ENGLISH.word_shares.values())]
     assert got.class_distance == pytest.approx(distance([10, 4, 2, 7, 3, 1], ENGLISH.class_shares))

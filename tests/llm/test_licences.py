@@ -18,7 +18,8 @@ def plain_markers(text: str | None) -> tuple:
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
     starts, names = [start for start, _ in found], sorted({label for _, label in found})
-    return len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(names)
+    first, last = min(starts, default=None), max(starts, default=None)
+    return len(words), len(found), first, last, ",".join(names)
 
 
 def scan(spark, texts: list[str]) -> list:

@@ -41,7 +41,7 @@ def test_noisy_preferences_recover_the_weights_behind_them(spark):
     a, b = rng.integers(500, size=(2, 20_000))
     a_wins = rng.random(len(a)) < sigmoid((values[a] - values[b]) @ truth)
     judged = [*zip(np.where(a_wins, a, b), np.where(a_wins, b, a)), (None, 1), (9999, 1)]
-    features = small_table(spark, enumerate(values.tolist()), "doc_id bigint, features array<float>")
+    features = small_table(spark, enumerate(values.tolist()), "doc_id long, features array<float>")
     pairs = small_table(spark, judged, "winner bigint, loser bigint")
     weights = preferences.fit_ranker(features, pairs)
     np.testing.assert_allclose(weights, truth, atol=0.06)

@@ -77,7 +77,10 @@ def test_refinement_ties_exactly_the_suffixes_that_begin_alike(texts, depth):
 
 
 def test_the_texts_are_shuffled_only_once(spark, tiny, capsys):
-    as_if_large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    as_if_large = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with spark_settings(spark, as_if_large):
         remove_repeats(DOCUMENTS.read(spark, tiny)).explain()
     assert capsys.readouterr().out.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
