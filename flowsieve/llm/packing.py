@@ -19,11 +19,14 @@ from flowsieve.llm.documents import whole_text
 from flowsieve.llm.tokenizer import TOKEN_ID, Encoder
 from flowsieve.operators.ordering import running_totals
 from flowsieve.sources.storage import StoragePath
-from flowsieve.workspace import materialize
 
 # A bucket is numbered in 2 ** 14 ranges of its random order, each of which fits a task.
 RANGE_BITS = 14
 
+# Sequence ids interleave the buckets, of which there is one per power of two.
+MAX_BUCKETS = 32
+SEQUENCE_COLUMNS = ("sequence_id", "offset", "bucket_position")
+
 
 def binary_lengths(n_tokens: int, max_length: int) -> list[int]:
     """The fewest powers of two, none above `max_length`, that add up to `n_tokens`; descending."""
@@ -69,18 +72,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_length: int = 2
 
 
 def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
-    """Give each piece a `sequence_id` of its own, and its `offset` in that sequence, always 0.
+    """Add to each piece its `bucket_position`, a `sequence_id` of its own, and its `offset`, 0.
 
-    Ids run from 0 without gaps, bucket by bucket from the longest. Inside a bucket the order is
-    random but fixed by the seed, and it scatters repeated pieces. The pieces keep their columns.
+    Positions run from 0 without gaps among the pieces of one length. Their order is random but
+    fixed by the seed, and it scatters repeated pieces. The pieces are computed only once.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    sizes = dict(stored.groupBy("length").count().collect())
-    first_id = F.lit(0)
-    for length, size in sizes.items():
-        first_id += F.when(F.col("length") < length, F.lit(size).cast("bigint")).otherwise(0)
-
-    repeats = stored.select(F.struct("*").alias("piece")).groupBy("piece").count()
+    whole = pieces.drop(*SEQUENCE_COLUMNS).select(F.struct("*").alias("piece"))
+    repeats = whole.groupBy("piece").count()
     copies = repeats.select("piece", F.explode(F.sequence(F.lit(1), "count")).alias("copy_no"))
     draw = F.xxhash64(F.lit(seed), "piece.doc_id", "piece.start", "piece.doc_tokens", "copy_no")
     ranged = copies.select(
@@ -89,11 +87,11 @@ def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
         F.shiftright(draw, 64 - RANGE_BITS).alias("range_no"),
         F.lit(1).alias("sequences"),
     )
-    return running_totals(ranged, ["length"], "place", ["sequences"]).select(
-        "place.piece.*",
-        (first_id + F.col("running_sequences") - 1).alias("sequence_id"),
-        F.lit(0).cast("bigint").alias("offset"),
-    )
+    position = F.col("running_sequences") - 1
+    sequence_id = position * MAX_BUCKETS + F.bit_count(F.col("length") - 1)
+    added = zip((sequence_id, F.lit(0).cast("bigint"), position), SEQUENCE_COLUMNS, strict=True)
+    numbered = running_totals(ranged, ["length"], "place", ["sequences"])
+    return numbered.select("place.piece.*", *[column.alias(name) for column, name in added])
 
 
 def write_buckets(sequences: DataFrame, folder: StoragePath) -> None:

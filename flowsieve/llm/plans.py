@@ -45,15 +45,14 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def binary_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the documents out as unpadded sequences whose lengths are powers of two."""
-    return sequence_layout(DOCUMENTS.read(spark, folder))
+    return bucket_sequences(checksummed_pieces(DOCUMENTS.read(spark, folder)).drop("ids"))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Which tokens of which document make each sequence, with a checksum in place of the ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces of the standard lengths, each with the CRC-32 of its ids."""
     pieces = cut_pieces(docs, read_tokenizer(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    return bucket_sequences(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def preference_quality(spark: SparkSession, folder: str) -> DataFrame:

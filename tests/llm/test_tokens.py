@@ -14,11 +14,13 @@ from tokenizers import Tokenizer
 
 from flowsieve.llm import attribution
 from flowsieve.llm.attribution import Crossing, attribute_tokens
+from flowsieve.llm.documents import DOCUMENTS
 from flowsieve.llm.packing import binary_lengths, bucket_sequences, cut_pieces, write_buckets
 from flowsieve.llm.tokenizer import Encoder, read_tokenizer
 from flowsieve.sources.storage import StoragePath
 from flowsieve.workspace import small_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.settings import spark_settings
 
 DEFINITION = read_tokenizer()
 TOKENIZER = Tokenizer.from_str(DEFINITION)
@@ -66,22 +68,29 @@ def test_written_buckets_hold_every_token_exactly_once(spark, tmp_path):
     whole = [(doc_id, [*encode(text).ids, 1]) for doc_id, text in ODD_ROWS]
     assert got == Counter((d, len(ids), *token) for d, ids in whole for token in enumerate(ids))
 
-    lengths = [piece.length for piece in pieces]
-    assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
-    assert lengths == sorted(lengths, reverse=True) and lengths[0] == 2048
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces)
+    assert max(piece.length for piece in pieces) == 2048
+    for length, size in Counter(piece.length for piece in pieces).items():
+        assert [p.bucket_position for p in pieces if p.length == length] == list(range(size))
     assert all(p.length.bit_count() == 1 and len(p.ids) == 4 * p.length for p in pieces)
 
 
+def test_texts_are_encoded_only_once(spark, tiny, capsys):
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        bucket_sequences(cut_pieces(DOCUMENTS.read(spark, tiny), DEFINITION, 1)).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_the_layout_ignores_row_order_and_scatters_repeats(spark):
     rows = [(n, "a b c") for n in range(200)] + [(7, "a b c")] * 9
 
     def layout(ordered: list) -> Counter:
         pieces = cut_pieces(documents(spark, ordered), DEFINITION, 1)
-        return bag(bucket_sequences(pieces), "doc_id", "sequence_id", "offset")
+        return bag(bucket_sequences(pieces), "doc_id", "bucket_position", "offset")
 
     got = layout(rows)
     assert got == layout(rows[::-1]) and layout([]) == {}
-    repeats = [sequence_id for doc_id, sequence_id, _ in got if doc_id == 7]
+    repeats = [position for doc_id, position, _ in got if doc_id == 7]
     assert len(repeats) == 10 and max(repeats) - min(repeats) > 50
 
 
@@ -108,7 +117,7 @@ def test_crossing_tokens_go_to_one_section_by_the_rule(spark, rule):
         [text[n : n + 3] for n in range(0, len(text), 3)],
     ]
     rows = [(n, [("part", part) for part in parts]) for n, parts in enumerate(layouts)]
-    docs = small_table(spark, rows, "doc_id bigint, parts array<struct<name: string, text: string>>")
+    docs = small_table(spark, rows, "doc_id bigint, parts array<struct<name string, text string>>")
     counted = attribute_tokens(docs, F.col("parts"), DEFINITION, rule)
     got = [(r.n_tokens, r.n_crossing) for r in counted.orderBy("doc_id", "section_no").collect()]
     assert got == [count for parts in layouts for count in plain_counts(parts, rule)]
