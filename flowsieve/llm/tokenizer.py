@@ -8,7 +8,7 @@ of the whole text.
 import json
 import os
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ TOKEN_ID = np.dtype("<u4")
 
 # About 100 MB per task. When there are more, the memory starts afresh.
 MAX_REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 256
+WORDS_PER_TEXT = 1024
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -82,18 +82,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of whole texts, none of which is null."""
-        raw = b"".join(texts.cast(pa.large_binary()).to_pylist())
+        raw, text_offsets = _laid_out(texts.cast(pa.large_binary()))
         data = np.frombuffer(raw, np.uint8)
-        text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
         is_cut = _word_starts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
-        ).dictionary_encode()
-        word_ids = self._look_up(words.dictionary.to_numpy(False).tolist()).take(words.indices)
-        id_offsets = word_ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        return Encoded(data, word_ids.values.to_numpy(), id_offsets)
+        words = _pieces(raw, cuts).dictionary_encode()
+        packed, offsets = _laid_out(self._look_up(words.dictionary).take(words.indices))
+        id_offsets = offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
+        return Encoded(data, np.frombuffer(packed, TOKEN_ID), id_offsets)
 
     def character_spans(self, encoded: Encoded) -> tuple[np.ndarray, np.ndarray]:
         """Each token's first character and the one after its last, counted through all texts.
@@ -104,24 +101,42 @@ class Encoder:
         byte_offsets = offsets_of(self._token_bytes[encoded.ids])
         return characters_so_far[byte_offsets[:-1]] - 1, characters_so_far[byte_offsets[1:] - 1]
 
-    def _look_up(self, words: list[bytes]) -> pa.LargeListArray:
+    def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of distinct words."""
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        for new_words in batched([w for w in words if w not in self._remembered], WORDS_PER_CALL):
-            self._learn(new_words)
-        packed = list(map(self._remembered.__getitem__, words))
-        offsets = offsets_of(list(map(len, packed))) // TOKEN_ID.itemsize
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), TOKEN_ID))
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, TOKEN_ID)
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([*map(len, words)]))
-        packed = ids.tobytes()
-        pieces = [packed[a:b] for a, b in pairwise((cuts * TOKEN_ID.itemsize).tolist())]
-        self._remembered.update(zip(words, pieces, strict=True))
+        packed = pa.array(map(self._remembered.get, words.to_numpy(False)), pa.large_binary())
+        is_new = packed.is_null()
+        new_words = words.filter(is_new)
+        learnt = self._tokenize(new_words)
+        self._remembered.update(zip(new_words.to_numpy(False), learnt.to_numpy(False), strict=True))
+        return pc.replace_with_mask(packed, is_new, learnt)
+
+    def _tokenize(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Words go to the tokenizer joined wherever it will part them again, which is faster."""
+        raw, word_offsets = _laid_out(words)
+        apart = ~_word_starts(np.frombuffer(raw, np.uint8))[word_offsets]
+        apart[::WORDS_PER_TEXT] = True
+        texts = [raw[start:end].decode() for start, end in pairwise(word_offsets[apart].tolist())]
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), TOKEN_ID)
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
+        return _pieces(ids, id_offsets * TOKEN_ID.itemsize)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _laid_out(pieces: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
+    """The bytes of the pieces end to end, and the offsets at which they part."""
+    _, offsets, data = pieces.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(pieces) + 1, 8 * pieces.offset)
+    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+
+
+def _pieces(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The inverse of `_laid_out`."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
