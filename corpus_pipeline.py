@@ -14,8 +14,9 @@ from flowsieve.llm.digest_index import DigestIndex, drop_exact_copies
 from flowsieve.llm.divergence import drop_low_quality
 from flowsieve.llm.documents import DOCUMENTS
 from flowsieve.llm.mixing import mix_sources, tempered_weights
+from flowsieve.llm.packing import bucket_sequences
 from flowsieve.llm.simhash import drop_near_copies
-from flowsieve.workspace import materialize, shared_folder, staged
+from flowsieve.workspace import materialize, shared_folder, staged, temporary_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row, each repeat on its own, as sequences whose lengths are powers of two."""
-    return plans.sequence_layout(docs)
+    """Turn every row, each repeat on its own, into token sequences of power-of-two lengths."""
+    return bucket_sequences(plans.checksummed_pieces(docs))
 
 
 STAGES = [
@@ -59,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, sf_dir)
     with ExitStack() as tables:
         for name, stage in earlier_stages:
-            # A stage's input is removed as soon as its output is complete.
-            with tables.pop_all():
+            # A stage's input and its own tables are removed as soon as its output is complete.
+            with tables.pop_all(), temporary_tables(spark):
                 docs = tables.enter_context(staged(stage(spark, docs, sf_dir), name))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
