@@ -62,7 +62,7 @@ def remove_repeats(
 
     by_text = marks(suspects, 1).union(marks(cleared, -1)).groupBy("row_key")
     # Spark shuffles `texts` once, for this join and the one that fetches the bytes of runs.
-    marked = texts.join(by_text.agg(F.collect_list("mark").alias("marks")), "row_key", "left")
+    marked = texts.join(by_text.agg(F.collect_set("mark").alias("marks")), "row_key", "left")
     return marked.select("row_key.doc_id", "text", F.flatten("marks").alias("marks")).mapInArrow(
         partial(_cut_texts, depth=min_bytes),
         "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
