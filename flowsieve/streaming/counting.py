@@ -20,6 +20,7 @@ def running_value_counts(points: DataFrame) -> DataFrame:
 
     In update mode, a batch gives only the values that it holds. Spark's state cannot say what a
     batch added, so each batch is first summed to one row per value, and the newest row is kept.
+    Newest means by batch time, so the clock must not be set back between two batches.
     """
     cells = feature_cells(points, "label").selectExpr(
         "feature",
