@@ -5,6 +5,8 @@ given. Null texts count as empty, null ids and sources are carried along, and an
 empty.
 """
 
+import argparse
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,10 @@ from flowsieve.llm.digest_index import DigestIndex, drop_exact_copies
 from flowsieve.llm.divergence import drop_low_quality
 from flowsieve.llm.documents import DOCUMENTS
 from flowsieve.llm.mixing import mix_sources, tempered_weights
-from flowsieve.llm.packing import bucket_sequences
+from flowsieve.llm.packing import bucket_sequences, write_buckets
 from flowsieve.llm.simhash import drop_near_copies
+from flowsieve.session import build_session
+from flowsieve.sources.storage import StoragePath
 from flowsieve.workspace import materialize, shared_folder, staged, temporary_tables
 
 
@@ -64,3 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with tables.pop_all(), temporary_tables(spark):
                 docs = tables.enter_context(staged(stage(spark, docs, sf_dir), name))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write its sequences with one folder per length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to write to")
+    args = parser.parse_args(argv)
+    spark = build_session("flowsieve corpus pipeline")
+    with temporary_tables(spark):
+        write_buckets(run(spark, args.tables), StoragePath(spark, args.output))
+
+
+if __name__ == "__main__":
+    main()
