@@ -6,12 +6,12 @@ from flowsieve.operators import parsing
 from flowsieve.plans.inputs import checked_lines, restore_delivery
 from flowsieve.sources.delivery import read_typed_csv
 from flowsieve.sources.sinks import write_table
-from flowsieve.workspace import output_folder, shared_folder
+from flowsieve.workspace import output_folder, table_folder
 
 
 def csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lines as headerless CSV files of 41 doubles and a class; bad cells become null."""
-    return read_typed_csv(spark, restore_delivery(folder, shared_folder(spark).unused("delivery")))
+    return read_typed_csv(spark, restore_delivery(folder, table_folder(spark).unused("delivery")))
 
 
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:

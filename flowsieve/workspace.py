@@ -33,19 +33,23 @@ def shared_folder(spark: SparkSession) -> StoragePath:
     return StoragePath(spark, folder)
 
 
+def table_folder(spark: SparkSession) -> StoragePath:
+    """Where intermediate tables go: the shared folder, or that of `temporary_tables` within it."""
+    return _temporary_folder.get() or shared_folder(spark)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> StoragePath:
     """The `chosen` folder, or else a new one in the shared folder."""
     return StoragePath(spark, chosen) if chosen else shared_folder(spark).unused(purpose)
 
 
 def materialize(frame: DataFrame, purpose: str, folder: StoragePath | None = None) -> DataFrame:
-    """Compute `frame` once into a table in the shared folder, or in `folder`, and return it.
+    """Compute `frame` once into a table in the `table_folder`, or in `folder`, and return it.
 
     The table outlives lost executors. Spark also knows its true size, so a join broadcasts it
     when it is small and shuffles it when it is not.
     """
-    folder = folder or _temporary_folder.get() or shared_folder(frame.sparkSession)
-    return _through_table(frame, folder.unused(purpose))
+    return _through_table(frame, (folder or table_folder(frame.sparkSession)).unused(purpose))
 
 
 @contextmanager
