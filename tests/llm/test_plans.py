@@ -76,9 +76,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids["pack"] == ids["mix"]
 
 
-@pytest.mark.parametrize("n_docs", [0, 200])
-def test_the_pipeline_runs_from_a_folder(spark, tiny, tmp_path, n_docs):
-    DOCUMENTS.read(spark, tiny).limit(n_docs).write.parquet(str(tmp_path / DOCUMENTS.file_name))
-    sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences)))
-    assert bool(sequences) == bool(n_docs)
+def test_the_program_writes_buckets_and_leaves_no_tables_behind(spark, tiny, tmp_path):
+    before = set(shared_folder(spark).names())
+    corpus_pipeline.main([tiny, str(tmp_path / "out")])
+    sequences = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert len({row.sequence_id for row in sequences}) == len(sequences) > 100
+    assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in sequences)
+    assert set(shared_folder(spark).names()) == before
+
+
+def test_an_empty_table_passes_through_the_pipeline(spark, tiny, tmp_path):
+    DOCUMENTS.read(spark, tiny).limit(0).write.parquet(str(tmp_path / DOCUMENTS.file_name))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
