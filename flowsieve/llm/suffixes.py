@@ -35,8 +35,8 @@ def tied_suffixes(texts: list[bytes], depth: int) -> np.ndarray:
 
     This is bucket-pointer refinement. Suffixes are sorted into buckets by their first gram, and
     each gets a pointer to its bucket. Suffixes that agree in n bytes are then sorted by the pointer
-    of the suffix n bytes later. Each pass reads the pointers that the last one refined, so the sorted
-    depth doubles. A suffix is finished once it is alone in its bucket or its text ends.
+    of the suffix n bytes later. Each pass reads the pointers that the last one refined, so the
+    sorted depth doubles. A suffix is finished once it is alone in its bucket or its text ends.
     """
     data, lengths = b"".join(texts), list(map(len, texts))
     room = (np.repeat(offsets_of(lengths)[1:], lengths) - np.arange(len(data))).astype(np.int32)

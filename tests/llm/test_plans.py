@@ -2,27 +2,23 @@
 
 import re
 import zlib
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowsieve.llm import plans, plans_sql
 from flowsieve.llm.documents import DOCUMENTS, LABELS
+from flowsieve.operators import lookup
 from flowsieve.workspace import materialize, shared_folder
-from tests.brute_force import assert_same_rows, auc
+from tests.brute_force import assert_same_rows, auc, run_sql
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 LEARNERS = {plans.preference_quality: ("quality", 1, 3), plans.toxic_spans: ("toxic", 2, 4)}
 
 
 def test_exact_copies_match_their_sql(spark, small):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{small}/{DOCUMENTS.file_name}").create_view("documents")
-        expected = database.execute(plans_sql.EXACT_COPIES).to_arrow_table()
-    assert_same_rows(plans.exact_copies(spark, small), expected)
+    assert_same_rows(plans.exact_copies(spark, small), run_sql(small, plans_sql.EXACT_COPIES))
 
 
 @pytest.mark.parametrize("plan", [plans.divergence_rules, plans.licence_scan])
@@ -33,6 +29,14 @@ def test_rules_and_scans_need_neither_python_nor_a_shuffle(spark, tiny, capsys,
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in explained
 
 
+@pytest.mark.parametrize("plan", [plans.exact_copies, plans.simhash_groups, plans.source_mixture])
+def test_results_stay_when_no_lookup_is_small_enough_to_broadcast(spark, tiny, monkeypatch, plan):
+    expected = plan(spark, tiny).toArrow()
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "N_HOT_KEYS", 3)
+    assert_same_rows(plan(spark, tiny), expected)
+
+
 def test_the_rules_keep_good_documents_and_reject_bad_ones(spark, small):
     judged = plans.divergence_rules(spark, small).join(LABELS.read(spark, small), "doc_id")
     by_label = judged.where("NOT base_failed").groupBy("quality")
