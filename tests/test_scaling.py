@@ -14,7 +14,7 @@ from flowsieve.plans import evaluation, inputs, intake, preparation, regression,
 from flowsieve.regression.blocks import packed
 from flowsieve.regression.fitting import FitRequest, fit_models
 from flowsieve.regression.model import TUNED, LogisticModel
-from flowsieve.regression.scoring import classify_all
+from flowsieve.regression.scoring import classify_all, gather_margins
 from flowsieve.session import LARGEST_COMPILED_METHOD
 from flowsieve.sources.tables import collect_model_rows
 from flowsieve.workspace import shared_folder, temporary_tables
@@ -76,9 +76,10 @@ def test_wide_scans_run_as_compiled_code(spark, tiny, explain, plan):
     assert largest_method(explain(result, "codegen")) <= LARGEST_COMPILED_METHOD
 
 
-def test_scoring_the_feed_with_many_models_runs_as_compiled_code(spark, tiny, explain):
+@pytest.mark.parametrize("apply", [classify_all, gather_margins])
+def test_scoring_the_feed_with_many_models_runs_as_compiled_code(spark, tiny, explain, apply):
     models = {n: LogisticModel(n / 10, ALL_FEATURES, (0.1,) * N_FEATURES) for n in range(20)}
-    scored = classify_all(inputs.feed_points(spark, tiny), models, ["message_id"])
+    scored = apply(inputs.feed_points(spark, tiny), models, ["message_id"])
     assert largest_method(explain(scored, "codegen")) <= LARGEST_COMPILED_METHOD
 
 
