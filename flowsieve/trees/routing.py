@@ -16,7 +16,7 @@ from flowsieve.functions.numbers import constant_array
 from flowsieve.trees.model import Tree
 
 _TREE_TYPE = (
-    "struct<tree_id: bigint, node_nos: array<bigint>, predictions: array<int>,"
+    "struct<tree_id: bigint, depth: int, node_nos: array<bigint>, predictions: array<int>,"
     " tested: array<int>, thresholds: array<double>, left_places: array<int>, place: int>"
 )
 _MOVE = "left_places[place] + if(features[tested[place]] <= thresholds[place], 0, 1)"
@@ -45,7 +45,6 @@ def gather_leaves(points: DataFrame, trees: Mapping[int, Tree], kept: Sequence[s
     This is the cheap form in which to drop copies, before `spell_out` multiplies the rows.
     """
     lookups = [_lookups(tree_id, tree) for tree_id, tree in trees.items()]
-    levels = constant_array(range(max((tree.depth for tree in trees.values()), default=0)), "int")
 
     def leaf(tree: Column) -> Column:
         def move(place: Column, _level: Column) -> Column:
@@ -56,7 +55,7 @@ def gather_leaves(points: DataFrame, trees: Mapping[int, Tree], kept: Sequence[s
             leaf_no, prediction = tree.node_nos[place], tree.predictions[place]
             return F.struct(tree.tree_id, leaf_no.alias("leaf_no"), prediction.alias("prediction"))
 
-        return F.aggregate(levels, tree.place, move, describe)
+        return F.aggregate(F.array_repeat(F.lit(0), tree.depth), tree.place, move, describe)
 
     leaves = F.transform(constant_array(lookups, _TREE_TYPE), leaf)
     return points.select(*kept, leaves.alias("leaves"))
@@ -77,6 +76,7 @@ def _lookups(tree_id: int, tree: Tree) -> dict:
     places = {node_no: place for place, node_no in enumerate(nodes)}
     return {
         "tree_id": tree_id,
+        "depth": tree.depth,
         "node_nos": list(nodes),
         "predictions": [node.prediction for node in nodes.values()],
         "tested": [0 if node.is_leaf else node.feature for node in nodes.values()],
