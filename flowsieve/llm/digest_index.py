@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.documents import ROW_KEY_TYPE, kept_documents, row_key, whole_text
 from flowsieve.operators.lookup import look_up
 from flowsieve.sources.storage import StoragePath
-from flowsieve.workspace import materialize
+from flowsieve.workspace import materialize, staged
 
 BUCKET_COUNT_FILE = "_buckets"
 
@@ -59,10 +59,11 @@ class DigestIndex:
             docs.select(row_key().alias("row_key"), text_digest(whole_text()).alias("digest")),
             "digests",
         )
-        groups = digests.groupBy("digest").agg(
+        counted = digests.groupBy("digest").agg(
             F.min("row_key").alias("first_row"), F.count("*").alias("group_size")
         )
-        with self.table() as table:
+        # Were the groups not stored, Spark might join first, with all copies of a text in one task.
+        with staged(counted, "digest-groups") as groups, self.table() as table:
             self.unseen(groups, table).select("digest", "first_row").write.insertInto(table)
             owned = self._by_bucket(groups).join(docs.sparkSession.table(table), "digest")
             contested = owned.where("group_size > 1 OR first_row != keeper").drop("first_row")
