@@ -21,14 +21,10 @@ def whole_text() -> Column:
 def row_key() -> Column:
     """Identifies a document and orders documents by id, null ids last.
 
-    A hash of the text keeps apart different documents that share an id or have none.
+    A hash of the text keeps apart different documents that share an id or have none. The type is
+    that of a stored key, since a join that had to convert it would shuffle once more.
     """
-    doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(
-        doc_id.isNull().alias("anonymous"),
-        doc_id.alias("doc_id"),
-        F.hash(whole_text()).alias("text_hash"),
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.hash(whole_text())).cast(ROW_KEY_TYPE)
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from flowsieve.operators import lookup
 from flowsieve.workspace import materialize, shared_folder
 from tests.brute_force import assert_same_rows, auc, run_sql
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.settings import spark_settings
 
 LEARNERS = {plans.preference_quality: ("quality", 1, 3), plans.toxic_spans: ("toxic", 2, 4)}
 
@@ -80,6 +81,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids["pack"] == ids["mix"]
 
 
+def test_stages_judge_a_text_once_and_shuffle_it_once(spark, tiny, capsys):
+    docs = DOCUMENTS.read(spark, tiny)
+    corpus_pipeline.quality_rules(spark, docs, tiny).explain()
+    assert capsys.readouterr().out.partition("FileScan")[0].count("array_min") == 1
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        corpus_pipeline.exact_dedup(spark, docs, tiny).explain()
+    # The other shuffle is that of the verdicts.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_the_program_writes_buckets_and_leaves_no_tables_behind(spark, tiny, tmp_path):
     before = set(shared_folder(spark).names())
     corpus_pipeline.main([tiny, str(tmp_path / "out")])
