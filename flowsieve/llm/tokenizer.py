@@ -1,14 +1,16 @@
 """Encode texts with a byte-level BPE tokenizer, paying for each distinct word only once.
 
-Such a tokenizer never lets a token run from a visible character into the space after it. So a text
-may be cut there, and the ids of its words, remembered from earlier texts, add up to exactly the ids
-of the whole text.
+Such a tokenizer never lets a token run from a word into the blank or the full stop after it. So a
+text may be cut there, and the ids of its words, remembered from earlier texts, add up to exactly
+the ids of the whole text.
 """
 
 import json
 import os
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,16 @@ TOKEN_ID = np.dtype("<u4")
 
 # About 100 MB per task. When there are more, the memory starts afresh.
 MAX_REMEMBERED_WORDS = 600_000
-WORDS_PER_TEXT = 1024
+WORDS_PER_TEXT = 256
+TEXTS_PER_CALL = 32
+
+_SPACE, _LINE_BREAK, _TWO_BYTE_LEAD, _SYMBOL, _PUNCTUATION, _ALPHANUMERIC = range(1, 7)
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[list(b" \n")] = _SPACE, _LINE_BREAK
+_BYTE_KINDS[0xC3:0xE0] = _TWO_BYTE_LEAD
+_BYTE_KINDS[0x21:0x7F] = _SYMBOL
+_BYTE_KINDS[list(b".,;:!?")] = _PUNCTUATION
+_BYTE_KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,12 +58,16 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or _holds_a_cut(token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _holds_a_cut(token: str) -> bool:
+    return _word_starts(np.frombuffer(f"a{token}".encode(), np.uint8))[2:].any()
+
+
 @dataclass(frozen=True)
 class Encoded:
     """Texts laid end to end: their UTF-8 `data`, their `ids`, and where each text's ids start."""
@@ -118,12 +133,14 @@ class Encoder:
         apart = ~_word_starts(np.frombuffer(raw, np.uint8))[word_offsets]
         apart[::WORDS_PER_TEXT] = True
         texts = [raw[start:end].decode() for start, end in pairwise(word_offsets[apart].tolist())]
-        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), TOKEN_ID)
+        ids = np.fromiter(chain.from_iterable(self._ids(texts)), TOKEN_ID)
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
         return _pieces(ids, id_offsets * TOKEN_ID.itemsize)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        for portion in batched(texts, TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False):
+                yield encoding.ids
 
 
 def _laid_out(pieces: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
@@ -140,8 +157,16 @@ def _pieces(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArra
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks spaces after a visible ASCII character or one from U+00C0 to U+07FF; one extra slot."""
-    after_visible = np.zeros(len(data) + 1, bool)
-    after_visible[1:] = (data > 0x20) & (data < 0x7F)
-    after_visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return after_visible & np.append(data == 0x20, False)
+    """Marks the places, the end included, at which a token starts whatever stands around them.
+
+    These are a blank after a visible character, the character after a lone line break, and a
+    punctuation mark after a letter or digit. Visible is printable ASCII and U+00C0 to U+07FF.
+    """
+    kinds = _BYTE_KINDS[np.pad(data, (2, 1))]
+    before_last, last, this = kinds[:-2], kinds[1:-1], kinds[2:]
+    after_visible = (last >= _SYMBOL) | (before_last == _TWO_BYTE_LEAD)
+    return (
+        after_visible & ((this == _SPACE) | (this == _LINE_BREAK))
+        | (before_last >= _SYMBOL) & (last == _LINE_BREAK) & (this >= _TWO_BYTE_LEAD)
+        | (last == _ALPHANUMERIC) & (this == _PUNCTUATION)
+    )

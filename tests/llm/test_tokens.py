@@ -25,14 +25,14 @@ from tests.settings import spark_settings
 DEFINITION = read_tokenizer()
 TOKENIZER = Tokenizer.from_str(DEFINITION)
 ENCODER = Encoder(DEFINITION)
-FRAGMENTS = [*" \n\t\x1c\x85  aZé1.'異\U0001f6a8", "  ", " the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85  aZé×1.,#'異\U0001f6a8", "  ", " the", "'s", "<|endoftext|>"]
 
 
 def encode(text: str | None):
     return TOKENIZER.encode(text or "", add_special_tokens=False)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
 def test_encoding_word_by_word_gives_the_ids_and_spans_of_whole_texts(texts):
     encoded = ENCODER.encode(pa.array(texts, pa.string()))
