@@ -109,7 +109,8 @@ def _count(text: Column, words: Column, rules: QualityRules) -> Column:
     spelled = let(
         matches(F.lower(text), r"\p{L}+"),
         lambda found: F.struct(
-            F.size(found).alias("n_all"), F.filter(found, lambda w: w.isin(common)).alias("common")
+            F.size(found).alias("n_all"),
+            let(F.filter(found, lambda word: word.isin(common)), _frequencies).alias("common"),
         ),
     )
 
@@ -173,9 +174,7 @@ def _nearest_profile(counts: Column, rules: QualityRules) -> Column:
         )
 
     def compare(profile: Column) -> Column:
-        listed = F.transform(
-            profile.words, lambda word: F.size(common) - F.size(F.array_remove(common, word))
-        )
+        listed = F.transform(profile.words, lambda word: F.coalesce(common[word], F.lit(0)))
         histogram = let(listed, lambda n: F.array_append(n, counts.spelled.n_all - total(n)))
         distances = F.array(
             jensen_shannon_distance(counts.classes, profile.class_shares),
@@ -188,6 +187,15 @@ def _nearest_profile(counts: Column, rules: QualityRules) -> Column:
     return F.array_min(F.transform(profiles, compare))
 
 
+def _frequencies(items: Column) -> Column:
+    """A map from each of the few distinct items to how often it occurs."""
+
+    def entry(item: Column) -> Column:
+        return F.struct(item, F.size(items) - F.size(F.array_remove(items, item)))
+
+    return F.map_from_entries(F.transform(F.array_distinct(items), entry))
+
+
 def _n_matching(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
@@ -224,11 +232,12 @@ def _n_words_in_repeated_windows(words: Column) -> Column:
 
 def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another has too. Sorting the items must sort them by their keys."""
-    return let(
-        F.sort_array(items),
-        lambda ordered: F.filter(
-            ordered,
-            lambda item, index: (key(item) == key(F.get(ordered, index - 1)))
-            | (key(item) == key(F.get(ordered, index + 1))),
-        ),
-    )
+
+    def neighbours(ordered: Column) -> Column:
+        seconds = F.transform(
+            ordered, lambda item, n: F.when(key(item) == key(F.get(ordered, n - 1)), n)
+        )
+        pairs = F.transform(F.array_compact(seconds), lambda n: F.array(n - 1, n))
+        return F.transform(F.array_distinct(F.flatten(pairs)), lambda n: ordered[n])
+
+    return let(F.sort_array(items), neighbours)
