@@ -1,6 +1,5 @@
 """Column expressions that work on one text, or on the array of its words, without a shuffle."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,11 +17,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case, and all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def matches(text: Column, pattern: str) -> Column:
     """The array of all matches of a regular expression."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -9,7 +9,7 @@ Both scans are SQL expressions per row. Only the counts of the licence words are
 """
 
 import math
-import re
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import constant_array
 from flowsieve.llm.documents import whole_text
-from flowsieve.llm.expressions import ascii_lower, let, matches, places, total
+from flowsieve.llm.expressions import let, places, total
 from flowsieve.llm.licence_templates import MARKER_PHRASES, TEMPLATES, Template
 
-# Runs of small ASCII letters, digits and characters beyond ASCII.
-LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Before a text is cut at spaces, A to Z become small and all ASCII but letters and digits a space.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_FOLDING = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
 
 
 @dataclass(frozen=True)
@@ -99,11 +100,11 @@ def inverse_document_frequencies(
 
 
 def _words() -> Column:
-    return matches(ascii_lower(whole_text()), LICENCE_WORD)
+    return F.array_remove(F.split(F.translate(whole_text(), *_FOLDING), " "), "")
 
 
 def _split(phrase: str) -> list[str]:
-    return re.findall(LICENCE_WORD, phrase.encode().lower().decode())
+    return [word for word in phrase.translate(str.maketrans(*_FOLDING)).split(" ") if word]
 
 
 def _licence_words(words: Column, vocabulary: list[str]) -> Column:
