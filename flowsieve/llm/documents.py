@@ -10,7 +10,7 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 
-ROW_KEY_TYPE = "struct<anonymous: boolean, doc_id: bigint, text_hash: int>"
+ROW_KEY_TYPE = "struct<anonymous: boolean, doc_id: bigint, text_hash: bigint>"
 
 
 def whole_text() -> Column:
@@ -21,10 +21,10 @@ def whole_text() -> Column:
 def row_key() -> Column:
     """Identifies a document and orders documents by id, null ids last.
 
-    A hash of the text keeps apart different documents that share an id or have none. The type is
-    that of a stored key, since a join that had to convert it would shuffle once more.
+    A 64-bit hash of the text keeps apart different documents that share an id or have none. The
+    type is that of a stored key, since a join that had to convert it would shuffle once more.
     """
-    return F.struct(F.isnull("doc_id"), "doc_id", F.hash(whole_text())).cast(ROW_KEY_TYPE)
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).cast(ROW_KEY_TYPE)
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

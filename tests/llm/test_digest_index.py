@@ -71,3 +71,9 @@ def test_exactly_one_whole_row_of_each_text_stays(spark, index):
 
 def test_an_empty_delivery_gives_no_rows(spark, index):
     assert index.admit(documents(spark, [])).isEmpty()
+
+
+def test_many_different_texts_without_ids_all_stay(spark, index):
+    # So many that some would share a hash of 32 bits.
+    docs = spark.range(300_000).selectExpr("bigint(NULL) AS doc_id", "md5(string(id)) AS text")
+    assert drop_exact_copies(docs, index).count() == 300_000
