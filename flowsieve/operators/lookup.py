@@ -15,6 +15,12 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 N_HOT_KEYS = 1000
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table, which is read once to measure it, is small enough for every executor."""
+    [(size,)] = stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").collect()
+    return size <= MAX_BROADCAST_BYTES
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -29,8 +35,7 @@ def look_up(
     other keys are shuffled.
     """
     keys, stored = list(keys), materialize(table, "lookup", folder)
-    [(size,)] = stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").collect()
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), keys, how)
 
     # Structs are equal also where both hold a null, so a null key can be hot like any other.
