@@ -19,6 +19,7 @@ from flowsieve.sources.storage import StoragePath
 from flowsieve.workspace import materialize, staged
 
 BUCKET_COUNT_FILE = "_buckets"
+ENTRY_COLUMNS = f"digest binary, keeper {ROW_KEY_TYPE}"
 
 # Every run of blanks but the single space, which needs no replacing.
 UNTIDY_BLANKS = r"\s(?:\s+|(?<! ))"
@@ -65,7 +66,7 @@ class DigestIndex:
         # Were the groups not stored, Spark might join first, with all copies of a text in one task.
         with staged(counted, "digest-groups") as groups, self.table() as table:
             self.unseen(groups, table).select("digest", "first_row").write.insertInto(table)
-            owned = self._by_bucket(groups).join(docs.sparkSession.table(table), "digest")
+            owned = self._merged(groups, table, "inner")
             contested = owned.where("group_size > 1 OR first_row != keeper").drop("first_row")
             judged = look_up(digests, contested, ["digest"], "left")
         keeper = F.coalesce("keeper", "row_key")
@@ -80,7 +81,23 @@ class DigestIndex:
 
     def unseen(self, rows: DataFrame, table: str) -> DataFrame:
         """The rows whose `digest` is not in the index, by a sort-merge anti-join."""
-        return self._by_bucket(rows).join(rows.sparkSession.table(table), "digest", "anti")
+        return self._merged(rows, table, "anti")
+
+    def compacted(self, folder: StoragePath, n_buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new `folder`, with one sorted file per bucket, and `n_buckets` if given.
+
+        Every delivery adds a file to each bucket, and an index may outgrow its buckets. The copy
+        appears only when it is complete, and this index stays as it is.
+        """
+        if folder.exists():
+            raise FileExistsError(str(folder))
+        # Read as a bucketed table, they would pass unshuffled, and keep their many files.
+        entries = folder.spark.read.schema(ENTRY_COLUMNS).parquet(str(self.folder))
+        with folder.replacing() as draft:
+            copy = DigestIndex.open(draft, n_buckets or self.n_buckets)
+            with copy.table() as table:
+                copy._by_bucket(entries).write.insertInto(table)
+        return DigestIndex.open(folder)
 
     @contextmanager
     def table(self) -> Iterator[str]:
@@ -90,7 +107,7 @@ class DigestIndex:
         """
         spark, name = self.folder.spark, f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
-            f"CREATE TABLE {name} (digest binary, keeper {ROW_KEY_TYPE}) USING parquet "
+            f"CREATE TABLE {name} ({ENTRY_COLUMNS}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS "
             "LOCATION {folder}",
             folder=self.folder.absolute(),
@@ -101,7 +118,11 @@ class DigestIndex:
             spark.sql(f"DROP TABLE {name}")
 
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.n_buckets, "digest").hint("merge")
+        return rows.repartition(self.n_buckets, "digest")
+
+    def _merged(self, rows: DataFrame, table: str, how: str) -> DataFrame:
+        entries = rows.sparkSession.table(table)
+        return self._by_bucket(rows).hint("merge").join(entries, "digest", how)
 
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:

@@ -61,6 +61,23 @@ def test_the_index_is_merged_without_being_shuffled(spark, index, capsys):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("n_buckets", [None, 5])
+def test_a_compacted_index_knows_the_same_texts_in_fewer_files(spark, index, tmp_path, n_buckets):
+    def files(folder: StoragePath) -> list[str]:
+        return spark.read.parquet(str(folder)).inputFiles()
+
+    for first in (0, 50):
+        index.admit(documents(spark, [(n, f"text {n}") for n in range(first, first + 50)]))
+    compact = index.compacted(StoragePath(spark, str(tmp_path / "compact")), n_buckets)
+    assert len(files(compact.folder)) == compact.n_buckets == (n_buckets or 3)
+    assert len(files(index.folder)) == 6
+
+    later = documents(spark, [(n + 1000, f"text {n}") for n in range(101)])
+    assert bag(compact.admit(later), "keep_id") == Counter((n,) for n in [*range(100), 1100])
+    with pytest.raises(FileExistsError):
+        index.compacted(compact.folder)
+
+
 def test_exactly_one_whole_row_of_each_text_stays(spark, index):
     docs = documents(spark, ODD_ROWS)
     kept = drop_exact_copies(docs, index)
