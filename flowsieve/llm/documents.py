@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.operators.lookup import fits_broadcast
 from flowsieve.sources.tables import Table
+from flowsieve.workspace import materialize
 
 DOCUMENTS = Table(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -28,7 +30,17 @@ def row_key() -> Column:
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One whole row of `docs` for each `row_key` that `verdicts` marks as `kept`."""
+    """One whole row of `docs` for each `row_key` that its `verdicts`, one per row, mark as `kept`.
+
+    The texts are shuffled, once, only if rows are repeated or too many go to broadcast their keys.
+    Repeated rows are reduced inside each task first, so no key is hot in that shuffle.
+    """
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document"))
-    staying = verdicts.where("kept").select("row_key")
-    return keyed.dropDuplicates(["row_key"]).join(staying, "row_key", "semi").select("document.*")
+    counted = verdicts.groupBy("row_key", "kept").count()
+    copied = materialize(counted.where("NOT kept OR count > 1"), "copied-rows")
+    if not copied.where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["row_key"])
+    going = copied.where("NOT kept").select("row_key")
+    if fits_broadcast(going):
+        going = F.broadcast(going)
+    return keyed.join(going, "row_key", "anti").select("document.*")

@@ -81,12 +81,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids["pack"] == ids["mix"]
 
 
-def test_stages_judge_a_text_once_and_shuffle_it_once(spark, tiny, capsys):
+def test_stages_judge_a_text_once_and_shuffle_it_at_most_once(spark, tiny, capsys, monkeypatch):
     docs = DOCUMENTS.read(spark, tiny)
     corpus_pipeline.quality_rules(spark, docs, tiny).explain()
     assert capsys.readouterr().out.partition("FileScan")[0].count("array_min") == 1
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         corpus_pipeline.exact_dedup(spark, docs, tiny).explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+        corpus_pipeline.exact_dedup(spark, docs, tiny).explain()
     # The other shuffle is that of the verdicts.
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
