@@ -67,7 +67,7 @@ def mix_sources(docs: DataFrame, weight: Column, epochs: float = 1.0, seed: int
         "*", F.posexplode(F.array_repeat(F.lit(True), n_copies)).alias("copy_no", "drawn")
     )
     key = F.xxhash64("draw", "copy_no").alias("shuffle_key")
-    return copies.select("document", "target_share", "rate", "copy_no", key).orderBy("shuffle_key")
+    return _in_key_order(copies.select("document", "target_share", "rate", "copy_no", key))
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:
@@ -90,5 +90,16 @@ def poisson_quantile(mean: Column, probability: Column) -> Column:
     return let(probability, search)
 
 
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    """Sort by `shuffle_key` across all partitions.
+
+    A hash is uniform, so its ranges are known. `orderBy` would scan the corpus again to find them.
+    """
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top_bits = F.shiftright("shuffle_key", 32) + 2**31
+    range_no = F.shiftright(top_bits * n_ranges, 32).cast("int")
+    return rows.repartitionById(n_ranges, range_no).sortWithinPartitions("shuffle_key")
+
+
 def _poisson_state(k: Column, log_term: Column, cumulative: Column) -> Column:
     return F.struct(k.alias("k"), log_term.alias("log_term"), cumulative.alias("cumulative"))

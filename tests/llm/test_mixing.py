@@ -58,6 +58,15 @@ def test_the_order_is_shuffled_and_fixed_by_the_seed_alone(spark):
     assert 9000 < sum(row.doc_id for row in first[:1000]) / 1000 < 11_000
 
 
+def test_partitions_are_even_ranges_of_one_order_that_needs_no_sample(spark, capsys):
+    mixed = mix_sources(corpus(spark), tempered_weights(0.5))
+    mixed.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    keys, partitions = zip(*mixed.select("shuffle_key", F.spark_partition_id()).collect())
+    assert list(keys) == sorted(keys)
+    assert list(Counter(partitions).values()) == pytest.approx([len(keys) / 8] * 8, rel=0.1)
+
+
 def test_tempering_moves_shares_from_natural_to_equal(spark):
     natural = repetition_rates(corpus(spark), tempered_weights(1)).collect()
     assert [row.rate for row in natural] == pytest.approx([1, 1, 1])
