@@ -15,6 +15,9 @@ from flowsieve.functions.labels import f_measure, label_counts, summed_label_cou
 from flowsieve.operators.ordering import range_number, running_totals
 from flowsieve.workspace import materialize, staged
 
+# Scores from 0 to 1 are counted in this many equally wide bins to bound their F-measures.
+N_THRESHOLD_BINS = 4096
+
 
 def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`positives` and `negatives` per group and distinct `score`."""
@@ -108,6 +111,33 @@ def best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return from_score_counts(scored, keys, lambda counts: best_of_counts(counts, keys))
 
 
+def contending_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Far fewer rows than `score_counts`, with the same best threshold for each of a few groups.
+
+    A first scan counts the scores, which lie from 0 to 1, in bins. No threshold in a bin does
+    better than to flag all of its positives and none of its negatives. A bin that loses to some
+    threshold even so is counted as one score, its lowest.
+    """
+    binned = scored.withColumn("bin", F.floor(F.col("score") * N_THRESHOLD_BINS))
+    group = f"PARTITION BY {', '.join(keys)}"
+    bins = (
+        binned.groupBy(*keys, "bin")
+        .agg(*label_counts(), F.min("score").alias("lowest"))
+        .selectExpr(
+            "*",
+            f"2D * sum(positives) OVER ({group} ORDER BY bin DESC) AS gained",
+            f"sum(positives + negatives) OVER ({group} ORDER BY bin DESC)"
+            f" + sum(positives) OVER ({group}) AS spent",
+        )
+        .selectExpr("*", f"max(gained / spent) OVER ({group}) AS to_beat")
+    )
+    beaten = bins.where("try_divide(gained, spent - negatives) < to_beat")
+    beaten = beaten.select(*keys, "bin", "lowest")
+    beaten = F.broadcast(scored.sparkSession.createDataFrame(beaten.toArrow(), beaten.schema))
+    merged = binned.join(beaten, [*keys, "bin"], "left")
+    return score_counts(merged.withColumn("score", F.coalesce("lowest", "score")), keys)
+
+
 def best_of_counts(stored_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`best_thresholds` from a table of `score_counts`."""
     summary = summarize(accumulate(stored_counts, keys), keys)

@@ -55,11 +55,17 @@ class Block:
     labels: np.ndarray
     parts: Mapping[str, np.ndarray]
 
+    def holds(self, subset: Subset) -> np.ndarray:
+        """For each of the block's points, whether it is in `subset`."""
+        if subset.division is None:
+            return np.ones(len(self.labels), bool)
+        return np.isin(self.parts[subset.division], subset.parts, kind="sort")
+
     def select(self, subset: Subset) -> tuple[np.ndarray, np.ndarray]:
         """The features and labels of the block's points in `subset`."""
         if subset.division is None:
             return self.features, self.labels
-        chosen = np.flatnonzero(np.isin(self.parts[subset.division], subset.parts))
+        chosen = np.flatnonzero(self.holds(subset))
         return self.features.take(chosen, axis=1), self.labels[chosen]
 
 

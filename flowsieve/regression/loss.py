@@ -1,6 +1,11 @@
-"""One scan that sums the log loss, with gradient and Hessian, for any number of models."""
+"""One scan that sums the log loss, with gradient and Hessian, for any number of models.
 
-from collections.abc import Sequence
+Most of the work is in the Hessians. The many models of a tuning share the products of features
+that these are made of, across folds and seeds, and skip the points where a feature is zero.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +14,18 @@ from flowsieve.regression.blocks import Block, Partials, PointBlocks, Subset
 from flowsieve.regression.moments import Scaling
 from flowsieve.regression.newton import LossTerms
 
+# For fewer models on a subset than this, sharing products costs more than it saves.
+MIN_SHARING_TRIALS = 3
+
+# A feature whose mean is within so many spreads of 0 can be centred after it is summed.
+_NEAR_ZERO_SPREADS = 16
+
+# A feature whose spread is within this factor of 1 can be scaled after it is summed.
+_PLAIN_SPREAD = 2.0**64
+
+# Where more than this share of a feature's values are not zero, skipping the rest does not pay.
+_DENSE_SHARE = 0.45
+
 
 @dataclass(frozen=True)
 class Trials:
@@ -21,35 +38,127 @@ class Trials:
 
 def sum_losses(blocks: PointBlocks, groups: Sequence[Trials]) -> list[list[LossTerms]]:
     """The loss terms of every trial of every group, summed over the group's non-empty subset."""
+    alone, sharing = {}, defaultdict(dict)
+    for position, trials in enumerate(groups):
+        if len(trials.coefficients) < MIN_SHARING_TRIALS:
+            alone[position] = trials
+        else:
+            sharing[_awkward_features(trials.scaling)][position] = trials
+    families = [_Family(members, awkward) for awkward, members in sharing.items()]
 
     def measure(block: Block) -> Partials:
-        for position, trials in enumerate(groups):
+        for position, trials in alone.items():
             features, labels = block.select(trials.subset)
             if len(labels):
                 standard = trials.scaling.standardize(features)
                 yield (position,), _block_sums(standard, labels, trials.coefficients).ravel()
+        for family in families:
+            yield from family.measure(block)
 
     sums = blocks.aggregate(measure)
-    return [
-        _loss_terms(sums[(position,)], *trials.coefficients.shape)
-        for position, trials in enumerate(groups)
-    ]
+    losses = {p: _loss_terms(sums[(p,)], *trials.coefficients.shape) for p, trials in alone.items()}
+    for family in families:
+        losses |= family.loss_terms(sums[family.key])
+    return [losses[position] for position in range(len(groups))]
+
+
+def _awkward_features(scaling: Scaling) -> tuple[tuple[int, float, float], ...]:
+    """The features whose raw products would lose digits or overflow, with mean and spread."""
+    return tuple(
+        (feature, mean, spread)
+        for feature, mean, spread in zip(scaling.features, scaling.mean, scaling.spread)
+        if not max(abs(mean) / _NEAR_ZERO_SPREADS, 1 / _PLAIN_SPREAD) <= spread <= _PLAIN_SPREAD
+    )
+
+
+class _Family:
+    """Groups of trials that are summed on raw features, apart from the `awkward` ones."""
+
+    def __init__(self, groups: Mapping[int, Trials], awkward: Sequence[tuple[int, float, float]]):
+        self.key = (min(groups),)
+        features = np.unique(np.concatenate([own.scaling.features for own in groups.values()]))
+        origin, unit = np.zeros(len(features)), np.ones(len(features))
+        for feature, mean, spread in awkward:
+            origin[features == feature], unit[features == feature] = mean, spread
+        self._shared, self._groups = Scaling(features, origin, unit), groups
+        self._coefficients = [own.coefficients @ self._basis(own).T for own in groups.values()]
+
+    def measure(self, block: Block) -> Partials:
+        """A column per trial: its loss, then its gradient, then its flattened Hessian."""
+        # Values beyond the limit only ever meet a factor of 0, but their products must be finite.
+        limit = _PLAIN_SPREAD**2
+        coordinates = self._shared.standardize(block.features).clip(-limit, limit)
+        coordinates *= _mirror(block.labels)
+        points, width = np.ascontiguousarray(coordinates.T), len(coordinates)
+        ends = np.cumsum([len(coefficients) for coefficients in self._coefficients])
+        sums = np.empty((1 + width + width**2, ends[-1]))
+        curvatures = np.zeros((len(points), ends[-1]))
+        for trials, coefficients, end in zip(self._groups.values(), self._coefficients, ends):
+            rows = np.flatnonzero(block.holds(trials.subset))
+            own, columns = points.take(rows, axis=0), slice(end - len(coefficients), end)
+            values, slopes, odds, likelier = _softplus(coefficients @ own.T)
+            sums[0, columns], sums[1 : 1 + width, columns] = values, (slopes @ own).T
+            curvatures[rows, columns] = (odds * likelier * likelier).T
+        _sum_products(coordinates, curvatures, out=sums[1 + width :].reshape(width, width, -1))
+        yield self.key, sums.ravel()
+
+    def loss_terms(self, sums: np.ndarray) -> dict[int, list[LossTerms]]:
+        """What `measure` has summed, per group and in that group's own coordinates."""
+        n_trials, width = sum(map(len, self._coefficients)), 1 + len(self._shared.features)
+        terms = iter(_loss_terms(sums.reshape(-1, n_trials).T.copy(), n_trials, width))
+        bases = {position: self._basis(trials) for position, trials in self._groups.items()}
+        return {
+            position: [next(terms).in_basis(bases[position]) for _ in trials.coefficients]
+            for position, trials in self._groups.items()
+        }
+
+    def _basis(self, trials: Trials) -> np.ndarray:
+        """The matrix that brings a group's coefficients into the shared coordinates."""
+        own, shared = trials.scaling, self._shared
+        places = np.searchsorted(shared.features, own.features)
+        basis = np.zeros((1 + len(shared.features), 1 + len(places)))
+        basis[0] = np.r_[1, (shared.mean[places] - own.mean) / own.spread]
+        basis[1 + places, 1 + np.arange(len(places))] = shared.spread[places] / own.spread
+        return basis
+
+
+def _sum_products(coordinates: np.ndarray, weights: np.ndarray, out: np.ndarray) -> None:
+    """Sum the products of any two rows of `coordinates`, weighted by each column of `weights`."""
+    is_present = coordinates != 0
+    n_present = is_present.sum(axis=1)
+    order = np.argsort(n_present, kind="stable")
+    by_rarity, n_rare = coordinates[order], (n_present <= _DENSE_SHARE * len(weights)).sum()
+    # A pair with a rare coordinate is summed over the points at which its rarer one is not zero.
+    for rank, rarer in enumerate(order[:n_rare]):
+        rows, others = np.flatnonzero(is_present[rarer]), order[rank:]
+        factors = by_rarity[rank:].take(rows, axis=1)
+        out[rarer, others] = out[others, rarer] = factors * factors[0] @ weights.take(rows, axis=0)
+    first, second = (order[n_rare + ranks] for ranks in np.triu_indices(len(order) - n_rare))
+    out[first, second] = out[second, first] = coordinates[first] * coordinates[second] @ weights
 
 
 def _block_sums(standard: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """A row per trial: its loss, then its gradient, then its flattened Hessian."""
-    # With the label-1 points mirrored, every point has the loss log(1 + e^margin).
-    mirror = np.where(labels, -1.0, 1.0)
-    margins = coefficients @ standard * mirror
-    odds = np.exp(-np.abs(margins))
-    likelier = 1 / (1 + odds)
-    values = np.maximum(margins, 0).sum(axis=1) - np.log(likelier).sum(axis=1)
-    gradients = (np.where(margins > 0, likelier, odds * likelier) * mirror) @ standard.T
+    mirror = _mirror(labels)
+    values, slopes, odds, likelier = _softplus(coefficients @ standard * mirror)
     hessians = []
     for deviations in np.sqrt(odds) * likelier:
         weighted = standard * deviations
         hessians.append((weighted @ weighted.T).ravel())
-    return np.column_stack([values, gradients, hessians])
+    return np.column_stack([values, (slopes * mirror) @ standard.T, hessians])
+
+
+def _mirror(labels: np.ndarray) -> np.ndarray:
+    """With the label-1 points mirrored, every point has the loss log(1 + e^margin)."""
+    return np.where(labels, -1.0, 1.0)
+
+
+def _softplus(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's summed loss; and per margin its slope, the lesser odds and the greater chance."""
+    odds = np.exp(-np.abs(margins))
+    likelier = 1 / (1 + odds)
+    values = np.maximum(margins, 0).sum(axis=1) - np.log(likelier).sum(axis=1)
+    return values, np.maximum(odds, margins > 0) * likelier, odds, likelier
 
 
 def _loss_terms(sums: np.ndarray, n_trials: int, width: int) -> list[LossTerms]:

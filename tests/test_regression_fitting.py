@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from flowsieve.errors import UntrainableDataError
 from flowsieve.functions.sampling import fold
+from flowsieve.operators.curves import best_of_counts, contending_counts, score_counts
 from flowsieve.plans import inputs
 from flowsieve.regression.blocks import ALL_POINTS, Subset, packed
 from flowsieve.regression.fitting import FitRequest, fit_model, fit_models
+from flowsieve.regression.loss import Trials, sum_losses
 from flowsieve.regression.model import TUNED, TUNING_GRID, LogisticModel, Settings
+from flowsieve.regression.moments import Scaling
 from flowsieve.regression.newton import LossTerms, NewtonSearch, minimize_quadratic
 from flowsieve.regression.ranking import Curve, bound_aucs, measure_aucs
 from flowsieve.regression.scoring import score
@@ -235,3 +238,48 @@ def test_a_run_off_names_the_winner_of_the_full_ranking(spark, folder):
     assert all(lowest[curve] <= auc <= highest[curve] for curve, auc in full.aucs.items())
     assert narrowed.refit == full.refit and len(narrowed.aucs) < len(full.aucs)
     assert replace(full, search=replace(search, grid=TUNING_GRID[::-1])).best.max_iter == 10
+
+
+@pytest.mark.parametrize(
+    ("last_feature", "n_shared_sums"),
+    [("id % 5", 1), ("if(id = 3, 1e300, id % 5)", 2), ("1e9 + id % 7", 3), ("1e-200 * id", 3)],
+)
+def test_folds_share_their_sums_and_get_what_each_model_gets_alone(
+    spark, monkeypatch, last_feature, n_shared_sums
+):
+    points = spark.range(0, 6000, 1, 2).selectExpr(
+        "id AS record_id",
+        f"array(sin(id), if(id % 11 = 0, id, 0), double(id = 4), {last_feature}) AS features",
+        "int(pmod(hash(id), 5) < 2) AS label",
+    )
+    random, groups, scans = np.random.default_rng(0), [], []
+    with packed(points, thirds()) as blocks:
+        for parts in ((0, 1), (0, 2), (1, 2)):
+            scaling = Scaling.of(blocks.moments(Subset("third", parts)), range(4))
+            coefficients = random.normal(0, 0.1, (3, 1 + len(scaling.features)))
+            groups.append(Trials(Subset("third", parts), scaling, coefficients))
+        singles = [replace(g, coefficients=row[None]) for g in groups for row in g.coefficients]
+        expected, aggregate = sum_losses(blocks, singles), blocks.aggregate
+
+        def watched(measure):
+            scans.append(aggregate(measure))
+            return scans[-1]
+
+        monkeypatch.setattr(blocks, "aggregate", watched)
+        got = [terms for group in sum_losses(blocks, groups) for terms in group]
+    assert list(map(len, scans)) == [n_shared_sums]
+    for terms, [alone] in zip(got, expected, strict=True):
+        for part, expected_part in zip(astuple(terms), astuple(alone)):
+            np.testing.assert_allclose(part, expected_part, rtol=1e-11, atol=1e-9, equal_nan=False)
+
+
+def test_few_scores_are_ranked_to_find_the_exact_best_threshold(spark):
+    scored = spark.range(0, 240_000, 1, 4).selectExpr(
+        "id % 3 AS model_id",
+        "if(id % 7 = 0, 0.4D, id / 240000) AS score",
+        "CASE id % 3 WHEN 2 THEN int(pmod(hash(id), 240000) < id) ELSE int(id % 3) END AS label",
+    )
+    few, every = (count(scored, ["model_id"]) for count in (contending_counts, score_counts))
+    assert few.where("model_id = 2").count() < every.where("model_id = 2").count() / 10
+    got, expected = (sorted(best_of_counts(c, ["model_id"]).collect()) for c in (few, every))
+    assert got == expected and len(got) == 3
