@@ -1,10 +1,9 @@
-"""Fit Gini decision trees with MLlib."""
+"""Fit decision trees as MLlib does. Those of two classes by Gini are grown in a cheaper way."""
 
 import math
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.errors import UntrainableDataError
 from flowsieve.functions.sampling import DEFAULT_SEED
+from flowsieve.trees.growing import MAX_BINS, MIN_GAIN, grow_tree
 from flowsieve.trees.model import Tree
 from flowsieve.workspace import cached
 
@@ -21,6 +21,9 @@ PARTITION_FACTOR = 40
 # What MLlib may spend per task on the histograms of the nodes that it splits in one pass.
 MIN_HISTOGRAM_MB = 256
 
+# MLlib refuses deeper trees.
+MAX_DEPTH = 30
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -66,26 +69,32 @@ def fit_arranged(
     points: DataFrame, label: str, n_classes: int, settings: TreeSettings, seed: int
 ) -> Tree:
     """`fit_tree` for points that are `arranged`, or for a part of them."""
+    used = F.slice("features", 1, settings.n_features).cast("array<double>")
+    examples = points.select(F.col(label).cast("double").alias("label"), used.alias("features"))
+    n_points = examples.count()
+    if not n_points:
+        raise UntrainableDataError("there are no records to fit a tree on")
+    fits_bytes = n_classes <= 2 <= settings.max_bins <= MAX_BINS
+    if fits_bytes and settings.impurity == "gini" and 0 <= settings.max_depth <= MAX_DEPTH:
+        return grow_tree(examples, n_points, settings.max_depth, settings.max_bins, seed)
+    return _fit_with_mllib(examples, n_classes, settings, seed)
+
+
+def _fit_with_mllib(examples: DataFrame, n_classes: int, settings: TreeSettings, seed: int) -> Tree:
     node_mb = math.ceil(8 * settings.n_features * settings.max_bins * n_classes / 2**20)
     classifier = DecisionTreeClassifier(
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        minInfoGain=1e-12,  # a gain that is only rounding noise must not make a split
+        minInfoGain=MIN_GAIN,
         maxMemoryInMB=max(node_mb, MIN_HISTOGRAM_MB),
         seed=seed,
     )
     # The metadata spares MLlib the scans that would count classes and features.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
     width = {"ml_attr": {"num_attrs": settings.n_features}}
-    used = F.slice("features", 1, settings.n_features)
-    examples = points.select(
-        F.col(label).cast("double").alias("label", metadata=classes),
-        array_to_vector(used).alias("features", metadata=width),
+    vectors = examples.select(
+        F.col("label").alias("label", metadata=classes),
+        array_to_vector("features").alias("features", metadata=width),
     )
-    try:
-        return Tree.from_rules(classifier.fit(examples).toDebugString)
-    except IllegalArgumentException as error:
-        if examples.isEmpty():
-            raise UntrainableDataError("there are no records to fit a tree on") from error
-        raise
+    return Tree.from_rules(classifier.fit(vectors).toDebugString)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from flowsieve.errors import UntrainableDataError
 from flowsieve.functions.sampling import side
 from flowsieve.plans import inputs, preparation, selection, trees
-from flowsieve.trees.fitting import TreeSettings, fit_tree
+from flowsieve.trees import growing
+from flowsieve.trees.fitting import TreeSettings, arranged, fit_arranged, fit_tree
 from flowsieve.trees.model import Node, Tree, load_trees, node_table
 from flowsieve.trees.multiclass import accuracy_by_class
 from flowsieve.trees.routing import classify
@@ -181,3 +182,24 @@ def test_a_tree_needs_records_and_two_classes(spark, no_traffic, one_label):
         trees.tree_fit_nodes(spark, no_traffic)
     with pytest.raises(UntrainableDataError, match="two classes"):
         trees.decision_tree_predictions(spark, one_label)
+
+
+@pytest.mark.parametrize(
+    ("n_points", "depth", "n_bins"), [(30_000, 10, 32), (900, 9, 128), (12, 3, 32), (50, 0, 2)]
+)
+def test_two_class_trees_are_those_of_mllib_without_its_cost(
+    spark, monkeypatch, n_points, depth, n_bins
+):
+    features = "sin(id), id % 7, id % 7, if(id % 9 = 0, -id, 0), 5, pmod(hash(id), 300)"
+    points = spark.range(n_points).selectExpr(
+        "id",
+        f"array({features}) AS features",
+        "int(sin(id) + id % 7 / 4 + pmod(hash(id, 1), 100) / 50 > 2) AS label",
+    )
+    classifier = DecisionTreeClassifier(maxDepth=depth, maxBins=n_bins, minInfoGain=1e-12, seed=7)
+    with arranged(points, "id") as laid_out:
+        model = classifier.fit(laid_out.withColumn("features", array_to_vector("features")))
+        monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda *_: pytest.fail("used MLlib"))
+        monkeypatch.setattr(growing, "NODES_PER_SCAN", 100)
+        tree = fit_arranged(laid_out, "label", 2, TreeSettings(depth, n_bins, 6), seed=7)
+    assert tree == Tree.from_rules(model.toDebugString)
