@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.regression.moments import Moments
-from flowsieve.workspace import cached, core_count, leaves_cores_idle, partition_count
+from flowsieve.workspace import (
+    cached,
+    core_count,
+    leaves_cores_idle,
+    partition_count,
+    small_batches,
+)
 
 # A block of this many points fits a processor's cache.
 BLOCK_POINTS = 2500
@@ -162,7 +168,7 @@ def packed(
     if leaves_cores_idle(points.sparkSession, n_partitions):
         n_partitions = core_count(points.sparkSession)
         blocks = blocks.repartition(n_partitions)
-    with cached(blocks):
+    with small_batches(points.sparkSession), cached(blocks):
         yield PointBlocks(blocks, divisions, n_partitions)
 
 

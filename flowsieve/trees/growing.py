@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowsieve.trees.model import ROOT, Node, Tree, depth_of
-from flowsieve.workspace import cached, core_count
+from flowsieve.workspace import cached, core_count, small_batches
 
 # A value's bin and its point's label share a byte.
 MAX_BINS = 128
@@ -61,7 +61,7 @@ def grow_tree(examples: DataFrame, n_points: int, max_depth: int, max_bins: int,
             if depth_of(node_no) + 1 < max_depth and any(own.all() for own in children.values()):
                 waiting.append((min(children, key=lambda child: children[child].sum()), counts))
 
-    with cached(binned.repartition(n_tasks)) as blocks:
+    with small_batches(examples.sparkSession), cached(binned.repartition(n_tasks)) as blocks:
         settle(ROOT, *_count_bins(blocks, splits, [ROOT], shape))
         while waiting:
             # Taking the deepest first bounds the counts that wait, however wide the tree gets.

@@ -1,6 +1,7 @@
 """What keeps the jobs fast and safe on a large cluster: plan shapes, hot keys and lost caches."""
 
 import re
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from flowsieve.regression.model import TUNED, LogisticModel
 from flowsieve.regression.scoring import classify_all, gather_margins
 from flowsieve.session import LARGEST_COMPILED_METHOD
 from flowsieve.sources.tables import collect_model_rows
-from flowsieve.workspace import shared_folder, temporary_tables
+from flowsieve.workspace import shared_folder, small_batches, temporary_tables
 from tests import brute_force
 from tests.brute_force import assert_same_rows, by_key
 from tests.settings import spark_settings
@@ -208,3 +209,30 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, awkward):
         before = fit_models(blocks, [FitRequest(TUNED)])
         spark.catalog.clearCache()
         assert fit_models(blocks, [FitRequest(TUNED)]) == before
+
+
+def test_a_worker_gets_a_few_blocks_at_a_time_however_large_its_partition(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    features = F.array(*[F.rand(seed) for seed in ALL_FEATURES]).alias("features")
+    points = spark.range(0, 80_000, 1, 1).select(F.expr("int(id % 2) AS label"), features)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_bytes": [batch.nbytes]})
+
+    with packed(points) as blocks:
+        handed = [size for (size,) in blocks._frame.mapInArrow(sizes, "n_bytes bigint").collect()]
+    assert sum(handed) > 24 * 2**20 and max(handed) < 6 * 2**20
+
+
+def test_the_batch_limit_lasts_until_its_last_user_ends_and_yields_to_a_chosen_one(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    with ExitStack() as later:
+        with small_batches(session):
+            later.enter_context(small_batches(session))
+        assert session.conf.get(setting, None) is not None
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "1000b")
+    with small_batches(session):
+        assert session.conf.get(setting) == "1000b"
+    assert session.conf.get(setting) == "1000b"
