@@ -161,4 +161,4 @@ def feed_margin_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def paired_auc_test(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair of stored models, whether their difference in AUC could be chance."""
     points, models = history(spark, folder), stored_models(spark, folder)
-    return small_result(spark, lambda: margins.compare_aucs(points, "record_id", models))
+    return small_result(spark, lambda: margins.compare_aucs(points, models))

@@ -1,7 +1,8 @@
 """Rank points by the margins of stored models, and test whether two models rank equally well.
 
 Equal margins are counted into one row, the rows are ranked in ranges, and each point then looks up
-its margin. So neither a model nor a common margin passes through one task.
+its margin. So neither a model nor a common margin passes through one task. The test needs no row
+per point, and gets the same from `placements`.
 """
 
 from collections.abc import Mapping
@@ -10,13 +11,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.labels import label_counts
 from flowsieve.functions.numbers import constant_array
-from flowsieve.operators import curves
 from flowsieve.operators.lookup import look_up
 from flowsieve.operators.ordering import range_number, running_totals
 from flowsieve.regression.model import LogisticModel
-from flowsieve.regression.scoring import gather_margins, spell_out
+from flowsieve.regression.placements import placement_moments
+from flowsieve.regression.scoring import margin
 from flowsieve.workspace import materialize, small_table, staged
 
 # A difference of more standard errors than this is significant at the 5 % level.
@@ -36,30 +36,28 @@ def rank_by_margin(margins: DataFrame) -> DataFrame:
         return look_up(rows, places, [*_MODEL, "margin"]).select(*rows.columns, "place")
 
 
-def compare_aucs(points: DataFrame, key: str, models: Mapping[int, LogisticModel]) -> DataFrame:
+def compare_aucs(points: DataFrame, models: Mapping[int, LogisticModel]) -> DataFrame:
     """DeLong's test for each pair of models, on the same labelled points.
 
     Gives the label counts, both AUCs, the `std_error` of their difference and whether that is
     `significant`. The AUCs need one point of each label, and the last two columns need two.
     """
-    margins = spell_out(gather_margins(points, models, [key, "label"]))
-    scored = margins.selectExpr(*_MODEL, key, "label", "margin AS score")
-    pairs = [dict(zip(_PAIR, pair, strict=True)) for pair in combinations(sorted(models), 2)]
+    ids = sorted(models)
+    margins = F.array(*[margin(models[model_id]) for model_id in ids]).cast("array<double>")
+    pairs = [dict(zip(_PAIR, pair, strict=True)) for pair in combinations(ids, 2)]
     pair_columns = "model_a bigint, model_b bigint"
-    by_model = F.map_from_entries(F.collect_list(F.struct(*_MODEL, "placement"))).alias("by_model")
-    measured = (
-        _with_placements(scored)
-        .groupBy(key, "label")
-        .agg(by_model)
-        .select("*", F.inline(constant_array(pairs, f"struct<{pair_columns}>")))
-        .selectExpr(*_PAIR, "label", "by_model[model_a] AS a", "by_model[model_b] AS b")
-        .groupBy(*_PAIR)
-        .agg(
-            *label_counts(),
-            *[F.expr(f"avg({model}) FILTER (WHERE label = 1) AS auc_{model}") for model in "ab"],
-            *[F.expr(f"var_samp(a - b) FILTER (WHERE label = {n}) AS v{n}") for n in (0, 1)],
+    pair = [constant_array(ids, "bigint")[F.col(model)].alias(f"model_{model}") for model in "ab"]
+    with (
+        staged(points.select("label", margins.alias("margins")), "margins") as scored,
+        placement_moments(scored, len(ids)) as moments,
+    ):
+        by_pair = moments.groupBy(*pair).agg(
+            F.expr("max(n) FILTER (WHERE label = 1) AS positives"),
+            F.expr("max(n) FILTER (WHERE label = 0) AS negatives"),
+            *[F.expr(f"max(mean_{m}) FILTER (WHERE label = 1) AS auc_{m}") for m in "ab"],
+            *[F.expr(f"max(variance) FILTER (WHERE label = {n}) AS v{n}") for n in (0, 1)],
         )
-    )
+        measured = materialize(by_pair, "model-pairs")
     variance = "try_divide(v1, positives) + try_divide(v0, negatives)"
     return (
         small_table(points.sparkSession, pairs, pair_columns)
@@ -68,16 +66,3 @@ def compare_aucs(points: DataFrame, key: str, models: Mapping[int, LogisticModel
         .selectExpr("* EXCEPT (v0, v1)", f"sqrt({variance}) AS std_error")
         .selectExpr("*", f"abs(auc_a - auc_b) > {CRITICAL_Z}D * std_error AS significant")
     )
-
-
-def _with_placements(scored: DataFrame) -> DataFrame:
-    """Add the share of the other label's points that a point is ranked rightly against."""
-    with staged(curves.score_counts(scored, _MODEL), "score-counts") as counts:
-        shares = curves.accumulate(counts, _MODEL).selectExpr(
-            *_MODEL,
-            "threshold AS score",
-            "try_divide(tn + negatives / 2D, fp + tn) AS as_positive",
-            "try_divide(tp - positives / 2D, tp + fn) AS as_negative",
-        )
-        placed = look_up(scored, shares, [*_MODEL, "score"])
-    return placed.withColumn("placement", F.expr("if(label = 1, as_positive, as_negative)"))

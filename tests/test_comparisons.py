@@ -10,6 +10,7 @@ import pytest
 from flowsieve.layout import FEATURE_COLUMNS
 from flowsieve.plans import inputs, preparation, regression, selection
 from flowsieve.regression.fitting import fit_model
+from flowsieve.regression.margins import compare_aucs
 from flowsieve.regression.model import TUNED, LogisticModel
 from tests import brute_force, samples
 from tests.brute_force import by_key
@@ -99,3 +100,33 @@ def test_extreme_magnitudes_neither_overflow_nor_vanish(spark, tmp_path):
     assert weights[3] > 0
     related = selection.feature_correlations(spark, folder).where("feature_b < 4").collect()
     np.testing.assert_allclose([(row.pearson, row.spearman) for row in related], np.ones((6, 2)))
+
+
+def test_paired_tests_read_the_points_once_and_are_exact_across_ranges(spark):
+    points = spark.range(0, 40_000, 1, 3).selectExpr(
+        "int(sin(id) + pmod(hash(id), 10) / 5 > 1) AS label",
+        "array(sin(id), if(id % 3 = 0, round(sin(id) + cos(id), 2), 0)) AS features",
+    )
+    weights = {9: (1.0, 0.0), 4: (0.0, -1.0), 6: (0.0, 0.0), 11: (2.0, 0.0)}
+    models = {model_id: LogisticModel(0.0, (0, 1), own) for model_id, own in weights.items()}
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    got = compare_aucs(points.mapInArrow(counted, points.schema), models).collect()
+    assert n_read.value == 40_000 and len(got) == 6
+
+    rows, placements = points.toArrow().to_pandas(), {}
+    sizes = rows.label.value_counts()
+    for model_id, own in weights.items():
+        margin = pd.Series(np.stack(rows.features) @ own)
+        below = (margin.rank() - margin.groupby(rows.label).rank()) / (1 - rows.label).map(sizes)
+        placements[model_id] = below.where(rows.label == 1, 1 - below)
+    for row in got:
+        a, b = placements[row.model_a], placements[row.model_b]
+        error = np.sqrt(((a - b).groupby(rows.label).var() / sizes).sum())
+        expected = sizes[1], sizes[0], a[rows.label == 1].mean(), b[rows.label == 1].mean(), error
+        assert row[2:7] == pytest.approx(expected, abs=1e-12)
